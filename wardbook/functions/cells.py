@@ -47,6 +47,8 @@ WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
 PLAIN_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++) *+\z"
 SCIENTIFIC_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)[eE][+-]?[0-9]++ *+\z"
 POINT = r"\APOINT \(([+-]?[0-9]++\.[0-9]++)\s++([+-]?[0-9]++\.[0-9]++)\)"
+# The start of a point whose coordinates are sure to fit. One match clears nearly every cell.
+_SMALL_POINT = r"\APOINT \(-?1?[0-9]{1,2}\.[0-9]++ -?[0-8]?[0-9]\."
 
 
 def is_missing(cell: Column) -> Column:
@@ -72,6 +74,12 @@ def is_point(cell: Column) -> Column:
     return cell.isNotNull() & cell.rlike(POINT)
 
 
+def point_overflows(cell: Column) -> Column:
+    """Whether the cell is a point with a coordinate too large to store. Never null."""
+    lost_coordinate = latitude(cell).isNull() | longitude(cell).isNull()
+    return F.when(cell.rlike(_SMALL_POINT), False).otherwise(is_point(cell) & lost_coordinate)
+
+
 def text(cell: Column) -> Column:
     """The cell untouched, or null if it is missing."""
     return F.when(~is_missing(cell), cell)

@@ -130,8 +130,8 @@ class _Boxes:
             outermost = F.explode(F.sequence(F.lit(0), F.lit(self._last_top_box).cast("long")))
             pairs = probes.withColumn("box", outermost).join(boxes, "box")
         else:
-            inner = boxes.withColumn("outer_box", F.shiftright("box", _BOX_BITS))
-            pairs = probes.withColumnRenamed("box", "outer_box").drop(*boxes.columns).join(inner, "outer_box")
+            outer = probes.withColumnRenamed("box", "outer_box").drop(*boxes.columns)
+            pairs = outer.join(boxes, F.col("outer_box") == F.shiftright("box", _BOX_BITS)).drop("outer_box")
         below = [F.col(f"low_{axis}") - F.col(axis) for axis in _AXES]
         above = [F.col(axis) - F.col(f"high_{axis}") for axis in _AXES]
         return pairs.withColumns(

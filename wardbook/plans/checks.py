@@ -137,12 +137,16 @@ def bound_violations(capacity: DataFrame) -> DataFrame:
 def unreadable_cells(capacity: DataFrame, ratings: DataFrame) -> DataFrame:
     """The cells that don't fit their type. One ``rejects_file`` if a load would keep its row."""
 
-    def check(feed: Feed, typed: DataFrame, texts: dict[str, Column]) -> DataFrame:
+    def check(feed: Feed, rows: DataFrame, reading: cleaning.Reading) -> DataFrame:
         key = ["hospital_id", "file_id"]
-        findings = [F.when(text.isNotNull(), record(column_name=name, cell_text=text)) for name, text in texts.items()]
-        kept = typed.groupBy(*key).agg(F.min("row_id").alias("kept_row_id"))
+        rows = rows.withColumn("hospital_id", reading.columns["hospital_id"])
+        findings = [
+            F.when(unreadable, record(column_name=cell, cell_text=F.col(cell)))
+            for cell, unreadable in reading.unreadable.items()
+        ]
+        kept = rows.groupBy(*key).agg(F.min("row_id").alias("kept_row_id"))
         return (
-            fan_out(typed, [*key, "row_id"], findings)
+            fan_out(rows, [*key, "row_id"], findings)
             .join(kept, key, "left")
             .select(
                 F.lit(feed.name).alias("feed"),
@@ -155,10 +159,7 @@ def unreadable_cells(capacity: DataFrame, ratings: DataFrame) -> DataFrame:
         )
 
     return stack(
-        [
-            check(CAPACITY, cleaning.type_capacity(capacity), cleaning.unreadable_capacity_cells()),
-            check(RATING, cleaning.type_ratings(ratings), cleaning.unreadable_rating_cells()),
-        ]
+        [check(CAPACITY, capacity, cleaning.capacity_reading()), check(RATING, ratings, cleaning.rating_reading())]
     )
 
 

@@ -6,7 +6,8 @@ Everything here looks at one row at a time, so it serves batches and streams ali
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from dataclasses import dataclass
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,66 +17,64 @@ from wardbook.functions.logic import any_of, is_true
 from wardbook.schemas import MEASURE_CELLS, MEASURES, PLACE_CELLS, POINT_CELL, UPPER_BOUNDS
 
 
-def with_measures(rows: DataFrame) -> DataFrame:
-    """Add the eight measures to capacity rows, unrepaired. An unreadable one is null."""
-    return rows.withColumns({name: cells.measure(F.col(cell)) for name, cell in MEASURE_CELLS.items()})
-
+@dataclass(frozen=True)
+class Reading:
+    """How a feed's rows are read: the stored ``columns``, and the test for each cell being ``unreadable``.
 
-def type_capacity(rows: DataFrame) -> DataFrame:
-    """Add the stored columns to capacity rows, and whether any cell is ``unreadable``.
-
-    The week's cell moves to ``week_text``. ``hospital_id`` is null in the rows that no load takes:
-    those without a valid id or without a week.
+    ``hospital_id`` is null in the rows that no load takes.
     """
-    id_text, week_text, point = F.col("hospital_pk"), F.col("week_text"), F.col(POINT_CELL)
-    typed = with_measures(rows.withColumnRenamed("collection_week", "week_text")).withColumns(
-        {
-            "hospital_id": F.when(cells.is_valid_id(id_text) & ~cells.is_missing(week_text), id_text),
-            "collection_week": cells.week(week_text),
-            "latitude": cells.latitude(point),
-            "longitude": cells.longitude(point),
-            **{name: cells.text(F.col(cell)) for name, cell in PLACE_CELLS.items()},
-        }
-    )
-    return typed.withColumn("unreadable", any_of(c.isNotNull() for c in unreadable_capacity_cells().values()))
-
-
-def type_ratings(rows: DataFrame) -> DataFrame:
-    """As :func:`type_capacity`, for rating rows. An unrated row has a null ``quality_score``."""
-    id_text = F.col("facility_id")
-    typed = rows.withColumns(
-        {
-            "hospital_id": F.when(cells.is_valid_id(id_text), id_text),
-            "type_of_hospital": cells.text(F.col("hospital_type")),
-            "type_of_ownership": cells.text(F.col("hospital_ownership")),
-            "emergency_service": cells.flag(F.col("emergency_services")),
-            "quality_score": cells.rating(F.col("hospital_overall_rating")),
-        }
-    )
-    return typed.withColumn("unreadable", any_of(c.isNotNull() for c in unreadable_rating_cells().values()))
-
 
-def unreadable_capacity_cells() -> dict[str, Column]:
-    """Feed column -> its text in a typed capacity row if that is unreadable, else null."""
-    week_text, point = F.col("week_text"), F.col(POINT_CELL)
-    overflows = (F.col("latitude").isNull() | F.col("longitude").isNull()) & cells.is_point(point)
-    return {
-        "collection_week": F.when(cells.is_unreadable(week_text, F.col("collection_week")), week_text),
-        POINT_CELL: F.when(overflows, point),
-        **{
-            cell: F.when(cells.is_unreadable(F.col(cell), F.col(name)), F.col(cell))
-            for name, cell in MEASURE_CELLS.items()
-        },
+    columns: dict[str, Column]
+    unreadable: dict[str, Column]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the stored columns to the feed's rows, and whether any cell is ``unreadable``."""
+        # In one projection, each value is shared with its test and so gets a generated method of its
+        # own. In two, all the parsing lands in one method that is too large for the JVM to compile.
+        return rows.withColumns({**self.columns, "unreadable": any_of(self.unreadable.values())})
+
+
+@cache
+def capacity_reading() -> Reading:
+    """A load takes the capacity rows that have a valid id and whose week is not missing."""
+    id_text, week_text, point = F.col("hospital_pk"), F.col("collection_week"), F.col(POINT_CELL)
+    columns = {
+        "hospital_id": F.when(cells.is_valid_id(id_text) & ~cells.is_missing(week_text), id_text),
+        "collection_week": cells.week(week_text),
+        **_measures(),
+        **{name: cells.text(F.col(cell)) for name, cell in PLACE_CELLS.items()},
+        "latitude": cells.latitude(point),
+        "longitude": cells.longitude(point),
+    }
+    unreadable = {
+        "collection_week": cells.is_unreadable(week_text, columns["collection_week"]),
+        POINT_CELL: cells.point_overflows(point),
+        **{cell: cells.is_unreadable(F.col(cell), columns[name]) for name, cell in MEASURE_CELLS.items()},
+    }
+    return Reading(columns, unreadable)
+
+
+@cache
+def rating_reading() -> Reading:
+    """A load takes the rating rows that have a valid id. An unrated one has a null ``quality_score``."""
+    id_text, flag, rating = F.col("facility_id"), F.col("emergency_services"), F.col("hospital_overall_rating")
+    columns = {
+        "hospital_id": F.when(cells.is_valid_id(id_text), id_text),
+        "type_of_hospital": cells.text(F.col("hospital_type")),
+        "type_of_ownership": cells.text(F.col("hospital_ownership")),
+        "emergency_service": cells.flag(flag),
+        "quality_score": cells.rating(rating),
     }
+    unreadable = {
+        "emergency_services": cells.is_unreadable(flag, columns["emergency_service"]),
+        "hospital_overall_rating": columns["quality_score"].isNull() & ~cells.is_unrated(rating),
+    }
+    return Reading(columns, unreadable)
 
 
-def unreadable_rating_cells() -> dict[str, Column]:
-    """Feed column -> its text in a typed rating row if that is unreadable, else null."""
-    flag, rating = F.col("emergency_services"), F.col("hospital_overall_rating")
-    return {
-        "emergency_services": F.when(cells.is_unreadable(flag, F.col("emergency_service")), flag),
-        "hospital_overall_rating": F.when(F.col("quality_score").isNull() & ~cells.is_unrated(rating), rating),
-    }
+def with_measures(rows: DataFrame) -> DataFrame:
+    """Add the eight measures to capacity rows, unrepaired. An unreadable one is null."""
+    return rows.withColumns(_measures())
 
 
 def reported_weeks(rows: DataFrame) -> DataFrame:
@@ -99,22 +98,27 @@ def repair_measures(rows: DataFrame) -> DataFrame:
     Each repair sees the results of those before it. ``repairs`` names those that changed the row.
     """
     steps = _repairs()
-    for name, blanks in steps.items():
-        repaired = {measure: F.when(blank, None).otherwise(F.col(measure)) for measure, blank in blanks.items()}
-        rows = rows.withColumns({f"_{name}": any_of(blanks.values()), **repaired})
-    applied = F.array_remove(F.array(*[F.when(F.col(f"_{name}"), name).otherwise("") for name in steps]), "")
-    return rows.withColumn("repairs", applied).drop(*[f"_{name}" for name in steps])
+    for step in steps.values():
+        rows = rows.withColumns(step)
+    applied = F.array_remove(F.array(*[F.when(F.col(name), name).otherwise("") for name in steps]), "")
+    return rows.withColumn("repairs", applied).drop(*steps)
+
 
+@cache
+def _measures() -> dict[str, Column]:
+    return {name: cells.measure(F.col(cell)) for name, cell in MEASURE_CELLS.items()}
 
+
+@cache
 def _repairs() -> dict[str, dict[str, Column]]:
-    """Repair -> the measures that it blanks, each with the condition for doing so."""
+    """Repair -> the measures as it leaves them and, under its own name, whether it changed any."""
 
     def both_sides(measure: str) -> dict[str, Column]:
         # Nothing tells which of the two figures is the wrong one.
         return dict.fromkeys((measure, *UPPER_BOUNDS[measure]), F.col(measure) > upper_bound(measure))
 
     covid = F.col("beds_covid")
-    return {
+    blanked_when = {
         "negative": {measure: F.col(measure) < 0 for measure in MEASURES},
         "adult_over": both_sides("adult_bed_occupied"),
         "pediatric_over": both_sides("pediatric_bed_occupied"),
@@ -122,3 +126,10 @@ def _repairs() -> dict[str, dict[str, Column]]:
         "icu_covid_over": both_sides("icu_covid"),
         "covid_unproven": {"beds_covid": covid.isNotNull() & ~is_true(covid <= upper_bound("beds_covid"))},
     }
+    return {
+        name: {
+            name: any_of(conditions.values()),
+            **{measure: F.when(blank, None).otherwise(F.col(measure)) for measure, blank in conditions.items()},
+        }
+        for name, conditions in blanked_when.items()
+    }

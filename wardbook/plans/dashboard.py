@@ -43,7 +43,7 @@ def publish_weekly_report(spark: SparkSession, warehouse: str, week: dt.date, ou
     }
 
     def write(section: str) -> DataFrame:
-        return publish(planned[section], _section_path(output, week, section))
+        return publish(planned[section], section_path(output, week, section))
 
     sections = dict(zip(planned, run_together(spark, write, planned)))
     planned["covid_totals"] = reports.covid_totals(sections["covid_by_rating"])
@@ -52,7 +52,7 @@ def publish_weekly_report(spark: SparkSession, warehouse: str, week: dt.date, ou
 
 def read_weekly_report(spark: SparkSession, output: str, week: dt.date) -> dict[str, DataFrame]:
     """The sections that were published for a week."""
-    return {section: Table(spark, _section_path(output, week, section)).read() for section in SECTION_METRICS}
+    return {section: Table(spark, section_path(output, week, section)).read() for section in SECTION_METRICS}
 
 
 def as_metrics(sections: Mapping[str, DataFrame], week: dt.date) -> DataFrame:
@@ -72,5 +72,5 @@ def as_metrics(sections: Mapping[str, DataFrame], week: dt.date) -> DataFrame:
     return stack(map(lengthen, sections))
 
 
-def _section_path(output: str, week: dt.date, section: str) -> str:
+def section_path(output: str, week: dt.date, section: str) -> str:
     return f"{output}/{week.isoformat()}/{section}"

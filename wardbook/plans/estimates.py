@@ -12,7 +12,7 @@ from wardbook.operators.reshape import stack
 from wardbook.plans.cleaning import reported_weeks
 from wardbook.plans.reports import WEEK
 
-# 2**14 buckets give a standard error of 0.8 percent.
+# Keeping the 2**14 smallest hashes gives a standard error of 0.8 percent.
 DISTINCT_SKETCH_BITS = 14
 # A percentile is off by at most one part in this many of the ranks.
 RANK_ACCURACY = 2000
@@ -23,18 +23,22 @@ TRACKED_IDS = 10_000
 
 
 def reporting_hospitals(capacity: DataFrame) -> DataFrame:
-    """About how many distinct hospitals sent rows: per state and quarter, per each, and overall."""
+    """About how many distinct hospitals sent rows: per state and quarter, per each, and overall.
+
+    A theta sketch depends only on the set of ids. A HyperLogLog estimate would also shift with
+    their order and partitioning, and so with rows that are merely sent again.
+    """
     finest = (
         reported_weeks(capacity)
         .groupBy(cells.text(F.col("state")).alias("state"), F.trunc(WEEK, "quarter").alias("quarter_start"))
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("hospital_id", DISTINCT_SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("rows"), F.theta_sketch_agg("hospital_id", DISTINCT_SKETCH_BITS).alias("sketch"))
     )
     grains = {"state_quarter": ["state", "quarter_start"], "state": ["state"], "quarter": ["quarter_start"], "all": []}
     return stack(
         finest.groupBy(*keys)
         .agg(
             F.coalesce(F.sum("rows"), F.lit(0)).alias("feed_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("hospital_estimate"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS)).alias("hospital_estimate"),
         )
         .select(F.lit(grain).alias("grain"), "*")
         for grain, keys in grains.items()

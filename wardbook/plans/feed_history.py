@@ -18,6 +18,19 @@ from wardbook.schemas import CAPACITY, LOCATION_COLUMNS, MEASURES, WEEKLY_BEDS,
 WEEK = "collection_week"
 
 
+def cleaned_rows(feed: Feed, rows: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
+    """The kept rows of the accepted files, with every stored column that the feed sets."""
+    values = [*feed.facts.values, *feed.hospital_columns]
+    batch = screen(feed, rows, deliveries, carry=[WEEK, *values] if feed is CAPACITY else values)
+    return batch.accepted.select("row_id", "file_id", *feed.facts.key, *values)
+
+
+def rejected_files(feed: Feed, rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The feed's files that a load rejects, why, and how many rows each has and would have kept."""
+    files = screen(feed, rows, deliveries, carry=()).files
+    return files.where(F.col("rejection").isNotNull()).drop("rating_date")
+
+
 def preview_load(feed: Feed, rows: DataFrame, deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The report that loading the feed's listed files into ``stored`` would give, without loading."""
     batch = screen(feed, rows, deliveries, carry=[WEEK] if feed is CAPACITY else None)

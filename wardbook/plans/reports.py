@@ -152,6 +152,25 @@ def covid_by_state(weekly: DataFrame, hospitals: DataFrame, week: dt.date) -> Da
     return placed.groupBy("state").agg(total("beds_covid").alias("covid_beds"))
 
 
+def ratings_in_force(ratings: DataFrame, week: dt.date) -> DataFrame:
+    """The rating under which each hospital appears in the COVID trends, and in the occupancy report.
+
+    The first counts a rating dated on the week itself and the ``prior`` one doesn't.
+    """
+    date = F.col("rating_date")
+    earlier = F.when(date < F.lit(week), date)
+    return (
+        ratings.where(date <= F.lit(week))
+        .groupBy("hospital_id")
+        .agg(
+            F.max(date).alias("rating_date"),
+            F.max_by("quality_score", date).alias("quality_score"),
+            F.max(earlier).alias("prior_rating_date"),
+            F.max_by("quality_score", earlier).alias("prior_score"),
+        )
+    )
+
+
 def menus(hospitals: DataFrame, weekly: DataFrame, ratings: DataFrame, week: dt.date) -> DataFrame:
     """The choices of the week, rating, state and ZIP menus. Only the weeks have an ``ordinal``."""
     weeks = (

@@ -19,7 +19,7 @@ from wardbook.functions import cells
 from wardbook.functions.logic import all_known
 from wardbook.operators.dedupe import first_per_key, last_per_key
 from wardbook.operators.series import distinct_dates
-from wardbook.plans.cleaning import repair_measures, type_capacity, type_ratings
+from wardbook.plans.cleaning import capacity_reading, rating_reading, repair_measures
 from wardbook.schemas import CAPACITY, FEED_FILES, RATING, Feed
 from wardbook.scratch import materialize, scratch_folder
 from wardbook.sources.files import TemporaryFolder
@@ -108,7 +108,7 @@ def screen(
         deliveries = no_rows(rows.sparkSession, FEED_FILES.schema)
     if "malformed" not in rows.columns:
         rows = rows.withColumn("malformed", F.lit(False))
-    typed = repair_measures(type_capacity(rows)) if feed is CAPACITY else type_ratings(rows)
+    typed = repair_measures(capacity_reading().apply(rows)) if feed is CAPACITY else rating_reading().apply(rows)
     if carry is None:
         carry = [name for name in feed.facts.columns if name in typed.columns]
 

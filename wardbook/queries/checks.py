@@ -6,13 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.operators.reshape import stack
 from wardbook.plans import checks, cleaning, feed_history
-from wardbook.schemas import FEEDS, MEASURES
+from wardbook.schemas import CAPACITY, FEEDS, MEASURES, RATING, Feed
 from wardbook.scratch import scratch_folder
 from wardbook.session import run_together
+from wardbook.sources import csv
 from wardbook.sources.folder import Tables
 from wardbook.sources.table import publish
 
 
+def read_capacity_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the capacity CSV records into the used cells, as text, by each file's own header."""
+    tables = Tables(spark, folder)
+    return csv.feed_rows(CAPACITY, tables.csv_records, csv.layouts(CAPACITY, tables.csv_files))
+
+
+def read_rating_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the rating CSV records into the used cells, as text, by each file's own header."""
+    tables = Tables(spark, folder)
+    return csv.feed_rows(RATING, tables.csv_records, csv.layouts(RATING, tables.csv_files))
+
+
+def clean_capacity_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Show the typed and repaired rows that the accepted capacity files hand to a load."""
+    return feed_history.cleaned_rows(CAPACITY, Tables(spark, folder).capacity_feed)
+
+
+def clean_rating_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Show the typed and dated rows that the accepted rating files hand to a load."""
+    tables = Tables(spark, folder)
+    return feed_history.cleaned_rows(RATING, tables.rating_feed, tables.feed_files)
+
+
+def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List the landed files that a load rejects, with the reason and the rows lost with each."""
+    tables = Tables(spark, folder)
+
+    def rejections(feed: Feed) -> DataFrame:
+        return feed_history.rejected_files(feed, tables.read(feed.landed), tables.feed_files)
+
+    return stack(run_together(spark, rejections, FEEDS))
+
+
 def check_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Check each CSV file for header drift and broken records."""
     tables = Tables(spark, folder)
@@ -75,12 +109,12 @@ def profile_capacity_files(spark: SparkSession, folder: str) -> DataFrame:
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each delivered file whether it loads and how many rows it affects, without loading."""
     tables = Tables(spark, folder)
-    reports = run_together(
-        spark,
-        lambda feed: feed_history.preview_load(feed, tables.read(feed.landed), tables.feed_files, tables.read(feed.facts)),
-        FEEDS,
-    )
-    return stack(reports).select("file_id", "feed", "accepted", "rows_read", "hospitals_affected", "facts_inserted")
+
+    def preview(feed: Feed) -> DataFrame:
+        return feed_history.preview_load(feed, tables.read(feed.landed), tables.feed_files, tables.read(feed.facts))
+
+    report = stack(run_together(spark, preview, FEEDS))
+    return report.select("file_id", "feed", "accepted", "rows_read", "hospitals_affected", "facts_inserted")
 
 
 def quarantine_capacity_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

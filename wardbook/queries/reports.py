@@ -66,6 +66,11 @@ def covid_by_state(spark: SparkSession, folder: str, week: dt.date = SELECTED_WE
     return reports.covid_by_state(tables.weekly_beds, tables.hospitals, week)
 
 
+def ratings_in_force(spark: SparkSession, folder: str, week: dt.date = SELECTED_WEEK) -> DataFrame:
+    """Show each hospital's latest rating on, and strictly before, the selected week."""
+    return reports.ratings_in_force(Tables(spark, folder).quality_ratings, week)
+
+
 def report_menus(spark: SparkSession, folder: str, week: dt.date = SELECTED_WEEK) -> DataFrame:
     """List the choices of the week, rating, state and ZIP menus."""
     tables = Tables(spark, folder)

@@ -19,26 +19,26 @@ from wardbook.streaming.replay import replay
 
 def stream_capacity_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load capacity files as they arrive, and list the weekly rows that they added."""
-    tables, checkpoint = Tables(spark, folder), scratch_folder(spark, "checkpoint")
+    tables, own_folder = Tables(spark, folder), scratch_folder(spark, "stream")
     warehouse = working_copy(tables, HOSPITALS, WEEKLY_BEDS)
-    replay(tables, [CAPACITY], lambda rows: loads.start_capacity_load(rows, warehouse, checkpoint))
+    replay(tables, [CAPACITY], lambda rows: loads.start_capacity_load(rows, warehouse, own_folder))
     added = warehouse.table(WEEKLY_BEDS).read().where(all_known("file_id"))
     return added.select(*WEEKLY_BEDS.key, "file_id", *MEASURES)
 
 
 def stream_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Load rating files as they arrive, and give each hospital's current and previous rating."""
-    tables, checkpoint = Tables(spark, folder), scratch_folder(spark, "checkpoint")
+    tables, own_folder = Tables(spark, folder), scratch_folder(spark, "stream")
     warehouse = working_copy(tables, HOSPITALS, QUALITY_RATINGS)
-    replay(tables, [RATING], lambda rows: loads.start_rating_load(rows, lambda: tables.feed_files, warehouse, checkpoint))
+    replay(tables, [RATING], lambda rows: loads.start_rating_load(rows, tables, warehouse, own_folder))
     return loads.current_ratings(warehouse).read()
 
 
 def stream_hospital_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the hospital table current from both feeds at once."""
-    tables, checkpoint = Tables(spark, folder), scratch_folder(spark, "checkpoint")
+    tables, own_folder = Tables(spark, folder), scratch_folder(spark, "stream")
     warehouse = working_copy(tables, HOSPITALS)
-    replay(tables, FEEDS, lambda *rows: loads.start_hospital_upserts(*rows, lambda: tables.feed_files, warehouse, checkpoint))
+    replay(tables, FEEDS, lambda *rows: loads.start_hospital_upserts(*rows, tables, warehouse, own_folder))
     return warehouse.read(HOSPITALS)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 
@@ -126,6 +127,10 @@ class Table:
             notes=self.version.notes | notes,
         )
 
+    def writes_per_date(self) -> Counter[dt.date]:
+        """Over how many folders each date of a table laid out by date is spread."""
+        return Counter(dt.date.fromisoformat(_date_of(name)) for name in self.version.folders)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They can go once no job is using the table."""
         in_use = {name.partition("/")[0] for name in self.version.folders}

@@ -119,8 +119,7 @@ class Warehouse:
 def working_copy(tables: Tables, *specs: TableSpec) -> Warehouse:
     """A temporary warehouse that starts from the given tables and leaves them as they are.
 
-    Plain Parquet tables are adopted, so that only what a job changes is written. Tables that are
-    not named start empty.
+    Plain Parquet tables are adopted, so that only what a job changes is written.
     """
     warehouse = Warehouse(tables.spark, scratch_folder(tables.spark, "warehouse"))
     for spec in specs:
@@ -129,7 +128,6 @@ def working_copy(tables: Tables, *specs: TableSpec) -> Warehouse:
             warehouse.adopt(spec, path)
         else:
             warehouse.fill({spec.name: tables.read(spec)})
-    warehouse.create()
     return warehouse
 
 

@@ -22,14 +22,15 @@ def read_landing(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
-    checkpoint: str,
+    folder: str,
     every: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle``, which after a failure gets the same batch again.
 
     The query looks for new rows ``every`` so often, such as ``"5 minutes"``. With None it works
-    off what has landed and stops; started again, it carries on from its checkpoint.
+    off what has landed and stops; started again, it carries on from its checkpoint in ``folder``.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", str(checkpoint)).foreachBatch(handle)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
+    return writer.start(checkpointLocation=f"{folder}/checkpoint")

@@ -2,12 +2,13 @@
 
 Each micro-batch is an ordinary load. Repeating a load changes nothing, so a batch that is replayed
 after a failure loses and doubles no rows, and the warehouse itself is the only state.
+
+``deliveries`` holds ``feed_files``, which gives each rating file's snapshot date. It is read anew
+for every batch, and must list a file before the file's rows land.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,30 +18,30 @@ from wardbook.operators.merge import unseen
 from wardbook.operators.reshape import stack
 from wardbook.plans.loads import load_both_feeds, load_feed
 from wardbook.schemas import CAPACITY, FEEDS, QUALITY_RATINGS, RATING
+from wardbook.sources.folder import Tables
 from wardbook.sources.table import Table
 from wardbook.sources.warehouse import Warehouse
 from wardbook.streaming.landing import run_batches
 
-# Called for every batch, so that files listed after the stream started are found too.
-DeliveryList = Callable[[], DataFrame]
-
 
-def start_capacity_load(rows: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_capacity_load(
+    capacity: DataFrame, warehouse: Warehouse, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the hospital and weekly tables current. The load log records every file."""
 
     def load(batch: DataFrame, _: int) -> None:
         load_feed(warehouse, CAPACITY, batch)
 
-    return run_batches(rows.select(*CAPACITY.used_columns), load, checkpoint, every)
+    return run_batches(capacity.select(*CAPACITY.used_columns), load, folder, every)
 
 
 def start_rating_load(
-    rows: DataFrame, deliveries: DeliveryList, warehouse: Warehouse, checkpoint: str, every: str | None = None
+    ratings: DataFrame, deliveries: Tables, warehouse: Warehouse, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the hospital and rating tables current, and with them :func:`current_ratings`."""
 
     def load(batch: DataFrame, _: int) -> None:
-        dates = load_feed(warehouse, RATING, batch, _arrived(deliveries(), batch)).dates
+        dates = load_feed(warehouse, RATING, batch, _arrived(deliveries, batch)).dates
         history, current = warehouse.read(QUALITY_RATINGS), current_ratings(warehouse)
         if not current.exists:
             return current.overwrite(_latest_two(history))
@@ -49,15 +50,15 @@ def start_rating_load(
         renewed = _latest_two(history.join(rated, "hospital_id", "left_semi"))
         current.overwrite(stack([renewed, unseen(current.read(), rated, ["hospital_id"])]))
 
-    return run_batches(rows.select(*RATING.used_columns), load, checkpoint, every)
+    return run_batches(ratings.select(*RATING.used_columns), load, folder, every)
 
 
 def start_hospital_upserts(
     capacity: DataFrame,
     ratings: DataFrame,
-    deliveries: DeliveryList,
+    deliveries: Tables,
     warehouse: Warehouse,
-    checkpoint: str,
+    folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep only the hospital table current, from both feeds.
@@ -65,15 +66,14 @@ def start_hospital_upserts(
     The two streams run as one query. The table so has a single writer, and neither feed's write
     can undo the other's.
     """
-    both = stack(
-        rows.select(F.lit(feed.name).alias("feed"), *feed.used_columns) for feed, rows in zip(FEEDS, (capacity, ratings))
-    )
+    streams = zip(FEEDS, (capacity, ratings))
+    both = stack(rows.select(F.lit(feed.name).alias("feed"), *feed.used_columns) for feed, rows in streams)
 
     def load(batch: DataFrame, _: int) -> None:
         parts = [batch.where(F.col("feed") == feed.name).select(*feed.used_columns) for feed in FEEDS]
-        load_both_feeds(warehouse, *parts, _arrived(deliveries(), batch), facts=False)
+        load_both_feeds(warehouse, *parts, _arrived(deliveries, batch), facts=False)
 
-    return run_batches(both, load, checkpoint, every)
+    return run_batches(both, load, folder, every)
 
 
 def current_ratings(warehouse: Warehouse) -> Table:
@@ -81,8 +81,8 @@ def current_ratings(warehouse: Warehouse) -> Table:
     return Table(warehouse.spark, f"{warehouse.path}/current_ratings")
 
 
-def _arrived(deliveries: DataFrame, batch: DataFrame) -> DataFrame:
-    return deliveries.join(batch.select("file_id").distinct(), "file_id", "left_semi")
+def _arrived(deliveries: Tables, batch: DataFrame) -> DataFrame:
+    return deliveries.feed_files.join(batch.select("file_id").distinct(), "file_id", "left_semi")
 
 
 def _latest_two(ratings: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def read_live_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Table(spark, f"{folder}/{name}").read()
 
 
-def start_weekly_counts(rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_weekly_counts(capacity: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Maintain ``weekly_counts``: the rows received and the exact number of hospitals heard from.
 
     Ids have six digits, so a week's hospitals fit in 31 bitmaps of 4 KB. The state grows with the
@@ -50,7 +50,7 @@ def start_weekly_counts(rows: DataFrame, folder: str, every: str | None = None)
     """
     number = F.col("hospital_id").try_cast("long") + 1
     heard = (
-        cleaning.reported_weeks(rows)
+        cleaning.reported_weeks(capacity)
         .groupBy(WEEK, F.bitmap_bucket_number(number).alias("bucket"))
         .agg(F.count("*").alias("rows"), F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("hospitals"))
     )
@@ -62,17 +62,17 @@ def start_weekly_counts(rows: DataFrame, folder: str, every: str | None = None)
         )
         publish(counts.withColumn("diff", records - F.lag(records).over(by_date(WEEK))), f"{folder}/{WEEKLY_COUNTS}")
 
-    return run_batches(heard, write, f"{folder}/checkpoint", every, mode="complete")
+    return run_batches(heard, write, folder, every, mode="complete")
 
 
-def start_covid_by_state(rows: DataFrame, hospitals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_covid_by_state(capacity: DataFrame, hospitals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Maintain ``state_totals``: provisional COVID beds per week and state, before any validation.
 
     Only a hospital's first row for a week counts, and an earlier one may yet arrive. So the first
     rows are kept in a table laid out by week, and a batch sums anew just the weeks that it touches.
     """
-    spark = rows.sparkSession
-    repaired = cleaning.repair_measures(cleaning.with_measures(cleaning.reported_weeks(rows)))
+    spark = capacity.sparkSession
+    repaired = cleaning.repair_measures(cleaning.with_measures(cleaning.reported_weeks(capacity)))
     reports = repaired.select(*WEEKLY_BEDS.key, "file_id", "row_id", "beds_covid")
 
     def update(batch: DataFrame, _: int) -> None:
@@ -89,18 +89,18 @@ def start_covid_by_state(rows: DataFrame, hospitals: DataFrame, folder: str, eve
         )
         totals.overwrite(stack([renewed, totals.read().where(~on_dates(WEEK, weeks))]) if totals.exists else renewed)
 
-    return run_batches(reports, update, f"{folder}/checkpoint", every)
+    return run_batches(reports, update, folder, every)
 
 
-def start_validation(rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_validation(capacity: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Judge each row alone, and maintain ``usable_rows``, ``quarantine`` and ``verdict_counts``.
 
     Each table notes the last batch that it took, and so ignores one that is replayed.
     """
-    spark = rows.sparkSession
+    spark = capacity.sparkSession
     verdict = (
         F.when(~cells.is_valid_id(F.col("hospital_pk")), "bad_id")
-        .when(cells.is_missing(F.col("week_text")), "missing_week")
+        .when(F.col("hospital_id").isNull(), "missing_week")
         .when(F.col("unreadable"), "unreadable")
         .when(F.size("repairs") > 0, "needs_repair")
         .otherwise("clean")
@@ -108,7 +108,7 @@ def start_validation(rows: DataFrame, folder: str, every: str | None = None) ->
     usable = F.col("verdict").isin("clean", "needs_repair")
     typed = ["row_id", "file_id", *WEEKLY_BEDS.key, *MEASURES, *LOCATION_COLUMNS, "repairs"]
     judged = (
-        cleaning.repair_measures(cleaning.type_capacity(rows.withColumn("raw", F.struct(*rows.columns))))
+        cleaning.repair_measures(cleaning.capacity_reading().apply(capacity.withColumn("raw", F.struct("*"))))
         .withColumn("verdict", verdict)
         .select(
             "file_id", "verdict", F.when(usable, F.struct(*typed)).alias("typed"), F.when(~usable, F.col("raw")).alias("raw")
@@ -128,18 +128,18 @@ def start_validation(rows: DataFrame, folder: str, every: str | None = None) ->
 
         run_together(spark, take, [USABLE_ROWS, QUARANTINE, VERDICT_COUNTS])
 
-    return run_batches(judged, update, f"{folder}/checkpoint", every)
+    return run_batches(judged, update, folder, every)
 
 
-def start_gap_tracking(rows: DataFrame, folder: str, every: str | None = None, days: int = GAP_DAYS) -> StreamingQuery:
+def start_gap_tracking(capacity: DataFrame, folder: str, every: str | None = None, days: int = GAP_DAYS) -> StreamingQuery:
     """Maintain ``gaps``: the spells of ``days`` or more in which a hospital reported no week.
 
     The state is each hospital's set of weeks, which the calendar bounds. A batch renews the
     ``silences`` of the hospitals that it touches: their closed gaps and the open end after their
     last week. An open end is a gap once other hospitals have reported far enough past it.
     """
-    spark = rows.sparkSession
-    reported = cleaning.reported_weeks(rows).groupBy("hospital_id").agg(F.sort_array(F.collect_set(WEEK)).alias("weeks"))
+    spark = capacity.sparkSession
+    reported = cleaning.reported_weeks(capacity).groupBy("hospital_id").agg(F.sort_array(F.collect_set(WEEK)).alias("weeks"))
     next_week = F.col("next_week")
 
     def update(touched: DataFrame, _: int) -> None:
@@ -154,7 +154,7 @@ def start_gap_tracking(rows: DataFrame, folder: str, every: str | None = None, d
         measured = silences.read().withColumn("gap_days", F.datediff(F.coalesce(next_week, latest_week), "last_week"))
         publish(measured.where(F.col("gap_days") >= days), f"{folder}/{GAPS}")
 
-    return run_batches(reported, update, f"{folder}/checkpoint", every, mode="update")
+    return run_batches(reported, update, folder, every, mode="update")
 
 
 def _add_verdicts(counts: Table, batch: DataFrame) -> DataFrame:
