@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.functions.logic import all_known
-from wardbook.schemas import CAPACITY, FEEDS, HOSPITALS, MEASURES, QUALITY_RATINGS, RATING, WEEKLY_BEDS
+from wardbook.schemas import (
+    CAPACITY,
+    FEEDS,
+    HOSPITALS,
+    KEY_CELLS,
+    MEASURE_CELLS,
+    MEASURES,
+    QUALITY_RATINGS,
+    RATING,
+    WEEKLY_BEDS,
+    Feed,
+)
 from wardbook.scratch import scratch_folder
 from wardbook.sources.folder import Tables
 from wardbook.sources.warehouse import working_copy
@@ -19,38 +30,39 @@ from wardbook.streaming.replay import replay
 
 def stream_capacity_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load capacity files as they arrive, and list the weekly rows that they added."""
-    tables, own_folder = Tables(spark, folder), scratch_folder(spark, "stream")
+    tables = Tables(spark, folder)
     warehouse = working_copy(tables, HOSPITALS, WEEKLY_BEDS)
-    replay(tables, [CAPACITY], lambda rows: loads.start_capacity_load(rows, warehouse, own_folder))
+    _load(tables, [CAPACITY], loads.start_capacity_load, warehouse=warehouse)
     added = warehouse.table(WEEKLY_BEDS).read().where(all_known("file_id"))
     return added.select(*WEEKLY_BEDS.key, "file_id", *MEASURES)
 
 
 def stream_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Load rating files as they arrive, and give each hospital's current and previous rating."""
-    tables, own_folder = Tables(spark, folder), scratch_folder(spark, "stream")
+    tables = Tables(spark, folder)
     warehouse = working_copy(tables, HOSPITALS, QUALITY_RATINGS)
-    replay(tables, [RATING], lambda rows: loads.start_rating_load(rows, tables, warehouse, own_folder))
+    _load(tables, [RATING], loads.start_rating_load, deliveries=tables, warehouse=warehouse)
     return loads.current_ratings(warehouse).read()
 
 
 def stream_hospital_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the hospital table current from both feeds at once."""
-    tables, own_folder = Tables(spark, folder), scratch_folder(spark, "stream")
+    tables = Tables(spark, folder)
     warehouse = working_copy(tables, HOSPITALS)
-    replay(tables, FEEDS, lambda *rows: loads.start_hospital_upserts(*rows, tables, warehouse, own_folder))
+    _load(tables, FEEDS, loads.start_hospital_upserts, deliveries=tables, warehouse=warehouse)
     return warehouse.read(HOSPITALS)
 
 
 def stream_records_per_week(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a live count of the hospitals heard from for each week."""
-    return _monitor(Tables(spark, folder), monitors.start_weekly_counts, monitors.WEEKLY_COUNTS)
+    return _monitor(Tables(spark, folder), monitors.start_weekly_counts, monitors.WEEKLY_COUNTS, KEY_CELLS)
 
 
 def stream_covid_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Keep provisional COVID bed totals per state and week."""
     tables = Tables(spark, folder)
-    return _monitor(tables, partial(monitors.start_covid_by_state, hospitals=tables.hospitals), monitors.STATE_TOTALS)
+    start = partial(monitors.start_covid_by_state, hospitals=tables.hospitals)
+    return _monitor(tables, start, monitors.STATE_TOTALS, [*KEY_CELLS, *MEASURE_CELLS.values()])
 
 
 def stream_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,10 +72,17 @@ def stream_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Track the gaps in each hospital's reporting, closing them when late rows come in."""
-    return _monitor(Tables(spark, folder), monitors.start_gap_tracking, monitors.GAPS)
+    return _monitor(Tables(spark, folder), monitors.start_gap_tracking, monitors.GAPS, KEY_CELLS)
+
+
+def _load(tables: Tables, feeds: Sequence[Feed], start: Callable[..., StreamingQuery], **inputs) -> None:
+    job = partial(start, folder=scratch_folder(tables.spark, "stream"), **inputs)
+    replay(tables, feeds, job, cells=[cell for feed in feeds for cell in feed.headers])
 
 
-def _monitor(tables: Tables, start: Callable[..., StreamingQuery], result: str) -> DataFrame:
-    output = str(scratch_folder(tables.spark, "monitor"))
-    replay(tables, [CAPACITY], partial(start, folder=output), newest_first=True)
+def _monitor(
+    tables: Tables, start: Callable[..., StreamingQuery], result: str, cells: Sequence[str] | None = None
+) -> DataFrame:
+    output = scratch_folder(tables.spark, "stream")
+    replay(tables, [CAPACITY], partial(start, folder=output), newest_first=True, cells=cells)
     return monitors.read_live_table(tables.spark, output, result)

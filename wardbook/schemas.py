@@ -20,6 +20,9 @@ MEASURE_TYPE = DecimalType(18, 6)
 LATITUDE_TYPE = DecimalType(8, 6)
 LONGITUDE_TYPE = DecimalType(9, 6)
 
+# The capacity feed's columns for the hospital's id and the week.
+KEY_CELLS = ("hospital_pk", "collection_week")
+
 # Stored measure (a seven-day average) -> its column in the capacity feed.
 MEASURE_CELLS = {
     "adult_beds": "all_adult_hospital_beds_7_day_avg",
@@ -148,13 +151,7 @@ _DELIVERY = [
     _required("received_on", DateType()),
     *_texts("snapshot_date"),
 ]
-_CAPACITY_CELLS = (
-    "hospital_pk",
-    "collection_week",
-    *PLACE_CELLS.values(),
-    POINT_CELL,
-    *MEASURE_CELLS.values(),
-)
+_CAPACITY_CELLS = (*KEY_CELLS, *PLACE_CELLS.values(), POINT_CELL, *MEASURE_CELLS.values())
 
 FEED_FILES = TableSpec("feed_files", StructType(_DELIVERY))
 CAPACITY_FEED = TableSpec(

@@ -92,8 +92,11 @@ class Table:
         return rows.unionByName(base)
 
     def last_written(self) -> DataFrame:
-        """The rows of the latest write through this object, with any extra columns they had."""
-        return self._scan(*self._last_write)
+        """The rows of the latest write. One made through this object keeps any extra columns."""
+        if self._last_write:
+            return self._scan(*self._last_write)
+        folders = self.version.folders
+        return self._scan([name for name in folders if _batch_of(name) == _batch_of(folders[-1])], self.schema)
 
     def link(self, source: str, schema: StructType, **notes) -> None:
         """Start over from an existing Parquet data set, without copying or ever changing it."""
@@ -133,7 +136,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They can go once no job is using the table."""
-        in_use = {name.partition("/")[0] for name in self.version.folders}
+        in_use = {_batch_of(name) for name in self.version.folders}
         return [f"{self.path}/{name}" for name in self._root.names("batch=*") if name not in in_use]
 
     def _checked(self, rows: DataFrame) -> DataFrame:
@@ -182,5 +185,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).where(F.lit(False))
 
 
+def _batch_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _date_of(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -41,7 +41,7 @@ def start_rating_load(
     """Keep the hospital and rating tables current, and with them :func:`current_ratings`."""
 
     def load(batch: DataFrame, _: int) -> None:
-        dates = load_feed(warehouse, RATING, batch, _arrived(deliveries, batch)).dates
+        dates = load_feed(warehouse, RATING, batch, _file_details(deliveries)).dates
         history, current = warehouse.read(QUALITY_RATINGS), current_ratings(warehouse)
         if not current.exists:
             return current.overwrite(_latest_two(history))
@@ -71,7 +71,7 @@ def start_hospital_upserts(
 
     def load(batch: DataFrame, _: int) -> None:
         parts = [batch.where(F.col("feed") == feed.name).select(*feed.used_columns) for feed in FEEDS]
-        load_both_feeds(warehouse, *parts, _arrived(deliveries, batch), facts=False)
+        load_both_feeds(warehouse, *parts, _file_details(deliveries), facts=False)
 
     return run_batches(both, load, folder, every)
 
@@ -81,8 +81,9 @@ def current_ratings(warehouse: Warehouse) -> Table:
     return Table(warehouse.spark, f"{warehouse.path}/current_ratings")
 
 
-def _arrived(deliveries: Tables, batch: DataFrame) -> DataFrame:
-    return deliveries.feed_files.join(batch.select("file_id").distinct(), "file_id", "left_semi")
+def _file_details(deliveries: Tables) -> DataFrame:
+    # Listed under no feed, a file is reported only by the batch in which its rows arrive.
+    return deliveries.feed_files.withColumn("feed", F.lit(None).cast("string"))
 
 
 def _latest_two(ratings: DataFrame) -> DataFrame:

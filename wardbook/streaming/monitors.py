@@ -14,7 +14,7 @@ from wardbook.functions import cells
 from wardbook.functions.arithmetic import fraction, total
 from wardbook.operators.dedupe import first_per_key
 from wardbook.operators.merge import unseen
-from wardbook.operators.reshape import stack
+from wardbook.operators.reshape import fan_out, stack
 from wardbook.operators.series import by_date, distinct_dates, on_dates
 from wardbook.plans import cleaning
 from wardbook.plans.reports import WEEK, with_hospital
@@ -105,30 +105,32 @@ def start_validation(capacity: DataFrame, folder: str, every: str | None = None)
         .when(F.size("repairs") > 0, "needs_repair")
         .otherwise("clean")
     )
-    usable = F.col("verdict").isin("clean", "needs_repair")
+    is_usable = F.col("hospital_id").isNotNull() & ~F.col("unreadable")
     typed = ["row_id", "file_id", *WEEKLY_BEDS.key, *MEASURES, *LOCATION_COLUMNS, "repairs"]
-    judged = (
-        cleaning.repair_measures(cleaning.capacity_reading().apply(capacity.withColumn("raw", F.struct("*"))))
-        .withColumn("verdict", verdict)
-        .select(
-            "file_id", "verdict", F.when(usable, F.struct(*typed)).alias("typed"), F.when(~usable, F.col("raw")).alias("raw")
-        )
-    )
+    routes = {
+        USABLE_ROWS: F.when(is_usable, F.struct(*typed, "verdict")),
+        QUARANTINE: F.when(~is_usable, F.struct("raw.*", "verdict")),
+    }
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        def take(name: str) -> None:
+        read = cleaning.capacity_reading().apply(batch.withColumn("raw", F.struct("*")))
+        judged = cleaning.repair_measures(read).withColumn("verdict", verdict)
+
+        def is_behind(table: Table) -> bool:
+            return table.version.notes.get("batch_id", -1) < batch_id
+
+        def divert(name: str) -> DataFrame:
             table = Table(spark, f"{folder}/{name}")
-            if table.version.notes.get("batch_id", -1) >= batch_id:
-                return
-            if name == VERDICT_COUNTS:
-                table.overwrite(_add_verdicts(table, batch), batch_id=batch_id)
-            else:
-                part = "typed" if name == USABLE_ROWS else "raw"
-                table.append(batch.where(F.col(part).isNotNull()).select(f"{part}.*", "verdict"), batch_id=batch_id)
+            if is_behind(table):
+                table.append(fan_out(judged, [], [routes[name]]), batch_id=batch_id)
+            return table.last_written().select("file_id", "verdict")
 
-        run_together(spark, take, [USABLE_ROWS, QUARANTINE, VERDICT_COUNTS])
+        written = stack(run_together(spark, divert, routes))
+        counts = Table(spark, f"{folder}/{VERDICT_COUNTS}")
+        if is_behind(counts):
+            counts.overwrite(_add_verdicts(counts, written), batch_id=batch_id)
 
-    return run_batches(judged, update, folder, every)
+    return run_batches(capacity, update, folder, every)
 
 
 def start_gap_tracking(capacity: DataFrame, folder: str, every: str | None = None, days: int = GAP_DAYS) -> StreamingQuery:
@@ -157,8 +159,8 @@ def start_gap_tracking(capacity: DataFrame, folder: str, every: str | None = Non
     return run_batches(reported, update, folder, every, mode="update")
 
 
-def _add_verdicts(counts: Table, batch: DataFrame) -> DataFrame:
-    arrived = batch.select("file_id", "verdict", F.lit(1).alias("row_count"))
+def _add_verdicts(counts: Table, verdicts: DataFrame) -> DataFrame:
+    arrived = verdicts.withColumn("row_count", F.lit(1))
     whole_file = F.sum("row_count").over(Window.partitionBy("file_id"))
     return (
         (stack([arrived, counts.read()]) if counts.exists else arrived)

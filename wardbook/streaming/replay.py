@@ -22,14 +22,18 @@ def replay(
     start: Callable[..., StreamingQuery],
     deliveries: int = 2,
     newest_first: bool = False,
+    cells: Sequence[str] | None = None,
 ) -> None:
     """Deliver all of the archive's files in a few goes, and run the job to its end after each.
 
     ``start`` takes one stream per feed. The job stops after every delivery, so all but the first
-    resume from its checkpoint. ``newest_first`` makes the older files arrive late.
+    resume from its checkpoint. ``newest_first`` makes the older files arrive late. If the job reads
+    only some ``cells``, naming them spares copying the others.
     """
     spark = archive.spark
     rows = [archive.read(feed.landed) for feed in feeds]
+    if cells is not None:
+        rows = [table.select("row_id", "file_id", *[c for c in cells if c in table.columns]) for table in rows]
     shares = _split_files(stack(table.select("file_id") for table in rows), deliveries)
     with scratch_folder(spark, "landing") as landing:
         for number, share in enumerate(reversed(shares) if newest_first else shares):
