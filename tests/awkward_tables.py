@@ -36,9 +36,11 @@ CAPACITY_FILES, RATING_FILES = range(1, 13), range(21, 37)
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     # Files 12 and 36 have rows but aren't listed; 13, 37 and 38 are listed but have none.
-    listed = [delivery(n, "capacity", received_on=day("2023-01-01") + dt.timedelta(rng.randrange(40))) for n in range(1, 12)]
+    arrivals = {n: day("2023-01-01") + dt.timedelta(rng.randrange(40)) for n in range(1, 12)}
+    listed = [delivery(n, "capacity", received_on=arrival) for n, arrival in arrivals.items()]
     listed += [delivery(n, "rating", SNAPSHOTS[n % len(SNAPSHOTS)]) for n in range(21, 36)]
-    listed += [delivery(13, "capacity"), delivery(37, "rating", "2023-05-01"), delivery(38, "rating"), delivery(40, "other")]
+    listed += [delivery(13, "capacity"), delivery(37, "rating", "2023-05-01"), delivery(38, "rating")]
+    listed += [delivery(40, "other")]
     csv_files, csv_records = _csv_deliveries(rng, listed)
     return {
         **_stored_tables(rng),

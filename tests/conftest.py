@@ -8,13 +8,8 @@ from wardbook.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-    }
-    session = build_session("local[*]", settings)
+def spark():
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

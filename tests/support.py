@@ -108,7 +108,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder) -> None:
 
 
 def _sort_key(row: tuple):
-    exact = [str(value.normalize() if isinstance(value, Decimal) else value) for value in row if type(value) is not float]
+    row = [value.normalize() if isinstance(value, Decimal) else value for value in row]
+    exact = [str(value) for value in row if type(value) is not float]
     return exact, [value is None for value in row], [round(value, 6) for value in row if type(value) is float]
 
 

@@ -45,7 +45,8 @@ def test_weeks_have_three_spellings(any_mode):
 
 
 def test_snapshot_dates_have_one_spelling(any_mode):
-    assert_reads(any_mode, cells.snapshot_date, {"2024-02-29": day("2024-02-29"), "2024/2/29": None, "2024-02-30": None})
+    expected = {"2024-02-29": day("2024-02-29"), "2024/2/29": None, "2024-02-30": None}
+    assert_reads(any_mode, cells.snapshot_date, expected)
 
 
 def test_measures(any_mode):
@@ -62,8 +63,10 @@ def test_measures(any_mode):
         "1e-99999999": "0",
         "1e-99999999999": "0",
     }
-    unreadable = ["999999999999.9999995", "1e12", "1e99999999", "1,204", "\t1", "1\n", "１２", "1d", "Infinity", ".", "1e"]
-    assert_reads(any_mode, cells.measure, {text: Decimal(v) for text, v in readable.items()} | dict.fromkeys(unreadable))
+    too_large = ["999999999999.9999995", "1e12", "1e99999999"]
+    unreadable = [*too_large, "1,204", "\t1", "1\n", "１２", "1d", "Infinity", ".", "1e"]
+    expected = {text: Decimal(value) for text, value in readable.items()}
+    assert_reads(any_mode, cells.measure, expected | dict.fromkeys(unreadable))
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -82,14 +85,15 @@ def test_points(any_mode):
     def read(cell):
         return F.struct(cells.latitude(cell), cells.longitude(cell), cells.point_overflows(cell))
 
-    no_point = [None, "NA", "POINT (-71 42)", "point (1.0 2.0)", " POINT (1.0 2.0)", "POINT(1.0 2.0)", "POINT (1.0, 2.0)"]
+    no_point = [None, "NA", "POINT (-71 42)", "point (1.0 2.0)", " POINT (1.0 2.0)"]
+    no_point += ["POINT(1.0 2.0)", "POINT (1.0, 2.0)", "POINT (1000.0 100.0"]
     expected = {
         "POINT (-86.5 32.5)": (Decimal("32.5"), Decimal("-86.5"), False),
         "POINT (-1.0000005\t +2.0000004) or so": (Decimal("2"), Decimal("-1.000001"), False),
         "POINT (999.9999994 099.0)": (Decimal("99"), Decimal("999.999999"), False),
         "POINT (1.0 99.9999995)": (None, Decimal("1"), True),
         "POINT (-1000.0 1.0)": (Decimal("1"), None, True),
-        **dict.fromkeys([*no_point, "POINT (1000.0 100.0"], (None, None, False)),
+        **dict.fromkeys(no_point, (None, None, False)),
     }
     assert_reads(any_mode, read, expected)
 

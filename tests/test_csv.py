@@ -37,7 +37,8 @@ def read_slowly(text: str) -> list[tuple[str, list[str] | None]]:
 
 def read_records(spark, *paths) -> list[tuple]:
     files, records = read_csv(spark, RATING, [CsvFile(path) for path in paths])
-    return sorted(tuples(files, "file_id", F.lit(0), "header_text") + tuples(records, "file_id", "row_id", "record_text"))
+    headers = tuples(files, "file_id", F.lit(0), "header_text")
+    return sorted(headers + tuples(records, "file_id", "row_id", "record_text"))
 
 
 def test_every_short_record_splits_as_the_slow_reader_splits_it(spark):

@@ -19,7 +19,8 @@ def test_distinct_hospitals_are_within_five_percent_and_blind_to_repeats(spark):
     keys = [F.nullif("state", F.lit("NA")).alias("state"), F.trunc("collection_week", "quarter").alias("quarter")]
     grain = F.lit(["state_quarter", "state", "quarter", "all"])[F.grouping_id().cast("int")]
     cube = reported_weeks(rows).select("hospital_id", *keys).cube("state", "quarter")
-    exact = {(g, s, q): (n, d) for s, q, g, n, d in tuples(cube.agg(grain, F.count("*"), F.count_distinct("hospital_id")))}
+    counted = tuples(cube.agg(grain, F.count("*"), F.count_distinct("hospital_id")))
+    exact = {(name, state, quarter): counts for state, quarter, name, *counts in counted}
 
     found = {row[:3]: row[3:] for row in tuples(estimates.reporting_hospitals(rows))}
     assert found.keys() == exact.keys()
@@ -42,7 +43,8 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark):
         ranked = np.sort(usable.adult_bed_occupied[usable.collection_week == week].astype(float)) / 1000
         assert count == len(ranked)
         for quantile, value in zip(estimates.PERCENTILES.values(), found):
-            low, high = max(math.floor((quantile - 0.005) * count), 1), min(math.ceil((quantile + 0.005) * count), count)
+            low = max(math.floor((quantile - 0.005) * count), 1)
+            high = min(math.ceil((quantile + 0.005) * count), count)
             assert ranked[low - 1] <= value <= ranked[high - 1]
 
 

@@ -25,14 +25,17 @@ def globe(tmp_path_factory) -> str:
         {"id": f"{number:06d}", "latitude": north, "longitude": east, "emergency_service": rng.random() < 0.6}
         for number, (north, east) in zip(rng.sample(range(10**6), len(places)), places)
     ]
-    weekly = [weekly_row(row["id"], "2022-12-02", icu_beds=3, icu_bed_occupied=rng.uniform(0, 4)) for row in hospitals[::2]]
+    weekly = [
+        weekly_row(row["id"], "2022-12-02", icu_beds=3, icu_bed_occupied=rng.uniform(0, 4)) for row in hospitals[::2]
+    ]
     return write_tables(tmp_path_factory.mktemp("globe"), hospitals=hospitals, weekly_beds=weekly)
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_plan(request, settings):
     if request.param == "shuffled":
-        settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 def smallest_connected(nodes, links) -> dict:
@@ -75,8 +78,8 @@ def test_ties_go_to_the_smallest_id_even_at_the_antipode(spark, tmp_path):
         for key, (north, east) in places.items()
     ]
     found = maps.nearest_emergency_hospital(spark, write_tables(tmp_path, hospitals=hospitals)).orderBy("hospital_id")
-    degree = np.radians(6371)
-    assert tuples(found) == [("100000", "000002", pytest.approx(degree)), ("100001", "000002", pytest.approx(179 * degree))]
+    near, far = (pytest.approx(6371 * np.radians(degrees)) for degrees in (1, 179))
+    assert tuples(found) == [("100000", "000002", near), ("100001", "000002", far)]
 
 
 def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
@@ -113,7 +116,8 @@ def test_robust_centers_are_within_a_thousandth_of_the_best(spark, tmp_path):
     }
     for number in range(30):
         clumps = rng.normal(size=(4, 2)) * 10 ** rng.uniform(-3, 1, (4, 1))
-        states[f"clumps {number}"] = np.vstack([rng.normal(c, rng.choice([0, 1e-5, 0.1]), (rng.choice([1, 20, 21]), 2)) for c in clumps])
+        drawn = [rng.normal(middle, rng.choice([0, 1e-5, 0.1]), (rng.choice([1, 20, 21]), 2)) for middle in clumps]
+        states[f"clumps {number}"] = np.vstack(drawn)
     states = {state: np.round(np.array(points, dtype=float), 6) for state, points in states.items()}
     rows = [(state, *point) for state, points in states.items() for point in points]
     hospitals = [dict(zip(("id", "state", "latitude", "longitude"), (str(n), *row))) for n, row in enumerate(rows)]

@@ -85,6 +85,19 @@ def test_a_load_that_dies_in_any_write_is_finished_by_the_next(warehouse, landed
     assert contents(warehouse) == contents(loaded)
 
 
+def test_a_load_that_is_overtaken_by_the_other_feed_undoes_nothing(warehouse, landed, loaded, monkeypatch):
+    commit = Table._commit
+
+    def let_the_ratings_go_first(table, **changes):
+        monkeypatch.undo()
+        loads.load_feed(warehouse, RATING, landed.rating_feed, landed.feed_files)
+        commit(table, **changes)
+
+    monkeypatch.setattr(Table, "_commit", let_the_ratings_go_first)
+    loads.load_feed(warehouse, CAPACITY, landed.capacity_feed)
+    assert contents(warehouse) == contents(loaded)
+
+
 @pytest.mark.parametrize(
     "fault", [{"week": "soon"}, {"measures": "9 8 7 six 5 4 3 2"}, {"point": "POINT (-80.0 100.5)"}], ids=str
 )
@@ -105,13 +118,15 @@ def test_new_ids_avoid_the_ids_that_stored_rows_brought_along(spark, tmp_path):
 
 
 def test_corrections_update_rows_in_place_and_only_once(spark, tmp_path):
-    stored = [weekly_row("000001", "2023-01-06"), weekly_row("000002", "2023-01-06"), weekly_row("000001", "2022-12-30")]
+    stored = [weekly_row("000001", "2023-01-06"), weekly_row("000002", "2023-01-06")]
+    stored += [weekly_row("000001", "2022-12-30")]
     warehouse = working_copy(Tables(spark, write_tables(tmp_path, weekly_beds=stored)), *STORED_TABLES)
     rows = capacity_row(1, "000001", "2023-01-06"), capacity_row(1, "000003", "2023-01-06")
 
     assert tuples(load_rows(warehouse, *rows, corrections=True).report, "facts_inserted", "facts_updated") == [(1, 1)]
     merged = contents(warehouse)
-    assert [(row[0], row[3]) for row in merged["weekly_beds"]] == [(1, 9), (2, None), (3, None), (ID_SPAN + 320230106, 9)]
+    adult_beds = dict(tuples(warehouse.read(WEEKLY_BEDS), "id", "adult_beds"))
+    assert adult_beds == {1: 9, 2: None, 3: None, ID_SPAN + 320230106: 9}
     assert tuples(load_rows(warehouse, *rows, corrections=True).report, "facts_inserted", "facts_updated") == [(0, 0)]
     assert contents(warehouse) == merged
 

@@ -81,7 +81,8 @@ def test_training_sees_no_outcome_from_the_cutoff_on(spark):
 
 
 def test_a_history_without_any_strain_predicts_none(spark):
-    calm = frame(spark, WEEKLY_BEDS, [weekly_row("000001", friday(n), icu_beds=10, icu_bed_occupied=1) for n in range(6)])
+    history = [weekly_row("000001", friday(n), icu_beds=10, icu_bed_occupied=1) for n in range(6)]
+    calm = frame(spark, WEEKLY_BEDS, history)
     assert tuples(forecast.predict_icu_strain(calm, friday(5)), "probability") == [(pytest.approx(0, abs=0.01),)]
 
 
@@ -92,8 +93,9 @@ def test_imputed_beds_beat_the_weeks_overall_occupancy(spark, large):
     assert (rows.filled_occupied == rows.reported_occupied.fillna(rows.estimated_occupied)).all()
     known = rows[~rows.is_imputed]
     weeks = known.groupby("collection_week")[["reported_occupied", "adult_beds"]].transform("sum")
-    plain = known.adult_beds * weeks.reported_occupied / weeks.adult_beds
-    assert (known.estimated_occupied - known.reported_occupied).abs().mean() <= 0.3 * (plain - known.reported_occupied).abs().mean()
+    known = known.assign(plain=known.adult_beds * weeks.reported_occupied / weeks.adult_beds)
+    errors = known[["estimated_occupied", "plain"]].sub(known.reported_occupied, axis=0).abs().mean()
+    assert errors.estimated_occupied <= 0.3 * errors.plain
 
 
 def test_a_rows_own_occupancy_is_no_input_to_its_estimate(small):

@@ -109,7 +109,8 @@ def test_each_feed_sets_its_own_hospital_columns(spark, folder):
 
 
 def test_records_per_week(spark, folder):
-    assert tuples(reports.records_per_week(spark, folder, WEEK)) == [(EARLIER, 5, None, None, None), (WEEK, 3, 5, -2, -40.0)]
+    counts = tuples(reports.records_per_week(spark, folder, WEEK))
+    assert counts == [(EARLIER, 5, None, None, None), (WEEK, 3, 5, -2, -40.0)]
     assert tuples(reports.week_summary(spark, folder, WEEK)) == [(WEEK, 3, 5, -2, -40.0, "-40.00%")]
     assert tuples(reports.week_summary(spark, folder, EARLIER)) == [(EARLIER, 5, None, None, None, None)]
     assert tuples(reports.week_summary(spark, folder, day("2022-10-01"))) == []
@@ -184,7 +185,7 @@ def test_the_loaded_tables_pass_the_audit(folder):
 
 def test_a_rejected_file_is_shown_and_sets_the_exit_status(spark, folder, tmp_path, capsys):
     path = write_csv(tmp_path / "bad.csv", RATING, [rating_row(0, "010001", "5"), rating_row(0, "010002", "three")])
-    assert cli.main(["load-ratings", folder, "2022-06-01", path]) == 1
+    assert cli.main(["load-ratings", folder, "2022-06-01", path]) == cli.BAD_DATA
     assert "unreadable_cell" in capsys.readouterr().out
     assert Warehouse(spark, folder).read(QUALITY_RATINGS).count() == 5
 
@@ -195,6 +196,7 @@ def test_a_rejected_file_is_shown_and_sets_the_exit_status(spark, folder, tmp_pa
         ["load-ratings", "{}", "ratings.csv"],
         ["load-ratings", "{}", "2022-02-30", "ratings.csv"],
         ["load-capacity", "{}", "absent.csv"],
+        ["audit", "{}/elsewhere"],
         ["query", "map_centers", "{}", "--week", "2022-09-30"],
         ["stream", "capacity-load", "{}/stream"],
     ],

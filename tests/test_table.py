@@ -1,6 +1,5 @@
 """Tables change all at once, and never at the cost of files that someone else wrote."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import day, tuples
 from wardbook.scratch import materialize, scratch_folder, shared_folder
+from wardbook.sources.files import Location
 from wardbook.sources.table import ConcurrentWriteError, Table
 
 FIRST, SECOND = day("2022-01-07"), day("2022-01-14")
@@ -95,9 +95,10 @@ def test_an_absent_table_says_so(spark, tmp_path):
 
 
 def test_working_space_lies_in_the_shared_folder_and_only_it_is_removed(spark):
-    shared = Path(shared_folder(spark))
+    shared = Location(spark, shared_folder(spark))
     with scratch_folder(spark, "test") as folder:
-        assert all(str(shared) in name for name in materialize(spark.range(3), folder).inputFiles())
+        files = materialize(spark.range(3), folder).inputFiles()
+        assert files and all(str(Location(spark, name)).startswith(f"{shared}/") for name in files)
     assert shared.exists() and not folder.exists()
 
 

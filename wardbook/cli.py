@@ -1,4 +1,4 @@
-"""The command line. A command exits with status 1 if it rejects a file or finds a broken constraint."""
+"""The command line."""
 
 from __future__ import annotations
 
@@ -25,6 +25,8 @@ from wardbook.streaming import loads as stream_loads
 from wardbook.streaming import monitors
 from wardbook.streaming.landing import read_landing
 
+# The exit status for a rejected file or a broken constraint. A crash gives 1 and a bad argument 2.
+BAD_DATA = 3
 SHOWN_ROWS = 200
 QUERY_OPTIONS = {
     "week": {"type": dt.date.fromisoformat, "help": "the selected week"},
@@ -82,7 +84,7 @@ def audit(args: argparse.Namespace) -> int:
     """Verify every constraint of the stored tables."""
     results = materialize(audit_warehouse(build_session(), args.warehouse))
     _show(results.orderBy("table_name", "rule"))
-    return int(not results.where(F.col("violations") > 0).isEmpty())
+    return 0 if results.where(F.col("violations") > 0).isEmpty() else BAD_DATA
 
 
 def compact(args: argparse.Namespace) -> None:
@@ -238,4 +240,4 @@ def _show(rows: DataFrame) -> None:
 
 def _show_report(files: DataFrame) -> int:
     _show(files.orderBy("accepted", "file_id"))
-    return int(not files.where(~F.col("accepted")).isEmpty())
+    return 0 if files.where(~F.col("accepted")).isEmpty() else BAD_DATA

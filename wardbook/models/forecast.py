@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.arithmetic import fraction
 from wardbook.functions.logic import all_known
 from wardbook.models.linear import fit_probability, fit_value
+from wardbook.operators.lookup import join_lookup
 from wardbook.operators.series import WEEK_DAYS, by_date
 from wardbook.plans.hospital_series import is_strained, one_row_per_week
 from wardbook.plans.reports import WEEK, with_hospital
@@ -45,8 +46,7 @@ def forecast_covid_beds(weekly: DataFrame, hospitals: DataFrame, cutoff: dt.date
             }
         )
     )
-    # In a struct, hospitals without a state match each other in the join below.
-    history = materialize(with_hospital(history, hospitals, "state", how="left").withColumn("state", F.struct("state")))
+    history = materialize(with_hospital(history, hospitals, "state", how="left"))
 
     def state_growth(earlier: Column) -> Column:
         now, then = F.sum(F.when(earlier.isNotNull(), beds)), F.sum(earlier)
@@ -54,9 +54,9 @@ def forecast_covid_beds(weekly: DataFrame, hospitals: DataFrame, cutoff: dt.date
 
     in_state = {f"state_growth_{ago}": state_growth(F.col(f"beds_{ago}")) for ago in LOOKBACK_WEEKS}
     own = {f"growth_{ago}": level - F.log1p(f"beds_{ago}") for ago in LOOKBACK_WEEKS}
-    states = materialize(history.groupBy("state", WEEK).agg(*[growth.alias(name) for name, growth in in_state.items()]))
+    states = history.groupBy("state", WEEK).agg(*[growth.alias(name) for name, growth in in_state.items()])
     features = ["above_usual", *own, *in_state]
-    rows = history.join(states, ["state", WEEK]).withColumns(own).fillna(0.0, features)
+    rows = join_lookup(history, states, ["state", WEEK], match_nulls=True).withColumns(own).fillna(0.0, features)
 
     examples = rows.where(all_known("actual_beds") & _decided_before(cutoff, FORECAST_DAYS))
     change = fit_value(examples, features, F.log1p(F.greatest("actual_beds", F.lit(0.0))) - level, F.lit(0.0))

@@ -105,7 +105,8 @@ def estimate_ratings(hospitals: DataFrame, weekly: DataFrame, ratings: DataFrame
         examples = rows.where((F.col("fold") != fold) & all_known("actual_score"))
         if examples.isEmpty():
             return own.withColumn("prediction", F.lit(MIDDLE_SCORE))
-        return LinearRegression(labelCol="actual_score", solver="normal", regParam=RATING_PENALTY).fit(examples).transform(own)
+        ridge = LinearRegression(labelCol="actual_score", solver="normal", regParam=RATING_PENALTY)
+        return ridge.fit(examples).transform(own)
 
     estimates = stack(run_together(hospitals.sparkSession, estimate, range(FOLDS)))
     return estimates.select("hospital_id", "actual_score", F.col("prediction").alias("estimated_score"))

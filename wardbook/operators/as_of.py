@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.operators.dedupe import last_per_key
+from wardbook.operators.lookup import join_lookup
 
 
 def latest_as_of(history: DataFrame, key: str, date: str, day: dt.date, *, inclusive: bool) -> DataFrame:
@@ -29,19 +30,18 @@ def join_as_of(
     """Give each row its key's latest entry before the row's own date, or also on it if ``inclusive``.
 
     The history becomes periods that don't overlap, so a row matches at most one. Only the history
-    is sorted, at one entry per key and date; ``rows`` take part in an ordinary equi-join, in which
-    Spark splits a crowded key.
+    is sorted, at one entry per key and date; ``rows`` just take part in an equi-join.
     """
     values = [name for name in history.columns if name not in (key, history_date)]
     periods = (
-        history.groupBy(F.col(key).alias("_key"), history_date)
+        history.groupBy(key, history_date)
         .agg(F.max(F.struct(*values)).alias("_entry"))
-        .select("_key", history_date, "_entry.*")
-        .withColumn("_next", F.lead(history_date).over(Window.partitionBy("_key").orderBy(history_date)))
+        .select(key, history_date, "_entry.*")
+        .withColumn("_next", F.lead(history_date).over(Window.partitionBy(key).orderBy(history_date)))
     )
 
     def has_started(start: str):
         return F.col(start) <= F.col(row_date) if inclusive else F.col(start) < F.col(row_date)
 
     in_force = has_started(history_date) & (F.col("_next").isNull() | ~has_started("_next"))
-    return rows.join(periods, (F.col(key) == F.col("_key")) & in_force, how).drop("_key", "_next")
+    return join_lookup(rows, periods, [key], how, where=in_force).drop("_next")

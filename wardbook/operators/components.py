@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.lookup import join_lookup
 from wardbook.operators.reshape import fan_out, record
 from wardbook.scratch import materialize, scratch_folder
 
@@ -29,14 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         steps.append(merged)
         for end in ("a", "b"):
-            links = links.join(merged.toDF(end, f"new_{end}"), end)
+            links = join_lookup(links, merged.toDF(end, f"new_{end}"), [end])
         links = materialize(_simplify(links.select("new_a", "new_b").toDF("a", "b")), folder)
 
-    labels = steps.pop() if steps else links.toDF("node", "component")
-    for merged in reversed(steps):
-        labels = merged.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+    labels = steps[0] if steps else links.toDF("node", "component")
+    for merged in steps[1:]:
+        followed = join_lookup(labels, merged.toDF("component", "next"), ["component"], "left")
+        labels = followed.select("node", F.coalesce("next", "component").alias("component"))
     return labels
 
 
@@ -45,14 +45,10 @@ def label_groups(members: DataFrame, member: str, node: Column, links: DataFrame
 
     Every member belongs to the graph's node ``node``; one node may stand for many members.
     """
-    labeled = materialize(
-        members.select(member, node.alias("node"))
-        .join(connected_components(links), "node", "left")
-        .select(member, F.coalesce("component", "node").alias("component"))
-    )
+    placed = join_lookup(members.select(member, node.alias("node")), connected_components(links), ["node"], "left")
+    labeled = materialize(placed.select(member, F.coalesce("component", "node").alias("component")))
     groups = labeled.groupBy("component").agg(F.min(member).alias("group_id"), F.count("*").alias("group_size"))
-    # Once written, the groups enter the join as a plain table, which lets Spark split a huge one.
-    return labeled.join(materialize(groups), "component").drop("component")
+    return join_lookup(labeled, groups, ["component"]).drop("component")
 
 
 def _simplify(links: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.dedupe import first_per_key
-from wardbook.operators.reshape import fan_out, record, stack
+from wardbook.operators.lookup import join_lookup
+from wardbook.operators.reshape import record, stack
 from wardbook.scratch import materialize, scratch_folder
 
 # The multiples of Weiszfeld's step, which always gains, and of Newton's, which is faster, to try.
@@ -28,9 +29,9 @@ def geometric_median(points: DataFrame, tolerance: float) -> DataFrame:
     starts = points.groupBy("group").agg(
         record(cx=means[0], cy=means[1]).alias("mean"), record(cx=middles[0], cy=middles[1]).alias("middle")
     )
-    trials = fan_out(starts, ["group", F.lit(0.0).alias("floor"), F.lit(0.0).alias("snap")], [starts.mean, starts.middle])
+    trials = _trials(starts.withColumn("floor", F.lit(0.0)), F.lit(0.0), [F.col("mean"), F.col("middle")])
 
-    finished = []
+    finished, next_centers = [], _next_centers()
     proven = F.col("cost") <= F.col("floor") * (1 + tolerance)
     snap = F.col("cost") / F.col("size") * (tolerance / 10)
     for _ in range(_MAX_PASSES):
@@ -39,10 +40,18 @@ def geometric_median(points: DataFrame, tolerance: float) -> DataFrame:
         unfinished = best.where(~proven)
         if unfinished.isEmpty():
             return stack(finished).select("group", "size", "cx", "cy", "cost")
-        trials = fan_out(unfinished, ["group", "floor", snap.alias("snap")], _next_centers())
+        trials = _trials(unfinished, snap, next_centers)
     raise ArithmeticError(f"No center was proven within {tolerance} after {_MAX_PASSES} passes.")
 
 
+def _trials(groups: DataFrame, snap: Column, centers: list[Column]) -> DataFrame:
+    """One row for each group and each distinct one of ``centers`` that is not null."""
+    distinct = F.array_distinct(F.array_compact(F.array(*centers)))
+    return groups.select("group", "floor", snap.alias("snap"), F.posexplode(distinct).alias("trial", "center")).select(
+        "group", "floor", "snap", "trial", "center.*"
+    )
+
+
 def _measure(points: DataFrame, trials: DataFrame) -> DataFrame:
     """Each trial center's cost, slope and curvature, and a ``floor`` under its group's least cost.
 
@@ -56,12 +65,11 @@ def _measure(points: DataFrame, trials: DataFrame) -> DataFrame:
     def over_others(term: Column) -> Column:
         return F.sum(F.when(apart, weight * term / distance).otherwise(0.0))
 
-    trials = trials.withColumnRenamed("group", "trial_group").distinct()
     sums = (
-        points.join(trials, F.col("group").eqNullSafe(F.col("trial_group")))
+        join_lookup(points, trials, ["group"], match_nulls=True)
         .withColumns({"dx": F.col("x") - F.col("cx"), "dy": F.col("y") - F.col("cy")})
         .withColumn("distance", F.sqrt(dx * dx + dy * dy))
-        .groupBy("group", "cx", "cy", "floor")
+        .groupBy("group", "trial", "cx", "cy", "floor")
         .agg(
             F.sum(weight).alias("size"),
             F.sum(weight * distance).alias("cost"),

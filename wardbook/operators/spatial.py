@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from wardbook.functions import geo
 from wardbook.operators.reshape import stack
-from wardbook.scratch import materialize, scratch_folder
+from wardbook.scratch import materialize
 
 _BOX_BITS = 4
+_MOST_BROADCAST_BOXES = 250_000  # About 30 MB. A larger level is shuffled.
 _AXES = ("x", "y", "z")
 _ROW_BITS = 33  # monotonically_increasing_id keeps the task's number above this many bits.
 
@@ -91,33 +92,23 @@ class _Boxes:
     """Spots summed up into nested boxes. Level 0 holds the spots themselves."""
 
     def __init__(self, spots: DataFrame, **summaries: Column) -> None:
-        spark = spots.sparkSession
         self.spots = materialize(spots.orderBy("spot").withColumn("sorted_id", F.monotonically_increasing_id()))
+        # Ranks run through the sorted tasks as if all were equally long. The gaps only leave a few
+        # boxes less than full, and no task has to number all the spots.
         task, row = F.shiftright("sorted_id", _ROW_BITS), F.col("sorted_id").bitwiseAND(2**_ROW_BITS - 1)
         tasks, rows = ((most or 0) + 1 for most in self.spots.agg(F.max(task), F.max(row)).first())
-        last_rank = tasks * rows - 1
-        top = max(last_rank.bit_length() - 1, 0) // _BOX_BITS
-        self.levels = range(top, -1, -1)
-        self._last_top_box = last_rank >> (top * _BOX_BITS)
+        self._last_rank = tasks * rows - 1
+        self.levels = range(max(self._last_rank.bit_length() - 1, 0) // _BOX_BITS, -1, -1)
 
         figures = dict(summaries)
         for axis in _AXES:
             figures[f"low_{axis}"], figures[f"high_{axis}"] = F.min(axis), F.max(axis)
             figures[f"sample_{axis}"] = F.min_by(axis, F.xxhash64("spot"))
-        boxes = (
+        self._boxes = materialize(
             self.spots.withColumns({"rank": task * rows + row, "level": F.explode(F.lit(list(self.levels)))})
             .groupBy("level", F.expr(f"shiftright(rank, level * {_BOX_BITS})").alias("box"))
             .agg(*[figure.alias(name) for name, figure in figures.items()])
         )
-        # Each level is read as a table of its own, so that Spark broadcasts just the small ones.
-        folder = scratch_folder(spark, "boxes") / "levels"
-        boxes.write.partitionBy("level").parquet(str(folder))
-        layout = boxes.drop("level")
-        self._tables = {
-            level: spark.read.schema(layout.schema).parquet(str(path)) if path.exists() else layout.where(F.lit(False))
-            for level in self.levels
-            for path in [folder / f"level={level}"]
-        }
 
     def open(self, probes: DataFrame, level: int) -> DataFrame:
         """Replace each probe's box by the boxes of ``level`` that it holds, and measure them.
@@ -125,10 +116,12 @@ class _Boxes:
         No spot of a box is nearer than ``closest`` or farther than ``farthest``, and one lies at
         ``to_sample``; all are straight-line kilometers.
         """
-        boxes = self._tables[level]
+        last_box = self._last_rank >> (level * _BOX_BITS)
+        boxes = self._boxes.where(F.col("level") == level).drop("level")
+        if last_box < _MOST_BROADCAST_BOXES:
+            boxes = F.broadcast(boxes)
         if level == self.levels[0]:
-            outermost = F.explode(F.sequence(F.lit(0), F.lit(self._last_top_box).cast("long")))
-            pairs = probes.withColumn("box", outermost).join(boxes, "box")
+            pairs = probes.withColumn("box", F.explode(F.sequence(F.lit(0), F.lit(last_box)))).join(boxes, "box")
         else:
             outer = probes.withColumnRenamed("box", "outer_box").drop(*boxes.columns)
             pairs = outer.join(boxes, F.col("outer_box") == F.shiftright("box", _BOX_BITS)).drop("outer_box")

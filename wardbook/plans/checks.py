@@ -9,6 +9,7 @@ from wardbook.functions import cells
 from wardbook.functions.arithmetic import exact_mean
 from wardbook.functions.logic import all_known
 from wardbook.operators.constraints import check_foreign_key, check_rows, check_unique
+from wardbook.operators.lookup import join_lookup
 from wardbook.operators.reshape import fan_out, record, stack
 from wardbook.plans import cleaning
 from wardbook.schemas import (
@@ -74,10 +75,12 @@ def repeated_keys(
     """The hospital dates that feed rows claim more than once, or claim although they are stored."""
 
     def check(spec: TableSpec, claims: DataFrame, stored: DataFrame) -> DataFrame:
+        date = F.col(spec.date_column)
+        stored = stored.where(date >= claims.agg(F.min(date)).scalar())
         # A stored row joins the claims as one without a file, so a single aggregation sees both.
         return (
             stack([claims.select(*spec.key, "file_id"), stored.select(*spec.key)])
-            .groupBy(F.lit(spec.name).alias("table_name"), "hospital_id", F.col(spec.date_column).alias("key_date"))
+            .groupBy(F.lit(spec.name).alias("table_name"), "hospital_id", date.alias("key_date"))
             .agg(
                 F.count("file_id").alias("feed_rows"),
                 F.count_distinct("file_id").alias("files"),
@@ -88,11 +91,8 @@ def repeated_keys(
         )
 
     snapshots = deliveries.select("file_id", cells.snapshot_date(F.col("snapshot_date")).alias("rating_date"))
-    rating_claims = (
-        ratings.where(cells.is_valid_id(F.col("facility_id")))
-        .withColumnRenamed("facility_id", "hospital_id")
-        .join(snapshots.where(all_known("rating_date")), "file_id")
-    )
+    identified = ratings.where(cells.is_valid_id(F.col("facility_id"))).withColumnRenamed("facility_id", "hospital_id")
+    rating_claims = join_lookup(identified, snapshots.where(all_known("rating_date")), ["file_id"])
     return stack(
         [
             check(WEEKLY_BEDS, cleaning.reported_weeks(capacity), weekly),
@@ -140,21 +140,22 @@ def unreadable_cells(capacity: DataFrame, ratings: DataFrame) -> DataFrame:
     def check(feed: Feed, rows: DataFrame, reading: cleaning.Reading) -> DataFrame:
         key = ["hospital_id", "file_id"]
         rows = rows.withColumn("hospital_id", reading.columns["hospital_id"])
+        kept = rows.where(all_known("hospital_id")).groupBy(*key).agg(F.min("row_id").alias("kept_row_id"))
+        tests = {f"{cell}_unreadable": test for cell, test in reading.unreadable.items()}
         findings = [
-            F.when(unreadable, record(column_name=cell, cell_text=F.col(cell)))
-            for cell, unreadable in reading.unreadable.items()
+            F.when(F.col("unreadable") & F.col(f"{cell}_unreadable"), record(column_name=cell, cell_text=F.col(cell)))
+            for cell in reading.unreadable
         ]
-        kept = rows.groupBy(*key).agg(F.min("row_id").alias("kept_row_id"))
         return (
-            fan_out(rows, [*key, "row_id"], findings)
-            .join(kept, key, "left")
+            fan_out(rows.withColumns({**tests, "unreadable": reading.any_unreadable}), ["file_id", "row_id"], findings)
+            .join(kept.select("kept_row_id"), F.col("row_id") == F.col("kept_row_id"), "left")
             .select(
                 F.lit(feed.name).alias("feed"),
                 "row_id",
                 "column_name",
                 "file_id",
                 "cell_text",
-                F.col("row_id").eqNullSafe(F.col("kept_row_id")).alias("rejects_file"),
+                F.col("kept_row_id").isNotNull().alias("rejects_file"),
             )
         )
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import operator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +27,15 @@ class Reading:
     columns: dict[str, Column]
     unreadable: dict[str, Column]
 
+    @cached_property
+    def any_unreadable(self) -> Column:
+        return any_of(self.unreadable.values())
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the stored columns to the feed's rows, and whether any cell is ``unreadable``."""
         # In one projection, each value is shared with its test and so gets a generated method of its
         # own. In two, all the parsing lands in one method that is too large for the JVM to compile.
-        return rows.withColumns({**self.columns, "unreadable": any_of(self.unreadable.values())})
+        return rows.withColumns({**self.columns, "unreadable": self.any_unreadable})
 
 
 @cache

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions import cells
 from wardbook.functions.arithmetic import fraction
+from wardbook.operators.lookup import join_lookup
 from wardbook.operators.merge import unseen
 from wardbook.operators.reshape import fan_out, record, stack
 from wardbook.operators.series import on_dates
@@ -35,8 +36,8 @@ def preview_load(feed: Feed, rows: DataFrame, deliveries: DataFrame, stored: Dat
     """The report that loading the feed's listed files into ``stored`` would give, without loading."""
     batch = screen(feed, rows, deliveries, carry=[WEEK] if feed is CAPACITY else None)
     held = stored.where(on_dates(feed.facts.date_column, batch.dates))
-    report = file_report(batch, unseen(batch.first_offers, held, feed.facts.key))
-    return report.join(deliveries.select("file_id", "feed"), ["file_id", "feed"], "left_semi")
+    fresh = unseen(batch.first_offers, held, feed.facts.key).withColumn("outcome", F.lit("inserted"))
+    return file_report(batch, fresh).join(deliveries.select("file_id", "feed"), ["file_id", "feed"], "left_semi")
 
 
 def rows_set_aside(capacity: DataFrame, weekly: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def rows_set_aside(capacity: DataFrame, weekly: DataFrame) -> DataFrame:
     )
     stored = weekly.where(on_dates(WEEK, batch.dates)).select(*WEEKLY_BEDS.key).distinct()
     kept = (
-        stack([batch.kept.join(batch.files.select("file_id", "rejection"), "file_id"), stored])
+        stack([join_lookup(batch.kept, batch.files.select("file_id", "rejection"), ["file_id"]), stored])
         .withColumn("fate", fate)
         .where(is_offer)
         .select("row_id", "file_id", F.lit(True).alias("is_kept"), "fate")
@@ -116,8 +117,7 @@ def reporting_delays(capacity: DataFrame, deliveries: DataFrame) -> DataFrame:
     same_week = Window.partitionBy(WEEK)
     so_far = F.sum("reports").over(same_week.orderBy("delay_days"))
     return (
-        reported_weeks(capacity)
-        .join(deliveries.select("file_id", "received_on"), "file_id")
+        join_lookup(reported_weeks(capacity), deliveries.select("file_id", "received_on"), ["file_id"])
         .groupBy("hospital_id", WEEK)
         .agg(F.min("received_on").alias("first_received"))
         .groupBy(WEEK, F.datediff("first_received", WEEK).alias("delay_days"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.reshape import stack
 from wardbook.plans.screening import Batch, screen
-from wardbook.schemas import CAPACITY, RATING, Feed
+from wardbook.schemas import CAPACITY, HOSPITALS, RATING, Feed
 from wardbook.scratch import materialize, scratch_folder
 from wardbook.session import run_together
 from wardbook.sources import csv
@@ -53,10 +53,12 @@ def load_rating_file(warehouse: Warehouse, snapshot_date: dt.date | str, path: s
 
 def load_files(warehouse: Warehouse, feed: Feed, sources: Sequence[csv.CsvFile], **switches: bool) -> Load:
     """Load CSV files of one feed. Their file ids follow on from those in the warehouse's log."""
+    warehouse.require(HOSPITALS, feed.facts)
     log = warehouse.load_log
     last_file_id = log.read().agg(F.max("file_id")).first()[0] if log.exists else None
-    files, records = csv.read_csv(warehouse.spark, feed, sources, (last_file_id or 0) + 1)
-    return load_csv_text(warehouse, feed, files, records, **switches)
+    with scratch_folder(warehouse.spark, "csv") as folder:
+        files, records = csv.read_csv(warehouse.spark, feed, sources, (last_file_id or 0) + 1, folder)
+        return load_csv_text(warehouse, feed, files, records, **switches)
 
 
 def load_csv_text(warehouse: Warehouse, feed: Feed, files: DataFrame, records: DataFrame, **switches: bool) -> Load:
@@ -80,10 +82,11 @@ def load_feed(
     ``every_week`` keeps all of a hospital's weeks in a file and not only its first row.
     ``corrections`` lets a later file overwrite facts that are already stored.
     """
+    warehouse.require(HOSPITALS, feed.facts)
     with screen(feed, rows, deliveries, every_week=every_week) as batch:
         warehouse.upsert_hospitals(batch.hospital_changes)
         facts = _write_facts(warehouse, batch, corrections)
-        return Load(log_files(warehouse, file_report(batch, facts)), facts, batch.dates)
+        return Load(warehouse.log(file_report(batch, facts)), facts, batch.dates)
 
 
 def load_both_feeds(
@@ -99,14 +102,14 @@ def load_both_feeds(
     with batches[0], batches[1]:
         warehouse.upsert_hospitals(*[batch.hospital_changes for batch in batches])
         written = run_together(spark, lambda batch: _write_facts(warehouse, batch) if facts else None, batches)
-        return log_files(warehouse, stack(map(file_report, batches, written)))
+        return warehouse.log(stack(map(file_report, batches, written)))
 
 
 def load_hospitals(warehouse: Warehouse, feed: Feed, rows: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """Validate a feed's files and merge only their hospital columns. Returns the report."""
     with screen(feed, rows, deliveries, carry=()) as batch:
         warehouse.upsert_hospitals(batch.hospital_changes)
-        return log_files(warehouse, file_report(batch))
+        return warehouse.log(file_report(batch))
 
 
 def backfill(warehouse: Warehouse, capacity: DataFrame, ratings: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -118,15 +121,13 @@ def backfill(warehouse: Warehouse, capacity: DataFrame, ratings: DataFrame, deli
 def file_report(batch: Batch, facts: DataFrame | None = None) -> DataFrame:
     """For each file, whether it is accepted and how many rows it affects in each table.
 
-    ``facts`` are the rows that the batch writes. They count as inserted unless they have an
-    ``outcome`` of their own.
+    ``facts`` are the rows that the batch writes, if any, each with its ``outcome``.
     """
     if facts is None:
-        facts = batch.files.select("file_id").where(F.lit(False))
-    outcome = F.col("outcome") if "outcome" in facts.columns else F.lit("inserted")
+        facts = batch.files.select("file_id", F.lit("").alias("outcome")).where(F.lit(False))
     counts = facts.groupBy("file_id").agg(
-        F.count_if(outcome == "inserted").alias("facts_inserted"),
-        F.count_if(outcome == "updated").alias("facts_updated"),
+        F.count_if(F.col("outcome") == "inserted").alias("facts_inserted"),
+        F.count_if(F.col("outcome") == "updated").alias("facts_updated"),
     )
     files = batch.files.withColumnRenamed("rows_kept", "hospitals")
     if batch.every_week:
@@ -146,13 +147,6 @@ def file_report(batch: Batch, facts: DataFrame | None = None) -> DataFrame:
     )
 
 
-def log_files(warehouse: Warehouse, report: DataFrame) -> DataFrame:
-    """Add a report to the warehouse's load log and return it as written."""
-    log = warehouse.load_log
-    log.append(report.withColumn("loaded_at", F.current_timestamp()))
-    return log.last_written().drop("loaded_at")
-
-
 def _write_facts(warehouse: Warehouse, batch: Batch, corrections: bool = False) -> DataFrame:
     if corrections:
         return warehouse.merge_facts(batch.feed.facts, batch.last_offers, batch.dates)

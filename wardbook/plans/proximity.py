@@ -11,7 +11,7 @@ from wardbook.functions import geo
 from wardbook.functions.logic import all_known, is_true
 from wardbook.operators import spatial
 from wardbook.operators.components import label_groups
-from wardbook.scratch import materialize
+from wardbook.operators.lookup import join_lookup
 
 # The map draws a circle of 10 km around each hospital; two circles meet at this distance.
 NEIGHBOR_KM = 20.0
@@ -24,7 +24,7 @@ def nearest_emergency(hospitals: DataFrame) -> DataFrame:
     lacking = located.where(~has_service)
     services = spatial.to_spots(located.where(has_service), nearest_id=F.min("id"))
     found = spatial.nearest(spatial.to_spots(lacking), services, "nearest_id", TIE_KM)
-    return lacking.join(materialize(found), "spot", "left").select(
+    return join_lookup(lacking, found, ["spot"], "left").select(
         F.col("id").alias("hospital_id"), "nearest_id", "distance_km"
     )
 
@@ -36,7 +36,8 @@ def spare_icu_beds(hospitals: DataFrame, one_week: DataFrame, km: float = NEIGHB
         .groupBy("hospital_id")
         .agg(F.min_by(F.greatest(F.col("icu_beds") - F.col("icu_bed_occupied"), F.lit(0)), "id").alias("own_free_beds"))
     )
-    located = spatial.with_spot(hospitals).withColumnRenamed("id", "hospital_id").join(free, "hospital_id", "left")
+    places = hospitals.select(F.col("id").alias("hospital_id"), "latitude", "longitude")
+    located = spatial.with_spot(places).join(free, "hospital_id", "left")
     own = F.col("own_free_beds")
     shares = {
         "neighbors": F.lit(1),
@@ -44,9 +45,8 @@ def spare_icu_beds(hospitals: DataFrame, one_week: DataFrame, km: float = NEIGHB
         "nearby_free_beds": F.coalesce(own, F.lit(0)),
     }
     spots = spatial.to_spots(located, **{name: F.sum(share) for name, share in shares.items()})
-    around = materialize(spatial.sum_within(spots, km, list(shares)))
     return (
-        located.join(around, "spot")
+        join_lookup(located, spatial.sum_within(spots, km, list(shares)), ["spot"])
         .select("hospital_id", own, *[(F.col(name) - share).alias(name) for name, share in shares.items()])
         .withColumns({name: F.col(name).cast("double") for name in ("own_free_beds", "nearby_free_beds")})
     )

@@ -16,6 +16,7 @@ from wardbook.functions.arithmetic import fraction, percent_change, ratio_of_sum
 from wardbook.functions.display import date_text, percent_text
 from wardbook.functions.logic import all_known
 from wardbook.operators.as_of import latest_as_of
+from wardbook.operators.lookup import join_lookup
 from wardbook.operators.reshape import fan_out, record, stack
 from wardbook.operators.series import by_date
 
@@ -35,13 +36,13 @@ def up_to_week(weekly: DataFrame, week: dt.date) -> DataFrame:
 
 def with_hospital(facts: DataFrame, hospitals: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
     """Add the hospital's present ``columns``; the table has no history, so past weeks get them too."""
-    return facts.join(hospitals.select(F.col("id").alias("hospital_id"), *columns), "hospital_id", how)
+    return join_lookup(facts, hospitals.select(F.col("id").alias("hospital_id"), *columns), ["hospital_id"], how)
 
 
 def with_rating(facts: DataFrame, ratings: DataFrame, day: dt.date, *, inclusive: bool) -> DataFrame:
     """Add the ``quality_score`` in force on one day, and leave out the hospitals without one."""
     scores = latest_as_of(ratings, "hospital_id", "rating_date", day, inclusive=inclusive)
-    return facts.join(scores.select("hospital_id", "quality_score"), "hospital_id")
+    return join_lookup(facts, scores.select("hospital_id", "quality_score"), ["hospital_id"])
 
 
 def bed_totals() -> list[Column]:

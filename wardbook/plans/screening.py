@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardbook.functions import cells
 from wardbook.functions.logic import all_known
 from wardbook.operators.dedupe import first_per_key, last_per_key
+from wardbook.operators.lookup import join_lookup
 from wardbook.operators.series import distinct_dates
 from wardbook.plans.cleaning import capacity_reading, rating_reading, repair_measures
 from wardbook.schemas import CAPACITY, FEED_FILES, RATING, Feed
@@ -47,11 +48,12 @@ class Batch:
     def __exit__(self, *_) -> None:
         self.folder.remove()
 
-    @property
+    @cached_property
     def accepted(self) -> DataFrame:
         """The kept rows of the accepted files."""
         dated = ["rating_date"] if self.feed is RATING else []
-        return self.kept.join(self.files.where(F.col("rejection").isNull()).select("file_id", *dated), "file_id")
+        files = self.files.where(F.col("rejection").isNull()).select("file_id", *dated)
+        return join_lookup(self.kept, files, ["file_id"])
 
     @property
     def offers(self) -> DataFrame:

@@ -13,7 +13,9 @@ from wardbook.scratch import scratch_folder
 from wardbook.sources.folder import Tables
 
 
-def weekly_report(spark: SparkSession, folder: str, week: dt.date = SELECTED_WEEK, output: str | None = None) -> DataFrame:
+def weekly_report(
+    spark: SparkSession, folder: str, week: dt.date = SELECTED_WEEK, output: str | None = None
+) -> DataFrame:
     """Publish every section of the dashboard, and list all their figures."""
     sections = dashboard.publish_weekly_report(spark, folder, week, output or scratch_folder(spark, "report"))
     return dashboard.as_metrics(sections, week)

@@ -5,7 +5,8 @@ found AS (
     SELECT 'capacity' AS feed, row_id, column_name, file_id, cell AS cell_text
     FROM {{measure_cells}} WHERE amount IS NULL AND NOT missing
     UNION ALL
-    SELECT 'capacity', row_id, 'collection_week', file_id, week_text FROM capacity WHERE week IS NULL AND NOT week_missing
+    SELECT 'capacity', row_id, 'collection_week', file_id, week_text
+    FROM capacity WHERE week IS NULL AND NOT week_missing
     UNION ALL
     SELECT 'capacity', row_id, 'geocoded_hospital_address', file_id, point_text FROM capacity WHERE point_overflows
     UNION ALL

@@ -1,6 +1,7 @@
 -- Each hospital's latest rating on or before 2022-12-02, and its latest strictly before.
 WITH dated AS (
-    SELECT *, lead(rating_date, 1, DATE '9999-12-31') OVER (PARTITION BY hospital_id ORDER BY rating_date) AS replaced_on
+    SELECT
+        *, lead(rating_date, 1, DATE '9999-12-31') OVER (PARTITION BY hospital_id ORDER BY rating_date) AS replaced_on
     FROM quality_ratings
 )
 SELECT

@@ -9,7 +9,8 @@ SELECT
     count(*) FILTER (h.id IN (SELECT hospital_id FROM that_week WHERE beds_covid IS NOT NULL)) AS with_covid_beds,
     count(*) FILTER (h.id IN (FROM earlier)) AS rated,
     count(*) FILTER (
-        h.id IN (FROM earlier INTERSECT SELECT hospital_id FROM that_week WHERE adult_beds + adult_bed_occupied IS NOT NULL)
+        h.id IN (FROM earlier)
+        AND h.id IN (SELECT hospital_id FROM that_week WHERE adult_beds + adult_bed_occupied IS NOT NULL)
     ) AS in_occupancy_report,
     count(latitude + longitude) AS on_map
 FROM hospitals h

@@ -22,6 +22,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         SparkSession.builder.appName("wardbook")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", "64m")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")

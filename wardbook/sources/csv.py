@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from wardbook.functions import csv_text
 from wardbook.operators.dedupe import last_per_key
+from wardbook.operators.lookup import join_lookup
 from wardbook.schemas import CSV_FILES, CSV_RECORDS, Feed
 from wardbook.scratch import materialize
-from wardbook.sources.files import Location
+from wardbook.sources.files import Location, TemporaryFolder
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,16 @@ class CsvFile:
 
 
 def read_csv(
-    spark: SparkSession, feed: Feed, sources: Sequence[CsvFile], first_file_id: int = 1
+    spark: SparkSession,
+    feed: Feed,
+    sources: Sequence[CsvFile],
+    first_file_id: int = 1,
+    folder: TemporaryFolder | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Read UTF-8 files, compressed or not, as ``(files, records)``. Files are numbered in order."""
+    """Read UTF-8 files, compressed or not, as ``(files, records)``. Files are numbered in order.
+
+    The records are kept in ``folder``, or else until the application ends.
+    """
     if not sources:
         raise ValueError("Give the path of at least one CSV file.")
     listed = []
@@ -45,10 +53,10 @@ def read_csv(
     )
 
     literal_paths = sorted({re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for _, _, name, _, _ in listed})
-    texts = materialize(_join_lines(spark.read.text(literal_paths, lineSep="\n")))
+    texts = materialize(_join_lines(spark.read.text(literal_paths, lineSep="\n"), folder), folder)
     headers = texts.where(F.col("row_id") == 0).select("uri", F.col("record_text").alias("header_text"))
     files = listing.join(headers, "uri", "left").withColumn("received_on", F.current_date())
-    records = texts.where(F.col("row_id") > 0).join(listing, "uri")
+    records = join_lookup(texts.where(F.col("row_id") > 0), listing.select("uri", "file_id"), ["uri"])
     return files.select(*CSV_FILES.columns), records.select(*CSV_RECORDS.columns)
 
 
@@ -72,9 +80,9 @@ def layouts(feed: Feed, files: DataFrame) -> DataFrame:
 def split_records(records: DataFrame, file_layouts: DataFrame) -> DataFrame:
     """The records of those files that aren't empty, with ``cells``, ``short`` and ``malformed``."""
     cells, expected = F.col("cells"), F.col("header_columns")
+    filled = records.where(F.col("record_text") != "")
     return (
-        records.where(F.col("record_text") != "")
-        .join(file_layouts.select("file_id", "header_columns", "positions"), "file_id")
+        join_lookup(filled, file_layouts.select("file_id", "header_columns", "positions"), ["file_id"])
         .withColumn("cells", csv_text.split_record(F.col("record_text")))
         .withColumn("short", cells.isNotNull() & (F.size(cells) < expected))
         .withColumn("malformed", cells.isNull() | (F.size(cells) > expected))
@@ -90,7 +98,7 @@ def feed_rows(feed: Feed, records: DataFrame, file_layouts: DataFrame) -> DataFr
     return split_records(records, file_layouts).select("row_id", "file_id", *cells, "malformed")
 
 
-def _join_lines(text: DataFrame) -> DataFrame:
+def _join_lines(text: DataFrame, folder: TemporaryFolder | None) -> DataFrame:
     """Turn a scan of lines into ``uri``, ``row_id`` (0 for the header) and ``record_text``.
 
     A quoted cell may hold line breaks, and Spark's ``multiLine`` option would read each file in one
@@ -115,7 +123,8 @@ def _join_lines(text: DataFrame) -> DataFrame:
                 "continues_if_outside": F.lag(opens, 1, False).over(in_block),
                 "continues_if_inside": F.lag(keeps, 1, True).over(in_block),
             }
-        )
+        ),
+        folder,
     )
 
     def actual(if_outside: str, if_inside: str):
@@ -135,7 +144,7 @@ def _join_lines(text: DataFrame) -> DataFrame:
     )
 
     goes_on, continues = actual("opens", "keeps"), actual("continues_if_outside", "continues_if_inside")
-    lines = lines.join(materialize(blocks), ["uri", "block"]).withColumn(
+    lines = lines.join(materialize(blocks, folder), ["uri", "block"]).withColumn(
         "row_id", F.col("ended_before") + ended - (~goes_on).cast("long")
     )
     # The first line of a record that never ends shows that it is malformed, so the rest of the

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,10 @@ from wardbook.schemas import HOSPITALS, STORED_TABLES, TableSpec
 from wardbook.scratch import scratch_folder
 from wardbook.session import run_together
 from wardbook.sources.folder import Tables
-from wardbook.sources.table import Table, no_rows
+from wardbook.sources.table import ConcurrentWriteError, Table, no_rows
+
+Result = TypeVar("Result")
+WRITE_ATTEMPTS = 5
 
 
 class Warehouse:
@@ -40,6 +45,12 @@ class Warehouse:
     def read(self, spec: TableSpec, dates: Collection[dt.date] | None = None) -> DataFrame:
         return self.table(spec).read(dates).select(*spec.columns)
 
+    def require(self, *specs: TableSpec) -> None:
+        """Fail now, and not after a long scan, if any of the tables is absent."""
+        absent = [spec.name for spec in specs if not self.table(spec).exists]
+        if absent:
+            raise FileNotFoundError(f"The warehouse at {self.path} has no table {absent[0]}; create it first.")
+
     def create(self, replace: bool = False) -> None:
         """Create the tables that don't exist, empty. With ``replace``, empty the others too."""
         for spec in reversed(STORED_TABLES):  # Facts first: none may outlive its hospital.
@@ -66,11 +77,25 @@ class Warehouse:
 
     def upsert_hospitals(self, *changes: DataFrame) -> None:
         """Apply sets of changes, each with one row per ``id`` and the columns it sets, in one write."""
-        table = self.table(HOSPITALS)
-        hospitals = table.read()
-        for change in changes:
-            hospitals = upsert(hospitals, change, HOSPITALS.key)
-        table.overwrite(hospitals)
+
+        def write() -> None:
+            table = self.table(HOSPITALS)
+            hospitals = table.read()
+            for change in changes:
+                hospitals = upsert(hospitals, change, HOSPITALS.key)
+            table.overwrite(hospitals)
+
+        _taking_turns(write)
+
+    def log(self, report: DataFrame) -> DataFrame:
+        """Add a load's report to the log and return it as written."""
+
+        def write() -> DataFrame:
+            log = self.load_log
+            log.append(report.withColumn("loaded_at", F.current_timestamp()))
+            return log.last_written().drop("loaded_at")
+
+        return _taking_turns(write)
 
     def insert_facts(self, spec: TableSpec, facts: DataFrame, dates: Collection[dt.date]) -> DataFrame:
         """Append the facts whose hospital and date are new, and return them as written.
@@ -81,7 +106,7 @@ class Warehouse:
         new_id, notes = _new_ids(spec, table)
         fresh = unseen(facts, table.read(dates), spec.key).withColumn("id", new_id)
         table.append(fresh.select(*table.schema.fieldNames()), **notes)
-        return table.last_written()
+        return table.last_written().withColumn("outcome", F.lit("inserted"))
 
     def merge_facts(self, spec: TableSpec, facts: DataFrame, dates: Collection[dt.date]) -> DataFrame:
         """As :meth:`insert_facts`, but a stored row takes the new values and keeps its id.
@@ -131,6 +156,14 @@ def working_copy(tables: Tables, *specs: TableSpec) -> Warehouse:
     return warehouse
 
 
+def _taking_turns(write: Callable[[], Result]) -> Result:
+    """Write a table that the other feed's load writes too, starting over if that one was faster."""
+    for _ in range(WRITE_ATTEMPTS - 1):
+        with contextlib.suppress(ConcurrentWriteError):
+            return write()
+    return write()
+
+
 def _written_schema(spec: TableSpec) -> StructType:
     lineage = [StructField("file_id", LongType())] if spec.date_column else []
     return StructType([*spec.schema, *lineage])

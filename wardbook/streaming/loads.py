@@ -42,7 +42,8 @@ def start_rating_load(
 
     def load(batch: DataFrame, _: int) -> None:
         dates = load_feed(warehouse, RATING, batch, _file_details(deliveries)).dates
-        history, current = warehouse.read(QUALITY_RATINGS), current_ratings(warehouse)
+        history = first_per_key(warehouse.read(QUALITY_RATINGS), QUALITY_RATINGS.key, "id")
+        current = current_ratings(warehouse)
         if not current.exists:
             return current.overwrite(_latest_two(history))
         # Not just the rows inserted now: a batch that is replayed inserts none.
@@ -89,8 +90,7 @@ def _file_details(deliveries: Tables) -> DataFrame:
 def _latest_two(ratings: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("hospital_id").orderBy("rating_date")
     return (
-        first_per_key(ratings, QUALITY_RATINGS.key, "id")
-        .select(
+        ratings.select(
             *QUALITY_RATINGS.key,
             "quality_score",
             F.lag("quality_score").over(in_order).alias("previous_score"),

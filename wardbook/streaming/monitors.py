@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.functions import cells
 from wardbook.functions.arithmetic import fraction, total
-from wardbook.operators.dedupe import first_per_key
 from wardbook.operators.merge import unseen
 from wardbook.operators.reshape import fan_out, stack
 from wardbook.operators.series import by_date, distinct_dates, on_dates
@@ -65,7 +64,9 @@ def start_weekly_counts(capacity: DataFrame, folder: str, every: str | None = No
     return run_batches(heard, write, folder, every, mode="complete")
 
 
-def start_covid_by_state(capacity: DataFrame, hospitals: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_covid_by_state(
+    capacity: DataFrame, hospitals: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Maintain ``state_totals``: provisional COVID beds per week and state, before any validation.
 
     Only a hospital's first row for a week counts, and an earlier one may yet arrive. So the first
@@ -73,7 +74,8 @@ def start_covid_by_state(capacity: DataFrame, hospitals: DataFrame, folder: str,
     """
     spark = capacity.sparkSession
     repaired = cleaning.repair_measures(cleaning.with_measures(cleaning.reported_weeks(capacity)))
-    reports = repaired.select(*WEEKLY_BEDS.key, "file_id", "row_id", "beds_covid")
+    report = ["file_id", "row_id", "beds_covid"]
+    first = F.min(F.struct(*report)).alias("first")
 
     def update(batch: DataFrame, _: int) -> None:
         firsts, totals = Table(spark, f"{folder}/{FIRST_REPORTS}", WEEK), Table(spark, f"{folder}/{STATE_TOTALS}")
@@ -81,7 +83,7 @@ def start_covid_by_state(capacity: DataFrame, hospitals: DataFrame, folder: str,
             arrived = materialize(batch, scratch)
             weeks = distinct_dates(arrived, WEEK)
             known = stack([arrived, firsts.read(weeks)]) if firsts.exists else arrived
-            firsts.replace_dates(first_per_key(known, WEEKLY_BEDS.key, F.struct("file_id", "row_id")))
+            firsts.replace_dates(known.groupBy(*WEEKLY_BEDS.key).agg(first).select(*WEEKLY_BEDS.key, "first.*"))
         renewed = (
             with_hospital(firsts.last_written(), hospitals, "state")
             .groupBy(WEEK, "state")
@@ -89,7 +91,7 @@ def start_covid_by_state(capacity: DataFrame, hospitals: DataFrame, folder: str,
         )
         totals.overwrite(stack([renewed, totals.read().where(~on_dates(WEEK, weeks))]) if totals.exists else renewed)
 
-    return run_batches(reports, update, folder, every)
+    return run_batches(repaired.select(*WEEKLY_BEDS.key, *report), update, folder, every)
 
 
 def start_validation(capacity: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -133,7 +135,9 @@ def start_validation(capacity: DataFrame, folder: str, every: str | None = None)
     return run_batches(capacity, update, folder, every)
 
 
-def start_gap_tracking(capacity: DataFrame, folder: str, every: str | None = None, days: int = GAP_DAYS) -> StreamingQuery:
+def start_gap_tracking(
+    capacity: DataFrame, folder: str, every: str | None = None, days: int = GAP_DAYS
+) -> StreamingQuery:
     """Maintain ``gaps``: the spells of ``days`` or more in which a hospital reported no week.
 
     The state is each hospital's set of weeks, which the calendar bounds. A batch renews the
@@ -141,15 +145,17 @@ def start_gap_tracking(capacity: DataFrame, folder: str, every: str | None = Non
     last week. An open end is a gap once other hospitals have reported far enough past it.
     """
     spark = capacity.sparkSession
-    reported = cleaning.reported_weeks(capacity).groupBy("hospital_id").agg(F.sort_array(F.collect_set(WEEK)).alias("weeks"))
+    weeks = F.sort_array(F.collect_set(WEEK)).alias("weeks")
+    reported = cleaning.reported_weeks(capacity).groupBy("hospital_id").agg(weeks)
     next_week = F.col("next_week")
+    is_silence = next_week.isNull() | (F.datediff(next_week, "last_week") >= days)
 
     def update(touched: DataFrame, _: int) -> None:
         silences = Table(spark, f"{folder}/{SILENCES}")
         steps = F.arrays_zip("weeks", F.slice("weeks", 2, F.size("weeks")))
         spells = touched.select("hospital_id", F.inline(steps).alias("last_week", "next_week"))
         with scratch_folder(spark, "silences") as scratch:
-            renewed = materialize(spells.where(next_week.isNull() | (F.datediff(next_week, "last_week") >= days)), scratch)
+            renewed = materialize(spells.where(is_silence), scratch)
             untouched = [unseen(silences.read(), renewed, ["hospital_id"])] if silences.exists else []
             silences.overwrite(stack([renewed, *untouched]))
         latest_week = silences.read().agg(F.max("last_week")).scalar()
