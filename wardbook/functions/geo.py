@@ -46,7 +46,7 @@ def position(latitude: Column, longitude: Column) -> dict[str, Column]:
 
 
 def length(components: Iterable[Column]) -> Column:
-    first, *others = [component * component for component in components]
+    first, *others = [component**2 for component in components]
     return F.sqrt(sum(others, first))
 
 

@@ -50,7 +50,7 @@ def nearest(probes: DataFrame, targets: DataFrame, label: str, tie_km: float) ->
     same_probe = Window.partitionBy("spot")
     # Any box's sample is a real target, so it bounds how far away the nearest one can be.
     in_reach = F.col("closest") <= F.col("reach") + 2 * tie_km
-    found = _as_probes(probes).withColumn("reach", F.lit(math.inf))
+    found = _as_probes(materialize(probes)).withColumn("reach", F.lit(math.inf))
     for level in boxes.levels:
         found = boxes.open(found, level).where(in_reach)
         found = found.withColumn("reach", F.least("reach", F.min("to_sample").over(same_probe))).where(in_reach)
@@ -69,7 +69,11 @@ def sum_within(spots: DataFrame, km: float, columns: Sequence[str]) -> DataFrame
     sums = {name: F.sum(name) for name in columns}
     boxes, radius = _Boxes(spots, **sums), geo.chord_km(km)
     inside = boxes.search(boxes.spots, relevant=F.col("closest") <= radius, settled=F.col("farthest") <= radius)
-    return inside.groupBy("spot").agg(*[figure.alias(name) for name, figure in sums.items()])
+
+    def per_spot(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("spot").agg(*[figure.alias(name) for name, figure in sums.items()])
+
+    return per_spot(stack(map(per_spot, inside)))
 
 
 def patch_links(spots: DataFrame, km: float) -> DataFrame:
@@ -85,7 +89,7 @@ def patch_links(spots: DataFrame, km: float) -> DataFrame:
         relevant=(last > own) & (F.col("closest") <= radius),
         settled=(first == last) & (F.col("to_sample") <= radius),
     )
-    return touching.select(own.alias("a"), last.alias("b"))
+    return stack(level.select(own.alias("a"), last.alias("b")) for level in touching)
 
 
 class _Boxes:
@@ -100,9 +104,9 @@ class _Boxes:
         self._last_rank = tasks * rows - 1
         self.levels = range(max(self._last_rank.bit_length() - 1, 0) // _BOX_BITS, -1, -1)
 
-        figures = dict(summaries)
+        figures = {**summaries, "half_diagonal": geo.length(F.max(axis) - F.min(axis) for axis in _AXES) / 2}
         for axis in _AXES:
-            figures[f"low_{axis}"], figures[f"high_{axis}"] = F.min(axis), F.max(axis)
+            figures[f"middle_{axis}"] = (F.min(axis) + F.max(axis)) / 2
             figures[f"sample_{axis}"] = F.min_by(axis, F.xxhash64("spot"))
         self._boxes = materialize(
             self.spots.withColumns({"rank": task * rows + row, "level": F.explode(F.lit(list(self.levels)))})
@@ -125,26 +129,27 @@ class _Boxes:
         else:
             outer = probes.withColumnRenamed("box", "outer_box").drop(*boxes.columns)
             pairs = outer.join(boxes, F.col("outer_box") == F.shiftright("box", _BOX_BITS)).drop("outer_box")
-        below = [F.col(f"low_{axis}") - F.col(axis) for axis in _AXES]
-        above = [F.col(axis) - F.col(f"high_{axis}") for axis in _AXES]
-        return pairs.withColumns(
-            {
-                "closest": geo.length(F.greatest(a, b, F.lit(0.0)) for a, b in zip(below, above)),
-                "farthest": geo.length(F.least(a, b) for a, b in zip(below, above)),
-                "to_sample": geo.length(F.col(f"sample_{axis}") - F.col(axis) for axis in _AXES),
-            }
+        # Distances to the box's faces would be tighter. But all joins of a search share one generated
+        # method, which those formulas make too large for the JVM to compile.
+        to_middle, to_sample = (
+            geo.length(F.col(f"{point}_{axis}") - F.col(axis) for axis in _AXES) for point in ("middle", "sample")
         )
+        extent = F.col("half_diagonal")
+        measured = {"closest": to_middle - extent, "farthest": to_middle + extent, "to_sample": to_sample}
+        return pairs.withColumns(measured)
 
-    def search(self, probes: DataFrame, relevant: Column, settled: Column) -> DataFrame:
-        """Each probe with the outermost ``relevant`` boxes that are ``settled`` without opening them."""
+    def search(self, probes: DataFrame, relevant: Column, settled: Column) -> list[DataFrame]:
+        """Level by level, each probe with the ``relevant`` boxes that are ``settled`` without opening them."""
         undecided, found = _as_probes(probes), []
         for level in self.levels:
             pairs = self.open(undecided, level).where(relevant)
             found.append(pairs.where(settled))
             undecided = pairs.where(~settled)
-        return stack(found)
+        return found
 
 
 def _as_probes(spots: DataFrame) -> DataFrame:
     # A probe is a few bytes and much work, so its tasks are sized by the cores and not by the data.
-    return spots.select("spot", *_AXES).repartition(spots.sparkSession.sparkContext.defaultParallelism, "spot")
+    # The spots must be a written table, or Spark may reuse the shuffle that made them instead.
+    cores = spots.sparkSession.sparkContext.defaultParallelism
+    return spots.select("spot", *_AXES).repartition(cores, "spot")

@@ -38,17 +38,26 @@ def spare_icu_beds(hospitals: DataFrame, one_week: DataFrame, km: float = NEIGHB
     )
     places = hospitals.select(F.col("id").alias("hospital_id"), "latitude", "longitude")
     located = spatial.with_spot(places).join(free, "hospital_id", "left")
-    own = F.col("own_free_beds")
+    own = F.coalesce("own_free_beds", F.lit(0))
+    # Whole beds and millionths add up exactly as integers, and many times faster than wide decimals.
     shares = {
         "neighbors": F.lit(1),
-        "neighbors_with_room": is_true(own >= 1).cast("int"),
-        "nearby_free_beds": F.coalesce(own, F.lit(0)),
+        "neighbors_with_room": (own >= 1).cast("int"),
+        "whole_beds": own.cast("long"),
+        "millionths": (own % 1 * 10**6).cast("long"),
     }
     spots = spatial.to_spots(located, **{name: F.sum(share) for name, share in shares.items()})
+    others = {name: F.col(name) - share for name, share in shares.items()}
     return (
         join_lookup(located, spatial.sum_within(spots, km, list(shares)), ["spot"])
-        .select("hospital_id", own, *[(F.col(name) - share).alias(name) for name, share in shares.items()])
-        .withColumns({name: F.col(name).cast("double") for name in ("own_free_beds", "nearby_free_beds")})
+        .withColumns(others)
+        .select(
+            "hospital_id",
+            F.col("own_free_beds").cast("double"),
+            "neighbors",
+            "neighbors_with_room",
+            (F.col("whole_beds") + F.col("millionths") / 10**6).alias("nearby_free_beds"),
+        )
     )
 
 
