@@ -55,9 +55,9 @@ def test_huge_cells_need_no_stack(spark):
     assert tuples(spark.createDataFrame([(text,)], "text string"), *measured) == [(50_002, False, False)]
 
 
-@pytest.mark.parametrize("block_bytes", ["23", "128m"])
-def test_records_are_found_wherever_a_file_is_split(spark, settings, tmp_path, block_bytes):
-    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+@pytest.mark.parametrize("blocks", ["100", "1"])
+def test_records_are_found_wherever_a_file_is_split(spark, settings, tmp_path, blocks):
+    settings({"spark.sql.files.minPartitionNum": blocks, "spark.sql.files.openCostInBytes": "1"})
     rng, expected, paths = random.Random(3), [], []
     for file_id in range(1, 9):
         text = "".join(rng.choices('a,"\né', weights=[6, 3, rng.choice([0.3, 1, 4]), 3, 1], k=300))

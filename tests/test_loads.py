@@ -21,10 +21,6 @@ def broken_rules(warehouse: Warehouse) -> list:
     return checks.audit_tables(*map(warehouse.read, STORED_TABLES)).where("violations > 0").collect()
 
 
-def load_everything(warehouse: Warehouse, landed: Tables):
-    return loads.backfill(warehouse, landed.capacity_feed, landed.rating_feed, landed.feed_files)
-
-
 def load_rows(warehouse: Warehouse, *rows: dict, **switches) -> loads.Load:
     return loads.load_feed(warehouse, CAPACITY, frame(warehouse.spark, CAPACITY_FEED, list(rows)), **switches)
 
@@ -37,7 +33,7 @@ def landed(spark, tmp_path_factory) -> Tables:
 @pytest.fixture(scope="module")
 def loaded(spark, landed, tmp_path_factory) -> Warehouse:
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("loaded"))
-    load_everything(warehouse, landed)
+    loads.backfill(warehouse, landed)
     return warehouse
 
 
@@ -48,7 +44,7 @@ def test_loaded_tables_keep_every_constraint(loaded):
 
 def test_repeating_a_load_changes_nothing(loaded, landed):
     before = contents(loaded)
-    report = load_everything(loaded, landed)
+    report = loads.backfill(loaded, landed)
     assert contents(loaded) == before
     assert report.where("facts_inserted > 0").isEmpty()
 
@@ -77,14 +73,20 @@ def test_a_load_that_dies_in_any_write_is_finished_by_the_next(warehouse, landed
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "_commit", die_with_files_written)
-        load_everything(warehouse, landed)
+        loads.backfill(warehouse, landed)
     assert not contents(warehouse).get(failing)
     assert broken_rules(warehouse) == []
 
-    load_everything(Warehouse(warehouse.spark, warehouse.path), landed)
+    loads.backfill(Warehouse(warehouse.spark, warehouse.path), landed)
     assert contents(warehouse) == contents(loaded)
 
 
+def test_a_load_can_be_asked_to_stop_before_the_facts(warehouse, landed, loaded):
+    with pytest.raises(loads.LoadStopped):
+        loads.load_feeds(warehouse, landed.feeds, landed.feed_files, should_stop=lambda: True)
+    assert contents(warehouse) == contents(loaded) | {"weekly_beds": [], "quality_ratings": []}
+
+
 def test_a_load_that_is_overtaken_by_the_other_feed_undoes_nothing(warehouse, landed, loaded, monkeypatch):
     commit = Table._commit
 

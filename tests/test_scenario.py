@@ -8,7 +8,7 @@ import pytest
 from tests.support import assert_same_rows, capacity_row, day, rating_row, tuples
 from wardbook import cli
 from wardbook.plans import dashboard
-from wardbook.queries import maps, reports
+from wardbook.queries import checks, maps, reports
 from wardbook.schemas import CAPACITY, HOSPITALS, MEASURES, QUALITY_RATINGS, RATING, WEEKLY_BEDS
 from wardbook.sources.warehouse import Warehouse
 
@@ -190,6 +190,24 @@ def test_a_rejected_file_is_shown_and_sets_the_exit_status(spark, folder, tmp_pa
     assert Warehouse(spark, folder).read(QUALITY_RATINGS).count() == 5
 
 
+def test_landed_files_can_be_checked_and_rebuild_the_warehouse(spark, folder, tmp_path):
+    landed = str(tmp_path / "landed")
+    weeks = [write_csv(tmp_path / f"{n}.csv", CAPACITY, rows) for n, rows in enumerate([FIRST_WEEK, SECOND_WEEK])]
+    ratings = write_csv(tmp_path / "ratings.csv", RATING, SNAPSHOTS["2022-01-01"])
+    assert cli.main(["land", landed, *weeks, ratings]) == cli.BAD_DATA
+    assert cli.main(["land", landed, ratings, "--ratings-of", "2022-01-01"]) == 0
+    assert cli.main(["create", landed]) == 0
+
+    health = checks.check_csv_files(spark, landed)
+    assert dict(tuples(health, "file_id", "parsable")) == {1: True, 2: True, 3: False, 4: True}
+    reasons = checks.quarantine_capacity_rows(spark, landed).orderBy("row_id")
+    assert tuples(reasons, "reason") == [("repeated_hospital",), ("bad_id",), ("missing_week",), ("already_loaded",)]
+
+    assert cli.main(["backfill", landed, landed]) == 0
+    for spec, dates in ((HOSPITALS, None), (WEEKLY_BEDS, None), (QUALITY_RATINGS, [day("2022-01-01")])):
+        assert_same_rows(Warehouse(spark, landed).read(spec), Warehouse(spark, folder).read(spec, dates))
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -9,16 +9,17 @@ import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.plans import dashboard, loads, upkeep
+from wardbook.plans import archive, dashboard, loads, upkeep
 from wardbook.queries.catalog import all_queries
 from wardbook.queries.checks import audit_warehouse
 from wardbook.schemas import CAPACITY, HOSPITALS, RATING, STORED_TABLES
 from wardbook.scratch import materialize
 from wardbook.session import build_session
 from wardbook.sources import database
+from wardbook.sources.csv import CsvFile
 from wardbook.sources.folder import Tables
 from wardbook.sources.warehouse import Warehouse
 from wardbook.streaming import loads as stream_loads
@@ -67,11 +68,18 @@ def load_ratings(args: argparse.Namespace) -> int:
     return _show_report(loads.load_rating_file(_warehouse(args), args.date, args.file).report)
 
 
+def land(args: argparse.Namespace) -> int:
+    """Check CSV files and keep them as tables, for the feed checks and for backfills."""
+    feed = RATING if args.ratings_of else CAPACITY
+    sources = [CsvFile(path, args.ratings_of and str(args.ratings_of)) for path in args.files]
+    health = archive.land_files(build_session(), args.landed, feed, sources)
+    return _show_findings(health, ~F.col("parsable"), "file_id")
+
+
 def backfill(args: argparse.Namespace) -> int:
     """Load every landed file of both feeds, creating the warehouse if need be."""
     warehouse = _warehouse(args)
-    landed = Tables(warehouse.spark, args.landed)
-    return _show_report(loads.backfill(warehouse, landed.capacity_feed, landed.rating_feed, landed.feed_files))
+    return _show_report(loads.backfill(warehouse, Tables(warehouse.spark, args.landed)))
 
 
 def report(args: argparse.Namespace) -> None:
@@ -83,8 +91,7 @@ def report(args: argparse.Namespace) -> None:
 def audit(args: argparse.Namespace) -> int:
     """Verify every constraint of the stored tables."""
     results = materialize(audit_warehouse(build_session(), args.warehouse))
-    _show(results.orderBy("table_name", "rule"))
-    return 0 if results.where(F.col("violations") > 0).isEmpty() else BAD_DATA
+    return _show_findings(results, F.col("violations") > 0, "table_name", "rule")
 
 
 def compact(args: argparse.Namespace) -> None:
@@ -184,6 +191,11 @@ def _parser() -> argparse.ArgumentParser:
     argument("date", type=dt.date.fromisoformat, help="the snapshot's date, as yyyy-mm-dd")
     argument("file", metavar="csv")
 
+    argument = command(land, on_warehouse=False)
+    argument("landed", help="the folder of landed tables, which may be the warehouse's own")
+    argument("files", nargs="+", metavar="csv")
+    argument("--ratings-of", type=dt.date.fromisoformat, help="the files hold this day's ratings, not capacity")
+
     argument = command(backfill)
     argument("landed", help="the folder of feed_files, capacity_feed and rating_feed")
 
@@ -239,5 +251,10 @@ def _show(rows: DataFrame) -> None:
 
 
 def _show_report(files: DataFrame) -> int:
-    _show(files.orderBy("accepted", "file_id"))
-    return 0 if files.where(~F.col("accepted")).isEmpty() else BAD_DATA
+    return _show_findings(files, ~F.col("accepted"), "file_id")
+
+
+def _show_findings(rows: DataFrame, is_bad: Column, *order: str) -> int:
+    """Show the rows, the bad ones first, and return the exit status."""
+    _show(rows.orderBy(is_bad.desc(), *order))
+    return 0 if rows.where(is_bad).isEmpty() else BAD_DATA

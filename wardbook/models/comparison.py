@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.arithmetic import exact_mean, fraction, ratio_of_sums
 from wardbook.functions.logic import all_known
-from wardbook.plans.occupancy import with_rating_of_the_week
-from wardbook.plans.reports import WEEK
+from wardbook.plans.facts import with_rating_of_the_week
+from wardbook.schemas import WEEK
 from wardbook.scratch import materialize
 from wardbook.session import run_together
 

@@ -16,8 +16,9 @@ from wardbook.functions.logic import all_known
 from wardbook.models.linear import fit_probability, fit_value
 from wardbook.operators.lookup import join_lookup
 from wardbook.operators.series import WEEK_DAYS, by_date
+from wardbook.plans.facts import with_hospital
 from wardbook.plans.hospital_series import is_strained, one_row_per_week
-from wardbook.plans.reports import WEEK, with_hospital
+from wardbook.schemas import WEEK
 from wardbook.scratch import materialize
 
 FORECAST_DAYS = 14

@@ -13,8 +13,7 @@ from wardbook.models.linear import fit_value
 from wardbook.operators.reshape import stack
 from wardbook.operators.series import by_date
 from wardbook.plans.hospital_series import OUTLIER_FACTOR, one_row_per_week
-from wardbook.plans.reports import WEEK
-from wardbook.schemas import PROFILE_COLUMNS
+from wardbook.schemas import PROFILE_COLUMNS, WEEK
 from wardbook.scratch import materialize
 from wardbook.session import run_together
 

@@ -137,8 +137,8 @@ def bound_violations(capacity: DataFrame) -> DataFrame:
 def unreadable_cells(capacity: DataFrame, ratings: DataFrame) -> DataFrame:
     """The cells that don't fit their type. One ``rejects_file`` if a load would keep its row."""
 
-    def check(feed: Feed, rows: DataFrame, reading: cleaning.Reading) -> DataFrame:
-        key = ["hospital_id", "file_id"]
+    def check(feed: Feed, rows: DataFrame) -> DataFrame:
+        key, reading = ["hospital_id", "file_id"], cleaning.reading(feed)
         rows = rows.withColumn("hospital_id", reading.columns["hospital_id"])
         kept = rows.where(all_known("hospital_id")).groupBy(*key).agg(F.min("row_id").alias("kept_row_id"))
         tests = {f"{cell}_unreadable": test for cell, test in reading.unreadable.items()}
@@ -159,9 +159,7 @@ def unreadable_cells(capacity: DataFrame, ratings: DataFrame) -> DataFrame:
             )
         )
 
-    return stack(
-        [check(CAPACITY, capacity, cleaning.capacity_reading()), check(RATING, ratings, cleaning.rating_reading())]
-    )
+    return stack([check(CAPACITY, capacity), check(RATING, ratings)])
 
 
 def point_texts(capacity: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions import cells
 from wardbook.functions.logic import any_of, is_true
-from wardbook.schemas import MEASURE_CELLS, MEASURES, PLACE_CELLS, POINT_CELL, UPPER_BOUNDS
+from wardbook.schemas import CAPACITY, MEASURE_CELLS, MEASURES, PLACE_CELLS, POINT_CELL, RATING, UPPER_BOUNDS
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,12 @@ class Reading:
 
 
 @cache
-def capacity_reading() -> Reading:
+def reading(feed: Feed) -> Reading:
+    """How the feed's rows are read. Building these expressions takes a while, so it is done once."""
+    return {CAPACITY: _capacity_reading, RATING: _rating_reading}[feed]()
+
+
+def _capacity_reading() -> Reading:
     """A load takes the capacity rows that have a valid id and whose week is not missing."""
     id_text, week_text, point = F.col("hospital_pk"), F.col("collection_week"), F.col(POINT_CELL)
     columns = {
@@ -58,8 +63,7 @@ def capacity_reading() -> Reading:
     return Reading(columns, unreadable)
 
 
-@cache
-def rating_reading() -> Reading:
+def _rating_reading() -> Reading:
     """A load takes the rating rows that have a valid id. An unrated one has a null ``quality_score``."""
     id_text, flag, rating = F.col("facility_id"), F.col("emergency_services"), F.col("hospital_overall_rating")
     columns = {

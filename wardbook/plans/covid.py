@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wardbook.functions.arithmetic import fraction, total
 from wardbook.functions.logic import all_known
 from wardbook.operators.series import WEEK_DAYS, by_date
-from wardbook.plans.reports import WEEK, with_hospital
+from wardbook.plans.facts import with_hospital
+from wardbook.schemas import WEEK
 
 PEAK_DAYS = 56
 TOP_PLACES = 10

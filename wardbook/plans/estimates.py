@@ -10,7 +10,7 @@ from wardbook.functions.arithmetic import fraction
 from wardbook.functions.logic import all_known
 from wardbook.operators.reshape import stack
 from wardbook.plans.cleaning import reported_weeks
-from wardbook.plans.reports import WEEK
+from wardbook.schemas import WEEK
 
 # Keeping the 2**14 smallest hashes gives a standard error of 0.8 percent.
 DISTINCT_SKETCH_BITS = 14

@@ -14,16 +14,13 @@ from wardbook.operators.series import on_dates
 from wardbook.plans.cleaning import reported_weeks
 from wardbook.plans.loads import file_report
 from wardbook.plans.screening import screen
-from wardbook.schemas import CAPACITY, LOCATION_COLUMNS, MEASURES, WEEKLY_BEDS, Feed
-
-WEEK = "collection_week"
+from wardbook.schemas import CAPACITY, LOCATION_COLUMNS, MEASURES, WEEK, WEEKLY_BEDS, Feed
 
 
 def cleaned_rows(feed: Feed, rows: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """The kept rows of the accepted files, with every stored column that the feed sets."""
     values = [*feed.facts.values, *feed.hospital_columns]
-    batch = screen(feed, rows, deliveries, carry=[WEEK, *values] if feed is CAPACITY else values)
-    return batch.accepted.select("row_id", "file_id", *feed.facts.key, *values)
+    return screen(feed, rows, deliveries, carry=values).accepted.select("row_id", "file_id", *feed.facts.key, *values)
 
 
 def rejected_files(feed: Feed, rows: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -34,7 +31,7 @@ def rejected_files(feed: Feed, rows: DataFrame, deliveries: DataFrame) -> DataFr
 
 def preview_load(feed: Feed, rows: DataFrame, deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The report that loading the feed's listed files into ``stored`` would give, without loading."""
-    batch = screen(feed, rows, deliveries, carry=[WEEK] if feed is CAPACITY else None)
+    batch = screen(feed, rows, deliveries, carry=[name for name in feed.facts.values if name in feed.facts.required])
     held = stored.where(on_dates(feed.facts.date_column, batch.dates))
     fresh = unseen(batch.first_offers, held, feed.facts.key).withColumn("outcome", F.lit("inserted"))
     return file_report(batch, fresh).join(deliveries.select("file_id", "feed"), ["file_id", "feed"], "left_semi")
@@ -42,7 +39,7 @@ def preview_load(feed: Feed, rows: DataFrame, deliveries: DataFrame, stored: Dat
 
 def rows_set_aside(capacity: DataFrame, weekly: DataFrame) -> DataFrame:
     """Every capacity row that a load into ``weekly`` doesn't insert, unchanged, with the ``reason``."""
-    batch = screen(CAPACITY, capacity, carry=[WEEK])
+    batch = screen(CAPACITY, capacity, carry=())
     is_offer = F.col("file_id").isNotNull()
     # A key has at most one kept row per file and one row for being stored.
     same_key = Window.partitionBy(*WEEKLY_BEDS.key)

@@ -10,7 +10,8 @@ without its hospital, and a load that stopped anywhere is finished by running it
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,9 +23,14 @@ from wardbook.schemas import CAPACITY, HOSPITALS, RATING, Feed
 from wardbook.scratch import materialize, scratch_folder
 from wardbook.session import run_together
 from wardbook.sources import csv
+from wardbook.sources.folder import Tables
 from wardbook.sources.warehouse import Warehouse
 
 
+class LoadStopped(Exception):
+    """A load was asked to stop between two table writes. Running it again finishes it."""
+
+
 @dataclass(frozen=True)
 class Load:
     """What a load did: its ``report`` with one row per file, and the ``facts`` written on ``dates``."""
@@ -54,10 +60,8 @@ def load_rating_file(warehouse: Warehouse, snapshot_date: dt.date | str, path: s
 def load_files(warehouse: Warehouse, feed: Feed, sources: Sequence[csv.CsvFile], **switches: bool) -> Load:
     """Load CSV files of one feed. Their file ids follow on from those in the warehouse's log."""
     warehouse.require(HOSPITALS, feed.facts)
-    log = warehouse.load_log
-    last_file_id = log.read().agg(F.max("file_id")).first()[0] if log.exists else None
     with scratch_folder(warehouse.spark, "csv") as folder:
-        files, records = csv.read_csv(warehouse.spark, feed, sources, (last_file_id or 0) + 1, folder)
+        files, records = csv.read_csv(warehouse.spark, feed, sources, csv.next_file_id(warehouse.load_log), folder)
         return load_csv_text(warehouse, feed, files, records, **switches)
 
 
@@ -89,33 +93,40 @@ def load_feed(
         return Load(warehouse.log(file_report(batch, facts)), facts, batch.dates)
 
 
-def load_both_feeds(
-    warehouse: Warehouse, capacity: DataFrame, ratings: DataFrame, deliveries: DataFrame, *, facts: bool = True
+def load_feeds(
+    warehouse: Warehouse,
+    rows: Mapping[Feed, DataFrame],
+    deliveries: DataFrame | None = None,
+    should_stop: Callable[[], bool] = lambda: False,
 ) -> DataFrame:
-    """Load a backlog of both feeds side by side, with one write per table. Returns the report.
+    """Load a backlog of several feeds side by side, with one write per table. Returns the report.
 
-    Without ``facts`` the load ends once the hospital table is written.
+    ``should_stop`` is asked once the hospitals are written, before the long write of the facts. If
+    it says so, for instance because a maintenance window is closing, :class:`LoadStopped` is raised.
     """
-    spark = warehouse.spark
-    inputs = [(CAPACITY, capacity), (RATING, ratings)]
-    batches = run_together(spark, lambda given: screen(*given, deliveries), inputs)
-    with batches[0], batches[1]:
+    warehouse.require(HOSPITALS, *[feed.facts for feed in rows])
+    with _screened(warehouse, rows, deliveries) as batches:
         warehouse.upsert_hospitals(*[batch.hospital_changes for batch in batches])
-        written = run_together(spark, lambda batch: _write_facts(warehouse, batch) if facts else None, batches)
+        if should_stop():
+            raise LoadStopped(f"The hospitals of {warehouse.path} are written, but not yet the facts.")
+        written = run_together(warehouse.spark, lambda batch: _write_facts(warehouse, batch), batches)
         return warehouse.log(stack(map(file_report, batches, written)))
 
 
-def load_hospitals(warehouse: Warehouse, feed: Feed, rows: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
-    """Validate a feed's files and merge only their hospital columns. Returns the report."""
-    with screen(feed, rows, deliveries, carry=()) as batch:
-        warehouse.upsert_hospitals(batch.hospital_changes)
-        return warehouse.log(file_report(batch))
+def load_hospitals(
+    warehouse: Warehouse, rows: Mapping[Feed, DataFrame], deliveries: DataFrame | None = None
+) -> DataFrame:
+    """Validate the feeds' files and merge only their hospital columns. Returns the report."""
+    warehouse.require(HOSPITALS)
+    with _screened(warehouse, rows, deliveries, carry=()) as batches:
+        warehouse.upsert_hospitals(*[batch.hospital_changes for batch in batches])
+        return warehouse.log(stack(map(file_report, batches)))
 
 
-def backfill(warehouse: Warehouse, capacity: DataFrame, ratings: DataFrame, deliveries: DataFrame) -> DataFrame:
+def backfill(warehouse: Warehouse, landed: Tables) -> DataFrame:
     """Create the warehouse if it isn't there, then load every landed file. Returns the report."""
     warehouse.create()
-    return load_both_feeds(warehouse, capacity, ratings, deliveries)
+    return load_feeds(warehouse, landed.feeds, landed.feed_files)
 
 
 def file_report(batch: Batch, facts: DataFrame | None = None) -> DataFrame:
@@ -147,6 +158,15 @@ def file_report(batch: Batch, facts: DataFrame | None = None) -> DataFrame:
     )
 
 
+@contextmanager
+def _screened(
+    warehouse: Warehouse, rows: Mapping[Feed, DataFrame], deliveries: DataFrame | None, **options
+) -> Iterator[list[Batch]]:
+    batches = run_together(warehouse.spark, lambda feed: screen(feed, rows[feed], deliveries, **options), rows)
+    with ExitStack() as working_space:
+        yield [working_space.enter_context(batch) for batch in batches]
+
+
 def _write_facts(warehouse: Warehouse, batch: Batch, corrections: bool = False) -> DataFrame:
     if corrections:
         return warehouse.merge_facts(batch.feed.facts, batch.last_offers, batch.dates)

@@ -8,17 +8,10 @@ from pyspark.sql import functions as F
 from wardbook.functions.arithmetic import fraction, ratio_of_sums, total
 from wardbook.functions.display import emergency_label
 from wardbook.functions.logic import all_known
-from wardbook.operators.as_of import join_as_of
 from wardbook.operators.reshape import fan_out, record
 from wardbook.operators.series import by_date
-from wardbook.plans.reports import WEEK, with_hospital
-from wardbook.schemas import PROFILE_COLUMNS
-
-
-def with_rating_of_the_week(weekly: DataFrame, ratings: DataFrame, *, inclusive: bool, how: str = "inner") -> DataFrame:
-    """Add the ``rating_date`` and ``quality_score`` in force in each row's own week."""
-    history = ratings.select("hospital_id", "rating_date", "quality_score")
-    return join_as_of(weekly, history, "hospital_id", WEEK, "rating_date", inclusive=inclusive, how=how)
+from wardbook.plans.facts import with_hospital, with_rating_of_the_week
+from wardbook.schemas import PROFILE_COLUMNS, WEEK
 
 
 def hospital_weeks(weekly: DataFrame, hospitals: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -15,36 +15,16 @@ from pyspark.sql import functions as F
 from wardbook.functions.arithmetic import fraction, percent_change, ratio_of_sums, sum_of_sums, total
 from wardbook.functions.display import date_text, percent_text
 from wardbook.functions.logic import all_known
-from wardbook.operators.as_of import latest_as_of
-from wardbook.operators.lookup import join_lookup
 from wardbook.operators.reshape import fan_out, record, stack
 from wardbook.operators.series import by_date
+from wardbook.plans.facts import in_week, up_to_week, with_hospital, with_rating
+from wardbook.schemas import WEEK
 
-WEEK = "collection_week"
 SUMMARY_WEEKS = 5
 # Series of the beds chart -> the room below and above its values on its axis.
 AXIS_MARGINS = {"total": (5000, 5000), "covid": (1000, 500)}
 
 
-def in_week(weekly: DataFrame, week: dt.date) -> DataFrame:
-    return weekly.where(F.col(WEEK) == F.lit(week))
-
-
-def up_to_week(weekly: DataFrame, week: dt.date) -> DataFrame:
-    return weekly.where(F.col(WEEK) <= F.lit(week))
-
-
-def with_hospital(facts: DataFrame, hospitals: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-    """Add the hospital's present ``columns``; the table has no history, so past weeks get them too."""
-    return join_lookup(facts, hospitals.select(F.col("id").alias("hospital_id"), *columns), ["hospital_id"], how)
-
-
-def with_rating(facts: DataFrame, ratings: DataFrame, day: dt.date, *, inclusive: bool) -> DataFrame:
-    """Add the ``quality_score`` in force on one day, and leave out the hospitals without one."""
-    scores = latest_as_of(ratings, "hospital_id", "rating_date", day, inclusive=inclusive)
-    return join_lookup(facts, scores.select("hospital_id", "quality_score"), ["hospital_id"])
-
-
 def bed_totals() -> list[Column]:
     """The aggregates of the bed summary. Its COVID figure is ward patients plus ICU patients."""
     return [

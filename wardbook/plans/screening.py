@@ -20,8 +20,8 @@ from wardbook.functions.logic import all_known
 from wardbook.operators.dedupe import first_per_key, last_per_key
 from wardbook.operators.lookup import join_lookup
 from wardbook.operators.series import distinct_dates
-from wardbook.plans.cleaning import capacity_reading, rating_reading, repair_measures
-from wardbook.schemas import CAPACITY, FEED_FILES, RATING, Feed
+from wardbook.plans.cleaning import reading, repair_measures
+from wardbook.schemas import FEED_FILES, MEASURES, Feed
 from wardbook.scratch import materialize, scratch_folder
 from wardbook.sources.files import TemporaryFolder
 from wardbook.sources.table import no_rows
@@ -51,7 +51,7 @@ class Batch:
     @cached_property
     def accepted(self) -> DataFrame:
         """The kept rows of the accepted files."""
-        dated = ["rating_date"] if self.feed is RATING else []
+        dated = ["rating_date"] if self.feed.is_snapshot else []
         files = self.files.where(F.col("rejection").isNull()).select("file_id", *dated)
         return join_lookup(self.kept, files, ["file_id"])
 
@@ -100,30 +100,29 @@ def screen(
     text, a ``malformed`` record or ``absent_columns``.
 
     ``deliveries`` lists the files, which makes empty ones count. Rating files need it for their
-    snapshot date. ``carry`` names the stored columns that kept rows hold; by default the fact's.
+    snapshot date. ``carry`` names the stored columns that kept rows hold beside their key; by
+    default the fact's values.
     """
-    if every_week and feed is not CAPACITY:
+    if every_week and feed.is_snapshot:
         raise ValueError("Only capacity files can hold several weeks.")
     if deliveries is None:
-        if feed is RATING:
+        if feed.is_snapshot:
             raise ValueError("Rating files need their snapshot dates: give the list of deliveries.")
         deliveries = no_rows(rows.sparkSession, FEED_FILES.schema)
     if "malformed" not in rows.columns:
         rows = rows.withColumn("malformed", F.lit(False))
-    typed = repair_measures(capacity_reading().apply(rows)) if feed is CAPACITY else rating_reading().apply(rows)
-    if carry is None:
-        carry = [name for name in feed.facts.columns if name in typed.columns]
+    typed = reading(feed).apply(rows)
+    carry = feed.facts.values if carry is None else carry
 
-    keys = ["hospital_id", "file_id", *(["collection_week"] if every_week else [])]
-    columns = dict.fromkeys([*keys, "row_id", "unreadable", "malformed", *carry])
-    folder = scratch_folder(rows.sparkSession, f"{feed.name}-batch")
+    own_date = [] if feed.is_snapshot else [feed.facts.date_column]
+    narrow = typed.select("hospital_id", "file_id", "row_id", "unreadable", "malformed", *own_date, *carry)
+    keys = ["hospital_id", "file_id", *(own_date if every_week else [])]
     # Rows that no load takes have a null hospital_id. They stay as one group, to be counted.
-    groups = materialize(
-        first_per_key(
-            typed.select(*columns), keys, "row_id", rows_read=F.count("*"), malformed=F.bool_or("malformed")
-        ),
-        folder,
-    )
+    groups = first_per_key(narrow, keys, "row_id", rows_read=F.count("*"), malformed=F.bool_or("malformed"))
+    if set(MEASURES) <= set(carry):
+        groups = repair_measures(groups).drop("repairs")
+    folder = scratch_folder(rows.sparkSession, f"{feed.name}-batch")
+    groups = materialize(groups, folder)
     files = materialize(_verdicts(feed, groups, deliveries), folder)
     kept = groups.where(F.col("hospital_id").isNotNull()).drop("rows_read", "unreadable", "malformed")
     return Batch(feed, files, kept, typed, every_week, folder)
@@ -141,7 +140,7 @@ def _verdicts(feed: Feed, groups: DataFrame, deliveries: DataFrame) -> DataFrame
     lacks_columns = F.size("absent_columns") > 0 if "absent_columns" in deliveries.columns else F.lit(False)
     rejection = (
         F.when(lacks_columns, "absent_columns")
-        .when(F.lit(feed is RATING) & rating_date.isNull(), "no_snapshot_date")
+        .when(F.lit(feed.is_snapshot) & rating_date.isNull(), "no_snapshot_date")
         .when(F.col("malformed"), "malformed_record")
         .when(F.col("unreadable"), "unreadable_cell")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from wardbook.operators.reshape import stack
 from wardbook.operators.series import on_dates
 from wardbook.plans import loads, reports, upkeep
+from wardbook.plans.facts import with_hospital
 from wardbook.queries.defaults import WEEK_AFTER_LOADING
 from wardbook.schemas import CAPACITY, HOSPITALS, MEASURES, QUALITY_RATINGS, RATING, STORED_TABLES, WEEKLY_BEDS, Feed
 from wardbook.scratch import scratch_folder
@@ -62,7 +64,7 @@ def upsert_hospital_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Merge names and places from the capacity files and return the hospital table."""
     tables = Tables(spark, folder)
     warehouse = working_copy(tables, HOSPITALS)
-    loads.load_hospitals(warehouse, CAPACITY, tables.capacity_feed)
+    loads.load_hospitals(warehouse, {CAPACITY: tables.capacity_feed})
     return warehouse.read(HOSPITALS)
 
 
@@ -70,7 +72,7 @@ def upsert_hospital_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Merge type, ownership and emergency flag from the rating files and return the hospital table."""
     tables = Tables(spark, folder)
     warehouse = working_copy(tables, HOSPITALS)
-    loads.load_hospitals(warehouse, RATING, tables.rating_feed, tables.feed_files)
+    loads.load_hospitals(warehouse, {RATING: tables.rating_feed}, tables.feed_files)
     return warehouse.read(HOSPITALS)
 
 
@@ -88,25 +90,25 @@ def merge_corrections(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = working_copy(tables, HOSPITALS, WEEKLY_BEDS)
     before = warehouse.read(WEEKLY_BEDS)
     load = loads.load_feed(warehouse, CAPACITY, tables.capacity_feed, corrections=True)
-    other_weeks = before.where(~on_dates(reports.WEEK, load.dates)).withColumn("outcome", F.lit("unchanged"))
+    other_weeks = before.where(~on_dates(WEEKLY_BEDS.date_column, load.dates)).withColumn("outcome", F.lit("unchanged"))
     return stack([load.facts, other_weeks]).select(*WEEKLY_BEDS.key, *MEASURES, "file_id", "outcome")
 
 
 def backfill_warehouse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build a warehouse from nothing out of both feeds, and give an overview of each hospital."""
     tables, warehouse = Tables(spark, folder), Warehouse(spark, output or scratch_folder(spark, "warehouse"))
-    loads.backfill(warehouse, tables.capacity_feed, tables.rating_feed, tables.feed_files)
+    loads.backfill(warehouse, tables)
     return upkeep.hospital_overview(warehouse)
 
 
 def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a load of both feeds after the hospital write, run it again, and give the control totals."""
     tables = Tables(spark, folder)
-    inputs = tables.capacity_feed, tables.rating_feed, tables.feed_files
     interrupted = working_copy(tables, *STORED_TABLES)
-    loads.load_both_feeds(interrupted, *inputs, facts=False)
+    with contextlib.suppress(loads.LoadStopped):
+        loads.load_feeds(interrupted, tables.feeds, tables.feed_files, should_stop=lambda: True)
     reopened = Warehouse(spark, interrupted.path)
-    loads.load_both_feeds(reopened, *inputs)
+    loads.load_feeds(reopened, tables.feeds, tables.feed_files)
     return upkeep.control_totals(reopened)
 
 
@@ -114,7 +116,7 @@ def feeds_to_occupancy_report(spark: SparkSession, folder: str, week: dt.date =
     """Load both backlogs, then compare occupancy across ratings in the written tables."""
     tables = Tables(spark, folder)
     warehouse = working_copy(tables, *STORED_TABLES)
-    loads.load_both_feeds(warehouse, tables.capacity_feed, tables.rating_feed, tables.feed_files)
+    loads.load_feeds(warehouse, tables.feeds, tables.feed_files)
     return reports.occupancy_by_rating(warehouse.read(WEEKLY_BEDS, [week]), warehouse.read(QUALITY_RATINGS), week)
 
 
@@ -131,4 +133,4 @@ def _load_csv(tables: Tables, feed: Feed) -> DataFrame:
     warehouse = working_copy(tables, HOSPITALS, feed.facts)
     load = loads.load_csv_text(warehouse, feed, tables.csv_files, tables.csv_records)
     inserted = load.facts.select(*feed.facts.key, "file_id", *feed.facts.values)
-    return reports.with_hospital(inserted, warehouse.read(HOSPITALS), *feed.hospital_columns)
+    return with_hospital(inserted, warehouse.read(HOSPITALS), *feed.hospital_columns)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.plans import maps, proximity
-from wardbook.plans.reports import in_week
+from wardbook.plans.facts import in_week
 from wardbook.queries.defaults import CHOSEN_STATE, SELECTED_WEEK
 from wardbook.sources.folder import Tables
 

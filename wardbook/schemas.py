@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+WEEK = "collection_week"
+
 MEASURE_TYPE = DecimalType(18, 6)
 LATITUDE_TYPE = DecimalType(8, 6)
 LONGITUDE_TYPE = DecimalType(9, 6)
@@ -121,11 +123,11 @@ WEEKLY_BEDS = TableSpec(
         [
             _required("id", LongType()),
             _required("hospital_id", StringType()),
-            _required("collection_week", DateType()),
+            _required(WEEK, DateType()),
             *[StructField(measure, MEASURE_TYPE) for measure in MEASURES],
         ]
     ),
-    date_column="collection_week",
+    date_column=WEEK,
 )
 QUALITY_RATINGS = TableSpec(
     "quality_ratings",
@@ -154,33 +156,31 @@ _DELIVERY = [
 _CAPACITY_CELLS = (*KEY_CELLS, *PLACE_CELLS.values(), POINT_CELL, *MEASURE_CELLS.values())
 
 FEED_FILES = TableSpec("feed_files", StructType(_DELIVERY))
-CAPACITY_FEED = TableSpec(
-    "capacity_feed", StructType(_POSITION + _texts(*_CAPACITY_CELLS, "city", "remarks"))
-)
-RATING_FEED = TableSpec(
-    "rating_feed", StructType(_POSITION + _texts(*RATING_HEADERS, "facility_name", "footnote"))
-)
+CAPACITY_FEED = TableSpec("capacity_feed", StructType(_POSITION + _texts(*_CAPACITY_CELLS, "city", "remarks")))
+RATING_FEED = TableSpec("rating_feed", StructType(_POSITION + _texts(*RATING_HEADERS, "facility_name", "footnote")))
 CSV_FILES = TableSpec("csv_files", StructType(_DELIVERY + _texts("header_text")))
 CSV_RECORDS = TableSpec("csv_records", StructType([*_POSITION, _required("record_text", StringType())]))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
-    """One kind of delivered file: where its rows land, which cells count and what they fill."""
+    """One kind of delivered file: where its rows land, which cells count and what they fill.
+
+    The rows of a snapshot have no date of their own, and take that of their file.
+    """
 
     name: str
     landed: TableSpec
     headers: dict[str, str]
     facts: TableSpec
     hospital_columns: tuple[str, ...]
+    is_snapshot: bool = False
 
     @property
     def used_columns(self) -> list[str]:
         return ["row_id", "file_id", *self.headers]
 
 
-CAPACITY = Feed(
-    "capacity", CAPACITY_FEED, {cell: cell for cell in _CAPACITY_CELLS}, WEEKLY_BEDS, LOCATION_COLUMNS
-)
-RATING = Feed("rating", RATING_FEED, RATING_HEADERS, QUALITY_RATINGS, PROFILE_COLUMNS)
+CAPACITY = Feed("capacity", CAPACITY_FEED, {cell: cell for cell in _CAPACITY_CELLS}, WEEKLY_BEDS, LOCATION_COLUMNS)
+RATING = Feed("rating", RATING_FEED, RATING_HEADERS, QUALITY_RATINGS, PROFILE_COLUMNS, is_snapshot=True)
 FEEDS = (CAPACITY, RATING)

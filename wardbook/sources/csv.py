@@ -6,6 +6,7 @@ text of every other record. Files may differ in their columns and yet are read i
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,9 @@ from wardbook.operators.lookup import join_lookup
 from wardbook.schemas import CSV_FILES, CSV_RECORDS, Feed
 from wardbook.scratch import materialize
 from wardbook.sources.files import Location, TemporaryFolder
+from wardbook.sources.table import Table
+
+_LISTING = "array<struct<file_id: long, feed: string, snapshot_date: string, file_name: string, uri: string>>"
 
 
 @dataclass(frozen=True)
@@ -47,12 +51,12 @@ def read_csv(
         location = Location(spark, source.path)
         if not location.is_file():
             raise FileNotFoundError(f"There is no file at {source.path}.")
-        listed.append((file_id, feed.name, str(location), source.snapshot_date, location.uri))
-    listing = spark.createDataFrame(
-        listed, "file_id long, feed string, file_name string, snapshot_date string, uri string"
-    )
+        names = {"file_name": str(location), "uri": location.uri}
+        listed.append({"file_id": file_id, "feed": feed.name, "snapshot_date": source.snapshot_date, **names})
+    # Unlike createDataFrame, a literal starts no Python workers.
+    listing = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(listed)), _LISTING)))
 
-    literal_paths = sorted({re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for _, _, name, _, _ in listed})
+    literal_paths = sorted({re.sub(r"([\\*?\[\]{}])", r"\\\1", file["file_name"]) for file in listed})
     texts = materialize(_join_lines(spark.read.text(literal_paths, lineSep="\n"), folder), folder)
     headers = texts.where(F.col("row_id") == 0).select("uri", F.col("record_text").alias("header_text"))
     files = listing.join(headers, "uri", "left").withColumn("received_on", F.current_date())
@@ -60,6 +64,12 @@ def read_csv(
     return files.select(*CSV_FILES.columns), records.select(*CSV_RECORDS.columns)
 
 
+def next_file_id(files: Table) -> int:
+    """The id that follows those in a table of files, which need not exist yet."""
+    last = files.read().agg(F.max("file_id")).first()[0] if files.exists else None
+    return (last or 0) + 1
+
+
 def layouts(feed: Feed, files: DataFrame) -> DataFrame:
     """The feed's files, with what each header says.
 

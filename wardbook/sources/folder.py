@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook import schemas
-from wardbook.schemas import TableSpec
+from wardbook.schemas import Feed, TableSpec
 from wardbook.sources.files import Location
 from wardbook.sources.table import Table
 
@@ -55,6 +55,11 @@ class Tables:
     def rating_feed(self) -> DataFrame:
         return self.read(schemas.RATING_FEED)
 
+    @property
+    def feeds(self) -> dict[Feed, DataFrame]:
+        """The landed rows of each feed."""
+        return {feed: self.read(feed.landed) for feed in schemas.FEEDS}
+
     @property
     def csv_files(self) -> DataFrame:
         return self.read(schemas.CSV_FILES)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardbook.operators.dedupe import first_per_key
 from wardbook.operators.merge import unseen
 from wardbook.operators.reshape import stack
-from wardbook.plans.loads import load_both_feeds, load_feed
+from wardbook.plans.loads import load_feed, load_hospitals
 from wardbook.schemas import CAPACITY, FEEDS, QUALITY_RATINGS, RATING
 from wardbook.sources.folder import Tables
 from wardbook.sources.table import Table
@@ -71,8 +71,8 @@ def start_hospital_upserts(
     both = stack(rows.select(F.lit(feed.name).alias("feed"), *feed.used_columns) for feed, rows in streams)
 
     def load(batch: DataFrame, _: int) -> None:
-        parts = [batch.where(F.col("feed") == feed.name).select(*feed.used_columns) for feed in FEEDS]
-        load_both_feeds(warehouse, *parts, _file_details(deliveries), facts=False)
+        parts = {feed: batch.where(F.col("feed") == feed.name).select(*feed.used_columns) for feed in FEEDS}
+        load_hospitals(warehouse, parts, _file_details(deliveries))
 
     return run_batches(both, load, folder, every)
 

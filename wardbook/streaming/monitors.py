@@ -16,8 +16,8 @@ from wardbook.operators.merge import unseen
 from wardbook.operators.reshape import fan_out, stack
 from wardbook.operators.series import by_date, distinct_dates, on_dates
 from wardbook.plans import cleaning
-from wardbook.plans.reports import WEEK, with_hospital
-from wardbook.schemas import LOCATION_COLUMNS, MEASURES, WEEKLY_BEDS
+from wardbook.plans.facts import with_hospital
+from wardbook.schemas import CAPACITY, LOCATION_COLUMNS, MEASURES, WEEK, WEEKLY_BEDS
 from wardbook.scratch import materialize, scratch_folder
 from wardbook.session import run_together
 from wardbook.sources.table import Table, publish
@@ -115,7 +115,7 @@ def start_validation(capacity: DataFrame, folder: str, every: str | None = None)
     }
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        read = cleaning.capacity_reading().apply(batch.withColumn("raw", F.struct("*")))
+        read = cleaning.reading(CAPACITY).apply(batch.withColumn("raw", F.struct("*")))
         judged = cleaning.repair_measures(read).withColumn("verdict", verdict)
 
         def is_behind(table: Table) -> bool:
