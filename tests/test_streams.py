@@ -107,6 +107,15 @@ def test_validation_writes_every_row_exactly_once(spark, landed, tmp_path, crash
     assert dict(usable.dtypes)["collection_week"] == "date"
 
 
+def test_state_is_kept_in_one_store_per_core(spark, landed, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "5000"})
+    landed.capacity_feed.write.parquet(f"{tmp_path}/landing/first")
+    query = monitors.start_weekly_counts(read_landing(spark, CAPACITY, tmp_path / "landing"), tmp_path)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_stream_runs_from_the_command_line(spark, landed, tmp_path):
     landed.capacity_feed.write.parquet(f"{tmp_path}/landing/first")
     assert cli.main(["stream", "weekly-counts", f"{tmp_path}/job", "--capacity", f"{tmp_path}/landing"]) == 0

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.schemas import Feed
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 def read_landing(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """The feed's rows as a stream of the Parquet files that appear anywhere below ``folder``.
@@ -33,4 +38,21 @@ def run_batches(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-    return writer.start(checkpointLocation=f"{folder}/checkpoint")
+    with _one_state_store_per_core(stream.sparkSession) if mode != "append" else nullcontext():
+        return writer.start(checkpointLocation=f"{folder}/checkpoint")
+
+
+@contextmanager
+def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Limit the shuffle partitions for the moment in which a query copies the session's settings.
+
+    A query with state keeps one store per partition and commits each in every batch. A session that
+    is tuned for large loads has far more partitions than these small states need.
+    """
+    with _STARTING:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
