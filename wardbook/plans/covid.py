@@ -75,9 +75,9 @@ def top_hospitals(weekly: DataFrame, hospitals: DataFrame, places: int = TOP_PLA
     # that many rows per task through the shuffle.
     ranking = Window.partitionBy(WEEK, "state").orderBy(F.desc("beds_covid"), "hospital_id")
     leaders = treating.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
-    totals = treating.groupBy(F.struct(WEEK, "state").alias("area")).agg(F.sum("beds_covid").alias("state_beds"))
-    shares = leaders.join(totals, F.struct(WEEK, "state") == F.col("area"))
-    return with_hospital(shares, hospitals, "name").select(
+    totals = treating.groupBy(WEEK, "state").agg(F.sum("beds_covid")).toDF("total_week", "total_state", "state_beds")
+    same_group = (F.col(WEEK) == F.col("total_week")) & F.col("state").eqNullSafe(F.col("total_state"))
+    return with_hospital(leaders.join(totals, same_group), hospitals, "name").select(
         WEEK,
         "state",
         "place",
