@@ -107,6 +107,21 @@ def test_validation_writes_every_row_exactly_once(spark, landed, tmp_path, crash
     assert dict(usable.dtypes)["collection_week"] == "date"
 
 
+def test_a_running_stream_loads_deliveries_as_they_are_moved_in(spark, landed, tmp_path):
+    warehouse, landing = working_copy(landed, HOSPITALS, WEEKLY_BEDS), tmp_path / "landing"
+    landing.mkdir()
+    query = loads.start_capacity_load(read_landing(spark, CAPACITY, landing), warehouse, tmp_path, every="1 second")
+    try:
+        for name, files in {"first": "file_id < 6", "second": "file_id >= 6"}.items():
+            landed.capacity_feed.where(files).repartition(3).write.parquet(str(tmp_path / name))
+            (tmp_path / name).rename(landing / name)
+            query.processAllAvailable()
+        query.processAllAvailable()  # The call before may have met a look at the folder from before the move.
+    finally:
+        query.stop()
+    assert_matches_sql(warehouse.read(WEEKLY_BEDS), statement("load_capacity_feed"), landed.folder)
+
+
 def test_state_is_kept_in_one_store_per_core(spark, landed, settings, tmp_path):
     settings({"spark.sql.shuffle.partitions": "5000"})
     landed.capacity_feed.write.parquet(f"{tmp_path}/landing/first")

@@ -26,7 +26,7 @@ AXIS_MARGINS = {"total": (5000, 5000), "covid": (1000, 500)}
 
 
 def bed_totals() -> list[Column]:
-    """The aggregates of the bed summary. Its COVID figure is ward patients plus ICU patients."""
+    """The aggregates of the bed summary. Its COVID figure adds those in the ICU to all COVID patients."""
     return [
         total("adult_beds").alias("adult_beds"),
         total("pediatric_beds").alias("pediatric_beds"),
