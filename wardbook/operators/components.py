@@ -9,6 +9,9 @@ from wardbook.operators.lookup import join_lookup
 from wardbook.operators.reshape import fan_out, record
 from wardbook.scratch import materialize, scratch_folder
 
+# Under one order of the nodes a star collapses in two steps, while a new order would only halve it.
+_STEPS_PER_ORDER = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` that a link between ``a`` and ``b`` joins to another one a ``component``.
@@ -22,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps: list[DataFrame] = []
     links = materialize(_simplify(links), folder)
     while not links.isEmpty():
-        seed = F.lit(len(steps))
+        seed = F.lit(len(steps) // _STEPS_PER_ORDER)
         lesser = F.when(F.xxhash64(seed, a) <= F.xxhash64(seed, b), a).otherwise(b)
         ends = fan_out(links, [], [record(node=end, component=lesser) for end in (a, b)])
         merged = materialize(

@@ -50,12 +50,12 @@ class Location:
         finally:
             stream.close()
 
-    def write_new_text(self, text: str) -> None:
-        """Make the file appear with all of ``text`` at once. It must not exist yet."""
+    def write_new(self, content: bytes) -> None:
+        """Make the file appear with all of ``content`` at once. It must not exist yet."""
         draft = self._hadoop_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):

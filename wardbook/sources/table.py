@@ -167,7 +167,7 @@ class Table:
     def _commit(self, **changes) -> None:
         version = replace(self.version, number=self.version.number + 1, **changes)
         try:
-            (self._versions / f"{version.number:010d}.json").write_new_text(json.dumps(asdict(version)))
+            (self._versions / f"{version.number:010d}.json").write_new(json.dumps(asdict(version)).encode())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"Another job wrote to {self.path} first.") from error
         self.version = version
