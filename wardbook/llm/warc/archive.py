@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def write_pages(
     """
     store, folder = open_store(str(path))
     store.create_dir(folder)
-    if any(file.base_name.endswith(".warc.gz") for file in store.get_file_info(pa.fs.FileSelector(folder))):
+    if any(file.base_name.endswith(".warc.gz") for file in store.get_file_info(fs.FileSelector(folder))):
         raise FileExistsError(f"{path} holds archives already")
     date = (captured_at or dt.datetime.now()).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -71,9 +72,9 @@ def read_pages(spark: SparkSession, path: str, **of_payload: Column) -> DataFram
     """
 
     def records(record_type: str, payloads: bool) -> DataFrame:
-        rows = read_warc(spark, path, payloads=payloads, headers={"page_id": _PAGE_ID_HEADER})
-        named = {"page_id": F.col("page_id").try_cast("long"), "url": F.col("target_uri")}
-        return rows.where(F.col("record_type") == record_type).withColumns(named)
+        of_type = F.col("record_type") == record_type
+        rows = read_warc(spark, path, of_type, payloads=payloads, headers={"page_id": _PAGE_ID_HEADER})
+        return rows.withColumns({"page_id": F.col("page_id").try_cast("long"), "url": F.col("target_uri")})
 
     own = ["page_id", "url", "record_type"]
     of_payload = of_payload or {"payload": F.col("payload")}

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from wardbook.llm.warc.records import read_records
@@ -52,6 +53,7 @@ _RECORD_COST, _FILE_COST = 1 << 10, 256 << 10
 def read_warc(
     spark: SparkSession,
     path: str,
+    where: Column | str = "true",
     *,
     payloads: bool = True,
     headers: Mapping[str, str] | None = None,
@@ -62,13 +64,18 @@ def read_warc(
     The columns are those of ``HEADER_COLUMNS``, one for each further name in ``headers``, the ``file``, and
     with ``payloads`` the ``http_head`` and ``payload``. An absent header is null, and a folder without
     archives has no rows. A damaged archive fails the scan and is named in the error.
+
+    ``where`` is pushed into the scan, and later filters are not. Spark 4.1 keeps a single reader per loaded
+    Python source, so the filters of one use of the result would otherwise also drop rows from its other uses.
     """
     ship_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     further = ",".join(f"{column}={header}" for column, header in (headers or {}).items())
     reader = spark.read.format(WarcDataSource.name())
-    return reader.load(str(path), payloads=payloads, headers=further, partition_bytes=partition_bytes)
+    records = reader.load(str(path), payloads=payloads, headers=further, partition_bytes=partition_bytes)
+    # This holds for every row, but Spark moves no filter across a condition that depends on the task.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
@@ -79,7 +86,10 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class WarcDataSource(datasource.DataSource):
-    """Takes the options that :func:`read_warc` describes. ``headers`` is written ``column=Header,...``."""
+    """Takes the options that :func:`read_warc` describes. ``headers`` is written ``column=Header,...``.
+
+    Through ``spark.read.format("warc")`` every filter is pushed, so load the source anew for each use.
+    """
 
     @classmethod
     def name(cls) -> str:
