@@ -26,13 +26,17 @@ def join_as_of(
     *,
     inclusive: bool,
     how: str = "inner",
+    constants: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row its key's latest entry before the row's own date, or also on it if ``inclusive``.
 
     The history becomes periods that don't overlap, so a row matches at most one. Only the history
-    is sorted, at one entry per key and date; ``rows`` just take part in an equi-join.
+    is sorted, at one entry per key and date; ``rows`` just take part in an equi-join. ``constants`` has
+    one row per key, whose columns come along in the same left join, also before the key's first entry.
     """
     values = [name for name in history.columns if name not in (key, history_date)]
+    if constants is not None:
+        history = history.unionByName(constants.select(key), allowMissingColumns=True)
     periods = (
         history.groupBy(key, history_date)
         .agg(F.max(F.struct(*values)).alias("_entry"))
@@ -43,5 +47,8 @@ def join_as_of(
     def has_started(start: str):
         return F.col(start) <= F.col(row_date) if inclusive else F.col(start) < F.col(row_date)
 
-    in_force = has_started(history_date) & (F.col("_next").isNull() | ~has_started("_next"))
+    begun = has_started(history_date)
+    if constants is not None:
+        periods, begun = periods.join(constants, key, "left"), begun | F.col(history_date).isNull()
+    in_force = begun & (F.col("_next").isNull() | ~has_started("_next"))
     return join_lookup(rows, periods, [key], how, where=in_force).drop("_next")

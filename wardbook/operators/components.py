@@ -36,9 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = join_lookup(links, merged.toDF(end, f"new_{end}"), [end])
         links = materialize(_simplify(links.select("new_a", "new_b").toDF("a", "b")), folder)
 
-    labels = steps[0] if steps else links.toDF("node", "component")
-    for merged in steps[1:]:
-        followed = join_lookup(labels, merged.toDF("component", "next"), ["component"], "left")
+    labels = steps.pop() if steps else links.toDF("node", "component")
+    for merged in reversed(steps):
+        followed = join_lookup(merged, labels.toDF("component", "next"), ["component"], "left")
         labels = followed.select("node", F.coalesce("next", "component").alias("component"))
     return labels
 

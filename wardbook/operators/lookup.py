@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.logic import all_of
 
+_SPLITTING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+# Columns that tell rows apart. If the rows have one, salting needs to read no other.
+_ROW_IDS = ("row_id", "id")
+# A crowded key is cut finer than the tasks, since several pieces may hash to the same one.
+_PIECES_PER_TASK = 4
+
 
 def join_lookup(
     rows: DataFrame,
@@ -19,17 +25,50 @@ def join_lookup(
     where: Column | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Add ``lookup``'s other columns to ``rows``, by an inner or left join whose crowded keys Spark can split.
+    """Add ``lookup``'s other columns to ``rows``, by a lazy inner or left join that no key can unbalance.
 
-    Spark broadcasts the lookup if its size allows. Otherwise adaptive execution splits oversized
-    partitions, but only in a join that shares its shuffles with no aggregation or window before or
-    after it. Joining on the keys' hash as well as the keys gives the join shuffles of its own.
-    ``where`` is a further condition for a match.
+    Spark broadcasts the lookup if its size allows. Otherwise adaptive execution splits oversized partitions,
+    but only in a join that shares its shuffles with no aggregation or window before or after it. Joining
+    on the keys' hash as well gives the join shuffles of its own. A session that has switched such
+    splitting off gets the crowded keys salted instead. ``where`` is a further condition for a match.
     """
     theirs = [f"_lookup_{key}" for key in keys]
-    pairs = zip(map(F.col, keys), map(F.col, theirs))
-    conditions = [ours.eqNullSafe(other) if match_nulls else ours == other for ours, other in pairs]
-    conditions.append(F.hash(*keys) == F.hash(*theirs))
+    lookup = lookup.withColumnsRenamed(dict(zip(keys, theirs)))
+    matches = _equal(keys, theirs, match_nulls)
     if where is not None:
-        conditions.append(where)
-    return rows.join(lookup.withColumnsRenamed(dict(zip(keys, theirs))), all_of(conditions), how).drop(*theirs)
+        matches &= where
+    if all(rows.sparkSession.conf.get(setting).lower() == "true" for setting in _SPLITTING_SETTINGS):
+        return rows.join(lookup, matches & (F.hash(*keys) == F.hash(*theirs)), how).drop(*theirs)
+    rows, lookup = _salted(rows, keys, lookup, theirs)
+    return rows.join(lookup, matches & (F.col("_salt") == F.col("_piece")), how).drop(*theirs, "_salt", "_piece")
+
+
+def _salted(
+    rows: DataFrame, keys: Sequence[str], lookup: DataFrame, lookup_keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Cut each key into pieces in proportion to its rows, and copy its lookup rows to every piece.
+
+    A row's piece follows from its contents, so a task that is run again sends it the same way.
+    """
+    all_pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = [f"_counted_{key}" for key in keys]
+    counts = rows.groupBy(*keys).count().toDF(*counted, "count")
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    # The shares add up to 1, so fewer than all_pieces keys can have more than one piece.
+    crowded = counts.select(*counted, F.ceil(share * all_pieces).alias("_pieces")).where("_pieces > 1")
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def with_column(side: DataFrame, own_keys: Sequence[str], name: str, value: Column) -> DataFrame:
+        marked = side.join(F.broadcast(crowded), _equal(own_keys, counted, match_nulls=True), "left")
+        return marked.withColumn(name, value).drop(*crowded.columns)
+
+    identity = [name for name in _ROW_IDS if name in rows.columns] or rows.columns
+    return (
+        with_column(rows, keys, "_salt", F.pmod(F.xxhash64(*identity), pieces)),
+        with_column(lookup, lookup_keys, "_piece", F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
+
+
+def _equal(left: Sequence[str], right: Sequence[str], match_nulls: bool) -> Column:
+    pairs = zip(map(F.col, left), map(F.col, right))
+    return all_of(a.eqNullSafe(b) if match_nulls else a == b for a, b in pairs)

@@ -31,7 +31,7 @@ def with_rating(facts: DataFrame, ratings: DataFrame, day: dt.date, *, inclusive
     return join_lookup(facts, scores.select("hospital_id", "quality_score"), ["hospital_id"])
 
 
-def with_rating_of_the_week(weekly: DataFrame, ratings: DataFrame, *, inclusive: bool, how: str = "inner") -> DataFrame:
-    """Add the ``rating_date`` and ``quality_score`` in force in each row's own week."""
+def with_rating_of_the_week(weekly: DataFrame, ratings: DataFrame, *, inclusive: bool, **options) -> DataFrame:
+    """Add the ``rating_date`` and ``quality_score`` in force in each row's own week. See :func:`join_as_of`."""
     history = ratings.select("hospital_id", "rating_date", "quality_score")
-    return join_as_of(weekly, history, "hospital_id", WEEK, "rating_date", inclusive=inclusive, how=how)
+    return join_as_of(weekly, history, "hospital_id", WEEK, "rating_date", inclusive=inclusive, **options)

@@ -17,8 +17,8 @@ from wardbook.schemas import PROFILE_COLUMNS, WEEK
 def hospital_weeks(weekly: DataFrame, hospitals: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every weekly row with its hospital's place and profile, its rating then, and its occupancies."""
     attributes = ["state", "fips", *PROFILE_COLUMNS]
-    placed = with_hospital(weekly, hospitals, *attributes, how="left")
-    return with_rating_of_the_week(placed, ratings, inclusive=True, how="left").select(
+    described = hospitals.select(F.col("id").alias("hospital_id"), *attributes)
+    return with_rating_of_the_week(weekly, ratings, inclusive=True, how="left", constants=described).select(
         "hospital_id",
         WEEK,
         *attributes,
