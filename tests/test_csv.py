@@ -3,23 +3,27 @@
 import gzip
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
 from wardbook.functions import csv_text
+from wardbook.plans.archive import archived_lines, land_files
+from wardbook.plans.loads import load_rating_file
 from wardbook.schemas import RATING
 from wardbook.sources.csv import CsvFile, feed_rows, layouts, read_csv
 
 HEADER = ",".join(RATING.headers.values())
+LINE_ENDS = ("\r\n", "\n", "\r")
 
 
 def read_slowly(text: str) -> list[tuple[str, list[str] | None]]:
     """Each record of a file with its cells, which are None if its quoting is broken."""
     records, raw, cells, state, broken = [], "", [""], "start", False
-    for char in text:
-        if char == "\n" and state != "quoted":
+    for char in re.findall("\r\n|.", text, re.DOTALL):
+        if char in LINE_ENDS and state != "quoted":
             records.append((raw, None if broken else cells))
             raw, cells, state, broken = "", [""], "start", False
             continue
@@ -59,17 +63,40 @@ def test_huge_cells_need_no_stack(spark):
 def test_records_are_found_wherever_a_file_is_split(spark, settings, tmp_path, blocks):
     settings({"spark.sql.files.minPartitionNum": blocks, "spark.sql.files.openCostInBytes": "1"})
     rng, expected, paths = random.Random(3), [], []
-    for file_id in range(1, 9):
-        text = "".join(rng.choices('a,"\né', weights=[6, 3, rng.choice([0.3, 1, 4]), 3, 1], k=300))
+    for file_id in range(1, 19):
+        ends = [rng.choice([0.1, 3]) for _ in LINE_ENDS]
+        pieces = ["a", ",", '"', "é", *LINE_ENDS, *[f',"x{end}""{end}",' for end in LINE_ENDS]]
+        weights = [6, 3, rng.choice([0, 0.3, 1, 4]), 1, *ends, 0.1, 0.1, 0.1]
+        text = "".join(rng.choices(pieces, weights, k=200)) + rng.choice(["a", "a\r"])
         paths.append(tmp_path / f"{file_id}.csv")
-        paths[-1].write_text(text, encoding="utf-8")
-        records = [raw for raw, _ in read_slowly(text)]
-        if read_slowly(text + "\nend")[-1][0] != "end":
-            records[-1] = records[-1].partition("\n")[0]
-        expected += [(file_id, number, raw) for number, raw in enumerate(records)]
+        paths[-1].write_bytes(text.encode())
+        whole = [raw for raw, _ in itertools.takewhile(lambda record: record[1], read_slowly(text))]
+        loose = list(enumerate(text.splitlines()))[sum(len(f"{raw}.".splitlines()) for raw in whole) :]
+        expected += [(file_id, number, raw) for number, raw in [*enumerate(whole), *loose]]
     assert read_records(spark, *paths) == expected
 
 
+@pytest.mark.parametrize("later", ["none", '"spoiled'], ids=["never closed", "badly closed"])
+def test_a_stray_quote_rejects_the_file_and_loses_no_line(spark, warehouse, tmp_path, later):
+    lines = [HEADER, '000000,"two', 'lines",b,Yes,3', *[f"{n:06d},a,b,Yes,3" for n in range(1, 1000)], "", ""]
+    lines[4], lines[900] = '000002,"stray,b,Yes,3', f"000900,{later},b,Yes,3"
+    (tmp_path / "ratings.csv").write_text("\n".join(lines) + "\n")
+    health = land_files(spark, warehouse.path, RATING, [CsvFile(tmp_path / "ratings.csv", "2023-01-01")])
+    assert tuples(health, "records", "parsable") == [(1000, False)]
+    numbers = [0, 1, 1, 2] + [None] * 1000
+    archived = archived_lines(spark, warehouse.path).orderBy("line_number")
+    assert tuples(archived.drop("file_id")) == list(zip(itertools.count(1), lines, numbers))
+    load = load_rating_file(warehouse, "2023-01-01", tmp_path / "ratings.csv")
+    assert tuples(load.report, "rejection") == [("malformed_record",)]
+
+
+def test_a_file_with_bare_carriage_returns_loads(warehouse, tmp_path):
+    lines = [f"{HEADER},unused", *[f"00000{n},a,b,Yes,3,x" for n in range(3)]]
+    (tmp_path / "ratings.csv.gz").write_bytes(gzip.compress("\r".join(lines).encode()))
+    load = load_rating_file(warehouse, "2023-01-01", tmp_path / "ratings.csv.gz")
+    assert tuples(load.report, "accepted", "rows_read", "facts_inserted") == [(True, 3, 3)]
+
+
 def test_windows_line_ends_a_byte_order_mark_and_compression(spark, tmp_path):
     text = f'\ufeff{HEADER}\r\n010001,"two\r\nlines"," a, ""b"" \\",Yes,"3"\r\n\r\n010002\r\n'
     (tmp_path / "ratings.csv.gz").write_bytes(gzip.compress(text.encode()))

@@ -49,3 +49,9 @@ def opens_quote(line: Column) -> Column:
 def keeps_quote_open(line: Column) -> Column:
     """Whether a line that starts inside a quoted cell also ends inside one."""
     return ~line.contains('"') | line.rlike(rf'\A{_QUOTED_TEXT}(?:\z|"[^,]*+,{_CELLS_THEN_OPEN_QUOTE})')
+
+
+def breaks_quoting(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted cell closes on this line and is followed by neither a comma nor the line's end."""
+    whole = F.concat(F.lit('"'), line) if starts_inside else line
+    return line.contains('"') & whole.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|{_PLAIN_CELL}),)*+"{_QUOTED_TEXT}"[^,]')

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions.csv_text import split_record
 from wardbook.plans.checks import csv_file_health
 from wardbook.schemas import CSV_FILES, CSV_RECORDS, FEED_FILES, FEEDS, Feed, TableSpec
 from wardbook.scratch import materialize, scratch_folder
@@ -20,17 +21,17 @@ ROWS_PER_FILE = 10**11
 def land_files(spark: SparkSession, folder: str, feed: Feed, sources: Sequence[csv.CsvFile]) -> DataFrame:
     """Add CSV files to the landed tables in ``folder``, and return how healthy each one is.
 
-    Every file's text goes to ``csv_files`` and ``csv_records``. The used cells of the parsable ones
-    also go to ``feed_files`` and the feed's own table. Files are listed before their rows are
+    Every line of every file goes to ``csv_files`` and ``csv_records``. The used cells of the parsable
+    ones also go to ``feed_files`` and the feed's own table. Files are listed before their rows are
     written, so a run that stops leaves files that look empty, and can simply be repeated.
     """
 
     def table(spec: TableSpec) -> Table:
         return Table(spark, f"{folder}/{spec.name}")
 
-    def add(spec: TableSpec, rows: DataFrame) -> None:
+    def add(spec: TableSpec, rows: DataFrame, *further: str) -> None:
         whole = rows.unionByName(no_rows(spark, spec.schema), allowMissingColumns=True)
-        table(spec).append(whole.select(*spec.columns))
+        table(spec).append(whole.select(*spec.columns, *further))
 
     for other in FEEDS:
         if not table(other.landed).exists:
@@ -43,7 +44,24 @@ def land_files(spark: SparkSession, folder: str, feed: Feed, sources: Sequence[c
         health = materialize(files.select("file_id", "file_name").join(csv_file_health(files, records), "file_id"))
         parsable = files.join(health.where("parsable"), "file_id", "left_semi")
         add(CSV_FILES, files)
-        add(CSV_RECORDS, records)
+        add(CSV_RECORDS, records, "line_number", "record_number")
         add(FEED_FILES, parsable)
         add(feed.landed, csv.feed_rows(feed, records, csv.layouts(feed, parsable)))
     return health
+
+
+def archived_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the landed files: ``file_id``, ``line_number``, ``line_text`` and its ``record_number``, if known."""
+    files, records = (Table(spark, f"{folder}/{spec.name}").read() for spec in (CSV_FILES, CSV_RECORDS))
+    headers = files.select(
+        "file_id",
+        F.col("header_text").alias("record_text"),
+        F.lit(1).alias("line_number"),
+        F.when(split_record(F.col("header_text")).isNotNull(), 0).alias("record_number"),
+    )
+    lines = F.posexplode(F.split("record_text", r"\r\n|\r|\n")).alias("offset", "line_text")
+    return (
+        headers.union(records.select(*headers.columns))
+        .select("*", lines)
+        .select("file_id", (F.col("line_number") + F.col("offset")).alias("line_number"), "line_text", "record_number")
+    )

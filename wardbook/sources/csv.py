@@ -11,18 +11,20 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardbook.functions import csv_text
 from wardbook.operators.dedupe import last_per_key
 from wardbook.operators.lookup import join_lookup
+from wardbook.operators.reshape import stack
 from wardbook.schemas import CSV_FILES, CSV_RECORDS, Feed
 from wardbook.scratch import materialize
 from wardbook.sources.files import Location, TemporaryFolder
 from wardbook.sources.table import Table
 
 _LISTING = "array<struct<file_id: long, feed: string, snapshot_date: string, file_name: string, uri: string>>"
+_HEAD_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -42,26 +44,30 @@ def read_csv(
 ) -> tuple[DataFrame, DataFrame]:
     """Read UTF-8 files, compressed or not, as ``(files, records)``. Files are numbered in order.
 
+    LF, CRLF and CR all end a line. Each record has the ``line_number`` of its first line, from 1, and its
+    ``record_number``, the header's being 0. From a file's first badly quoted record on, nothing tells where
+    records end, so every line is a row of its own, with no ``record_number``; a load rejects such a file.
     The records are kept in ``folder``, or else until the application ends.
     """
     if not sources:
         raise ValueError("Give the path of at least one CSV file.")
-    listed = []
+    listed, paths = [], {"\n": set(), "\r": set()}
     for file_id, source in enumerate(sources, start=first_file_id):
         location = Location(spark, source.path)
         if not location.is_file():
             raise FileNotFoundError(f"There is no file at {source.path}.")
         names = {"file_name": str(location), "uri": location.uri}
         listed.append({"file_id": file_id, "feed": feed.name, "snapshot_date": source.snapshot_date, **names})
+        paths[_usual_line_end(location)].add(re.sub(r"([\\*?\[\]{}])", r"\\\1", str(location)))
     # Unlike createDataFrame, a literal starts no Python workers.
     listing = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(listed)), _LISTING)))
 
-    literal_paths = sorted({re.sub(r"([\\*?\[\]{}])", r"\\\1", file["file_name"]) for file in listed})
-    texts = materialize(_join_lines(spark.read.text(literal_paths, lineSep="\n"), folder), folder)
+    lines = stack(_scan_lines(spark, sorted(group), line_end) for line_end, group in paths.items() if group)
+    texts = materialize(_join_lines(lines, folder), folder)
     headers = texts.where(F.col("row_id") == 0).select("uri", F.col("record_text").alias("header_text"))
     files = listing.join(headers, "uri", "left").withColumn("received_on", F.current_date())
     records = join_lookup(texts.where(F.col("row_id") > 0), listing.select("uri", "file_id"), ["uri"])
-    return files.select(*CSV_FILES.columns), records.select(*CSV_RECORDS.columns)
+    return files.select(*CSV_FILES.columns), records.select(*CSV_RECORDS.columns, "line_number", "record_number")
 
 
 def next_file_id(files: Table) -> int:
@@ -108,67 +114,108 @@ def feed_rows(feed: Feed, records: DataFrame, file_layouts: DataFrame) -> DataFr
     return split_records(records, file_layouts).select("row_id", "file_id", *cells, "malformed")
 
 
-def _join_lines(text: DataFrame, folder: TemporaryFolder | None) -> DataFrame:
-    """Turn a scan of lines into ``uri``, ``row_id`` (0 for the header) and ``record_text``.
+def _usual_line_end(file: Location) -> str:
+    """The character at which a scan should cut the file, so that its pieces are short. Either gives the same lines."""
+    head = file.read_head(_HEAD_BYTES)
+    return "\r" if head.count(b"\r") > 2 * head.count(b"\n") and not head.startswith(b"\n") else "\n"
+
+
+def _scan_lines(spark: SparkSession, paths: list[str], cut_at: str) -> DataFrame:
+    """Every ``line`` with its place in a block of a file, and the line ends ``before`` and ``after`` it.
+
+    Spark can cut at any line end, but then doesn't say which it was, and a quoted cell has to keep it.
+    So the scan cuts at one character, and the pieces are cut again at the other.
+    """
+    piece = F.concat("value", F.lit(cut_at))
+    # In a scan that cuts at CR, a piece's leading LF is the rest of the line end before it.
+    rest_of_end = r"(?:\A\n)?+" if cut_at == "\r" else ""
+    parts = F.regexp_extract_all(piece, F.lit(rf"{rest_of_end}[^\r\n]*+(?:\r\n|\r|\n)"), 0)
+    has_more = F.contains(F.replace(piece, F.lit("\r\n")), F.lit("\r")) if cut_at == "\n" else piece.contains("\n")
+    part, line = F.col("part"), F.btrim("part", F.lit("\r\n"))
+    return (
+        spark.read.text(paths, lineSep=cut_at)
+        .select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.explode(F.when(has_more, parts).otherwise(F.array(piece))).alias("part"),
+        )
+        .select(
+            "uri",
+            "block",
+            F.monotonically_increasing_id().alias("position"),
+            F.when(F.lit(cut_at == "\r") & part.startswith("\n") & (part != "\n"), "\n").alias("before"),
+            line.alias("line"),
+            F.when(part.endswith("\r\n"), "\r\n").when(part.endswith("\r"), "\r").otherwise("\n").alias("after"),
+        )
+    )
+
+
+def _join_lines(lines: DataFrame, folder: TemporaryFolder | None) -> DataFrame:
+    """Turn lines into records: ``uri``, ``row_id`` (0 for the header), ``record_text`` and both numbers.
 
     A quoted cell may hold line breaks, and Spark's ``multiLine`` option would read each file in one
     task. Here a file stays split into blocks. Each block is followed twice, as if it started
     outside and inside a quoted cell; a pass over one summary row per block then says which is true.
+    Only the lines of well-quoted records are gathered.
     """
     line, opens, keeps = F.col("line"), F.col("opens"), F.col("keeps")
     in_block = Window.partitionBy("uri", "block").orderBy("position")
-    in_file = Window.partitionBy("uri").orderBy("block")
-
-    lines = text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    ).withColumns({"opens": csv_text.opens_quote(line), "keeps": csv_text.keeps_quote_open(line)})
-    lines = materialize(
-        _follow_quotes(lines, in_block).withColumns(
+    in_file, whole_file = Window.partitionBy("uri").orderBy("block"), Window.partitionBy("uri")
+
+    quoting = {"opens": csv_text.opens_quote(line), "keeps": csv_text.keeps_quote_open(line)}
+    lines = _follow_quotes(lines.withColumns(quoting), in_block).withColumns(
+        {
+            "lines_so_far": F.row_number().over(in_block),
+            "breaks_from_outside": csv_text.breaks_quoting(line, starts_inside=False),
+            "breaks_from_inside": csv_text.breaks_quoting(line, starts_inside=True),
+        }
+    )
+    for start, goes_on in (("outside", opens), ("inside", keeps)):
+        continues, ended = F.col(f"continues_if_{start}"), F.col(f"ended_if_{start}")
+        breaks = F.when(continues, F.col("breaks_from_inside")).otherwise(F.col("breaks_from_outside"))
+        lines = lines.withColumns(
             {
-                "ended_if_outside": F.count_if(~opens).over(in_block),
-                "ended_if_inside": F.count_if(~keeps).over(in_block),
-                "continues_if_outside": F.lag(opens, 1, False).over(in_block),
-                "continues_if_inside": F.lag(keeps, 1, True).over(in_block),
+                f"goes_on_if_{start}": goes_on,
+                f"ended_if_{start}": F.count_if(~goes_on).over(in_block),
+                f"continues_if_{start}": F.lag(goes_on, 1, start == "inside").over(in_block),
             }
-        ),
-        folder,
-    )
+        ).withColumn(f"broken_if_{start}", F.min(F.when(breaks, ended - (~goes_on).cast("long"))).over(in_block))
+    lines = materialize(lines.drop("breaks_from_outside", "breaks_from_inside"), folder)
 
-    def actual(if_outside: str, if_inside: str):
-        return F.when(F.col("starts_inside"), F.col(if_inside)).otherwise(F.col(if_outside))
+    def actual(name: str) -> Column:
+        return F.when(F.col("starts_inside"), F.col(f"{name}_if_inside")).otherwise(F.col(f"{name}_if_outside"))
 
-    ended = actual("ended_if_outside", "ended_if_inside")
+    ended, goes_on, ended_before = actual("ended"), actual("goes_on"), F.col("ended_before")
+    never_closed = F.when(goes_on & F.lead("block").over(in_file).isNull(), ended)
     blocks = (
-        _follow_quotes(last_per_key(lines.drop("line"), ["uri", "block"], "position"), in_file)
+        _follow_quotes(last_per_key(lines.drop("before", "line", "after"), ["uri", "block"], "position"), in_file)
         .withColumn("starts_inside", F.lag(opens, 1, False).over(in_file))
+        .withColumn("ended_before", F.sum(ended).over(in_file) - ended)
+        .withColumn("broken", ended_before + F.least(actual("broken"), never_closed))
         .select(
             "uri",
             "block",
             "starts_inside",
-            (F.sum(ended).over(in_file) - ended).alias("ended_before"),
-            F.sum(ended).over(Window.partitionBy("uri")).alias("ended_in_file"),
+            "ended_before",
+            (F.sum("lines_so_far").over(in_file) - F.col("lines_so_far")).alias("lines_before"),
+            F.min("broken").over(whole_file).alias("first_broken"),
         )
     )
 
-    goes_on, continues = actual("opens", "keeps"), actual("continues_if_outside", "continues_if_inside")
-    lines = lines.join(materialize(blocks, folder), ["uri", "block"]).withColumn(
-        "row_id", F.col("ended_before") + ended - (~goes_on).cast("long")
-    )
-    # The first line of a record that never ends shows that it is malformed, so the rest of the
-    # file is not gathered behind it.
-    endless = F.col("row_id") == F.col("ended_in_file")
-    single = lines.where(~continues & (~goes_on | endless)).select("uri", "row_id", "line")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    joined = (
-        lines.where((continues | goes_on) & ~endless)
-        .groupBy("uri", "row_id")
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
+    record = ended_before + ended - (~goes_on).cast("long")
+    lines = lines.join(materialize(blocks, folder), ["uri", "block"]).withColumns(
+        {
+            "line_number": F.col("lines_before") + F.col("lines_so_far"),
+            "record_number": F.when(F.col("first_broken").isNull() | (record < F.col("first_broken")), record),
+        }
     )
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return single.unionByName(joined).select("uri", "row_id", without_return.alias("record_text"))
+    shares_record = F.col("record_number").isNotNull() & (actual("continues") | goes_on)
+    in_order = F.sort_array(F.collect_list(F.struct("line_number", F.concat_ws("", "before", line, "after").alias("text"))))
+    text = F.btrim(F.array_join(in_order["text"], ""), F.lit("\r\n"))
+    joined = lines.where(shares_record).groupBy("uri", "record_number")
+    joined = joined.agg(F.min("line_number").alias("line_number"), text.alias("record_text"))
+    single = lines.where(~shares_record).withColumnRenamed("line", "record_text").select(*joined.columns)
+    return single.union(joined).withColumn("row_id", F.coalesce("record_number", F.col("line_number") - 1))
 
 
 def _follow_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:

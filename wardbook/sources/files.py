@@ -50,6 +50,16 @@ class Location:
         finally:
             stream.close()
 
+    def read_head(self, size: int) -> bytes:
+        """The file's first bytes, after undoing the compression that its name tells of."""
+        codecs = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, stream = codecs(self._fs.getConf()).getCodec(self._path), self._fs.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def write_new(self, content: bytes) -> None:
         """Make the file appear with all of ``content`` at once. It must not exist yet."""
         draft = self._hadoop_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
