@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ from wardbook.scratch import materialize, scratch_folder
 # The multiples of Weiszfeld's step, which always gains, and of Newton's, which is faster, to try.
 _WEISZFELD_STEPS = (1, 3, 10, 100, 1000)
 _NEWTON_STEPS = (1, 0.3)
-_MAX_PASSES = 200
 
 
 def geometric_median(points: DataFrame, tolerance: float) -> DataFrame:
@@ -21,6 +22,7 @@ def geometric_median(points: DataFrame, tolerance: float) -> DataFrame:
 
     The cost, the sum of distances, is proven to be within ``tolerance`` of the least. A pass is one
     aggregation that tries several centers for every unfinished group; five or six usually suffice.
+    A group is also done if two passes in a row gain nothing, which only rounding at its optimum can cause.
     """
     folder = scratch_folder(points.sparkSession, "median")
     points = materialize(points.groupBy("group", "x", "y").agg(F.count("*").alias("weight")), folder)
@@ -29,27 +31,27 @@ def geometric_median(points: DataFrame, tolerance: float) -> DataFrame:
     starts = points.groupBy("group").agg(
         record(cx=means[0], cy=means[1]).alias("mean"), record(cx=middles[0], cy=middles[1]).alias("middle")
     )
-    trials = _trials(starts.withColumn("floor", F.lit(0.0)), F.lit(0.0), [F.col("mean"), F.col("middle")])
+    starts = starts.withColumns({"floor": F.lit(0.0), "cost": F.lit(math.inf), "last_cost": F.lit(math.inf)})
+    trials = _trials(starts, F.lit(0.0), [F.col("mean"), F.col("middle")])
 
     finished, next_centers = [], _next_centers()
-    proven = F.col("cost") <= F.col("floor") * (1 + tolerance)
+    done = (F.col("cost") <= F.col("floor") * (1 + tolerance)) | (F.col("cost") >= F.col("earlier_cost"))
     snap = F.col("cost") / F.col("size") * (tolerance / 10)
-    for _ in range(_MAX_PASSES):
+    while True:
         best = materialize(first_per_key(_measure(points, trials), ["group"], "cost", floor=F.max("floor")), folder)
-        finished.append(best.where(proven))
-        unfinished = best.where(~proven)
+        finished.append(best.where(done))
+        unfinished = best.where(~done)
         if unfinished.isEmpty():
             return stack(finished).select("group", "size", "cx", "cy", "cost")
         trials = _trials(unfinished, snap, next_centers)
-    raise ArithmeticError(f"No center was proven within {tolerance} after {_MAX_PASSES} passes.")
 
 
 def _trials(groups: DataFrame, snap: Column, centers: list[Column]) -> DataFrame:
     """One row for each group and each distinct one of ``centers`` that is not null."""
     distinct = F.array_distinct(F.array_compact(F.array(*centers)))
-    return groups.select("group", "floor", snap.alias("snap"), F.posexplode(distinct).alias("trial", "center")).select(
-        "group", "floor", "snap", "trial", "center.*"
-    )
+    costs = [F.col("cost").alias("last_cost"), F.col("last_cost").alias("earlier_cost")]
+    trials = groups.select("group", "floor", *costs, snap.alias("snap"), F.posexplode(distinct).alias("trial", "center"))
+    return trials.select("*", "center.*").drop("center")
 
 
 def _measure(points: DataFrame, trials: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def _measure(points: DataFrame, trials: DataFrame) -> DataFrame:
         join_lookup(points, trials, ["group"], match_nulls=True)
         .withColumns({"dx": F.col("x") - F.col("cx"), "dy": F.col("y") - F.col("cy")})
         .withColumn("distance", F.sqrt(dx * dx + dy * dy))
-        .groupBy("group", "trial", "cx", "cy", "floor")
+        .groupBy("group", "trial", "cx", "cy", "floor", "last_cost", "earlier_cost")
         .agg(
             F.sum(weight).alias("size"),
             F.sum(weight * distance).alias("cost"),

@@ -1,29 +1,27 @@
-"""Exact distance joins that never list the pairs of a crowded place.
+"""Exact distance joins that count the spots of a crowded place box by box.
 
 All inputs are *spots*: one row per distinct pair of coordinates, made by :func:`to_spots`. The
-spots that are searched are sorted so that neighbors lie together, and summed up into boxes of 16,
-boxes of 16 boxes, and so on. A search joins each *probe* with the largest boxes, and with the
+spots that are searched are sorted so that neighbors lie together, and summed up into small boxes,
+boxes of boxes, and so on. A search joins each *probe* with the largest boxes, and with the
 contents of only those whose extent leaves the answer open. A box that lies wholly inside a radius
-counts as one row, however many spots it holds.
+counts as one row, however many spots it holds, so a probe meets mostly the spots near its circle's rim.
 
-Every join is an equi-join in which a key has at most 16 matches, and there are about
-log16(spots) of them, whatever the density.
+There is one equi-join per level, in which a key has only a box's few children as matches.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions import geo
-from wardbook.operators.reshape import stack
 from wardbook.scratch import materialize
 
-_BOX_BITS = 4
-_MOST_BROADCAST_BOXES = 250_000  # About 30 MB. A larger level is shuffled.
+# A box has 2 ** bits children. Narrow boxes prune best, but the nearest search sorts at every level.
+_NEAREST_BITS, _RADIUS_BITS = 4, 2
 _AXES = ("x", "y", "z")
 _ROW_BITS = 33  # monotonically_increasing_id keeps the task's number above this many bits.
 
@@ -46,7 +44,7 @@ def nearest(probes: DataFrame, targets: DataFrame, label: str, tie_km: float) ->
 
     Targets within ``tie_km`` of the least distance are tied, and the smallest label wins.
     """
-    boxes = _Boxes(targets, **{label: F.min(label)})
+    boxes = _Boxes(targets, _NEAREST_BITS, **{label: F.min(label)})
     same_probe = Window.partitionBy("spot")
     # Any box's sample is a real target, so it bounds how far away the nearest one can be.
     in_reach = F.col("closest") <= F.col("reach") + 2 * tie_km
@@ -66,14 +64,9 @@ def nearest(probes: DataFrame, targets: DataFrame, label: str, tie_km: float) ->
 
 def sum_within(spots: DataFrame, km: float, columns: Sequence[str]) -> DataFrame:
     """For each ``spot``, the sums of ``columns`` over all spots at most ``km`` away, itself included."""
-    sums = {name: F.sum(name) for name in columns}
-    boxes, radius = _Boxes(spots, **sums), geo.chord_km(km)
-    inside = boxes.search(boxes.spots, relevant=F.col("closest") <= radius, settled=F.col("farthest") <= radius)
-
-    def per_spot(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("spot").agg(*[figure.alias(name) for name, figure in sums.items()])
-
-    return per_spot(stack(map(per_spot, inside)))
+    boxes, radius = _Boxes(spots, _RADIUS_BITS, **{name: F.sum(name) for name in columns}), geo.chord_km(km)
+    found = boxes.search(relevant=F.col("closest") <= radius, settled=F.col("farthest") <= radius, sums=columns)
+    return found.select("spot", *columns)
 
 
 def patch_links(spots: DataFrame, km: float) -> DataFrame:
@@ -82,74 +75,87 @@ def patch_links(spots: DataFrame, km: float) -> DataFrame:
     All spots of one patch (see :func:`geo.patch_code`) are that close to each other, so these links
     connect the same spots as all close pairs would.
     """
-    boxes, radius = _Boxes(spots, first_spot=F.min("spot"), last_spot=F.max("spot")), geo.chord_km(km)
+    boxes, radius = _Boxes(spots, _RADIUS_BITS, first_spot=F.min("spot"), last_spot=F.max("spot")), geo.chord_km(km)
     own, first, last = (geo.patch_code(F.col(name), km) for name in ("spot", "first_spot", "last_spot"))
     touching = boxes.search(
-        boxes.spots,
         relevant=(last > own) & (F.col("closest") <= radius),
         settled=(first == last) & (F.col("to_sample") <= radius),
+        labels={"b": last},
     )
-    return stack(level.select(own.alias("a"), last.alias("b")) for level in touching)
+    return touching.select(own.alias("a"), "b")
 
 
 class _Boxes:
     """Spots summed up into nested boxes. Level 0 holds the spots themselves."""
 
-    def __init__(self, spots: DataFrame, **summaries: Column) -> None:
+    def __init__(self, spots: DataFrame, bits: int, **summaries: Column) -> None:
         self.spots = materialize(spots.orderBy("spot").withColumn("sorted_id", F.monotonically_increasing_id()))
         # Ranks run through the sorted tasks as if all were equally long. The gaps only leave a few
         # boxes less than full, and no task has to number all the spots.
         task, row = F.shiftright("sorted_id", _ROW_BITS), F.col("sorted_id").bitwiseAND(2**_ROW_BITS - 1)
         tasks, rows = ((most or 0) + 1 for most in self.spots.agg(F.max(task), F.max(row)).first())
-        self._last_rank = tasks * rows - 1
-        self.levels = range(max(self._last_rank.bit_length() - 1, 0) // _BOX_BITS, -1, -1)
+        self._bits, self._last_rank = bits, tasks * rows - 1
+        self.levels = range(max(self._last_rank.bit_length() - 1, 0) // bits, -1, -1)
 
-        figures = {**summaries, "half_diagonal": geo.length(F.max(axis) - F.min(axis) for axis in _AXES) / 2}
+        figures = dict(summaries)
         for axis in _AXES:
             figures[f"middle_{axis}"] = (F.min(axis) + F.max(axis)) / 2
+            figures[f"half_{axis}"] = (F.max(axis) - F.min(axis)) / 2
             figures[f"sample_{axis}"] = F.min_by(axis, F.xxhash64("spot"))
         self._boxes = materialize(
             self.spots.withColumns({"rank": task * rows + row, "level": F.explode(F.lit(list(self.levels)))})
-            .groupBy("level", F.expr(f"shiftright(rank, level * {_BOX_BITS})").alias("box"))
+            .groupBy("level", F.expr(f"shiftright(rank, level * {bits})").alias("box"))
             .agg(*[figure.alias(name) for name, figure in figures.items()])
         )
 
-    def open(self, probes: DataFrame, level: int) -> DataFrame:
+        def distance(along: Callable[[Column, Column], Column]) -> Column:
+            return geo.length(along(F.abs(F.col(f"middle_{a}") - F.col(a)), F.col(f"half_{a}")) for a in _AXES)
+
+        self._measures = {
+            "closest": distance(lambda to_middle, half: F.greatest(to_middle - half, F.lit(0.0))),
+            "farthest": distance(lambda to_middle, half: to_middle + half),
+            "to_sample": geo.length(F.col(f"sample_{axis}") - F.col(axis) for axis in _AXES),
+        }
+
+    def open(self, probes: DataFrame, level: int, how: str = "inner") -> DataFrame:
         """Replace each probe's box by the boxes of ``level`` that it holds, and measure them.
 
-        No spot of a box is nearer than ``closest`` or farther than ``farthest``, and one lies at
-        ``to_sample``; all are straight-line kilometers.
+        No spot of a box is nearer than its ``closest`` face or beyond its ``farthest`` corner, and one
+        lies at ``to_sample``; all are straight-line kilometers.
         """
-        last_box = self._last_rank >> (level * _BOX_BITS)
         boxes = self._boxes.where(F.col("level") == level).drop("level")
-        if last_box < _MOST_BROADCAST_BOXES:
-            boxes = F.broadcast(boxes)
         if level == self.levels[0]:
-            pairs = probes.withColumn("box", F.explode(F.sequence(F.lit(0), F.lit(last_box)))).join(boxes, "box")
+            top = F.sequence(F.lit(0), F.lit(self._last_rank >> (level * self._bits)))
+            pairs = probes.withColumn("box", F.explode(top)).join(boxes, "box")
         else:
             outer = probes.withColumnRenamed("box", "outer_box").drop(*boxes.columns)
-            pairs = outer.join(boxes, F.col("outer_box") == F.shiftright("box", _BOX_BITS)).drop("outer_box")
-        # Distances to the box's faces would be tighter. But all joins of a search share one generated
-        # method, which those formulas make too large for the JVM to compile.
-        to_middle, to_sample = (
-            geo.length(F.col(f"{point}_{axis}") - F.col(axis) for axis in _AXES) for point in ("middle", "sample")
-        )
-        extent = F.col("half_diagonal")
-        measured = {"closest": to_middle - extent, "farthest": to_middle + extent, "to_sample": to_sample}
-        return pairs.withColumns(measured)
+            pairs = outer.join(boxes, F.col("outer_box") == F.shiftright("box", self._bits), how).drop("outer_box")
+        return pairs.withColumns(self._measures)
+
+    def search(
+        self, relevant: Column, settled: Column, sums: Sequence[str] = (), labels: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """For each spot and value of the ``labels``, the ``sums`` over the ``relevant`` boxes that are ``settled``.
 
-    def search(self, probes: DataFrame, relevant: Column, settled: Column) -> list[DataFrame]:
-        """Level by level, each probe with the ``relevant`` boxes that are ``settled`` without opening them."""
-        undecided, found = _as_probes(probes), []
+        Other relevant boxes are opened. In one descent, a spot carries along what it has settled so far,
+        summed up under a negative number that no box has.
+        """
+        values = {name: F.col(name) for name in sums} | dict(labels or {})
+        carried, totals = F.col("box").isNull(), [F.sum(f"found_{name}").alias(f"found_{name}") for name in sums]
+        outcome = {"box": F.when(carried | settled, -1 - F.col("spot")).otherwise(F.col("box"))}
+        for name, value in values.items():
+            outcome[f"found_{name}"] = F.when(carried, F.col(f"found_{name}")).when(settled, value)
+
+        keys = ["spot", *_AXES, "box", *[f"found_{name}" for name in labels or {}]]
+        rows = _as_probes(self.spots).withColumns({f"found_{name}": F.lit(None) for name in values})
         for level in self.levels:
-            pairs = self.open(undecided, level).where(relevant)
-            found.append(pairs.where(settled))
-            undecided = pairs.where(~settled)
-        return found
+            rows = self.open(rows, level, "left").where(carried | relevant).withColumns(outcome)
+            rows = rows.groupBy(*keys).agg(*totals) if totals else rows.select(*keys).distinct()
+        return rows.withColumnsRenamed({f"found_{name}": name for name in values})
 
 
 def _as_probes(spots: DataFrame) -> DataFrame:
-    # A probe is a few bytes and much work, so its tasks are sized by the cores and not by the data.
+    # A probe is a few bytes and much work, so Spark mustn't merge the session's partitions for being small.
     # The spots must be a written table, or Spark may reuse the shuffle that made them instead.
-    cores = spots.sparkSession.sparkContext.defaultParallelism
-    return spots.select("spot", *_AXES).repartition(cores, "spot")
+    partitions = int(spots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spots.select("spot", *_AXES).repartition(partitions, "spot")
