@@ -165,3 +165,23 @@ def test_peer_groups_are_tight_and_settled(spark, data_dir, scale):
     distances = ((scaled.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     assert distances[rows.index, rows.peer_group - 1].sum() <= 0.5 * scaled.size
     assert (distances.argmin(axis=1) + 1 == rows.peer_group).mean() >= 0.98
+
+
+@pytest.mark.parametrize("profiles", [1, 4])
+def test_all_five_peer_groups_are_used_although_hospitals_are_equal(spark, profiles):
+    weekly = [
+        weekly_row(f"{n:06d}", friday(week), adult_beds=beds * (1 + n % profiles), adult_bed_occupied=5, beds_covid=covid)
+        for n in range(60)
+        for week, (beds, covid) in enumerate([(10, 1), (30, 3), (0, 9), (50, None)])
+    ]
+    rows = table(comparison.peer_groups(frame(spark, WEEKLY_BEDS, weekly)).orderBy("hospital_id"))
+    assert sorted(set(rows.peer_group)) == [1, 2, 3, 4, 5] and (rows.groupby("peer_group").log_beds.nunique() == 1).all()
+    assert tuple(rows.iloc[0, 1:4]) == pytest.approx((np.log(20), 10 / 40, 4 / 40))
+
+
+def test_strain_next_week_is_that_of_the_row_exactly_seven_days_later(spark):
+    reports = {0: (10, 1), 1: (10, 9), 2: (10, 8.999999), 3: (0, 0), 4: (10, 10), 6: (10, 10), 7: (10, None)}
+    weekly = [weekly_row("a", friday(n), icu_beds=beds, icu_bed_occupied=used) for n, (beds, used) in reports.items()]
+    found = forecast.predict_icu_strain(frame(spark, WEEKLY_BEDS, weekly), TRAINING_CUTOFF)
+    expected = {friday(0): True, friday(1): False, friday(2): None, friday(4): None, friday(6): None}
+    assert dict(tuples(found, "collection_week", "strained_next_week")) == expected

@@ -82,11 +82,22 @@ def peer_groups(weekly: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
         if deviation and deviation > _NOISE * abs(mean)
     ]
     if not scaled:
-        return hospitals.withColumn("peer_group", F.lit(1))
+        return _fill_empty_groups(hospitals.withColumn("peer_group", F.lit(1)), groups)
 
     points = hospitals.withColumn("features", array_to_vector(F.array(*scaled)))
     models = run_together(
         weekly.sparkSession, lambda seed: KMeans(k=groups, seed=seed, maxIter=100, tol=0.005).fit(points), PEER_SEEDS
     )
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).select(*hospitals.columns, (F.col("prediction") + 1).alias("peer_group"))
+    assigned = tightest.transform(points).select(*hospitals.columns, (F.col("prediction") + 1).alias("peer_group"))
+    return assigned if sum(map(bool, tightest.summary.clusterSizes)) == groups else _fill_empty_groups(assigned, groups)
+
+
+def _fill_empty_groups(assigned: DataFrame, groups: int) -> DataFrame:
+    """Equal hospitals can leave groups empty. Each of those gets one of the largest group's first ids."""
+    sizes = dict(assigned.groupBy("peer_group").count().orderBy("peer_group").collect())
+    empty, group = [number for number in range(1, groups + 1) if number not in sizes], F.col("peer_group")
+    largest = assigned.where(group == max(sizes, key=sizes.get, default=1)).orderBy("hospital_id")
+    for number, moved in zip(empty, largest.head(len(empty) + 1)[1:]):
+        group = F.when(F.col("hospital_id") == moved.hospital_id, number).otherwise(group)
+    return assigned.withColumn("peer_group", group)

@@ -50,7 +50,9 @@ def records_per_week(weekly: DataFrame, week: dt.date) -> DataFrame:
 
 def week_summary(weekly: DataFrame, week: dt.date) -> DataFrame:
     """The headline: the selected week's row of :func:`records_per_week`, if it was loaded."""
-    headline = in_week(records_per_week(weekly, week), week)
+    previous = weekly.where(F.col(WEEK) < F.lit(week)).agg(F.max(WEEK)).scalar()
+    two_weeks = weekly.where(F.col(WEEK) >= F.coalesce(previous, F.lit(week)))
+    headline = in_week(records_per_week(two_weeks, week), week)
     return headline.withColumn("percent_change_text", percent_text(F.col("percent_change")))
 
 
