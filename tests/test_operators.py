@@ -9,6 +9,9 @@ from wardbook.operators.constraints import check_foreign_key, check_rows, check_
 from wardbook.operators.dedupe import first_per_key, last_per_key
 from wardbook.operators.lookup import join_lookup
 from wardbook.operators.merge import unseen, upsert
+from wardbook.plans.checks import audit_tables
+from wardbook.plans.occupancy import hospital_weeks
+from wardbook.sources.folder import Tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -62,3 +65,33 @@ def test_a_lookup_too_large_to_broadcast_still_spreads_crowded_keys(spark, setti
     assert_same_rows(salted, expected)
     per_task = [count for _, count in tuples(salted.groupBy(F.spark_partition_id()).count())]
     assert len(per_task) == 8 and max(per_task) < len(expected) / 4
+
+
+def test_adaptive_execution_splits_a_crowded_key_although_the_lookup_is_an_aggregate(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    rows = spark.range(90_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 7, id) AS key")
+    joined = join_lookup(rows, rows.groupBy("key").agg(F.min("id").alias("first")), ["key"])
+    per_task = tuples(joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("id") >= F.col("first"))))
+    assert sum(count for _, count in per_task) == 90_000 and max(count for _, count in per_task) < 90_000 / 8
+
+
+def test_the_mart_joins_its_facts_once_and_the_audit_scans_them_twice(spark, settings, data_dir):
+    def plan_of(rows) -> str:
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    tables = Tables(spark, data_dir / "sf0.001")
+    mart = plan_of(hospital_weeks(tables.weekly_beds, tables.hospitals, tables.quality_ratings))
+    above_facts, _ = mart.split("weekly_beds.parquet")
+    assert above_facts.count("Join") == above_facts.count("Exchange") == 1
+    audit = plan_of(audit_tables(tables.hospitals, tables.weekly_beds, tables.quality_ratings))
+    assert audit.count("weekly_beds.parquet") == audit.count("quality_ratings.parquet") == 2

@@ -1,16 +1,19 @@
 """Streams give the batch result whatever the batches, the arrival order and the failures."""
 
-from functools import partial
+from functools import partial, partialmethod
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, capacity_row, day, frame, tuples, write_tables
 from wardbook import cli
+from wardbook.plans import upkeep
 from wardbook.queries.statements import statement
-from wardbook.schemas import CAPACITY, FEEDS, HOSPITALS, RATING, STORED_TABLES, WEEKLY_BEDS
+from wardbook.schemas import CAPACITY, CAPACITY_FEED, FEEDS, HOSPITALS, RATING, STORED_TABLES, WEEKLY_BEDS
+from wardbook.scratch import shared_folder
+from wardbook.sources.files import Location
 from wardbook.sources.folder import Tables
 from wardbook.sources.table import Table
 from wardbook.sources.warehouse import working_copy
@@ -26,21 +29,22 @@ def landed(spark, tmp_path_factory) -> Tables:
 
 @pytest.fixture
 def crashing(monkeypatch):
-    """Wrap a job so that its second run dies just before a table's commit, and is started again."""
+    """Wrap a job so that its second run dies just before or after a table's commit, and is started again."""
 
-    def wrap(start, table_name: str):
+    def wrap(start, table_name: str, moments: tuple[str, ...] = ("before",)):
         runs, commit = [], Table._commit
 
-        def die(table, **changes):
+        def die(table, moment: str, **changes):
+            if moment == "after" or not table.path.endswith(table_name):
+                commit(table, **changes)
             if table.path.endswith(table_name):
                 raise ConnectionError("stopped")
-            commit(table, **changes)
 
         def start_and_crash(*streams):
             runs.append(streams)
-            if len(runs) == 2:
+            for moment in moments if len(runs) == 2 else ():
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-                    patch.setattr(Table, "_commit", die)
+                    patch.setattr(Table, "_commit", partialmethod(die, moment))
                     start(*streams).awaitTermination()
             return start(*streams)
 
@@ -90,7 +94,7 @@ def test_hospital_upserts(landed, tmp_path, crashing):
     ],
 )
 def test_monitors_take_rows_in_any_order(spark, landed, tmp_path, crashing, start, table, expected):
-    extra = {"hospitals": landed.hospitals} if start is monitors.start_covid_by_state else {}
+    extra = {"stored": landed} if start is monitors.start_covid_by_state else {}
     deliver_scrambled(landed, crashing(partial(start, folder=tmp_path, **extra), table), tmp_path / "landing")
     assert_matches_sql(monitors.read_live_table(spark, tmp_path, table), statement(expected), landed.folder)
 
@@ -122,13 +126,69 @@ def test_a_running_stream_loads_deliveries_as_they_are_moved_in(spark, landed, t
     assert_matches_sql(warehouse.read(WEEKLY_BEDS), statement("load_capacity_feed"), landed.folder)
 
 
-def test_state_is_kept_in_one_store_per_core(spark, landed, settings, tmp_path):
-    settings({"spark.sql.shuffle.partitions": "5000"})
+@pytest.mark.parametrize(
+    ("start", "feeds"),
+    [(loads.start_capacity_load, [CAPACITY]), (loads.start_rating_load, [RATING]), (loads.start_hospital_upserts, FEEDS)],
+)
+def test_a_stop_before_or_after_the_log_s_commit_leaves_the_same_log(landed, tmp_path, crashing, start, feeds):
+    def log_after(run: str, wrap) -> list[tuple]:
+        warehouse = working_copy(landed, *STORED_TABLES)
+        inputs = {"deliveries": landed} if RATING in feeds else {}
+        replay(landed, feeds, wrap(partial(start, warehouse=warehouse, folder=tmp_path / run, **inputs), warehouse))
+        return tuples(warehouse.load_log.read().drop("loaded_at").orderBy("file_id", "feed"))
+
+    def stop_twice(job, warehouse):
+        def compact_first(*streams):
+            upkeep.merge_appends(warehouse.load_log)
+            return job(*streams)
+
+        return crashing(compact_first, "load_log", moments=("before", "after"))
+
+    expected = log_after("undisturbed", lambda job, _: job)
+    assert expected and log_after("disturbed", stop_twice) == expected
+
+
+def test_a_hospital_that_is_stored_in_mid_stream_is_counted_in_all_its_weeks(spark, warehouse, tmp_path):
+    def deliver(name: str, *reports: tuple[str, str]) -> list[tuple]:
+        rows = frame(spark, CAPACITY_FEED, [capacity_row(1, *report) for report in reports])
+        rows.write.parquet(f"{tmp_path}/landing/{name}")
+        monitors.start_covid_by_state(stream, stored, tmp_path).awaitTermination()
+        totals = monitors.read_live_table(spark, tmp_path, monitors.STATE_TOTALS)
+        return tuples(totals.orderBy("collection_week"), "collection_week", "hospital_count")
+
+    (tmp_path / "landing").mkdir()
+    stream, stored = read_landing(spark, CAPACITY, tmp_path / "landing"), Tables(spark, warehouse.path)
+    warehouse.upsert_hospitals(frame(spark, HOSPITALS, [{"id": "000001", "state": "AL"}]))
+    assert deliver("first", ("000001", "2023-01-06"), ("000002", "2023-01-06")) == [(day("2023-01-06"), 1)]
+    warehouse.upsert_hospitals(frame(spark, HOSPITALS, [{"id": "000002", "state": "AL"}]))
+    assert deliver("second", ("000002", "2023-01-13")) == [(day("2023-01-06"), 2), (day("2023-01-13"), 1)]
+
+
+def test_a_backlog_is_validated_in_batches_whose_folders_can_be_merged(spark, landed, tmp_path):
+    landed.capacity_feed.repartition(3).write.parquet(f"{tmp_path}/landing/backlog")
+    monitors.start_validation(read_landing(spark, CAPACITY, tmp_path / "landing", 1), tmp_path).awaitTermination()
+    usable = Table(spark, tmp_path / monitors.USABLE_ROWS)
+    assert len(usable.version.folders) == 3 and len(monitors.compact_validation(spark, tmp_path)) == 8
+    merged = Table(spark, usable.path)
+    assert len(merged.version.folders) == 1 and merged.version.steps == usable.version.steps
+    assert_same_rows(merged.read(), usable.read())
+
+
+def test_batches_leave_no_scratch_folders_behind(spark, landed, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse, shared = working_copy(landed, HOSPITALS, WEEKLY_BEDS), Location(spark, shared_folder(spark))
+    before = shared.names()
+    replay(landed, [CAPACITY], partial(loads.start_capacity_load, warehouse=warehouse, folder=tmp_path))
+    assert shared.names() == before
+
+
+def test_state_partitions_follow_the_session_s_setting(spark, landed, settings, tmp_path):
+    partitions = spark.sparkContext.defaultParallelism + 3
+    settings({"spark.sql.shuffle.partitions": str(partitions)})
     landed.capacity_feed.write.parquet(f"{tmp_path}/landing/first")
     query = monitors.start_weekly_counts(read_landing(spark, CAPACITY, tmp_path / "landing"), tmp_path)
     query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == partitions
 
 
 def test_a_stream_runs_from_the_command_line(spark, landed, tmp_path):

@@ -12,16 +12,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.plans import archive, dashboard, loads, upkeep
+from wardbook.plans import archive, dashboard, loads, upkeep, withdrawal
 from wardbook.queries.catalog import all_queries
 from wardbook.queries.checks import audit_warehouse
-from wardbook.schemas import CAPACITY, HOSPITALS, RATING, STORED_TABLES
+from wardbook.schemas import CAPACITY, RATING
 from wardbook.scratch import materialize
 from wardbook.session import build_session
 from wardbook.sources import database
 from wardbook.sources.csv import CsvFile
 from wardbook.sources.folder import Tables
-from wardbook.sources.warehouse import Warehouse
+from wardbook.sources.warehouse import ConstraintError, Warehouse
 from wardbook.streaming import loads as stream_loads
 from wardbook.streaming import monitors
 from wardbook.streaming.landing import read_landing
@@ -48,6 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return args.run(args) or 0
     except (FileNotFoundError, ValueError) as error:
         parser.exit(2, f"wardbook: {error}\n")
+    except ConstraintError as error:
+        parser.exit(BAD_DATA, f"wardbook: {error}\n")
 
 
 def create(args: argparse.Namespace) -> None:
@@ -97,22 +99,28 @@ def audit(args: argparse.Namespace) -> int:
 def compact(args: argparse.Namespace) -> None:
     """Merge the files of dates that were loaded in pieces, and list the folders no longer in use."""
     warehouse = _warehouse(args)
-    upkeep.compact(warehouse)
-    for table in [*map(warehouse.table, STORED_TABLES), warehouse.load_log]:
-        for folder in table.unused_folders():
-            print(folder)
+    upkeep.compact(warehouse, args.rows_per_file)
+    validated = monitors.compact_validation(warehouse.spark, args.validation) if args.validation else []
+    for folder in upkeep.unused_folders(warehouse) + validated:
+        print(folder)
+
+
+def withdraw(args: argparse.Namespace) -> None:
+    """Take files that were loaded by mistake out of the warehouse."""
+    warehouse = _warehouse(args)
+    withdrawal.withdraw_files(warehouse, Tables(warehouse.spark, args.inputs), args.file_ids)
 
 
 def import_database(args: argparse.Namespace) -> None:
     """Replace the warehouse's tables with those of a relational database."""
-    warehouse = _warehouse(args)
+    warehouse = Warehouse(build_session(), args.warehouse, enforce=args.enforce)
     database.import_tables(_database(args), warehouse, args.up_to)
     _show(upkeep.control_totals(warehouse).orderBy("table_name", "fact_date"))
 
 
 def export_database(args: argparse.Namespace) -> None:
-    """Copy the warehouse into new tables of a relational database."""
-    database.export_tables(_warehouse(args), _database(args))
+    """Copy the warehouse into a relational database, with its keys and constraints."""
+    database.export_tables(_warehouse(args), _database(args), args.replace)
 
 
 def stream(args: argparse.Namespace) -> None:
@@ -124,16 +132,18 @@ def stream(args: argparse.Namespace) -> None:
             raise ValueError(f"The stream {args.job} needs --{option}.")
         return getattr(args, option)
 
+    start = STREAMS[args.job]
+    if args.batch_bytes and inspect.getmodule(start) is stream_loads:
+        raise ValueError(f"The stream {args.job} needs whole files, so it takes no --batch-bytes.")
     inputs = {
-        "capacity": lambda: read_landing(spark, CAPACITY, given("capacity")),
+        "capacity": lambda: read_landing(spark, CAPACITY, given("capacity"), args.batch_bytes),
         "ratings": lambda: read_landing(spark, RATING, given("ratings")),
         "deliveries": lambda: Tables(spark, given("deliveries")),
         "warehouse": lambda: Warehouse(spark, given("warehouse")),
-        "hospitals": lambda: Tables(spark, given("warehouse")).read(HOSPITALS),
+        "stored": lambda: Tables(spark, given("warehouse")),
         "folder": lambda: args.folder,
         "every": lambda: args.every,
     }
-    start = STREAMS[args.job]
     start(**{name: inputs[name]() for name in inspect.signature(start).parameters if name in inputs}).awaitTermination()
 
 
@@ -148,7 +158,7 @@ def query(args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        _show(result)
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def queries(_: argparse.Namespace) -> None:
@@ -204,14 +214,28 @@ def _parser() -> argparse.ArgumentParser:
     argument("output", help="the folder of published reports")
 
     command(audit)
-    command(compact)
 
-    for transfer in (export_database, import_database):
-        argument = command(transfer)
-        argument("url", help="the database's JDBC URL")
-        argument("--properties", type=Path, help="a JSON file of JDBC options, such as user and password")
-        argument("--connections", type=int, default=database.Database.connections, help="how many to open at once")
+    argument = command(compact)
+    argument("--rows-per-file", type=int, default=upkeep.ROWS_PER_FILE, help="the size of file to aim at")
+    argument("--validation", help="also merge the tables in this folder of a stopped validation stream")
+
+    argument = command(withdraw)
+    argument("inputs", help="the folder of the landed feeds and of the tables that the warehouse started from")
+    argument("file_ids", type=int, nargs="+", metavar="file_id")
+
+    def transfer(run: Callable) -> Callable:
+        own = command(run)
+        own("url", help="the database's JDBC URL")
+        own("--properties", type=Path, help="a JSON file of JDBC options, such as user and password")
+        own("--connections", type=int, default=database.Database.connections, help="how many to open at once")
+        return own
+
+    argument = transfer(export_database)
+    argument("--replace", action="store_true", help="drop the database's three tables if they exist")
+
+    argument = transfer(import_database)
     argument("--up-to", type=dt.date.fromisoformat, help="leave out facts dated after this day")
+    argument("--enforce", action="store_true", help="refuse the import if any row breaks a constraint")
 
     argument = command(stream, on_warehouse=False)
     argument("job", choices=STREAMS)
@@ -221,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--deliveries", help="the folder of feed_files, which gives the rating files' dates")
     argument("--warehouse", help="the warehouse's folder")
     argument("--every", help="keep running and look for new files this often, such as '5 minutes'")
+    argument("--batch-bytes", type=int, help="let a monitor work off a backlog in batches of about this size")
 
     argument = command(query, on_warehouse=False)
     argument("name", choices=all_queries(), metavar="name", help="see the command 'queries'")
@@ -247,7 +272,8 @@ def _database(args: argparse.Namespace) -> database.Database:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+    """Show all of a summary, which has one row per file, date or rule."""
+    rows.show(rows.count(), truncate=False)
 
 
 def _show_report(files: DataFrame) -> int:

@@ -5,46 +5,61 @@ Every check returns one row per rule: ``rule``, ``rows_checked``, ``violations``
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.logic import all_of
 from wardbook.operators.reshape import fan_out, record
 
 
 def check_rows(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Test conditions on each row, all in one scan. As in SQL, an unknown condition passes."""
-    outcomes = rows.select([holds.alias(rule) for rule, holds in rules.items()])
+    return _tally(rows.select(*_outcomes(rules), F.lit(1).alias("count")), rules)
+
+
+def check_unique(rows: DataFrame, keys: Sequence[str], rule: str, **further: Sequence[str]) -> DataFrame:
+    """Count the rows that share their key with another. The keys of ``further`` rules share the scan."""
+    rules = {rule: keys, **further}
+    columns = list(dict.fromkeys(name for key in rules.values() for name in key))
+
+    def is_grouped_by(key: Sequence[str]) -> Column:
+        return all_of(F.grouping(name) == int(name not in key) for name in columns)
+
+    outcomes = {name: F.when(is_grouped_by(key), F.count("*") == 1) for name, key in rules.items()}
+    groups = rows.groupingSets(list(rules.values()), *columns).agg(*_outcomes(outcomes), F.count("*").alias("count"))
+    # Under each rule, the groups of the other keys look undecided.
+    own_rows = {"rows_checked": F.col("rows_checked") - F.col("undecided"), "undecided": F.lit(0).cast("long")}
+    return _tally(groups, rules).withColumns(own_rows)
+
+
+def check_foreign_key(
+    rows: DataFrame, column: str, parents: DataFrame, key: str, rule: str, **row_rules: Column
+) -> DataFrame:
+    """Count the rows whose ``column`` is the ``key`` of no parent. ``row_rules`` are tested in the same scan."""
+    known = parents.select(F.col(key).alias("_parent")).distinct()
+    groups = rows.groupBy(column, *_outcomes(row_rules)).count().join(known, F.col(column) == F.col("_parent"), "left")
+    return _tally(groups.withColumn(rule, F.col("_parent").isNotNull()), [rule, *row_rules])
+
+
+def _outcomes(rules: Mapping[str, Column]) -> list[Column]:
+    return [holds.alias(rule) for rule, holds in rules.items()]
+
+
+def _tally(groups: DataFrame, rules: Collection[str]) -> DataFrame:
+    """Sum up groups of ``count`` rows that have one outcome under each rule."""
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
     counts = [
         record(
             rule=rule,
-            rows_checked=F.count("*"),
-            violations=F.count_if(~F.col(rule)),
-            undecided=F.count_if(F.col(rule).isNull()),
+            rows_checked=rows_where(F.lit(True)),
+            violations=rows_where(~F.col(rule)),
+            undecided=rows_where(F.col(rule).isNull()),
         ).alias(rule)
         for rule in rules
     ]
-    return fan_out(outcomes.agg(*counts), [], map(F.col, rules))
-
-
-def check_unique(rows: DataFrame, keys: Sequence[str], rule: str) -> DataFrame:
-    """Count the rows that share their key with another."""
-    return _tally(rows.groupBy(*keys).count(), F.col("count") > 1, rule)
-
-
-def check_foreign_key(rows: DataFrame, column: str, parents: DataFrame, key: str, rule: str) -> DataFrame:
-    """Count the rows whose ``column`` is the ``key`` of no parent."""
-    known = parents.select(F.col(key).alias("_parent")).distinct()
-    groups = rows.groupBy(column).count().join(known, F.col(column) == F.col("_parent"), "left")
-    return _tally(groups, F.col("_parent").isNull(), rule)
-
-
-def _tally(groups: DataFrame, broken: Column, rule: str) -> DataFrame:
-    none = F.lit(0).cast("long")
-    return groups.agg(
-        F.lit(rule).alias("rule"),
-        F.coalesce(F.sum("count"), none).alias("rows_checked"),
-        F.coalesce(F.sum(F.when(broken, F.col("count"))), none).alias("violations"),
-        none.alias("undecided"),
-    )
+    return fan_out(groups.agg(*counts), [], map(F.col, rules))

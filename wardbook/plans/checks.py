@@ -26,7 +26,9 @@ from wardbook.schemas import (
     Feed,
     TableSpec,
 )
+from wardbook.scratch import materialize
 from wardbook.sources import csv
+from wardbook.sources.rules import row_rules, upper_bound
 
 
 def csv_file_health(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -76,7 +78,6 @@ def repeated_keys(
 
     def check(spec: TableSpec, claims: DataFrame, stored: DataFrame) -> DataFrame:
         date = F.col(spec.date_column)
-        stored = stored.where(date >= claims.agg(F.min(date)).scalar())
         # A stored row joins the claims as one without a file, so a single aggregation sees both.
         return (
             stack([claims.select(*spec.key, "file_id"), stored.select(*spec.key)])
@@ -129,7 +130,7 @@ def bound_violations(capacity: DataFrame) -> DataFrame:
         return record(measure=measure, rule=rule, file_id=F.col("file_id"), reported=F.col(measure), bound=limit)
 
     too_low = [F.when(F.col(name) < 0, finding(name, "negative", F.lit(0))) for name in MEASURES]
-    bounds = {name: cleaning.upper_bound(name) for name in UPPER_BOUNDS}
+    bounds = {name: upper_bound(name) for name in UPPER_BOUNDS}
     too_high = [F.when(F.col(name) > bound, finding(name, "over_bound", bound)) for name, bound in bounds.items()]
     return fan_out(cleaning.with_measures(capacity), ["row_id"], too_low + too_high)
 
@@ -140,23 +141,22 @@ def unreadable_cells(capacity: DataFrame, ratings: DataFrame) -> DataFrame:
     def check(feed: Feed, rows: DataFrame) -> DataFrame:
         key, reading = ["hospital_id", "file_id"], cleaning.reading(feed)
         rows = rows.withColumn("hospital_id", reading.columns["hospital_id"])
-        kept = rows.where(all_known("hospital_id")).groupBy(*key).agg(F.min("row_id").alias("kept_row_id"))
         tests = {f"{cell}_unreadable": test for cell, test in reading.unreadable.items()}
         findings = [
             F.when(F.col("unreadable") & F.col(f"{cell}_unreadable"), record(column_name=cell, cell_text=F.col(cell)))
             for cell in reading.unreadable
         ]
-        return (
-            fan_out(rows.withColumns({**tests, "unreadable": reading.any_unreadable}), ["file_id", "row_id"], findings)
-            .join(kept.select("kept_row_id"), F.col("row_id") == F.col("kept_row_id"), "left")
-            .select(
-                F.lit(feed.name).alias("feed"),
-                "row_id",
-                "column_name",
-                "file_id",
-                "cell_text",
-                F.col("kept_row_id").isNotNull().alias("rejects_file"),
-            )
+        tested = rows.withColumns({**tests, "unreadable": reading.any_unreadable})
+        found = materialize(fan_out(tested, [*key, "row_id"], findings))
+        rivals = join_lookup(rows.select(*key, "row_id"), found.select(*key).distinct(), key)
+        kept = rivals.groupBy(*key).agg(F.min("row_id").alias("kept_row_id")).select("kept_row_id")
+        return found.join(kept, F.col("row_id") == F.col("kept_row_id"), "left").select(
+            F.lit(feed.name).alias("feed"),
+            "row_id",
+            "column_name",
+            "file_id",
+            "cell_text",
+            F.col("kept_row_id").isNotNull().alias("rejects_file"),
         )
 
     return stack([check(CAPACITY, capacity), check(RATING, ratings)])
@@ -206,16 +206,15 @@ def measure_profile(capacity: DataFrame) -> DataFrame:
 
 def audit_tables(hospitals: DataFrame, weekly: DataFrame, ratings: DataFrame) -> DataFrame:
     """Verify every key, foreign key and bound of the stored tables: one row per table and rule."""
-    bounds = {f"{name}_min": F.col(name) >= 0 for name in MEASURES}
-    bounds |= {f"{name}_max": F.col(name) <= cleaning.upper_bound(name) for name in UPPER_BOUNDS}
 
-    def audit(spec: TableSpec, rows: DataFrame, **rules: Column) -> DataFrame:
-        rules["id_present"] = all_known("id")
-        results = [check_unique(rows, ["id"], "id_unique")]
+    def audit(spec: TableSpec, rows: DataFrame) -> DataFrame:
         if spec.date_column:
-            rules["required_present"] = all_known(*[name for name in spec.required if name != "id"])
-            results.append(check_unique(rows, spec.key, "key_unique"))
-            results.append(check_foreign_key(rows, "hospital_id", hospitals, "id", "hospital_exists"))
-        return stack([check_rows(rows, rules), *results]).select(F.lit(spec.name).alias("table_name"), "*")
-
-    return stack([audit(HOSPITALS, hospitals), audit(WEEKLY_BEDS, weekly, **bounds), audit(QUALITY_RATINGS, ratings)])
+            results = [
+                check_foreign_key(rows, "hospital_id", hospitals, "id", "hospital_exists", **row_rules(spec)),
+                check_unique(rows, ["id"], "id_unique", key_unique=spec.key),
+            ]
+        else:
+            results = [check_rows(rows, row_rules(spec)), check_unique(rows, ["id"], "id_unique")]
+        return stack(results).select(F.lit(spec.name).alias("table_name"), "*")
+
+    return stack([audit(HOSPITALS, hospitals), audit(WEEKLY_BEDS, weekly), audit(QUALITY_RATINGS, ratings)])

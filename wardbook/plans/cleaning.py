@@ -5,16 +5,16 @@ Everything here looks at one row at a time, so it serves batches and streams ali
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
-from functools import cache, cached_property, reduce
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions import cells
 from wardbook.functions.logic import any_of, is_true
-from wardbook.schemas import CAPACITY, MEASURE_CELLS, MEASURES, PLACE_CELLS, POINT_CELL, RATING, UPPER_BOUNDS
+from wardbook.schemas import CAPACITY, MEASURE_CELLS, MEASURES, PLACE_CELLS, POINT_CELL, RATING, UPPER_BOUNDS, Feed
+from wardbook.sources.rules import upper_bound
 
 
 @dataclass(frozen=True)
@@ -95,11 +95,6 @@ def reported_weeks(rows: DataFrame) -> DataFrame:
     )
 
 
-def upper_bound(measure: str) -> Column:
-    """The most that a measure may be, given the row's other measures."""
-    return reduce(operator.add, map(F.col, UPPER_BOUNDS[measure]))
-
-
 def repair_measures(rows: DataFrame) -> DataFrame:
     """Blank the measures that can't be true, so that the row passes the weekly table's bounds.
 

@@ -15,6 +15,7 @@ from wardbook.plans.cleaning import reported_weeks
 from wardbook.plans.loads import file_report
 from wardbook.plans.screening import screen
 from wardbook.schemas import CAPACITY, LOCATION_COLUMNS, MEASURES, WEEK, WEEKLY_BEDS, Feed
+from wardbook.scratch import materialize
 
 
 def cleaned_rows(feed: Feed, rows: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
@@ -26,7 +27,7 @@ def cleaned_rows(feed: Feed, rows: DataFrame, deliveries: DataFrame | None = Non
 def rejected_files(feed: Feed, rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The feed's files that a load rejects, why, and how many rows each has and would have kept."""
     files = screen(feed, rows, deliveries, carry=()).files
-    return files.where(F.col("rejection").isNotNull()).drop("rating_date")
+    return files.where(F.col("rejection").isNotNull()).drop("rating_date", "dates")
 
 
 def preview_load(feed: Feed, rows: DataFrame, deliveries: DataFrame, stored: DataFrame) -> DataFrame:
@@ -56,18 +57,19 @@ def rows_set_aside(capacity: DataFrame, weekly: DataFrame) -> DataFrame:
         .where(is_offer)
         .select("row_id", "file_id", F.lit(True).alias("is_kept"), "fate")
     )
-    reason = (
-        F.when(~cells.is_valid_id(F.col("hospital_pk")), "bad_id")
-        .when(cells.is_missing(F.col(WEEK)), "missing_week")
-        .when(F.col("is_kept").isNull(), "repeated_hospital")
-        .otherwise(F.col("fate"))
+    keyless = F.when(~cells.is_valid_id(F.col("hospital_pk")), "bad_id").when(
+        cells.is_missing(F.col(WEEK)), "missing_week"
     )
-    # Joining on the row's own id spreads a hospital that floods a file over all tasks.
-    return (
-        capacity.join(kept, ["row_id", "file_id"], "left")
-        .select(*capacity.columns, reason.alias("reason"))
+    reason = F.when(F.col("is_kept").isNull(), "repeated_hospital").otherwise(F.col("fate"))
+    # Only positions are shuffled to find the reasons. The raw cells are fetched for the rows that have one.
+    reasons = (
+        capacity.where(keyless.isNull())
+        .join(kept, ["row_id", "file_id"], "left")
+        .select("row_id", "file_id", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+    without_key = capacity.withColumn("reason", keyless).where(F.col("reason").isNotNull())
+    return without_key.unionByName(capacity.join(materialize(reasons, batch.folder), ["row_id", "file_id"]))
 
 
 def ignored_corrections(capacity: DataFrame, weekly: DataFrame) -> DataFrame:

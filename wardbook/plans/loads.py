@@ -3,7 +3,7 @@
 In the hospital table the last file wins, even with nulls, and each feed sets only its own columns.
 In the fact tables the first file wins, unless corrections are asked for.
 
-Hospitals are written before facts and each write is all or nothing. So no fact is ever visible
+Hospitals are committed before facts and each write is all or nothing. So no fact is ever visible
 without its hospital, and a load that stopped anywhere is finished by running it again.
 """
 
@@ -21,9 +21,10 @@ from wardbook.operators.reshape import stack
 from wardbook.plans.screening import Batch, screen
 from wardbook.schemas import CAPACITY, HOSPITALS, RATING, Feed
 from wardbook.scratch import materialize, scratch_folder
-from wardbook.session import run_together
+from wardbook.session import meanwhile, run_together
 from wardbook.sources import csv
 from wardbook.sources.folder import Tables
+from wardbook.sources.table import Step
 from wardbook.sources.warehouse import Warehouse
 
 
@@ -80,17 +81,22 @@ def load_feed(
     *,
     every_week: bool = False,
     corrections: bool = False,
+    step: Step | None = None,
 ) -> Load:
     """Load the rows of one file or many, with the same result as one by one in ``file_id`` order.
 
     ``every_week`` keeps all of a hospital's weeks in a file and not only its first row.
-    ``corrections`` lets a later file overwrite facts that are already stored.
+    ``corrections`` lets a later file overwrite facts that are already stored. A load that is a job's
+    ``step`` is logged once, with the facts that it inserted, however often it has to be tried.
     """
     warehouse.require(HOSPITALS, feed.facts)
     with screen(feed, rows, deliveries, every_week=every_week) as batch:
-        warehouse.upsert_hospitals(batch.hospital_changes)
-        facts = _write_facts(warehouse, batch, corrections)
-        return Load(warehouse.log(file_report(batch, facts)), facts, batch.dates)
+        with meanwhile(warehouse.spark, lambda: warehouse.upsert_hospitals(batch.hospital_changes)) as hospitals_done:
+            if corrections:
+                facts = warehouse.merge_facts(feed.facts, batch.last_offers, batch.dates, hospitals_done)
+            else:
+                facts = warehouse.insert_facts(feed.facts, batch.first_offers, batch.dates, hospitals_done, step)
+        return Load(warehouse.log(file_report(batch, facts), step), facts, batch.dates)
 
 
 def load_feeds(
@@ -104,23 +110,27 @@ def load_feeds(
     ``should_stop`` is asked once the hospitals are written, before the long write of the facts. If
     it says so, for instance because a maintenance window is closing, :class:`LoadStopped` is raised.
     """
+
+    def insert_facts(batch: Batch) -> DataFrame:
+        return warehouse.insert_facts(batch.feed.facts, batch.first_offers, batch.dates)
+
     warehouse.require(HOSPITALS, *[feed.facts for feed in rows])
-    with _screened(warehouse, rows, deliveries) as batches:
+    with screened(warehouse, rows, deliveries) as batches:
         warehouse.upsert_hospitals(*[batch.hospital_changes for batch in batches])
         if should_stop():
             raise LoadStopped(f"The hospitals of {warehouse.path} are written, but not yet the facts.")
-        written = run_together(warehouse.spark, lambda batch: _write_facts(warehouse, batch), batches)
+        written = run_together(warehouse.spark, insert_facts, batches)
         return warehouse.log(stack(map(file_report, batches, written)))
 
 
 def load_hospitals(
-    warehouse: Warehouse, rows: Mapping[Feed, DataFrame], deliveries: DataFrame | None = None
+    warehouse: Warehouse, rows: Mapping[Feed, DataFrame], deliveries: DataFrame | None = None, step: Step | None = None
 ) -> DataFrame:
     """Validate the feeds' files and merge only their hospital columns. Returns the report."""
     warehouse.require(HOSPITALS)
-    with _screened(warehouse, rows, deliveries, carry=()) as batches:
+    with screened(warehouse, rows, deliveries, carry=()) as batches:
         warehouse.upsert_hospitals(*[batch.hospital_changes for batch in batches])
-        return warehouse.log(stack(map(file_report, batches)))
+        return warehouse.log(stack(map(file_report, batches)), step)
 
 
 def backfill(warehouse: Warehouse, landed: Tables) -> DataFrame:
@@ -159,15 +169,10 @@ def file_report(batch: Batch, facts: DataFrame | None = None) -> DataFrame:
 
 
 @contextmanager
-def _screened(
+def screened(
     warehouse: Warehouse, rows: Mapping[Feed, DataFrame], deliveries: DataFrame | None, **options
 ) -> Iterator[list[Batch]]:
+    """Screen several feeds side by side, and free their working space at the end."""
     batches = run_together(warehouse.spark, lambda feed: screen(feed, rows[feed], deliveries, **options), rows)
     with ExitStack() as working_space:
         yield [working_space.enter_context(batch) for batch in batches]
-
-
-def _write_facts(warehouse: Warehouse, batch: Batch, corrections: bool = False) -> DataFrame:
-    if corrections:
-        return warehouse.merge_facts(batch.feed.facts, batch.last_offers, batch.dates)
-    return warehouse.insert_facts(batch.feed.facts, batch.first_offers, batch.dates)

@@ -1,8 +1,8 @@
 """Deciding which rows of which files a load may use, before anything is written.
 
-Any number of files is screened at once, with the same outcome as one by one. The feed is scanned
-once, and only ids, dates and numbers are shuffled. Names and addresses, most of a row's bytes, are
-fetched afterwards for the one row per hospital that reaches the hospital table.
+Any number of files is screened at once, with the same outcome as one by one. The feed is parsed
+once, and only ids, dates and numbers are shuffled. Names and addresses, most of a row's bytes, come from
+a second scan of just those columns, which keeps the one row per hospital that reaches the hospital table.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from wardbook.functions import cells
 from wardbook.functions.logic import all_known
 from wardbook.operators.dedupe import first_per_key, last_per_key
 from wardbook.operators.lookup import join_lookup
+from wardbook.operators.reshape import stack
 from wardbook.operators.series import distinct_dates
 from wardbook.plans.cleaning import reading, repair_measures
 from wardbook.schemas import FEED_FILES, MEASURES, Feed
@@ -31,8 +32,8 @@ from wardbook.sources.table import no_rows
 class Batch:
     """Screened files of one feed. As a context manager, it frees its working space at the end.
 
-    ``files`` has one row per file; its ``rejection`` is null if the file is accepted. ``kept`` has
-    the rows that each file keeps, accepted or not. ``typed`` is the whole input.
+    ``files`` has one row per file, with its ``dates``; its ``rejection`` is null if it is accepted. ``kept``
+    has the rows that each file keeps, accepted or not. ``typed`` is the whole input.
     """
 
     feed: Feed
@@ -70,8 +71,9 @@ class Batch:
 
     @cached_property
     def dates(self) -> list[dt.date]:
-        """The dates that the offers fall on."""
-        return distinct_dates(self.offers, self.feed.facts.date_column)
+        """The dates of the accepted files, which hold all the offers."""
+        accepted = self.files.where(F.col("rejection").isNull())
+        return distinct_dates(accepted.coalesce(1).select(F.explode("dates").alias("date")), "date")
 
     @property
     def hospital_changes(self) -> DataFrame:
@@ -122,7 +124,8 @@ def screen(
     if set(MEASURES) <= set(carry):
         groups = repair_measures(groups).drop("repairs")
     folder = scratch_folder(rows.sparkSession, f"{feed.name}-batch")
-    groups = materialize(groups, folder)
+    kept_dates = {date: F.when(all_known("hospital_id"), F.col(date)) for date in own_date}
+    groups = materialize(groups.withColumns(kept_dates), folder)
     files = materialize(_verdicts(feed, groups, deliveries), folder)
     kept = groups.where(F.col("hospital_id").isNotNull()).drop("rows_read", "unreadable", "malformed")
     return Batch(feed, files, kept, typed, every_week, folder)
@@ -130,30 +133,40 @@ def screen(
 
 def _verdicts(feed: Feed, groups: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per file that has rows or is listed under this feed, with any reason to reject it."""
-    tallies = groups.groupBy("file_id").agg(
-        F.sum("rows_read").alias("rows_read"),
-        F.count("hospital_id").alias("rows_kept"),
-        F.bool_or("malformed").alias("malformed"),
-        F.bool_or(F.col("unreadable") & F.col("hospital_id").isNotNull()).alias("unreadable"),
-    )
-    rating_date = cells.snapshot_date(F.col("snapshot_date"))
     lacks_columns = F.size("absent_columns") > 0 if "absent_columns" in deliveries.columns else F.lit(False)
+    listed = deliveries.select(
+        "file_id",
+        "file_name",
+        (F.col("feed") == feed.name).alias("is_listed"),
+        cells.snapshot_date(F.col("snapshot_date")).alias("rating_date"),
+        lacks_columns.alias("lacks_columns"),
+    )
+    # A file's listing joins its rows as one more row, so a single aggregation sees both.
+    tallies = (
+        stack([groups, listed])
+        .groupBy("file_id")
+        .agg(
+            *[F.max(name).alias(name) for name in listed.columns[1:]],
+            F.sum("rows_read").alias("rows_read"),
+            F.count("hospital_id").alias("rows_kept"),
+            F.bool_or("malformed").alias("malformed"),
+            F.bool_or(F.col("unreadable") & F.col("hospital_id").isNotNull()).alias("unreadable"),
+            F.collect_set(feed.facts.date_column).alias("dates"),
+        )
+    )
     rejection = (
-        F.when(lacks_columns, "absent_columns")
-        .when(F.lit(feed.is_snapshot) & rating_date.isNull(), "no_snapshot_date")
+        F.when(F.col("lacks_columns"), "absent_columns")
+        .when(F.lit(feed.is_snapshot) & F.col("rating_date").isNull(), "no_snapshot_date")
         .when(F.col("malformed"), "malformed_record")
         .when(F.col("unreadable"), "unreadable_cell")
     )
-    return (
-        tallies.join(deliveries, "file_id", "full")
-        .where(F.col("rows_read").isNotNull() | (F.col("feed") == feed.name))
-        .select(
-            "file_id",
-            F.lit(feed.name).alias("feed"),
-            "file_name",
-            rating_date.alias("rating_date"),
-            rejection.alias("rejection"),
-            F.coalesce("rows_read", F.lit(0)).alias("rows_read"),
-            F.coalesce("rows_kept", F.lit(0)).alias("rows_kept"),
-        )
+    return tallies.where(F.col("rows_read").isNotNull() | F.col("is_listed")).select(
+        "file_id",
+        F.lit(feed.name).alias("feed"),
+        "file_name",
+        "rating_date",
+        rejection.alias("rejection"),
+        F.coalesce("rows_read", F.lit(0)).alias("rows_read"),
+        "rows_kept",
+        "dates",
     )

@@ -7,3 +7,4 @@ WEEK_AFTER_LOADING = dt.date(2024, 11, 1)
 TRAINING_CUTOFF = dt.date(2022, 1, 1)
 CHOSEN_RATINGS = (3, 4, 5)
 CHOSEN_STATE = "TX"
+MISTAKEN_DELIVERY_DAYS = (dt.date(2024, 11, 11), dt.date(2024, 11, 20), dt.date(2025, 8, 14), dt.date(2025, 10, 2))

@@ -4,19 +4,33 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions import cells
+from wardbook.operators.lookup import join_lookup
+from wardbook.operators.merge import unseen
 from wardbook.operators.reshape import stack
 from wardbook.operators.series import on_dates
-from wardbook.plans import loads, reports, upkeep
+from wardbook.plans import cleaning, loads, reports, upkeep, withdrawal
 from wardbook.plans.facts import with_hospital
-from wardbook.queries.defaults import WEEK_AFTER_LOADING
-from wardbook.schemas import CAPACITY, HOSPITALS, MEASURES, QUALITY_RATINGS, RATING, STORED_TABLES, WEEKLY_BEDS, Feed
+from wardbook.queries.defaults import MISTAKEN_DELIVERY_DAYS, WEEK_AFTER_LOADING
+from wardbook.schemas import (
+    CAPACITY,
+    FACT_TABLES,
+    HOSPITALS,
+    MEASURES,
+    QUALITY_RATINGS,
+    RATING,
+    STORED_TABLES,
+    WEEKLY_BEDS,
+    Feed,
+)
 from wardbook.scratch import scratch_folder
 from wardbook.sources.folder import Tables
-from wardbook.sources.warehouse import Warehouse, working_copy
+from wardbook.sources.warehouse import ConstraintError, Warehouse, working_copy
 
 
 def create_warehouse(spark: SparkSession, folder: str, replace: bool = True) -> DataFrame:
@@ -129,6 +143,63 @@ def refresh_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.refresh_weekly_totals(warehouse, load.dates)
 
 
+def enforce_write_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer all feed rows, unrepaired, to a warehouse that enforces its constraints, and say what became of each.
+
+    If that write is refused, a second one offers the rows that broke no rule.
+    """
+    tables = Tables(spark, folder)
+    warehouse = Warehouse(spark, working_copy(tables, *STORED_TABLES).path, enforce=True)
+    offers = _raw_offers(tables)
+
+    def fates(rows: dict[str, DataFrame], write: int | None) -> DataFrame:
+        return stack(
+            rows[spec.name].select(
+                F.lit(spec.name).alias("table_name"),
+                "row_id",
+                "hospital_id",
+                F.col(spec.date_column).alias("fact_date"),
+                (F.array().cast("array<string>") if write else F.col("broken_rules")).alias("broken_rules"),
+                F.lit(write).cast("int").alias("written_by"),
+            )
+            for spec in FACT_TABLES
+        )
+
+    try:
+        return fates(warehouse.append(offers), write=1)
+    except ConstraintError as refusal:
+        valid = {name: unseen(rows, refusal.offenders[name], ["row_id"]) for name, rows in offers.items()}
+        return stack([fates(refusal.offenders, write=None), fates(warehouse.append(valid), write=2)])
+
+
+def withdraw_loaded_files(
+    spark: SparkSession, folder: str, received_on: Collection[dt.date] = MISTAKEN_DELIVERY_DAYS
+) -> DataFrame:
+    """Load both feeds, withdraw the files received on some days, and list the rows that this removed or changed."""
+    tables = Tables(spark, folder)
+    warehouse = working_copy(tables, *STORED_TABLES)
+    loads.load_feeds(warehouse, tables.feeds, tables.feed_files)
+    mistaken = [row.file_id for row in tables.feed_files.where(on_dates("received_on", received_on)).collect()]
+    before = [warehouse.read(spec) for spec in STORED_TABLES]
+    withdrawal.withdraw_files(warehouse, tables, mistaken)
+    return stack(map(withdrawal.lost_or_changed, STORED_TABLES, before, map(warehouse.read, STORED_TABLES)))
+
+
+def _raw_offers(tables: Tables) -> dict[str, DataFrame]:
+    """Every feed row as a fact, with its ``row_id``. Cells are read, but nothing is repaired or dropped."""
+    snapshots = tables.feed_files.select("file_id", cells.snapshot_date(F.col("snapshot_date")).alias("rating_date"))
+    dated_ratings = join_lookup(tables.rating_feed, snapshots, ["file_id"], "left")
+    return {
+        feed.facts.name: rows.withColumns(
+            cleaning.reading(feed).columns | {"hospital_id": cells.text(F.col(id_cell))}
+        ).select("row_id", "file_id", *feed.facts.key, *feed.facts.values)
+        for feed, rows, id_cell in [
+            (CAPACITY, tables.capacity_feed, "hospital_pk"),
+            (RATING, dated_ratings, "facility_id"),
+        ]
+    }
+
+
 def _load_csv(tables: Tables, feed: Feed) -> DataFrame:
     warehouse = working_copy(tables, HOSPITALS, feed.facts)
     load = loads.load_csv_text(warehouse, feed, tables.csv_files, tables.csv_records)

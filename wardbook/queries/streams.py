@@ -61,7 +61,7 @@ def stream_records_per_week(spark: SparkSession, folder: str) -> DataFrame:
 def stream_covid_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Keep provisional COVID bed totals per state and week."""
     tables = Tables(spark, folder)
-    start = partial(monitors.start_covid_by_state, hospitals=tables.hospitals)
+    start = partial(monitors.start_covid_by_state, stored=tables)
     return _monitor(tables, start, monitors.STATE_TOTALS, [*KEY_CELLS, *MEASURE_CELLS.values()])
 
 

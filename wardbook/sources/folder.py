@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook import schemas
 from wardbook.schemas import Feed, TableSpec
 from wardbook.sources.files import Location
+from wardbook.sources.generations import Generation
 from wardbook.sources.table import Table
 
 
 class Tables:
     """The tables of a warehouse, or of a folder of ``<name>.parquet`` data sets.
 
-    Schemas are declared, so opening a table reads none of its files.
+    Schemas are declared, so opening a table reads none of its files. The stored tables all come from
+    the generation that was current when the first of them was read.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -29,7 +33,15 @@ class Tables:
         path = self.parquet_path(spec)
         if path:
             return self.spark.read.schema(spec.schema).parquet(path)
-        return Table(self.spark, f"{self.folder}/{spec.name}").read().select(*spec.columns)
+        folder = self._generation.folder if spec in schemas.STORED_TABLES else self.folder
+        return Table(self.spark, f"{folder}/{spec.name}").read().select(*spec.columns)
+
+    def reopened(self) -> Tables:
+        return Tables(self.spark, self.folder)
+
+    @cached_property
+    def _generation(self) -> Generation:
+        return Generation.current(self.spark, self.folder)
 
     @property
     def hospitals(self) -> DataFrame:

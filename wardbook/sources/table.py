@@ -15,7 +15,7 @@ import datetime as dt
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +30,21 @@ class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one opened it. Running again is safe."""
 
 
+@dataclass(frozen=True)
+class Step:
+    """One of a job's numbered writes, such as a stream's micro-batch, which may be tried more than once."""
+
+    job: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Version:
     """What a table consists of.
 
     ``base`` is a Parquet data set that is read where it lies, less its ``replaced_dates``.
     ``folders`` were written here. ``notes`` are the writer's own and change together with the rows.
+    ``steps`` has, for each job, the number and the folder of its latest append.
     """
 
     number: int = 0
@@ -45,16 +54,25 @@ class Version:
     replaced_dates: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    steps: dict = field(default_factory=dict)
 
 
 class Table:
     """A table as it stood when it was opened, plus the changes made through this object.
 
     ``date_column`` lays a new table out by date, so that one date is read without the others.
+    ``before_commit`` is called when a write's files are complete. If it raises, they never count.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        date_column: str | None = None,
+        before_commit: Callable[[], object] = lambda: None,
+    ) -> None:
         self.spark = spark
+        self._before_commit = before_commit
         self._root = Location(spark, path)
         self._versions = self._root / "_versions"
         self._last_write: tuple[list[str], StructType] | None = None
@@ -92,11 +110,8 @@ class Table:
         return rows.unionByName(base)
 
     def last_written(self) -> DataFrame:
-        """The rows of the latest write. One made through this object keeps any extra columns."""
-        if self._last_write:
-            return self._scan(*self._last_write)
-        folders = self.version.folders
-        return self._scan([name for name in folders if _batch_of(name) == _batch_of(folders[-1])], self.schema)
+        """The rows of the latest write made through this object, with any extra columns that they had."""
+        return self._scan(*self._last_write)
 
     def link(self, source: str, schema: StructType, **notes) -> None:
         """Start over from an existing Parquet data set, without copying or ever changing it."""
@@ -108,22 +123,36 @@ class Table:
         folders = self._write(rows)
         self._commit(schema=rows.schema.jsonValue(), base=None, replaced_dates=[], folders=folders, notes=notes)
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows, creating the table if need be."""
-        if not self.exists:
-            return self.overwrite(rows, **notes)
-        added = self._write(self._checked(rows))
-        if added or notes:
-            self._commit(folders=self.version.folders + added, notes=self.version.notes | notes)
-
-    def replace_dates(self, rows: DataFrame, **notes) -> None:
-        """Replace the whole of each date that occurs in ``rows`` and leave the other dates alone."""
+    def append(self, rows: DataFrame, step: Step | None = None, **notes) -> None:
+        """Add rows, creating the table if need be. If ``step`` has added its rows before, those count as written."""
+        version = self.version
+        done, batch = version.steps.get(step and step.job, (None, None))
+        if step and step.number == done:
+            self._last_write = (self._folders_of(batch) if batch else [], self.schema)
+            return
+        added = self._write(self._checked(rows) if self.exists else rows)
+        taken = {step.job: (step.number, _batch_of(added[0]) if added else None)} if step else {}
+        if added or notes or step or not self.exists:
+            self._commit(
+                schema=version.schema or rows.schema.jsonValue(),
+                folders=version.folders + added,
+                notes=version.notes | notes,
+                steps=version.steps | taken,
+            )
+
+    def replace_dates(
+        self, rows: DataFrame, emptied: Collection[dt.date] = (), *, rebalance: bool = True, **notes
+    ) -> None:
+        """Replace the whole of each date that occurs in ``rows`` or is ``emptied``, and leave the others alone.
+
+        Without ``rebalance``, each partition of ``rows`` writes one file for each of its dates.
+        """
         if self.version.date_column is None:
             raise ValueError(f"The table at {self.path} is not laid out by date.")
         if not self.exists:
             return self.overwrite(rows, **notes)
-        added = self._write(self._checked(rows))
-        dates = {_date_of(name) for name in added}
+        added = self._write(self._checked(rows), rebalance)
+        dates = {*map(_date_of, added), *map(str, emptied)}
         self._commit(
             folders=[name for name in self.version.folders if _date_of(name) not in dates] + added,
             replaced_dates=sorted(dates.union(self.version.replaced_dates)) if self.version.base else [],
@@ -146,18 +175,21 @@ class Table:
             raise ValueError(f"Rows for {self.path} lack these columns or differ in their type: {wrong}")
         return rows
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         batch, date_column = f"batch=b{uuid.uuid4().hex}", self.version.date_column
-        if date_column:
+        if date_column and rebalance:
             # Rebalancing merges small dates into one task and splits a large date over many.
-            rows.hint("rebalance", date_column).write.partitionBy(date_column).parquet(f"{self.path}/{batch}")
-            folders = [f"{batch}/{name}" for name in (self._root / batch).names(f"{date_column}=*")]
-        else:
-            rows.write.parquet(f"{self.path}/{batch}")
-            folders = [batch]
+            rows = rows.hint("rebalance", date_column)
+        rows.write.parquet(f"{self.path}/{batch}", partitionBy=date_column)
+        folders = self._folders_of(batch)
         self._last_write = (folders, rows.schema)
+        self._before_commit()
         return folders
 
+    def _folders_of(self, batch: str) -> list[str]:
+        date_column = self.version.date_column
+        return [f"{batch}/{name}" for name in (self._root / batch).names(f"{date_column}=*")] if date_column else [batch]
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)

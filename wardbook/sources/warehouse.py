@@ -12,35 +12,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wardbook.functions.ids import fact_id, free_id_offset
+from wardbook.functions.logic import is_true
 from wardbook.operators.merge import unseen, upsert
 from wardbook.operators.reshape import fan_out, record, stack
+from wardbook.operators.series import distinct_dates
 from wardbook.schemas import HOSPITALS, STORED_TABLES, TableSpec
-from wardbook.scratch import scratch_folder
+from wardbook.scratch import materialize, scratch_folder
 from wardbook.session import run_together
 from wardbook.sources.folder import Tables
-from wardbook.sources.table import ConcurrentWriteError, Table, no_rows
+from wardbook.sources.generations import Generation
+from wardbook.sources.rules import judge
+from wardbook.sources.table import ConcurrentWriteError, Step, Table, no_rows
 
 Result = TypeVar("Result")
 WRITE_ATTEMPTS = 5
 
 
+class ConstraintError(Exception):
+    """A write was refused whole. ``offenders`` has, by table, the rows at fault with their ``broken_rules``."""
+
+    def __init__(self, offenders: Mapping[str, DataFrame], folder: str) -> None:
+        super().__init__(f"The write breaks constraints. The rows at fault are in {folder}/<table>_refused.")
+        self.offenders = offenders
+
+
 class Warehouse:
     """The stored tables under one folder. Every change to a table is all or nothing.
 
-    Beside its declared columns, a fact row keeps the ``file_id`` of the file that it came from.
+    The object stays with the generation of tables that it found or that it filled, so it never shows old
+    and new ones mixed. Beside its declared columns, a fact row keeps the ``file_id`` that it came from.
+
+    With ``enforce``, :meth:`fill`, :meth:`adopt` and :meth:`append` refuse rows that break a constraint.
+    The feed loads need no such gate: screening leaves them only valid rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, *, enforce: bool = False) -> None:
         self.spark = spark
         self.path = str(path)
+        self.enforce = enforce
+        self.generation = Generation.current(spark, self.path)
+
+    def reopened(self) -> Warehouse:
+        """The warehouse as a new reader finds it."""
+        return Warehouse(self.spark, self.path, enforce=self.enforce)
+
+    def table(self, spec: TableSpec, before_commit: Callable[[], object] = lambda: None) -> Table:
+        return Table(self.spark, f"{self.generation.folder}/{spec.name}", spec.date_column, before_commit)
 
-    def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.path}/{spec.name}", spec.date_column)
+    def derived(self, name: str) -> Table:
+        """A table that describes the stored ones, and so is gone when they are replaced."""
+        return Table(self.spark, f"{self.generation.folder}/{name}")
 
     @property
     def load_log(self) -> Table:
         """One row for each file of each load, accepted or not."""
-        return Table(self.spark, f"{self.path}/load_log")
+        return self.derived("load_log")
 
     def read(self, spec: TableSpec, dates: Collection[dt.date] | None = None) -> DataFrame:
         return self.table(spec).read(dates).select(*spec.columns)
@@ -52,28 +78,58 @@ class Warehouse:
             raise FileNotFoundError(f"The warehouse at {self.path} has no table {absent[0]}; create it first.")
 
     def create(self, replace: bool = False) -> None:
-        """Create the tables that don't exist, empty. With ``replace``, empty the others too."""
-        for spec in reversed(STORED_TABLES):  # Facts first: none may outlive its hospital.
-            table = self.table(spec)
-            if replace or not table.exists:
+        """Create the tables that don't exist, empty. With ``replace``, start over with three empty tables."""
+        if replace:
+            return self.fill({spec.name: no_rows(self.spark, spec.schema) for spec in STORED_TABLES})
+        for spec in STORED_TABLES:
+            if not (table := self.table(spec)).exists:
                 table.overwrite(no_rows(self.spark, _written_schema(spec)))
 
     def adopt(self, spec: TableSpec, parquet_path: str) -> None:
-        """Start a table from existing Parquet files. They are neither copied nor ever changed."""
-        self.table(spec).link(parquet_path, _written_schema(spec))
+        """Start an absent table from existing Parquet files. They are neither copied nor ever changed."""
+        table = self.table(spec)
+        if table.exists:
+            raise FileExistsError(f"There is a table at {table.path} already.")
+        if self.enforce:
+            self._admit({spec.name: self.spark.read.schema(spec.schema).parquet(parquet_path)}, adding=False)
+        table.link(parquet_path, _written_schema(spec))
 
     def fill(self, contents: Mapping[str, DataFrame]) -> None:
-        """Replace the named tables with copies of the given rows, ids included."""
+        """Replace all three tables, in one commit, with copies of the given rows, ids included.
+
+        The log and the other derived tables start anew. After a failure the old warehouse is unchanged.
+        """
+        if self.enforce:
+            contents = {spec.name: materialize(contents[spec.name]) for spec in STORED_TABLES}
+            self._admit(contents, adding=False)
+        draft = self.generation.successor()
+        for spec in STORED_TABLES:
+            table = Table(self.spark, f"{draft.folder}/{spec.name}", spec.date_column)
+            table.overwrite(_as_written(spec, contents[spec.name].select(*spec.columns)))
+        draft.commit()
+        self.generation = draft
+
+    def append(self, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Add rows to the named tables, hospitals first, and return them as written, with any extra columns.
+
+        Facts come without ids. They get negative ones below all stored ids, which no load hands out.
+        """
+        specs = [spec for spec in STORED_TABLES if spec.name in contents]
+        self.require(HOSPITALS, *specs)
 
-        def copy(spec: TableSpec) -> None:
-            rows = contents[spec.name].select(*spec.columns)
+        def add(spec: TableSpec, rows: DataFrame) -> DataFrame:
+            table = self.table(spec)
             if spec.date_column:
-                rows = rows.withColumn("file_id", F.lit(None).cast("long"))
-            self.table(spec).overwrite(rows)
+                lowest = table.read().agg(F.least(F.min("id"), F.lit(0))).first()[0]
+                rows = rows.withColumn("id", lowest - 1 - F.monotonically_increasing_id())
+            table.append(_as_written(spec, rows))
+            return table.last_written()
 
-        if HOSPITALS.name in contents:
-            copy(HOSPITALS)
-        run_together(self.spark, copy, [s for s in STORED_TABLES if s.date_column and s.name in contents])
+        with scratch_folder(self.spark, "offers") as folder:
+            offers = {spec.name: materialize(contents[spec.name], folder) for spec in specs}
+            if self.enforce:
+                self._admit(offers, adding=True)
+            return {spec.name: add(spec, offers[spec.name]) for spec in specs}
 
     def upsert_hospitals(self, *changes: DataFrame) -> None:
         """Apply sets of changes, each with one row per ``id`` and the columns it sets, in one write."""
@@ -83,43 +139,61 @@ class Warehouse:
             hospitals = table.read()
             for change in changes:
                 hospitals = upsert(hospitals, change, HOSPITALS.key)
-            table.overwrite(hospitals)
+            table.overwrite(hospitals, **table.version.notes)
 
         _taking_turns(write)
 
-    def log(self, report: DataFrame) -> DataFrame:
-        """Add a load's report to the log and return it as written."""
+    def log(self, report: DataFrame, step: Step | None = None) -> DataFrame:
+        """Add a load's report to the log, only once for a ``step``, and return it as written."""
 
         def write() -> DataFrame:
             log = self.load_log
-            log.append(report.withColumn("loaded_at", F.current_timestamp()))
+            log.append(report.withColumn("loaded_at", F.current_timestamp()), step)
             return log.last_written().drop("loaded_at")
 
         return _taking_turns(write)
 
-    def insert_facts(self, spec: TableSpec, facts: DataFrame, dates: Collection[dt.date]) -> DataFrame:
+    def insert_facts(
+        self,
+        spec: TableSpec,
+        facts: DataFrame,
+        dates: Collection[dt.date],
+        before_commit: Callable[[], object] = lambda: None,
+        step: Step | None = None,
+    ) -> DataFrame:
         """Append the facts whose hospital and date are new, and return them as written.
 
-        ``facts`` has one row per key, all on ``dates``. No other date's stored rows are read.
+        ``facts`` has one row per key, all on ``dates``. No other date's stored rows are read. A ``step``
+        that is tried again returns what it inserted the first time.
         """
-        table = self.table(spec)
+        table = self.table(spec, before_commit)
         new_id, notes = _new_ids(spec, table)
         fresh = unseen(facts, table.read(dates), spec.key).withColumn("id", new_id)
-        table.append(fresh.select(*table.schema.fieldNames()), **notes)
+        table.append(fresh.select(*table.schema.fieldNames()), step, **notes)
         return table.last_written().withColumn("outcome", F.lit("inserted"))
 
-    def merge_facts(self, spec: TableSpec, facts: DataFrame, dates: Collection[dt.date]) -> DataFrame:
+    def merge_facts(
+        self, spec: TableSpec, facts: DataFrame, dates: Collection[dt.date], before_commit: Callable[[], object]
+    ) -> DataFrame:
         """As :meth:`insert_facts`, but a stored row takes the new values and keeps its id.
 
         Only ``dates`` are rewritten. All their rows are returned, each with its ``outcome``.
         """
-        table = self.table(spec)
+        table = self.table(spec, before_commit)
         new_id, notes = _new_ids(spec, table)
         changes = facts.select(*spec.key, *spec.values, "file_id")
         merged = upsert(table.read(dates), changes, spec.key, compare=spec.values)
         table.replace_dates(merged.withColumn("id", F.coalesce("id", new_id)), **notes)
         return table.last_written()
 
+    def withdraw_facts(self, spec: TableSpec, is_withdrawn: Column, substitutes: DataFrame) -> None:
+        """Delete some facts. One of ``substitutes`` with the same key takes a deleted fact's place and id."""
+        table = self.table(spec)
+        if dates := distinct_dates(table.read().where(is_withdrawn), spec.date_column):
+            stored = table.read(dates)
+            taking_over = stored.where(is_withdrawn).select("id", *spec.key).join(substitutes, spec.key)
+            table.replace_dates(stored.where(~is_true(is_withdrawn)).union(taking_over.select(*stored.columns)), dates)
+
     def describe(self) -> DataFrame:
         """One row for each column of each table as it reads back, with the table's row count."""
 
@@ -140,6 +214,26 @@ class Warehouse:
 
         return stack(map(columns_of, STORED_TABLES))
 
+    def _admit(self, offers: Mapping[str, DataFrame], adding: bool) -> None:
+        """Raise if any row breaks a constraint, once added to its table or in its place."""
+        hospitals = [offers[HOSPITALS.name]] if HOSPITALS.name in offers else []
+        if adding or not hospitals:
+            hospitals.append(self.read(HOSPITALS))
+
+        def offenders(spec: TableSpec) -> DataFrame:
+            judged = judge(spec, offers[spec.name], stack(hospitals), self.read(spec) if adding else None)
+            return materialize(judged.where(F.size("broken_rules") > 0), folder)
+
+        specs = [spec for spec in STORED_TABLES if spec.name in offers]
+        with scratch_folder(self.spark, "offenders") as folder:
+            found = run_together(self.spark, offenders, specs)
+            if all(rows.isEmpty() for rows in found):
+                return
+            refused = {spec.name: self.derived(f"{spec.name}_refused") for spec in specs}
+            for table, rows in zip(refused.values(), found):
+                table.overwrite(rows)
+        raise ConstraintError({name: table.read() for name, table in refused.items()}, self.generation.folder)
+
 
 def working_copy(tables: Tables, *specs: TableSpec) -> Warehouse:
     """A temporary warehouse that starts from the given tables and leaves them as they are.
@@ -152,7 +246,7 @@ def working_copy(tables: Tables, *specs: TableSpec) -> Warehouse:
         if path:
             warehouse.adopt(spec, path)
         else:
-            warehouse.fill({spec.name: tables.read(spec)})
+            warehouse.table(spec).overwrite(_as_written(spec, tables.read(spec)))
     return warehouse
 
 
@@ -169,6 +263,12 @@ def _written_schema(spec: TableSpec) -> StructType:
     return StructType([*spec.schema, *lineage])
 
 
+def _as_written(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Facts that name no file came from none."""
+    lacks_file = spec.date_column and "file_id" not in rows.columns
+    return rows.withColumn("file_id", F.lit(None).cast("long")) if lacks_file else rows
+
+
 def _new_ids(spec: TableSpec, table: Table) -> tuple[Column, dict]:
     """The id of a new row, and what to note with the write so that the table is searched only once."""
     offset = table.version.notes.get("id_offset")

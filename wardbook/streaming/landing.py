@@ -2,57 +2,46 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.schemas import Feed
+from wardbook.sources.files import Location
+from wardbook.sources.table import Step
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
 
-
-def read_landing(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
+def read_landing(spark: SparkSession, feed: Feed, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """The feed's rows as a stream of the Parquet files that appear anywhere below ``folder``.
 
     Jobs that validate whole files need all rows of a file to appear at once. Write a delivery
-    elsewhere, in as many parts as its size needs, and then move its folder in.
+    elsewhere, in as many parts as its size needs, and then move its folder in. ``batch_bytes`` works a
+    backlog off in batches of about that size. It may cut a delivery, so it suits only the monitors.
     """
-    return spark.readStream.schema(feed.landed.schema).option("recursiveFileLookup", "true").parquet(str(folder))
+    reader = spark.readStream.schema(feed.landed.schema).option("recursiveFileLookup", "true")
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(str(folder))
 
 
 def run_batches(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], object],
+    handle: Callable[[DataFrame, Step], object],
     folder: str,
     every: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``handle``, which after a failure gets the same batch again.
+    """Hand each micro-batch to ``handle``, which after a failure gets the same batch and step again.
 
     The query looks for new rows ``every`` so often, such as ``"5 minutes"``. With None it works
     off what has landed and stops; started again, it carries on from its checkpoint in ``folder``.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-    with _one_state_store_per_core(stream.sparkSession) if mode != "append" else nullcontext():
-        return writer.start(checkpointLocation=f"{folder}/checkpoint")
-
+    checkpoint = Location(stream.sparkSession, f"{folder}/checkpoint")
 
-@contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """Limit the shuffle partitions for the moment in which a query copies the session's settings.
+    def handle_step(batch: DataFrame, number: int) -> None:
+        # Batches are numbered per checkpoint, and the query's id lasts exactly as long as that does.
+        handle(batch, Step(json.loads((checkpoint / "metadata").read_text())["id"], number))
 
-    A query with state keeps one store per partition and commits each in every batch. A session that
-    is tuned for large loads has far more partitions than these small states need.
-    """
-    with _STARTING:
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle_step)
+    return writer.start(checkpointLocation=str(checkpoint))

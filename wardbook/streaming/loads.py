@@ -1,7 +1,7 @@
 """Loading whole files into the warehouse as they arrive, in ``file_id`` order.
 
-Each micro-batch is an ordinary load. Repeating a load changes nothing, so a batch that is replayed
-after a failure loses and doubles no rows, and the warehouse itself is the only state.
+Each micro-batch is an ordinary load, and the fact table and the log commit its number with their rows.
+So a batch that is replayed after a failure loses and doubles nothing, and the warehouse is the only state.
 
 ``deliveries`` holds ``feed_files``, which gives each rating file's snapshot date. It is read anew
 for every batch, and must list a file before the file's rows land.
@@ -19,7 +19,7 @@ from wardbook.operators.reshape import stack
 from wardbook.plans.loads import load_feed, load_hospitals
 from wardbook.schemas import CAPACITY, FEEDS, QUALITY_RATINGS, RATING
 from wardbook.sources.folder import Tables
-from wardbook.sources.table import Table
+from wardbook.sources.table import Step, Table
 from wardbook.sources.warehouse import Warehouse
 from wardbook.streaming.landing import run_batches
 
@@ -29,8 +29,8 @@ def start_capacity_load(
 ) -> StreamingQuery:
     """Keep the hospital and weekly tables current. The load log records every file."""
 
-    def load(batch: DataFrame, _: int) -> None:
-        load_feed(warehouse, CAPACITY, batch)
+    def load(batch: DataFrame, step: Step) -> None:
+        load_feed(warehouse.reopened(), CAPACITY, batch, step=step)
 
     return run_batches(capacity.select(*CAPACITY.used_columns), load, folder, every)
 
@@ -40,14 +40,15 @@ def start_rating_load(
 ) -> StreamingQuery:
     """Keep the hospital and rating tables current, and with them :func:`current_ratings`."""
 
-    def load(batch: DataFrame, _: int) -> None:
-        dates = load_feed(warehouse, RATING, batch, _file_details(deliveries)).dates
-        history = first_per_key(warehouse.read(QUALITY_RATINGS), QUALITY_RATINGS.key, "id")
-        current = current_ratings(warehouse)
+    def load(batch: DataFrame, step: Step) -> None:
+        target = warehouse.reopened()
+        dates = load_feed(target, RATING, batch, _file_details(deliveries), step=step).dates
+        history = first_per_key(target.read(QUALITY_RATINGS), QUALITY_RATINGS.key, "id")
+        current = current_ratings(target)
         if not current.exists:
             return current.overwrite(_latest_two(history))
         # Not just the rows inserted now: a batch that is replayed inserts none.
-        rated = warehouse.read(QUALITY_RATINGS, dates).select("hospital_id").distinct()
+        rated = target.read(QUALITY_RATINGS, dates).select("hospital_id").distinct()
         renewed = _latest_two(history.join(rated, "hospital_id", "left_semi"))
         current.overwrite(stack([renewed, unseen(current.read(), rated, ["hospital_id"])]))
 
@@ -70,16 +71,16 @@ def start_hospital_upserts(
     streams = zip(FEEDS, (capacity, ratings))
     both = stack(rows.select(F.lit(feed.name).alias("feed"), *feed.used_columns) for feed, rows in streams)
 
-    def load(batch: DataFrame, _: int) -> None:
+    def load(batch: DataFrame, step: Step) -> None:
         parts = {feed: batch.where(F.col("feed") == feed.name).select(*feed.used_columns) for feed in FEEDS}
-        load_hospitals(warehouse, parts, _file_details(deliveries))
+        load_hospitals(warehouse.reopened(), parts, _file_details(deliveries), step)
 
     return run_batches(both, load, folder, every)
 
 
 def current_ratings(warehouse: Warehouse) -> Table:
     """Each rated hospital's latest rating by date, the score before it and its number of ratings."""
-    return Table(warehouse.spark, f"{warehouse.path}/current_ratings")
+    return warehouse.derived("current_ratings")
 
 
 def _file_details(deliveries: Tables) -> DataFrame:

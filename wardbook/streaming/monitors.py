@@ -6,6 +6,8 @@ in a table. A job owns one ``folder``, which holds its checkpoint and the tables
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,14 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from wardbook.functions import cells
 from wardbook.functions.arithmetic import fraction, total
 from wardbook.operators.merge import unseen
-from wardbook.operators.reshape import fan_out, stack
+from wardbook.operators.reshape import stack
 from wardbook.operators.series import by_date, distinct_dates, on_dates
 from wardbook.plans import cleaning
 from wardbook.plans.facts import with_hospital
+from wardbook.plans.upkeep import merge_appends
 from wardbook.schemas import CAPACITY, LOCATION_COLUMNS, MEASURES, WEEK, WEEKLY_BEDS
 from wardbook.scratch import materialize, scratch_folder
-from wardbook.session import run_together
-from wardbook.sources.table import Table, publish
+from wardbook.sources.folder import Tables
+from wardbook.sources.table import Step, Table, publish
 from wardbook.streaming.landing import run_batches
 
 # The tables that the jobs maintain in their folders.
@@ -44,20 +47,20 @@ def read_live_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def start_weekly_counts(capacity: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Maintain ``weekly_counts``: the rows received and the exact number of hospitals heard from.
 
-    Ids have six digits, so a week's hospitals fit in 31 bitmaps of 4 KB. The state grows with the
-    weeks only, never with the rows.
+    Ids have six digits, so a week's hospitals fit in at most 15,625 words of 64 bits. The state grows
+    with the weeks only, never with the rows.
     """
-    number = F.col("hospital_id").try_cast("long") + 1
     heard = (
         cleaning.reported_weeks(capacity)
-        .groupBy(WEEK, F.bitmap_bucket_number(number).alias("bucket"))
-        .agg(F.count("*").alias("rows"), F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("hospitals"))
+        .withColumn("number", F.col("hospital_id").try_cast("int"))
+        .groupBy(WEEK, F.shiftright("number", 6).alias("word"))
+        .agg(F.count("*").alias("rows"), F.bit_or(F.expr("shiftleft(1L, number % 64)")).alias("hospitals"))
     )
     records = F.col("hospital_records")
 
-    def write(buckets: DataFrame, _: int) -> None:
-        counts = buckets.groupBy(WEEK).agg(
-            F.sum("rows").alias("rows_received"), F.sum(F.bitmap_count("hospitals")).alias("hospital_records")
+    def write(words: DataFrame, _: Step) -> None:
+        counts = words.groupBy(WEEK).agg(
+            F.sum("rows").alias("rows_received"), F.sum(F.bit_count("hospitals")).alias("hospital_records")
         )
         publish(counts.withColumn("diff", records - F.lag(records).over(by_date(WEEK))), f"{folder}/{WEEKLY_COUNTS}")
 
@@ -65,31 +68,37 @@ def start_weekly_counts(capacity: DataFrame, folder: str, every: str | None = No
 
 
 def start_covid_by_state(
-    capacity: DataFrame, hospitals: DataFrame, folder: str, every: str | None = None
+    capacity: DataFrame, stored: Tables, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Maintain ``state_totals``: provisional COVID beds per week and state, before any validation.
 
     Only a hospital's first row for a week counts, and an earlier one may yet arrive. So the first
     rows are kept in a table laid out by week, and a batch sums anew just the weeks that it touches.
+    It reads the hospitals of ``stored`` afresh, and sums all weeks anew if they have changed.
     """
     spark = capacity.sparkSession
     repaired = cleaning.repair_measures(cleaning.with_measures(cleaning.reported_weeks(capacity)))
     report = ["file_id", "row_id", "beds_covid"]
     first = F.min(F.struct(*report)).alias("first")
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, _: Step) -> None:
         firsts, totals = Table(spark, f"{folder}/{FIRST_REPORTS}", WEEK), Table(spark, f"{folder}/{STATE_TOTALS}")
         with scratch_folder(spark, "reports") as scratch:
             arrived = materialize(batch, scratch)
             weeks = distinct_dates(arrived, WEEK)
             known = stack([arrived, firsts.read(weeks)]) if firsts.exists else arrived
             firsts.replace_dates(known.groupBy(*WEEKLY_BEDS.key).agg(first).select(*WEEKLY_BEDS.key, "first.*"))
+        hospitals = stored.reopened().hospitals
+        # Written files never change, so their names identify a version of the table.
+        version = hashlib.sha256("\n".join(sorted(hospitals.inputFiles())).encode()).hexdigest()
+        others_hold = totals.version.notes.get("hospitals") == version
         renewed = (
-            with_hospital(firsts.last_written(), hospitals, "state")
+            with_hospital(firsts.read(weeks if others_hold else None), hospitals, "state")
             .groupBy(WEEK, "state")
             .agg(F.count("*").alias("hospital_count"), total("beds_covid").alias("covid_beds"))
         )
-        totals.overwrite(stack([renewed, totals.read().where(~on_dates(WEEK, weeks))]) if totals.exists else renewed)
+        others = [totals.read().where(~on_dates(WEEK, weeks))] if others_hold else []
+        totals.overwrite(stack([renewed, *others]), hospitals=version)
 
     return run_batches(repaired.select(*WEEKLY_BEDS.key, *report), update, folder, every)
 
@@ -114,25 +123,28 @@ def start_validation(capacity: DataFrame, folder: str, every: str | None = None)
         QUARANTINE: F.when(~is_usable, F.struct("raw.*", "verdict")),
     }
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, step: Step) -> None:
         read = cleaning.reading(CAPACITY).apply(batch.withColumn("raw", F.struct("*")))
         judged = cleaning.repair_measures(read).withColumn("verdict", verdict)
+        routed = judged.select("file_id", "verdict", *[row.alias(name) for name, row in routes.items()]).persist()
+        try:
+            for name in routes:
+                Table(spark, f"{folder}/{name}").append(routed.where(F.col(name).isNotNull()).select(f"{name}.*"), step)
+            counts = Table(spark, f"{folder}/{VERDICT_COUNTS}")
+            if counts.version.notes.get("step") != [step.job, step.number]:
+                counts.overwrite(_add_verdicts(counts, routed.drop(*routes)), step=[step.job, step.number])
+        finally:
+            routed.unpersist()
 
-        def is_behind(table: Table) -> bool:
-            return table.version.notes.get("batch_id", -1) < batch_id
-
-        def divert(name: str) -> DataFrame:
-            table = Table(spark, f"{folder}/{name}")
-            if is_behind(table):
-                table.append(fan_out(judged, [], [routes[name]]), batch_id=batch_id)
-            return table.last_written().select("file_id", "verdict")
+    return run_batches(capacity, update, folder, every)
 
-        written = stack(run_together(spark, divert, routes))
-        counts = Table(spark, f"{folder}/{VERDICT_COUNTS}")
-        if is_behind(counts):
-            counts.overwrite(_add_verdicts(counts, written), batch_id=batch_id)
 
-    return run_batches(capacity, update, folder, every)
+def compact_validation(spark: SparkSession, folder: str) -> list[str]:
+    """Merge the folders that a stopped validation job added batch by batch, and list those no longer in use."""
+    tables = [Table(spark, f"{folder}/{name}") for name in (USABLE_ROWS, QUARANTINE, VERDICT_COUNTS)]
+    for table in tables:
+        merge_appends(table)
+    return [unused for table in tables for unused in table.unused_folders()]
 
 
 def start_gap_tracking(
@@ -150,7 +162,7 @@ def start_gap_tracking(
     next_week = F.col("next_week")
     is_silence = next_week.isNull() | (F.datediff(next_week, "last_week") >= days)
 
-    def update(touched: DataFrame, _: int) -> None:
+    def update(touched: DataFrame, _: Step) -> None:
         silences = Table(spark, f"{folder}/{SILENCES}")
         steps = F.arrays_zip("weeks", F.slice("weeks", 2, F.size("weeks")))
         spells = touched.select("hospital_id", F.inline(steps).alias("last_week", "next_week"))
