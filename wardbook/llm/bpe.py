@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wardbook.llm.arrays import offsets_of, structs, unpack
 from wardbook.llm.texts import Texts, text_function
@@ -31,13 +32,14 @@ from wardbook.sources.files import Location
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Between a printable ASCII character and white space, a text can be cut without changing its words.
 _SAFE_CUT = re.compile(r"[!-~](?=[ \n])")
+_BEYOND_LATIN_1 = re.compile(r"[^\x00-\xff]")
 _STRETCH = 1 << 16
 _CACHED_WORDS, _LONGEST_CACHED_WORD = 1 << 18, 64
 _SHARD_BYTES = 512 << 10
 
 
 class Vocabulary:
-    """One tokenizer. Features outside byte-level BPE are refused; truncation, padding and post-processing are unused."""
+    """One tokenizer. Anything but byte-level BPE is refused. Truncation, padding and post-processing are unused."""
 
     def __init__(self, definition: dict) -> None:
         model = definition["model"]
@@ -56,6 +58,8 @@ class Vocabulary:
         self._added_pattern = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)")
         self._normalizers = list(map(_normalizer, _steps(definition["normalizer"], "normalizers")))
         self._words = regex.compile(_word_pattern(_steps(definition["pre_tokenizer"], "pretokenizers")))
+        parts = {part: definition[part] for part in ("normalizer", "pre_tokenizer")}
+        self._unicode_tables = Tokenizer.from_str(json.dumps({**parts, "model": {"vocab": {}, "merges": []}}))
         self._separator, self._spellings = _spellings(ids | self._added, definition["decoder"], alphabet)
 
     @classmethod
@@ -95,12 +99,24 @@ class Vocabulary:
             cut = _SAFE_CUT.search(text, start + _STRETCH, end)
             stretch = text[start : cut.end() if cut else end]
             start += len(stretch)
-            for normalize in self._normalizers:
-                stretch = normalize(stretch)
-            words = self._words.findall(stretch)
+            words = self._split(stretch)
             cacheable = max(map(len, words), default=0) <= _LONGEST_CACHED_WORD
             yield np.frombuffer(b"".join(map(self._recent_words if cacheable else self._any_word, words)), np.int32)
 
+    def _split(self, stretch: str) -> list[str]:
+        """Normalize a stretch and cut it into words.
+
+        Python and the ``tokenizers`` library follow different editions of Unicode. So if a character is
+        newer than edition 3.2, the library's own tables decide what is a letter and how marks combine.
+        """
+        if "Cn" in map(unicodedata.ucd_3_2_0.category, set(_BEYOND_LATIN_1.findall(stretch))):
+            normalizer, splitter = self._unicode_tables.normalizer, self._unicode_tables.pre_tokenizer
+            stretch = normalizer.normalize_str(stretch) if normalizer else stretch
+            return [stretch[start:end] for _, (start, end) in splitter.pre_tokenize_str(stretch)]
+        for normalize in self._normalizers:
+            stretch = normalize(stretch)
+        return self._words.findall(stretch)
+
     def _any_word(self, word: str) -> bytes:
         return (self._recent_words if len(word) <= _LONGEST_CACHED_WORD else self._encode_word)(word)
 
