@@ -37,13 +37,13 @@ def hospitals_seen(reader: Warehouse | Tables) -> list[str]:
 
 def test_readers_see_the_old_warehouse_or_the_new_one(spark, warehouse):
     warehouse.fill(tables_of(spark, "old"))
-    early_reader, rival, new = Tables(spark, warehouse.path), warehouse.reopened(), tables_of(spark, "new")
+    early_reader, rival, new = Tables(spark, warehouse.path), warehouse.pinned(), tables_of(spark, "new")
     assert early_reader.hospitals.count() == 1
 
     failing = new["quality_ratings"].withColumn("quality_score", F.raise_error("lost").cast("int"))
     with pytest.raises(Exception, match="lost"):
         warehouse.fill(new | {"quality_ratings": failing})
-    assert hospitals_seen(warehouse.reopened()) == ["old"] * 3
+    assert hospitals_seen(warehouse) == ["old"] * 3
 
     warehouse.fill(new)
     assert (hospitals_seen(early_reader), hospitals_seen(early_reader.reopened())) == (["old"] * 3, ["new"] * 3)
@@ -86,7 +86,7 @@ def test_one_offending_row_refuses_the_whole_append(spark, tmp_path):
         guarded.append({"hospitals": hospitals, "weekly_beds": weekly})
     broken = dict(tuples(refusal.value.offenders["weekly_beds"], "row_id", "broken_rules"))
     assert broken == {number: rules for number, (_, rules) in enumerate(offered, 1) if rules}
-    assert hospitals_seen(guarded.reopened()) == ["old"] * 3
+    assert hospitals_seen(guarded) == ["old"] * 3
 
     guarded.append({"hospitals": hospitals, "weekly_beds": weekly.where("row_id = 1")})
     guarded.append({"weekly_beds": weekly.where("row_id = 2")})

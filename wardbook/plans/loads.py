@@ -60,7 +60,7 @@ def load_rating_file(warehouse: Warehouse, snapshot_date: dt.date | str, path: s
 
 def load_files(warehouse: Warehouse, feed: Feed, sources: Sequence[csv.CsvFile], **switches: bool) -> Load:
     """Load CSV files of one feed. Their file ids follow on from those in the warehouse's log."""
-    warehouse.require(HOSPITALS, feed.facts)
+    warehouse = warehouse.require(HOSPITALS, feed.facts)
     with scratch_folder(warehouse.spark, "csv") as folder:
         files, records = csv.read_csv(warehouse.spark, feed, sources, csv.next_file_id(warehouse.load_log), folder)
         return load_csv_text(warehouse, feed, files, records, **switches)
@@ -89,7 +89,7 @@ def load_feed(
     ``corrections`` lets a later file overwrite facts that are already stored. A load that is a job's
     ``step`` is logged once, with the facts that it inserted, however often it has to be tried.
     """
-    warehouse.require(HOSPITALS, feed.facts)
+    warehouse = warehouse.require(HOSPITALS, feed.facts)
     with screen(feed, rows, deliveries, every_week=every_week) as batch:
         with meanwhile(warehouse.spark, lambda: warehouse.upsert_hospitals(batch.hospital_changes)) as hospitals_done:
             if corrections:
@@ -114,7 +114,7 @@ def load_feeds(
     def insert_facts(batch: Batch) -> DataFrame:
         return warehouse.insert_facts(batch.feed.facts, batch.first_offers, batch.dates)
 
-    warehouse.require(HOSPITALS, *[feed.facts for feed in rows])
+    warehouse = warehouse.require(HOSPITALS, *[feed.facts for feed in rows])
     with screened(warehouse, rows, deliveries) as batches:
         warehouse.upsert_hospitals(*[batch.hospital_changes for batch in batches])
         if should_stop():
@@ -127,7 +127,7 @@ def load_hospitals(
     warehouse: Warehouse, rows: Mapping[Feed, DataFrame], deliveries: DataFrame | None = None, step: Step | None = None
 ) -> DataFrame:
     """Validate the feeds' files and merge only their hospital columns. Returns the report."""
-    warehouse.require(HOSPITALS)
+    warehouse = warehouse.require(HOSPITALS)
     with screened(warehouse, rows, deliveries, carry=()) as batches:
         warehouse.upsert_hospitals(*[batch.hospital_changes for batch in batches])
         return warehouse.log(stack(map(file_report, batches)), step)

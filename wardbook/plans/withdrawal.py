@@ -25,7 +25,7 @@ def withdraw_files(warehouse: Warehouse, inputs: Tables, file_ids: Collection[in
     Facts that the files kept out take over, and hospitals get back the values that the files overwrote.
     Facts go first, so none outlives its hospital. A withdrawal that stopped is finished by repeating it.
     """
-    warehouse.require(*STORED_TABLES)
+    warehouse = warehouse.require(*STORED_TABLES)
     hospitals = warehouse.table(HOSPITALS)
     withdrawn = sorted({*file_ids, *hospitals.version.notes.get("withdrawn_files", [])})
     is_withdrawn = F.col("file_id").isin(withdrawn)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import copy
 import datetime as dt
 from collections.abc import Callable, Collection, Mapping
 from typing import TypeVar
@@ -39,8 +40,8 @@ class ConstraintError(Exception):
 class Warehouse:
     """The stored tables under one folder. Every change to a table is all or nothing.
 
-    The object stays with the generation of tables that it found or that it filled, so it never shows old
-    and new ones mixed. Beside its declared columns, a fact row keeps the ``file_id`` that it came from.
+    Each call sees the latest tables, so a job that uses several of them works on a :meth:`pinned` warehouse.
+    Beside its declared columns, a fact row keeps the ``file_id`` of the file that it came from.
 
     With ``enforce``, :meth:`fill`, :meth:`adopt` and :meth:`append` refuse rows that break a constraint.
     The feed loads need no such gate: screening leaves them only valid rows.
@@ -50,11 +51,17 @@ class Warehouse:
         self.spark = spark
         self.path = str(path)
         self.enforce = enforce
-        self.generation = Generation.current(spark, self.path)
+        self._pinned: Generation | None = None
 
-    def reopened(self) -> Warehouse:
-        """The warehouse as a new reader finds it."""
-        return Warehouse(self.spark, self.path, enforce=self.enforce)
+    @property
+    def generation(self) -> Generation:
+        return self._pinned or Generation.current(self.spark, self.path)
+
+    def pinned(self, generation: Generation | None = None) -> Warehouse:
+        """The warehouse held to one generation, by default the present one, whatever replaces it meanwhile."""
+        held = copy.copy(self)
+        held._pinned = generation or self.generation
+        return held
 
     def table(self, spec: TableSpec, before_commit: Callable[[], object] = lambda: None) -> Table:
         return Table(self.spark, f"{self.generation.folder}/{spec.name}", spec.date_column, before_commit)
@@ -71,11 +78,13 @@ class Warehouse:
     def read(self, spec: TableSpec, dates: Collection[dt.date] | None = None) -> DataFrame:
         return self.table(spec).read(dates).select(*spec.columns)
 
-    def require(self, *specs: TableSpec) -> None:
-        """Fail now, and not after a long scan, if any of the tables is absent."""
-        absent = [spec.name for spec in specs if not self.table(spec).exists]
+    def require(self, *specs: TableSpec) -> Warehouse:
+        """Pin the warehouse for a job. Fail now, and not after a long scan, if any of its tables is absent."""
+        held = self.pinned()
+        absent = [spec.name for spec in specs if not held.table(spec).exists]
         if absent:
             raise FileNotFoundError(f"The warehouse at {self.path} has no table {absent[0]}; create it first.")
+        return held
 
     def create(self, replace: bool = False) -> None:
         """Create the tables that don't exist, empty. With ``replace``, start over with three empty tables."""
@@ -102,12 +111,13 @@ class Warehouse:
         if self.enforce:
             contents = {spec.name: materialize(contents[spec.name]) for spec in STORED_TABLES}
             self._admit(contents, adding=False)
-        draft = self.generation.successor()
-        for spec in STORED_TABLES:
-            table = Table(self.spark, f"{draft.folder}/{spec.name}", spec.date_column)
-            table.overwrite(_as_written(spec, contents[spec.name].select(*spec.columns)))
-        draft.commit()
-        self.generation = draft
+        draft = self.pinned(self.generation.successor())
+
+        def write(spec: TableSpec) -> None:
+            draft.table(spec).overwrite(_as_written(spec, contents[spec.name].select(*spec.columns)))
+
+        run_together(self.spark, write, STORED_TABLES)
+        draft.generation.commit()
 
     def append(self, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Add rows to the named tables, hospitals first, and return them as written, with any extra columns.
@@ -115,10 +125,10 @@ class Warehouse:
         Facts come without ids. They get negative ones below all stored ids, which no load hands out.
         """
         specs = [spec for spec in STORED_TABLES if spec.name in contents]
-        self.require(HOSPITALS, *specs)
+        target = self.require(HOSPITALS, *specs)
 
         def add(spec: TableSpec, rows: DataFrame) -> DataFrame:
-            table = self.table(spec)
+            table = target.table(spec)
             if spec.date_column:
                 lowest = table.read().agg(F.least(F.min("id"), F.lit(0))).first()[0]
                 rows = rows.withColumn("id", lowest - 1 - F.monotonically_increasing_id())
@@ -128,7 +138,7 @@ class Warehouse:
         with scratch_folder(self.spark, "offers") as folder:
             offers = {spec.name: materialize(contents[spec.name], folder) for spec in specs}
             if self.enforce:
-                self._admit(offers, adding=True)
+                target._admit(offers, adding=True)
             return {spec.name: add(spec, offers[spec.name]) for spec in specs}
 
     def upsert_hospitals(self, *changes: DataFrame) -> None:

@@ -30,7 +30,7 @@ def start_capacity_load(
     """Keep the hospital and weekly tables current. The load log records every file."""
 
     def load(batch: DataFrame, step: Step) -> None:
-        load_feed(warehouse.reopened(), CAPACITY, batch, step=step)
+        load_feed(warehouse, CAPACITY, batch, step=step)
 
     return run_batches(capacity.select(*CAPACITY.used_columns), load, folder, every)
 
@@ -41,7 +41,7 @@ def start_rating_load(
     """Keep the hospital and rating tables current, and with them :func:`current_ratings`."""
 
     def load(batch: DataFrame, step: Step) -> None:
-        target = warehouse.reopened()
+        target = warehouse.pinned()
         dates = load_feed(target, RATING, batch, _file_details(deliveries), step=step).dates
         history = first_per_key(target.read(QUALITY_RATINGS), QUALITY_RATINGS.key, "id")
         current = current_ratings(target)
@@ -73,7 +73,7 @@ def start_hospital_upserts(
 
     def load(batch: DataFrame, step: Step) -> None:
         parts = {feed: batch.where(F.col("feed") == feed.name).select(*feed.used_columns) for feed in FEEDS}
-        load_hospitals(warehouse.reopened(), parts, _file_details(deliveries), step)
+        load_hospitals(warehouse, parts, _file_details(deliveries), step)
 
     return run_batches(both, load, folder, every)
 
