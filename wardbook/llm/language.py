@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import find, pack, run_sums, structs
-from wardbook.llm.texts import Texts, shards, text_function
+from wardbook.llm.texts import SHARD_BYTES, Texts, text_function
 from wardbook.llm.workers import ship_package
 from wardbook.operators.lookup import join_lookup
 from wardbook.scratch import materialize, scratch_folder
@@ -80,9 +80,12 @@ class LanguageModels:
 
     def code_lengths(self, texts: Texts) -> np.ndarray:
         """The bits of each whole text (columns) in each language (rows)."""
-        encoded = pa.array(_grams(texts, self.order)).dictionary_encode()
-        grams, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        return np.array([run_sums(tree.code_lengths(grams)[places], texts.offsets) for tree in self.trees.values()])
+        bits = np.zeros((len(self.trees), len(texts)))
+        for grams, offsets in _grams(texts, self.order):
+            encoded = pa.array(grams).dictionary_encode()
+            distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            bits += [run_sums(tree.code_lengths(distinct)[places], offsets) for tree in self.trees.values()]
+        return bits
 
     def predict(self, texts: Texts) -> pa.StructArray:
         if not self.trees:
@@ -115,8 +118,8 @@ def train_languages(
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch["lang"].unique():
-                for texts in shards(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                    grams, counts = np.unique(_grams(texts, order), return_counts=True)
+                for stretch, _ in _grams(Texts.of(batch["text"].filter(pc.equal(batch["lang"], lang))), order):
+                    grams, counts = np.unique(stretch, return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
     ship_package(labeled.sparkSession)
@@ -169,14 +172,19 @@ def _choose_sample(usable: DataFrame, sample_texts: int, sample_bytes: int) -> D
     return running.where(F.col("bytes_before") < sample_bytes).select("lang", "digest")
 
 
-def _grams(texts: Texts, order: int) -> np.ndarray:
-    """Each byte with the ``order`` bytes before it. 0xFF, which UTF-8 never uses, precedes a text."""
+def _grams(texts: Texts, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each byte with the ``order`` bytes before it, in stretches of bounded size, and the texts' offsets in each.
+
+    0xFF, which UTF-8 never uses, precedes a text.
+    """
     windows = np.ndarray(len(texts.data), ">i8", bytes(7) + texts.data + bytes(1), strides=(1,))
-    grams = _last_bytes(windows, order + 1)
     lengths = np.diff(texts.offsets)
-    for position in range(order):
-        grams[texts.offsets[:-1][lengths > position] + position] |= 256 ** (order + 1) - 256 ** (position + 1)
-    return grams
+    for start in range(0, len(windows), SHARD_BYTES):
+        grams, offsets = _last_bytes(windows[start : start + SHARD_BYTES], order + 1), texts.offsets - start
+        for position in range(order):
+            early = offsets[:-1][lengths > position] + position
+            grams[early[(early >= 0) & (early < len(grams))]] |= 256 ** (order + 1) - 256 ** (position + 1)
+        yield grams, offsets.clip(0, len(grams))
 
 
 def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
