@@ -23,8 +23,8 @@ from wardbook.operators.lookup import join_lookup
 from wardbook.scratch import materialize, scratch_folder
 
 _SEED = 42
-# Counting the votes takes 64 integers for each word, so the shards are kept small.
-_SHARD_BYTES = 128 << 10
+# The votes are counted in 64 passes over a shard's hashes, which should stay in the processor's cache.
+_SHARD_BYTES = 256 << 10
 
 
 def near_duplicates(documents: DataFrame, *, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -55,11 +55,14 @@ def fingerprints(texts: Texts, shingle_words: int) -> pa.Int64Array:
     lengths = np.minimum(words.counts, shingle_words)
     counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
     first = ranges(words.offsets[:-1], counts)
-    bounds = zip(word_starts[first].tolist(), (word_starts[first + np.repeat(lengths, counts)] - 1).tolist())
-    hashes = np.array([xxh64_intdigest(spaced[start:end], _SEED) for start, end in bounds], np.uint64)
-
-    votes = run_sums(np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64), offsets_of(counts), np.int32)
-    return pa.array(np.packbits(votes > counts[:, None] // 2).view(np.int64))
+    bounds = zip(word_starts[first].data, (word_starts[first + np.repeat(lengths, counts)] - 1).data)
+    hashes = np.fromiter((xxh64_intdigest(spaced[start:end], _SEED) for start, end in bounds), np.uint64, len(first))
+
+    offsets, result = offsets_of(counts), np.zeros(len(texts), np.int64)
+    for bit in range(64):
+        votes = run_sums(hashes.view(np.int64) >> bit & 1, offsets)
+        result |= (2 * votes > counts).astype(np.int64) << bit
+    return pa.array(result)
 
 
 def _components(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
