@@ -22,7 +22,9 @@ from wardbook.scratch import materialize
 # In a shard's index, 0 ends the shard, 1 ends a document, and the words follow.
 _DOCUMENT_END, _FIRST_WORD = 1, 2
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
-_OVERLAP = "n_words long, items array<string>, spans array<struct<first_word long, end_word long, start long, end long>>"
+_OVERLAP = (
+    "n_words long, items array<string>, spans array<struct<first_word long, end_word long, start long, end long>>"
+)
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class Benchmark:
 
 
 def find_contamination(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """For each row: ``doc_id``, ``n_words``, the ids of the ``items`` found, sorted as text, and the ``spans`` to remove.
+    """For each row: ``doc_id``, ``n_words``, the ``items`` found, sorted as text, and the ``spans`` to remove.
 
     Occurrences that overlap or touch are one span, given in words (``first_word``, ``end_word``) and in code
     points (``start``, ``end``), from 0 and without the end. A null text has no words. Repeated rows are repeated.

@@ -126,7 +126,8 @@ def _trusted_instances(edges: DataFrame, bootstrap: Bootstrap, folder: Temporary
     for _ in range(bootstrap.iterations):
         patterns = join_lookup(links, instances, ["value"], "left").groupBy("pattern").agg(confidence)
         extracted = join_lookup(links, patterns.where(F.col("confidence") >= bootstrap.min_confidence), ["pattern"])
-        best = seeds.unionByName(extracted.drop("pattern")).groupBy("value").agg(F.max("confidence").alias("confidence"))
+        vouched = seeds.unionByName(extracted.drop("pattern"))
+        best = vouched.groupBy("value").agg(F.max("confidence").alias("confidence"))
         instances = materialize(best, folder)
     return instances
 
@@ -161,7 +162,8 @@ def _matches(documents: DataFrame) -> DataFrame:
     scans = promising.select("document", F.posexplode(F.array(*map(scan, _FORMS))).alias("form", "scan"))
     following = F.slice("scan.gaps", 2, F.size("scan.values")).alias("following")
     sides = scans.select("document", "form", "scan.values", "scan.gaps", following)
-    rows = sides.select("document", "form", F.posexplode(F.arrays_zip("values", "gaps", "following")).alias("number", "at"))
+    numbered = F.posexplode(F.arrays_zip("values", "gaps", "following")).alias("number", "at")
+    rows = sides.select("document", "form", numbered)
     matches = rows.where("at.values IS NOT NULL").select(
         "document",
         "form",

@@ -62,7 +62,7 @@ def _token_lengths(merges: Sequence[Merge]) -> dict[int, int]:
     lengths: dict[int, int] = {}
     for left, right, merged in merges:
         if merged in lengths:
-            raise ValueError(f"Token {merged} is made twice, or after its first use, so no lookahead is known to suffice.")
+            raise ValueError(f"Token {merged} is made twice or after its first use, so no lookahead is known.")
         lengths[merged] = lengths.setdefault(left, 1) + lengths.setdefault(right, 1)
     return lengths
 
