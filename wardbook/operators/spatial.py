@@ -12,7 +12,7 @@ There is one equi-join per level, in which a key has only a box's few children a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from wardbook.functions import geo
 from wardbook.scratch import materialize
 
 # A box has 2 ** bits children. Narrow boxes prune best, but the nearest search sorts at every level.
-_NEAREST_BITS, _RADIUS_BITS = 4, 2
+_NEAREST_BITS, _RADIUS_BITS = 4, 3
 _AXES = ("x", "y", "z")
 _ROW_BITS = 33  # monotonically_increasing_id keeps the task's number above this many bits.
 
@@ -47,11 +47,13 @@ def nearest(probes: DataFrame, targets: DataFrame, label: str, tie_km: float) ->
     boxes = _Boxes(targets, _NEAREST_BITS, **{label: F.min(label)})
     same_probe = Window.partitionBy("spot")
     # Any box's sample is a real target, so it bounds how far away the nearest one can be.
-    in_reach = F.col("closest") <= F.col("reach") + 2 * tie_km
+    reach = F.col("reach") + 2 * tie_km
+    measured = {"closest": boxes.closest, "to_sample": boxes.to_sample}
     found = _as_probes(materialize(probes)).withColumn("reach", F.lit(math.inf))
     for level in boxes.levels:
-        found = boxes.open(found, level).where(in_reach)
-        found = found.withColumn("reach", F.least("reach", F.min("to_sample").over(same_probe))).where(in_reach)
+        found = boxes.open(found, level, boxes.closest <= reach).withColumns(measured)
+        found = found.withColumn("reach", F.least("reach", F.min("to_sample").over(same_probe)))
+        found = found.where(F.col("closest") <= reach)
     distance = geo.great_circle_km([F.col(axis) for axis in _AXES], [F.col(f"sample_{axis}") for axis in _AXES])
     return (
         found.withColumn("distance_km", distance)
@@ -64,9 +66,10 @@ def nearest(probes: DataFrame, targets: DataFrame, label: str, tie_km: float) ->
 
 def sum_within(spots: DataFrame, km: float, columns: Sequence[str]) -> DataFrame:
     """For each ``spot``, the sums of ``columns`` over all spots at most ``km`` away, itself included."""
-    boxes, radius = _Boxes(spots, _RADIUS_BITS, **{name: F.sum(name) for name in columns}), geo.chord_km(km)
-    found = boxes.search(relevant=F.col("closest") <= radius, settled=F.col("farthest") <= radius, sums=columns)
-    return found.select("spot", *columns)
+    sums = {name: F.sum(name) for name in columns}
+    boxes, radius = _Boxes(spots, _RADIUS_BITS, **sums), geo.chord_km(km)
+    inside = boxes.search(relevant=boxes.closest <= radius, settled=boxes.farthest <= radius, columns=columns)
+    return inside.groupBy("spot").agg(*[figure.alias(name) for name, figure in sums.items()])
 
 
 def patch_links(spots: DataFrame, km: float) -> DataFrame:
@@ -78,15 +81,19 @@ def patch_links(spots: DataFrame, km: float) -> DataFrame:
     boxes, radius = _Boxes(spots, _RADIUS_BITS, first_spot=F.min("spot"), last_spot=F.max("spot")), geo.chord_km(km)
     own, first, last = (geo.patch_code(F.col(name), km) for name in ("spot", "first_spot", "last_spot"))
     touching = boxes.search(
-        relevant=(last > own) & (F.col("closest") <= radius),
-        settled=(first == last) & (F.col("to_sample") <= radius),
-        labels={"b": last},
+        relevant=(last > own) & (boxes.closest <= radius),
+        settled=(first == last) & (boxes.to_sample <= radius),
+        columns=["last_spot"],
     )
-    return touching.select(own.alias("a"), "b")
+    return touching.select(own.alias("a"), last.alias("b"))
 
 
 class _Boxes:
-    """Spots summed up into nested boxes. Level 0 holds the spots themselves."""
+    """Spots summed up into nested boxes. Level 0 holds the spots themselves.
+
+    For a probe joined with a box, no spot of the box is nearer than its ``closest`` face or beyond its
+    ``farthest`` corner, and one lies at ``to_sample``; all are straight-line kilometers.
+    """
 
     def __init__(self, spots: DataFrame, bits: int, **summaries: Column) -> None:
         self.spots = materialize(spots.orderBy("spot").withColumn("sorted_id", F.monotonically_increasing_id()))
@@ -111,51 +118,45 @@ class _Boxes:
         def distance(along: Callable[[Column, Column], Column]) -> Column:
             return geo.length(along(F.abs(F.col(f"middle_{a}") - F.col(a)), F.col(f"half_{a}")) for a in _AXES)
 
-        self._measures = {
-            "closest": distance(lambda to_middle, half: F.greatest(to_middle - half, F.lit(0.0))),
-            "farthest": distance(lambda to_middle, half: to_middle + half),
-            "to_sample": geo.length(F.col(f"sample_{axis}") - F.col(axis) for axis in _AXES),
-        }
-
-    def open(self, probes: DataFrame, level: int, how: str = "inner") -> DataFrame:
-        """Replace each probe's box by the boxes of ``level`` that it holds, and measure them.
+        self.closest = distance(lambda to_middle, half: F.greatest(to_middle - half, F.lit(0.0)))
+        self.farthest = distance(lambda to_middle, half: to_middle + half)
+        self.to_sample = geo.length(F.col(f"sample_{axis}") - F.col(axis) for axis in _AXES)
 
-        No spot of a box is nearer than its ``closest`` face or beyond its ``farthest`` corner, and one
-        lies at ``to_sample``; all are straight-line kilometers.
-        """
+    def open(self, probes: DataFrame, level: int, relevant: Column, how: str = "inner") -> DataFrame:
+        """Replace each probe's box by the ``relevant`` boxes of ``level`` that it holds."""
         boxes = self._boxes.where(F.col("level") == level).drop("level")
         if level == self.levels[0]:
             top = F.sequence(F.lit(0), F.lit(self._last_rank >> (level * self._bits)))
-            pairs = probes.withColumn("box", F.explode(top)).join(boxes, "box")
-        else:
-            outer = probes.withColumnRenamed("box", "outer_box").drop(*boxes.columns)
-            pairs = outer.join(boxes, F.col("outer_box") == F.shiftright("box", self._bits), how).drop("outer_box")
-        return pairs.withColumns(self._measures)
-
-    def search(
-        self, relevant: Column, settled: Column, sums: Sequence[str] = (), labels: Mapping[str, Column] | None = None
-    ) -> DataFrame:
-        """For each spot and value of the ``labels``, the ``sums`` over the ``relevant`` boxes that are ``settled``.
-
-        Other relevant boxes are opened. In one descent, a spot carries along what it has settled so far,
-        summed up under a negative number that no box has.
+            return probes.withColumn("box", F.explode(top)).join(boxes, "box").where(relevant)
+        outer = probes.withColumnRenamed("box", "outer_box").drop(*boxes.columns)
+        is_child = F.col("outer_box") == F.shiftright("box", self._bits)
+        return outer.join(boxes, is_child & relevant, how).drop("outer_box")
+
+    def search(self, relevant: Column, settled: Column, columns: Sequence[str]) -> DataFrame:
+        """Each ``spot`` with the ``columns`` of the ``relevant`` boxes that are ``settled`` without opening them.
+
+        It is one descent. A settled row rides along under a negative number, which no box has.
         """
-        values = {name: F.col(name) for name in sums} | dict(labels or {})
-        carried, totals = F.col("box").isNull(), [F.sum(f"found_{name}").alias(f"found_{name}") for name in sums]
-        outcome = {"box": F.when(carried | settled, -1 - F.col("spot")).otherwise(F.col("box"))}
-        for name, value in values.items():
-            outcome[f"found_{name}"] = F.when(carried, F.col(f"found_{name}")).when(settled, value)
-
-        keys = ["spot", *_AXES, "box", *[f"found_{name}" for name in labels or {}]]
-        rows = _as_probes(self.spots).withColumns({f"found_{name}": F.lit(None) for name in values})
+        found = {f"found_{name}": name for name in columns}
+        is_settled = F.col("box").isNotNull() & settled
+        outcome = {name: F.when(F.col("is_settled"), F.col(own)).otherwise(F.col(name)) for name, own in found.items()}
+        outcome["box"] = F.when(F.col("is_settled") | F.col("is_found"), -1 - F.col("spot")).otherwise(F.col("box"))
+        outcome["is_found"] = F.col("is_settled") | F.col("is_found")
+
+        rows = _as_probes(self.spots).withColumns({**dict.fromkeys(found, F.lit(None)), "is_found": F.lit(False)})
         for level in self.levels:
-            rows = self.open(rows, level, "left").where(carried | relevant).withColumns(outcome)
-            rows = rows.groupBy(*keys).agg(*totals) if totals else rows.select(*keys).distinct()
-        return rows.withColumnsRenamed({f"found_{name}": name for name in values})
+            pairs = self.open(rows, level, relevant, "left").where(F.col("box").isNotNull() | F.col("is_found"))
+            rows = pairs.withColumn("is_settled", is_settled).withColumns(outcome).select("spot", *_AXES, *outcome)
+            # This merges no partitions. It ends the generated method, which would grow too large to be compiled.
+            rows = rows.coalesce(_partitions(rows))
+        return rows.where("is_found").select("spot", *found).withColumnsRenamed(found)
 
 
 def _as_probes(spots: DataFrame) -> DataFrame:
     # A probe is a few bytes and much work, so Spark mustn't merge the session's partitions for being small.
     # The spots must be a written table, or Spark may reuse the shuffle that made them instead.
-    partitions = int(spots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return spots.select("spot", *_AXES).repartition(partitions, "spot")
+    return spots.select("spot", *_AXES).repartition(_partitions(spots), "spot")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
