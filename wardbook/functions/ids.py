@@ -22,13 +22,16 @@ def free_id_offset(facts: DataFrame, date_column: str) -> int:
     """What to add to derived ids so that none can equal an id that ``facts`` got elsewhere.
 
     The 64-bit range holds about 92,000 blocks of ``ID_SPAN`` ids. This picks the first in which
-    every id follows from its row's key, so at most that many numbers are collected.
+    every id follows from its row's key, so at most that many numbers are collected. Ids from a counter
+    cost no scan: one row rules out the first block, and Parquet's statistics show that the rest are empty.
     """
     row_id = F.col("id")
-    is_derived = (row_id % ID_SPAN).eqNullSafe(fact_id(F.col("hospital_id"), F.col(date_column)))
-    foreign = facts.where((row_id >= 0) & ~is_derived)
-    taken = set(foreign.agg(F.collect_set(F.expr(f"id div {ID_SPAN}"))).first()[0])
-    for block in range(_GREATEST_BLOCK + 1):
+    foreign = facts.where(~(row_id % ID_SPAN).eqNullSafe(fact_id(F.col("hospital_id"), F.col(date_column))))
+    if foreign.where(row_id.between(0, ID_SPAN - 1)).isEmpty():
+        return 0
+    higher = foreign.where(row_id >= ID_SPAN)
+    taken = set() if higher.isEmpty() else set(higher.agg(F.collect_set(F.expr(f"id div {ID_SPAN}"))).first()[0])
+    for block in range(1, _GREATEST_BLOCK + 1):
         if block not in taken:
             return block * ID_SPAN
     raise ValueError("The stored ids leave no free range; copy the table with derived ids first.")
