@@ -170,12 +170,13 @@ def test_peer_groups_are_tight_and_settled(spark, data_dir, scale):
 @pytest.mark.parametrize("profiles", [1, 4])
 def test_all_five_peer_groups_are_used_although_hospitals_are_equal(spark, profiles):
     weekly = [
-        weekly_row(f"{n:06d}", friday(week), adult_beds=beds * (1 + n % profiles), adult_bed_occupied=5, beds_covid=covid)
+        weekly_row(f"{n}", friday(week), adult_beds=beds * (1 + n % profiles), adult_bed_occupied=5, beds_covid=covid)
         for n in range(60)
         for week, (beds, covid) in enumerate([(10, 1), (30, 3), (0, 9), (50, None)])
     ]
     rows = table(comparison.peer_groups(frame(spark, WEEKLY_BEDS, weekly)).orderBy("hospital_id"))
-    assert sorted(set(rows.peer_group)) == [1, 2, 3, 4, 5] and (rows.groupby("peer_group").log_beds.nunique() == 1).all()
+    assert sorted(set(rows.peer_group)) == [1, 2, 3, 4, 5]
+    assert (rows.groupby("peer_group").log_beds.nunique() == 1).all()
     assert tuple(rows.iloc[0, 1:4]) == pytest.approx((np.log(20), 10 / 40, 4 / 40))
 
 

@@ -128,7 +128,11 @@ def test_a_running_stream_loads_deliveries_as_they_are_moved_in(spark, landed, t
 
 @pytest.mark.parametrize(
     ("start", "feeds"),
-    [(loads.start_capacity_load, [CAPACITY]), (loads.start_rating_load, [RATING]), (loads.start_hospital_upserts, FEEDS)],
+    [
+        (loads.start_capacity_load, [CAPACITY]),
+        (loads.start_rating_load, [RATING]),
+        (loads.start_hospital_upserts, FEEDS),
+    ],
 )
 def test_a_stop_before_or_after_the_log_s_commit_leaves_the_same_log(landed, tmp_path, crashing, start, feeds):
     def log_after(run: str, wrap) -> list[tuple]:

@@ -42,7 +42,12 @@ def placed(hospital: str, latitude, longitude, **columns) -> dict:
 def test_a_state_s_trend_averages_27_days_and_compares_matched_hospitals(run):
     weekly = series("a", "beds_covid", {0: 10, 1: 20, 3: 30, 4: 50}) + series("b", "beds_covid", {1: 4, 3: None, 4: 1})
     found = run(analyses.state_covid_trend, hospitals=[{"id": "a"}, {"id": "b"}], weekly_beds=weekly)
-    expected = [(0, 10.0, 10.0, 0, None), (1, 24.0, 17.0, 1, 10.0), (3, 30.0, 64 / 3, 0, None), (4, 51.0, 35.0, 1, 20.0)]
+    expected = [
+        (0, 10.0, 10.0, 0, None),
+        (1, 24.0, 17.0, 1, 10.0),
+        (3, 30.0, 64 / 3, 0, None),
+        (4, 51.0, 35.0, 1, 20.0),
+    ]
     assert_same_rows(found, [(None, friday(week), *figures) for week, *figures in expected])
 
 
@@ -95,7 +100,8 @@ def test_outliers_lie_strictly_beyond_three_times_an_even_count_s_median(run):
 
 def test_the_rollup_tells_a_null_state_from_the_nation(run):
     hospitals = [{"id": "a", "state": "AL", "fips": "1"}, {"id": "b", "state": "AL"}, {"id": "c"}]
-    weekly = [beds("a", WEEK, 10, 5, icu_beds=2), beds("b", WEEK, 30, None), beds("c", WEEK, 0, 0), beds("x", WEEK, 7, 7)]
+    weekly = [beds("a", WEEK, 10, 5, icu_beds=2), beds("b", WEEK, 30, None), beds("c", WEEK, 0, 0)]
+    weekly += [beds("orphan", WEEK, 7, 7)]
     expected = [
         ("county", "AL", "1", 1, 10.0, 2.0, None, 0.5),
         ("county", "AL", None, 1, 30.0, None, None, None),
@@ -104,12 +110,14 @@ def test_the_rollup_tells_a_null_state_from_the_nation(run):
         ("state", None, None, 1, 0.0, None, None, None),
         ("nation", None, None, 3, 40.0, 2.0, None, 0.5),
     ]
-    assert_same_rows(run(analyses.capacity_rollup, hospitals=hospitals, weekly_beds=weekly).drop("collection_week"), expected)
+    found = run(analyses.capacity_rollup, hospitals=hospitals, weekly_beds=weekly)
+    assert_same_rows(found.drop("collection_week"), expected)
 
 
 def test_occupancy_by_profile_weighs_by_beds_and_takes_an_unknown_flag_as_no(run):
     hospitals = [{"id": "a", "type_of_hospital": "acute", "emergency_service": False}, {"id": "b"}]
-    weekly = [beds("a", friday(0), 10, 1), beds("a", friday(1), 30, 9), beds("b", friday(0), 10, 10), beds("b", WEEK, 5, None)]
+    weekly = [beds("a", friday(0), 10, 1), beds("a", friday(1), 30, 9)]
+    weekly += [beds("b", friday(0), 10, 10), beds("b", WEEK, 5, None)]
     expected = [
         (2022, "type_of_hospital", "acute", 1, 2, 0.25),
         (2022, "type_of_hospital", None, 1, 1, 1.0),
@@ -121,7 +129,8 @@ def test_occupancy_by_profile_weighs_by_beds_and_takes_an_unknown_flag_as_no(run
 
 def test_each_week_takes_the_rating_from_strictly_before_it(run):
     ratings = [stored_rating("a", friday(0), 2), stored_rating("a", friday(1), 4), stored_rating("b", friday(0), 2)]
-    weekly = [beds("a", friday(n), 10, n) for n in range(3)] + [beds("b", friday(1), 30, 29), beds("b", friday(2), 0, 0)]
+    weekly = [beds("a", friday(n), 10, n) for n in range(3)]
+    weekly += [beds("b", friday(1), 30, 29), beds("b", friday(2), 0, 0)]
     found = run(analyses.occupancy_by_rating_all_weeks, weekly_beds=weekly, quality_ratings=ratings)
     assert_same_rows(found, [(friday(1), 2, 2, 0.75), (friday(2), 4, 1, 0.2), (friday(2), 2, 1, None)])
 
@@ -135,7 +144,8 @@ def test_rating_transitions_bridge_skipped_snapshots(run):
 
 
 def test_a_hospital_without_state_or_zip_counts_only_under_all(run):
-    hospitals = [placed("a", 10, 20, state="AL", zip="1"), placed("b", 30, 60, emergency_service=True), placed("c", 5, None)]
+    hospitals = [placed("a", 10, 20, state="AL", zip="1"), placed("b", 30, 60, emergency_service=True)]
+    hospitals += [placed("c", 5, None)]
     alone = [(*choice, False, 1, 10.0, 20.0) for choice in [("AL", "1"), ("AL", None), (None, "1")]]
     expected = [*alone, (None, None, False, 2, 20.0, 40.0), (None, None, True, 1, 30.0, 60.0)]
     assert_same_rows(run(maps.map_centers, hospitals=hospitals), expected)
@@ -163,7 +173,8 @@ def test_a_campus_follows_chains_of_addresses_and_points(run):
 
 
 def test_spare_beds_count_within_20_km_which_is_0_17986_degrees(run):
-    hospitals = [placed("a", 0, 0), placed("b", 0, 0), placed("c", 0.1798, 0), placed("d", 0, 0.1799), placed("e", 91, 0)]
+    points = {"a": (0, 0), "b": (0, 0), "c": (0.1798, 0), "d": (0, 0.1799), "e": (91, 0)}
+    hospitals = [placed(name, *point) for name, point in points.items()]
     use = {"a": 9.5, "b": 12, "c": 7, "e": 0}
     weekly = [weekly_row(name, SELECTED_WEEK, icu_beds=10, icu_bed_occupied=used) for name, used in use.items()]
     expected = [("a", 0.5, 2, 1, 3.0), ("b", 0.0, 2, 1, 3.5), ("c", 3.0, 2, 0, 0.5), ("d", None, 0, 0, 0.0)]
@@ -215,7 +226,7 @@ def test_repeated_keys_and_unknown_hospitals_count_every_spelling_and_repeat(run
             capacity_row(1, "000002", WEEK),
             capacity_row(1, "12345", WEEK),
         ],
-        "rating_feed": [rating_row(3, "000002", "Not Available"), rating_row(4, "000001", "3"), rating_row(4, "000001", "3")],
+        "rating_feed": [rating_row(3, "000002", "Not Available"), *[rating_row(4, "000001", "3")] * 2],
     }
     repeated = [
         ("weekly_beds", "000001", day(WEEK), 3, 2, 1, False),

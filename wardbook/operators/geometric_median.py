@@ -50,7 +50,8 @@ def _trials(groups: DataFrame, snap: Column, centers: list[Column]) -> DataFrame
     """One row for each group and each distinct one of ``centers`` that is not null."""
     distinct = F.array_distinct(F.array_compact(F.array(*centers)))
     costs = [F.col("cost").alias("last_cost"), F.col("last_cost").alias("earlier_cost")]
-    trials = groups.select("group", "floor", *costs, snap.alias("snap"), F.posexplode(distinct).alias("trial", "center"))
+    numbered = F.posexplode(distinct).alias("trial", "center")
+    trials = groups.select("group", "floor", *costs, snap.alias("snap"), numbered)
     return trials.select("*", "center.*").drop("center")
 
 

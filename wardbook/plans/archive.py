@@ -51,7 +51,7 @@ def land_files(spark: SparkSession, folder: str, feed: Feed, sources: Sequence[c
 
 
 def archived_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the landed files: ``file_id``, ``line_number``, ``line_text`` and its ``record_number``, if known."""
+    """Every line of the landed files: ``file_id``, ``line_number``, ``line_text`` and any ``record_number``."""
     files, records = (Table(spark, f"{folder}/{spec.name}").read() for spec in (CSV_FILES, CSV_RECORDS))
     headers = files.select(
         "file_id",

@@ -210,7 +210,8 @@ def _join_lines(lines: DataFrame, folder: TemporaryFolder | None) -> DataFrame:
         }
     )
     shares_record = F.col("record_number").isNotNull() & (actual("continues") | goes_on)
-    in_order = F.sort_array(F.collect_list(F.struct("line_number", F.concat_ws("", "before", line, "after").alias("text"))))
+    with_ends = F.concat_ws("", "before", line, "after").alias("text")
+    in_order = F.sort_array(F.collect_list(F.struct("line_number", with_ends)))
     text = F.btrim(F.array_join(in_order["text"], ""), F.lit("\r\n"))
     joined = lines.where(shares_record).groupBy("uri", "record_number")
     joined = joined.agg(F.min("line_number").alias("line_number"), text.alias("record_text"))

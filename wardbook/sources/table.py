@@ -188,7 +188,9 @@ class Table:
 
     def _folders_of(self, batch: str) -> list[str]:
         date_column = self.version.date_column
-        return [f"{batch}/{name}" for name in (self._root / batch).names(f"{date_column}=*")] if date_column else [batch]
+        if date_column is None:
+            return [batch]
+        return [f"{batch}/{name}" for name in (self._root / batch).names(f"{date_column}=*")]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
