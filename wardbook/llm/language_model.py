@@ -25,6 +25,8 @@ from wardbook.llm.workers import ship_package
 from wardbook.scratch import materialize
 
 _TEXT_BYTES_PER_SEGMENT = 8 << 20
+# Scoring works beside the whole model, with some forty numbers for each token, so its shards are small.
+_SCORING_SHARD_BYTES = 768 << 10
 # The end token is spelled as a space, which no word can be.
 _END = word_hashes(pa.array([b" "]))[0]
 # What a segment knows of an n-gram: the filter's estimate and, for a single token, the exact count.
@@ -157,7 +159,9 @@ class _Segment:
 
     def __init__(self, bits: bytes = bytes(8), words: bytes = b"", word_counts: bytes = b"") -> None:
         self._filter = LogFrequencyFilter(np.frombuffer(bits, np.uint64))
-        self._words, self._word_counts = np.frombuffer(words, np.uint64), np.frombuffer(word_counts, np.int64)
+        self._words = np.frombuffer(words, np.uint64)
+        # The counts are as wide as the segment's most frequent word needs.
+        self._word_counts = np.frombuffer(word_counts, f"u{len(word_counts) // len(self._words) if words else 1}")
 
     @classmethod
     def build(cls, batches: Iterator[pa.RecordBatch], min_counts: Sequence[int], bits_per_entry: int) -> _Segment:
@@ -177,12 +181,15 @@ class _Segment:
             entries.append(_filter_keys(keys[counts >= least], length))
             entry_counts.append(counts[counts >= least])
         built = LogFrequencyFilter.of(np.concatenate(entries), np.concatenate(entry_counts), bits_per_entry)
-        return cls(built.words.tobytes(), *[array.tobytes() for array in totals[1]])
+        words, counts = totals[1]
+        narrowed = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        return cls(built.words.tobytes(), words.tobytes(), narrowed.tobytes())
 
     def as_columns(self) -> dict[str, list]:
         arrays = (self._filter.words, self._words, self._word_counts)
         row = {name: array.tobytes() for name, array in zip(self.CELLS, arrays)}
-        row |= {"tokens": self._word_counts.sum(), "distinct": len(self._words), "size": sum(map(len, row.values()))}
+        size = sum(map(len, row.values()))
+        row |= {"tokens": int(self._word_counts.sum()), "distinct": len(self._words), "size": size}
         return {name: [value] for name, value in row.items()}
 
     def answer(self, keys: np.ndarray, length: int) -> np.ndarray:
@@ -211,7 +218,7 @@ def _score_by_broadcast(documents: DataFrame, table: DataFrame, totals: Totals,
         questions = _Questions(texts, totals.order)
         return questions.scores([look_up(keys, length) for length, keys in enumerate(questions.keys, 1)], totals, prior)
 
-    scores = text_function(documents.sparkSession, score, _SCORES)("text")
+    scores = text_function(documents.sparkSession, score, _SCORES, _SCORING_SHARD_BYTES)("text")
     return documents.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
 
 

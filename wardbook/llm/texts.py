@@ -116,6 +116,8 @@ def text_function(
     """A column function from ``compute``, which gives one value for each text of a shard."""
 
     def over_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A reused worker would otherwise sit on the Arrow memory that its earlier tasks freed.
+        pa.default_memory_pool().release_unused()
         for batch in batches:
             yield from map(compute, shards(batch, shard_bytes))
 
