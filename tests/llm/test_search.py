@@ -46,6 +46,12 @@ def test_the_dual_search_is_exact(leaf_size, largest):
     assert sorted(found) == sorted(best_by_brute_force(dict(list(every.items())[:90]), every))
 
 
+def test_scores_beyond_64_bits_saturate():
+    ids, vectors = np.arange(4), np.array([[2**40], [2**40], [-(2**40)], [3]])
+    best = DualTreeSearch(CoverTree(ids[:1], vectors[:1]), CoverTree(ids, vectors), 3)
+    assert (best.ids.tolist(), best.scores.tolist()) == ([[1, 3, 2]], [[2**63 - 1, 3 * 2**40, 1 - 2**63]])
+
+
 def test_most_pairs_of_clustered_vectors_are_never_scored():
     ids, vectors = np.arange(8000), clustered(np.random.default_rng(2), 8000, 32)
     best = DualTreeSearch(CoverTree(ids[:2000], vectors[:2000]), CoverTree(ids, vectors), 5)
@@ -54,9 +60,8 @@ def test_most_pairs_of_clustered_vectors_are_never_scored():
 
 def test_odd_embeddings_are_quantized_or_left_out(spark, tmp_path, data_dir):
     usable = given_rows(data_dir, "embeddings")
-    usable += [(1000, [0.0] * 64), (1050, []), (-50, [-0.001, 3.5]), (1001, [2.0] * 70)]
-    unusable = [(1100, None), (1150, [1.0, None]), (1200, [math.nan]), (1250, [-math.inf])]
-    unusable += [(1300, [1e30]), (None, [9.0])]
+    usable += [(1000, [0.0] * 64), (1050, []), (-50, [-0.001, 3.5]), (1001, [2.0] * 70), (1300, [1e9, -1e9])]
+    unusable = [(1100, None), (1150, [1.0, None]), (1200, [math.nan]), (1250, [-math.inf]), (None, [9.0])]
     vectors = {vec_id: [math.floor(256 * float(np.float32(x))) for x in embedding] for vec_id, embedding in usable}
     result = queries.best_matching_embeddings(spark, write_tables(tmp_path, embeddings=usable + unusable + usable[:60]))
     assert_rows(result, best_by_brute_force({i: v for i, v in vectors.items() if i % 50 == 0}, vectors))

@@ -100,10 +100,13 @@ class DualTreeSearch:
         queries, data, k = self._queries, self._data, self._k
         for start in range(rows.start, rows.stop, _POINTS_AT_ONCE):
             some = slice(start, min(start + _POINTS_AT_ONCE, rows.stop))
+            rough = queries.points[some] @ data.points[members].T
             if self._doubles_suffice:
-                products = (queries.points[some] @ data.points[members].T).astype(np.int64)
+                products = rough.astype(np.int64)
             else:
+                # Integer sums wrap around, and so are exact whenever the result fits.
                 products = queries.vectors[some] @ data.vectors[members].T
+                products[rough >= 2.0**63], products[rough <= -(2.0**63)] = ~NO_SCORE, NO_SCORE + 1
             products[queries.ids[some, None] == data.ids[members]] = NO_SCORE
             self.scored += products.size
 

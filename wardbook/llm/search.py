@@ -17,9 +17,6 @@ from wardbook.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
 from wardbook.llm.workers import ship_package
 from wardbook.scratch import materialize
 
-# Vectors shorter than this have inner products that fit 64 bits.
-_MAX_NORM = 3e9
-
 
 def quantize(embedding: Column | str, scale: int = 256) -> Column:
     """``floor(scale * x)`` for each component, or null for a component that is null or not finite."""
@@ -31,8 +28,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, *,
 
     Both tables have an integer ``vec_id`` and a ``vector`` of integers; shorter vectors are padded with
     zeros. Ties go to the smaller id, and a query never finds its own id. Rows take no part if the id,
-    the vector or a component is null, or if the vector is so long that a score could overflow. Of
-    several rows with one id, that with the least vector counts.
+    the vector or a component is null. Of several rows with one id, that with the least vector counts.
+    A score beyond the range of 64 bits becomes the range's end.
     """
     if k < 1 or block_size < 1:
         raise ValueError("k and block_size must be positive")
@@ -63,8 +60,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, *,
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = typed.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_NORM**2))
+    usable = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
