@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from pathlib import Path
@@ -25,7 +26,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in source.rglob("*.py"):
             archive.writestr(module.relative_to(source.parent).as_posix(), module.read_bytes())
-    target = scratch_folder(spark, "code") / "wardbook-source.zip"
+    target = scratch_folder(spark, "code") / f"wardbook-{uuid.uuid4().hex}.zip"
     target.write_new(content.getvalue())
     spark.sparkContext.addPyFile(str(target))
     _supplied.add(spark.sparkContext)
