@@ -67,6 +67,11 @@ def test_a_lookup_too_large_to_broadcast_still_spreads_crowded_keys(spark, setti
     assert len(per_task) == 8 and max(per_task) < len(expected) / 4
 
 
+def test_a_lookup_matches_keys_of_another_width(spark):
+    rows, lookup = spark.sql("VALUES (1), (2) AS t(key)"), spark.sql("VALUES (1L, 'a'), (1e12::LONG, 'b') AS t(key, v)")
+    assert tuples(join_lookup(rows, lookup, ["key"])) == tuples(join_lookup(lookup, rows, ["key"])) == [(1, "a")]
+
+
 def test_adaptive_execution_splits_a_crowded_key_although_the_lookup_is_an_aggregate(spark, settings):
     settings(
         {

@@ -38,7 +38,9 @@ def join_lookup(
     if where is not None:
         matches &= where
     if all(rows.sparkSession.conf.get(setting).lower() == "true" for setting in _SPLITTING_SETTINGS):
-        return rows.join(lookup, matches & (F.hash(*keys) == F.hash(*theirs)), how).drop(*theirs)
+        # Equal values of different types, such as int and bigint, have different hashes.
+        alike = [F.col(other).try_cast(dict(rows.dtypes)[key]) for key, other in zip(keys, theirs)]
+        return rows.join(lookup, matches & (F.hash(*keys) == F.hash(*alike)), how).drop(*theirs)
     rows, lookup = _salted(rows, keys, lookup, theirs)
     return rows.join(lookup, matches & (F.col("_salt") == F.col("_piece")), how).drop(*theirs, "_salt", "_piece")
 

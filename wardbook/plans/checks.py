@@ -117,9 +117,7 @@ def unknown_hospitals(capacity: DataFrame, ratings: DataFrame, hospitals: DataFr
             F.max("file_id").alias("last_file_id"),
         )
     )
-    # Only valid ids can match, and there are at most a million of those.
-    known = hospitals.select(F.col("id").alias("hospital_id")).where(cells.is_valid_id(F.col("hospital_id")))
-    return counted.join(F.broadcast(known), "hospital_id", "left_anti")
+    return counted.join(hospitals.select(F.col("id").alias("hospital_id")), "hospital_id", "left_anti")
 
 
 def bound_violations(capacity: DataFrame) -> DataFrame:
