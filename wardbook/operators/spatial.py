@@ -147,7 +147,7 @@ class _Boxes:
         for level in self.levels:
             pairs = self.open(rows, level, relevant, "left").where(F.col("box").isNotNull() | F.col("is_found"))
             rows = pairs.withColumn("is_settled", is_settled).withColumns(outcome).select("spot", *_AXES, *outcome)
-            # This merges no partitions. It ends the generated method, which would grow too large to be compiled.
+            # Coalescing ends the generated method, which would otherwise grow too large to be compiled.
             rows = rows.coalesce(_partitions(rows))
         return rows.where("is_found").select("spot", *found).withColumnsRenamed(found)
 

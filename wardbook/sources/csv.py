@@ -115,7 +115,10 @@ def feed_rows(feed: Feed, records: DataFrame, file_layouts: DataFrame) -> DataFr
 
 
 def _usual_line_end(file: Location) -> str:
-    """The character at which a scan should cut the file, so that its pieces are short. Either gives the same lines."""
+    """The character at which a scan should cut the file, so that its pieces are short.
+
+    Either gives the same lines, except that a file cut at CR gains an empty last line if it ends in LF.
+    """
     head = file.read_head(_HEAD_BYTES)
     return "\r" if head.count(b"\r") > 2 * head.count(b"\n") and not head.startswith(b"\n") else "\n"
 
