@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from wardbook.llm.arrays import find, mix, pack, ranges, run_offsets, run_sums, structs, unpack
 from wardbook.llm.bloom import LogFrequencyFilter
 from wardbook.llm.texts import SHARD_BYTES, WHITE_SPACE, Texts, shards, text_function, word_hashes
-from wardbook.llm.workers import ship_package
+from wardbook.llm.workers import prefer_small_batches, ship_package
 from wardbook.scratch import materialize
 
 _TEXT_BYTES_PER_SEGMENT = 8 << 20
 # Scoring works beside the whole model, with some forty numbers for each token, so its shards are small.
 _SCORING_SHARD_BYTES = 768 << 10
+_BATCH_BYTES = 6 << 20
 # The end token is spelled as a space, which no word can be.
 _END = word_hashes(pa.array([b" "]))[0]
 # What a segment knows of an n-gram: the filter's estimate and, for a single token, the exact count.
@@ -80,6 +81,7 @@ def train_model(
         yield pa.record_batch({"segment": pa.array(key, pa.int32()), **segment.as_columns()})
 
     ship_package(documents.sparkSession)
+    prefer_small_batches(documents.sparkSession, _BATCH_BYTES)
     counted = documents.select("text").mapInArrow(count_shards, "segment int, length int, keys binary, counts binary")
     columns = "segment int, filter binary, words binary, word_counts binary, tokens long, distinct long, size long"
     table = materialize(counted.groupBy("segment").applyInArrow(build, columns))
@@ -99,6 +101,7 @@ def score_documents(
     A model of up to ``broadcast_bytes`` is broadcast. A larger one stays spread over the cluster and the
     shards' distinct n-grams are sent to its segments, which gives the same numbers.
     """
+    prefer_small_batches(documents.sparkSession, _BATCH_BYTES)
     score = _score_by_broadcast if model.size <= broadcast_bytes else _score_by_exchange
     return score(documents.select("doc_id", "text"), model.table, model.totals, prior)
 

@@ -1,4 +1,4 @@
-"""Making this package importable in Spark's Python workers."""
+"""Preparing Spark's Python workers."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 import wardbook
 from wardbook.scratch import scratch_folder
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -30,3 +31,12 @@ def ship_package(spark: SparkSession) -> None:
     target.write_new(content.getvalue())
     spark.sparkContext.addPyFile(str(target))
     _supplied.add(spark.sparkContext)
+
+
+def prefer_small_batches(spark: SparkSession, batch_bytes: int) -> None:
+    """Limit the Arrow batches that workers receive, unless the session has a limit of its own.
+
+    The JVM and the worker each hold several copies of a batch. No result depends on the setting.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, batch_bytes)
