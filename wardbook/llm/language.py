@@ -109,8 +109,8 @@ def train_languages(
 ) -> LanguageModels:
     """Learn a tree for each ``lang`` from a bounded sample of its ``text`` values.
 
-    A language's distinct texts are taken whole, in the order of their hashes, until there are
-    ``sample_texts`` of them or they reach ``sample_bytes``. Rows without a language or a text teach nothing.
+    A language's texts are hashed into ``sample_texts`` slots, and the least hash wins each slot. The winners
+    are taken whole until they reach ``sample_bytes``. Rows without a language or a text teach nothing.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
@@ -165,10 +165,10 @@ def _prediction(spark: SparkSession, models: LanguageModels) -> Column:
 
 
 def _choose_sample(usable: DataFrame, sample_texts: int, sample_bytes: int) -> DataFrame:
+    slots = usable.groupBy("lang", F.pmod("digest", sample_texts))
+    winners = slots.agg(F.min("digest").alias("digest"), F.min_by(F.octet_length("text"), "digest").alias("size"))
     by_hash = Window.partitionBy("lang").orderBy("digest")
-    sizes = usable.select("lang", "digest", F.octet_length("text").alias("size")).distinct()
-    first = sizes.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_texts)
-    running = first.withColumn("bytes_before", F.sum("size").over(by_hash) - F.col("size"))
+    running = winners.withColumn("bytes_before", F.sum("size").over(by_hash) - F.col("size"))
     return running.where(F.col("bytes_before") < sample_bytes).select("lang", "digest")
 
 
