@@ -8,6 +8,7 @@ import hashlib
 import string
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ _PAGE_ID_HEADER = "WARC-Page-ID"
 # The profile that the WARC 1.1 standard defines for a revisit with an unchanged payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNFINISHED = ".open"
+_ROWS_AT_ONCE = 256
 
 
 def write_pages(
@@ -49,7 +51,8 @@ def write_pages(
     date = (captured_at or dt.datetime.now()).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        slices = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        rows = (row for some in slices for row in some.to_pylist())
         records = (_page_record(date, **row) for row in rows)
         for first in records:
             name = f"{folder}/part-{uuid.uuid4().hex}.warc.gz"
@@ -70,20 +73,17 @@ def read_pages(spark: SparkSession, path: str, **of_payload: Column) -> DataFram
     Columns given as ``of_payload`` replace ``payload``. They are computed from it once per response, so
     that only their values are shuffled to the revisits. A revisit whose response is missing gets nulls.
     """
-
-    def records(record_type: str, payloads: bool) -> DataFrame:
-        of_type = F.col("record_type") == record_type
-        rows = read_warc(spark, path, of_type, payloads=payloads, headers={"page_id": _PAGE_ID_HEADER})
-        return rows.withColumns({"page_id": F.col("page_id").try_cast("long"), "url": F.col("target_uri")})
-
-    own = ["page_id", "url", "record_type"]
-    of_payload = of_payload or {"payload": F.col("payload")}
-    values = [value.alias(name) for name, value in of_payload.items()]
-    responses = records("response", payloads=True).select(*own, "record_id", *values)
-    originals = responses.select("record_id", F.col("page_id").alias("refers_to"), *of_payload).distinct()
-    revisits = records("revisit", payloads=False).select(*own, F.col("refers_to").alias("record_id"))
-    resolved = join_lookup(revisits, originals, ["record_id"], "left")
-    return resolved.unionByName(responses, allowMissingColumns=True).drop("record_id")
+    record_type, page_id = F.col("record_type"), F.col("page_id").try_cast("long")
+    read = partial(read_warc, spark, path, headers={"page_id": _PAGE_ID_HEADER})
+    values = [value.alias(name) for name, value in of_payload.items()] or ["payload"]
+    originals = read(record_type == "response").select("record_id", page_id.alias("refers_to"), *values).distinct()
+
+    original = F.when(record_type == "revisit", F.col("refers_to")).otherwise(F.col("record_id"))
+    pages = read(record_type.isin("response", "revisit"), payloads=False).select(
+        page_id.alias("page_id"), F.col("target_uri").alias("url"), record_type, original.alias("record_id")
+    )
+    resolved = join_lookup(pages, originals, ["record_id"], "left").drop("record_id")
+    return resolved.withColumn("refers_to", F.when(record_type == "revisit", F.col("refers_to")))
 
 
 def payload_digest(payload: Column | str) -> Column:
