@@ -95,3 +95,11 @@ def test_held_out_text_in_the_usual_order_scores_better_than_shuffled(spark, tra
     fluent, shuffled = score_documents(frame(spark, rows), model).orderBy("doc_id").collect()
     assert fluent.unigram_score == pytest.approx(shuffled.unigram_score)
     assert fluent.score > fluent.unigram_score / 2 and shuffled.score < fluent.unigram_score
+
+
+@pytest.mark.parametrize(("words", "segment_bytes"), [(20_000, 2000), (3, 1)], ids=["full segments", "empty segments"])
+def test_both_ways_of_scoring_meet_the_same_false_hits(spark, words, segment_bytes):
+    model = train_model(frame(spark, [(1, prose(1, words))]), bits_per_entry=3, segment_bytes=segment_bytes)
+    documents = frame(spark, numbered([prose(n, 100) for n in range(20)]))
+    spread = score_documents(documents, model, broadcast_bytes=0).collect()
+    assert_same_rows(score_documents(documents, model), [tuple(row) for row in spread])

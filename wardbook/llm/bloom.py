@@ -31,22 +31,29 @@ class LogFrequencyFilter:
         levels = np.frexp(counts)[1]
         built = cls(np.zeros(1 + int(levels.sum()) * bits_per_entry // 64, np.uint64))
         for level in range(1, levels.max(initial=0) + 1):
-            np.bitwise_or.at(built.words, *built._places(keys, level))
+            np.bitwise_or.at(built.words, *_places(keys, level, len(built.words)))
             keys, levels = keys[levels > level], levels[levels > level]
         return built
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The estimated count of each key; 0 if it is absent."""
+    def counts(self, keys: np.ndarray, spans: np.ndarray | None = None) -> np.ndarray:
+        """The estimated count of each key; 0 if it is absent.
+
+        ``words`` may hold several filters end to end. ``spans`` then has a column for each key, with the
+        first word and the size of the key's own filter.
+        """
+        starts, sizes = np.broadcast_to([[0], [len(self.words)]] if spans is None else spans, (2, len(keys)))
         levels, present = np.zeros(len(keys), np.intp), np.arange(len(keys))
         for level in range(1, _MAX_LEVEL + 1):
-            word, pattern = self._places(keys[present], level)
-            present = present[self.words[word] & pattern == pattern]
+            word, pattern = _places(keys[present], level, sizes[present].view(np.uint64))
+            present = present[self.words[starts[present] + word] & pattern == pattern]
             if not len(present):
                 break
             levels[present] = level
         return _COUNT_OF_LEVEL[levels]
 
-    def _places(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        hashes = mix(keys + np.uint64(level << 57))
-        word = (hashes >> 32) * len(self.words) >> 32
-        return word.view(np.intp), _PATTERNS[(hashes & (len(_PATTERNS) - 1)).view(np.intp)]
+
+def _places(keys: np.ndarray, level: int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The word that each key has at this level in a filter of ``size`` words, and its bits in that word."""
+    hashes = mix(keys + np.uint64(level << 57))
+    word = (hashes >> 32) * size >> 32
+    return word.view(np.intp), _PATTERNS[(hashes & (len(_PATTERNS) - 1)).view(np.intp)]

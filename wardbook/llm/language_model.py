@@ -155,6 +155,20 @@ class _Questions:
         )
 
 
+class _WordCounts:
+    """The exact ``counts`` of sorted word ``hashes``, as wide as the most frequent word needs."""
+
+    def __init__(self, hashes: bytes = b"", counts: bytes = b"") -> None:
+        self.hashes = np.frombuffer(hashes, np.uint64)
+        self.counts = np.frombuffer(counts, f"u{len(counts) // len(self.hashes) if hashes else 1}")
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        places, known = find(self.hashes, keys)
+        counts = np.zeros(len(keys), np.int64)
+        counts[known] = self.counts[places[known]]
+        return counts
+
+
 class _Segment:
     """The filter and the exact word counts of one range of hashes."""
 
@@ -162,9 +176,7 @@ class _Segment:
 
     def __init__(self, bits: bytes = bytes(8), words: bytes = b"", word_counts: bytes = b"") -> None:
         self._filter = LogFrequencyFilter(np.frombuffer(bits, np.uint64))
-        self._words = np.frombuffer(words, np.uint64)
-        # The counts are as wide as the segment's most frequent word needs.
-        self._word_counts = np.frombuffer(word_counts, f"u{len(word_counts) // len(self._words) if words else 1}")
+        self._words = _WordCounts(words, word_counts)
 
     @classmethod
     def build(cls, batches: Iterator[pa.RecordBatch], min_counts: Sequence[int], bits_per_entry: int) -> _Segment:
@@ -189,37 +201,51 @@ class _Segment:
         return cls(built.words.tobytes(), words.tobytes(), narrowed.tobytes())
 
     def as_columns(self) -> dict[str, list]:
-        arrays = (self._filter.words, self._words, self._word_counts)
+        arrays = (self._filter.words, self._words.hashes, self._words.counts)
         row = {name: array.tobytes() for name, array in zip(self.CELLS, arrays)}
         size = sum(map(len, row.values()))
-        row |= {"tokens": int(self._word_counts.sum()), "distinct": len(self._words), "size": size}
+        row |= {"tokens": int(self._words.counts.sum()), "distinct": len(self._words.hashes), "size": size}
         return {name: [value] for name, value in row.items()}
 
     def answer(self, keys: np.ndarray, length: int) -> np.ndarray:
         answers = np.zeros(len(keys), _ANSWER)
         answers["estimate"] = self._filter.counts(_filter_keys(keys, length))
         if length == 1:
-            places, known = find(self._words, keys)
-            answers["exact"][known] = self._word_counts[places[known]]
+            answers["exact"] = self._words.of(keys)
         return answers
 
 
-def _score_by_broadcast(documents: DataFrame, table: DataFrame, totals: Totals, prior: float) -> DataFrame:
-    segments = [_Segment()] * totals.segments
-    for number, *cells in table.toLocalIterator():
-        segments[number] = _Segment(*cells)
-    shared = documents.sparkSession.sparkContext.broadcast(segments)
+class _WholeModel:
+    """All segments with their filters end to end, so that one pass per level probes them, however many they are."""
+
+    def __init__(self, table: DataFrame, segments: int) -> None:
+        # Segments that hold nothing share an empty filter of one word.
+        bits, self._spans = bytearray(8), np.tile([[0], [1]], segments)
+        self._words = [_WordCounts()] * segments
+        for number, own_bits, hashes, counts in table.toLocalIterator():
+            self._spans[:, number] = len(bits) // 8, len(own_bits) // 8
+            self._words[number] = _WordCounts(hashes, counts)
+            bits += own_bits
+        self._filters = LogFrequencyFilter(np.frombuffer(bits, np.uint64))
 
-    def look_up(keys: np.ndarray, length: int) -> np.ndarray:
+    def answer(self, keys: np.ndarray, length: int) -> np.ndarray:
+        numbers, offsets = _segments_of(keys, len(self._words))
+        spans = np.repeat(self._spans[:, numbers], np.diff(offsets), axis=1)
         answers = np.zeros(len(keys), _ANSWER)
-        numbers, offsets = _segments_of(keys, totals.segments)
-        for number, (start, end) in zip(numbers, pairwise(offsets)):
-            answers[start:end] = shared.value[number].answer(keys[start:end].astype(_key_type(length)), length)
+        answers["estimate"] = self._filters.counts(_filter_keys(keys.astype(_key_type(length)), length), spans)
+        if length == 1:
+            for number, (start, end) in zip(numbers, pairwise(offsets)):
+                answers["exact"][start:end] = self._words[number].of(keys[start:end])
         return answers
 
+
+def _score_by_broadcast(documents: DataFrame, table: DataFrame, totals: Totals, prior: float) -> DataFrame:
+    model = documents.sparkSession.sparkContext.broadcast(_WholeModel(table, totals.segments))
+
     def score(texts: Texts) -> pa.StructArray:
         questions = _Questions(texts, totals.order)
-        return questions.scores([look_up(keys, length) for length, keys in enumerate(questions.keys, 1)], totals, prior)
+        answers = [model.value.answer(keys, length) for length, keys in enumerate(questions.keys, 1)]
+        return questions.scores(answers, totals, prior)
 
     scores = text_function(documents.sparkSession, score, _SCORES, _SCORING_SHARD_BYTES)("text")
     return documents.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
