@@ -1,6 +1,7 @@
 """Fingerprints and the trie self-join, against comparing all pairs. The texts are made up."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.llm.support import assert_rows, frame, given_rows, numbered, prose, spaced_words, write_tables
+from tests.llm.support import assert_rows, frame, given_rows, numbered, plan_of, prose, spaced_words, write_tables
 from wardbook.llm import queries
 from wardbook.llm.simhash import drop_near_duplicates
 from wardbook.llm.trie_join import hamming_links
@@ -85,3 +86,14 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == documents.columns
     expected = [(3, page + " more"), (3, other), (7, None)]
     assert_rows(kept.select("doc_id", "text", "document"), [(*row, "document") for row in expected])
+
+
+@pytest.mark.parametrize(("threshold", "shuffles"), [("64m", 0), ("2k", 1)])
+def test_texts_are_shuffled_once_at_most(spark, settings, tmp_path, threshold, shuffles):
+    rows = [(n, prose(n // 2, 20)) for n in range(1000)]
+    kept = drop_near_duplicates(queries.read_table(spark, write_tables(tmp_path, documents=rows), "documents"))
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    kept = kept.select("doc_id", "text")
+    assert_rows(kept, rows[::2])
+    final_plan = plan_of(kept).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning.*\n.*\btext#", final_plan)) == shuffles

@@ -39,11 +39,22 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 4, max_distanc
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep exactly one row of each group of :func:`near_duplicates`: one with its smallest id, null first."""
-    key = unused_name(documents, "document")
-    members = _components(documents, shingle_words, max_distance)
-    keepers = members.groupBy("component").agg(F.min("document").alias(key)).select(key)
-    return documents.withColumn(key, document_key()).join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    """Keep exactly one row of each group of :func:`near_duplicates`: one with its smallest id, null first.
+
+    The texts are shuffled only if the chosen keys are too many to broadcast, or to drop the repeats of a chosen row.
+    """
+    key, folder = unused_name(documents, "document"), scratch_folder(documents.sparkSession, "keepers")
+    rows = _components(documents, shingle_words, max_distance).groupBy("component", "document").count()
+    keepers = rows.groupBy("component").agg(F.min(F.struct("document", "count")).alias("keeper"))
+    keepers = materialize(keepers.select("keeper.*"), folder)
+    # With the very type of the written keys, a join needs no cast and dropping repeats can share its shuffle.
+    keyed = documents.withColumn(key, document_key().cast(keepers.schema["document"].dataType))
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return keyed.join(chosen.select(F.col("document").alias(key)), key, "left_semi")
+
+    single, repeated = keepers.where("count = 1"), materialize(keepers.where("count > 1"), folder)
+    return rows_of(single).union(rows_of(repeated).dropDuplicates([key])).drop(key)
 
 
 def fingerprints(texts: Texts, shingle_words: int) -> pa.Int64Array:
