@@ -4,8 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, tuples, weekly_row, write_tables
+from wardbook.operators import spatial
 from wardbook.operators.components import connected_components
 from wardbook.queries import maps
 from wardbook.queries.statements import statement
@@ -53,6 +55,12 @@ def smallest_connected(nodes, links) -> dict:
     return {node: root(node) for node in parent}
 
 
+def distances_km(latitudes, longitudes) -> np.ndarray:
+    north, east = np.radians(np.array([latitudes, longitudes], dtype=float))[:, :, None]
+    haversine = np.sin((north - north.T) / 2) ** 2 + np.cos(north) * np.cos(north.T) * np.sin((east - east.T) / 2) ** 2
+    return 2 * 6371 * np.arcsin(np.sqrt(haversine.clip(0, 1)))
+
+
 @pytest.mark.parametrize("query", [maps.nearest_emergency_hospital, maps.spare_icu_beds_nearby])
 def test_distance_joins_equal_all_pairs(spark, globe, either_plan, query):
     assert_matches_sql(query(spark, globe), statement(query.__name__), globe)
@@ -64,13 +72,26 @@ def test_clusters_equal_those_of_all_close_pairs(spark, globe, either_plan, km):
         "emergency_service AND abs(latitude) <= 90 AND abs(longitude) <= 180"
     )
     ids, *degrees = zip(*tuples(services, "id", "latitude", "longitude"))
-    north, east = np.radians(np.array(degrees, dtype=float))[:, :, None]
-    haversine = np.sin((north - north.T) / 2) ** 2 + np.cos(north) * np.cos(north.T) * np.sin((east - east.T) / 2) ** 2
-    close = np.argwhere(2 * 6371 * np.arcsin(np.sqrt(haversine.clip(0, 1))) <= km)
+    close = np.argwhere(distances_km(*degrees) <= km)
     expected = smallest_connected(ids, [(ids[a], ids[b]) for a, b in close if a < b])
     assert dict(tuples(maps.emergency_coverage_clusters(spark, globe, km), "hospital_id", "cluster_id")) == expected
 
 
+def test_sums_over_crowded_towns_inside_across_and_beyond_the_radius_equal_brute_force(spark):
+    rng = np.random.default_rng(7)
+    towns = np.array([(40.0, -90.0), (40.05, -90.0), (40.18, -90.0), (41.0, -90.0)])
+    degrees = (np.repeat(towns, 700, axis=0) + rng.uniform(0, 0.01, (2800, 2))).round(6)
+    weights = rng.integers(1, 1000, len(degrees))
+    rows = zip(range(len(degrees)), *degrees.T.tolist(), weights.tolist())
+    places = spark.createDataFrame(rows, "id long, latitude double, longitude double, weight long")
+    exact = {name: F.col(name).cast("decimal(9, 6)") for name in ("latitude", "longitude")}
+    places = spatial.with_spot(places.withColumns(exact))
+
+    sums = spatial.sum_within(spatial.to_spots(places, nearby=F.sum("weight")), 20.0, ["nearby"])
+    expected = (distances_km(*degrees.T) <= 20.0) @ weights
+    assert dict(tuples(places.join(sums, "spot"), "id", "nearby")) == dict(enumerate(expected))
+
+
 def test_ties_go_to_the_smallest_id_even_at_the_antipode(spark, tmp_path):
     places = {"000003": (0, 1), "000002": (0, -1), "000004": (1, 0), "100000": (0, 0), "100001": (0, 180)}
     hospitals = [

@@ -3,16 +3,18 @@
 All inputs are *spots*: one row per distinct pair of coordinates, made by :func:`to_spots`. The
 spots that are searched are sorted so that neighbors lie together, and summed up into small boxes,
 boxes of boxes, and so on. A search joins each *probe* with the largest boxes, and with the
-contents of only those whose extent leaves the answer open. A box that lies wholly inside a radius
-counts as one row, however many spots it holds, so a probe meets mostly the spots near its circle's rim.
+contents of only those whose extent leaves the answer open.
 
-There is one equi-join per level, in which a key has only a box's few children as matches.
+In a radius search the probes are boxes too. Two boxes that lie wholly within the radius of each other
+count as one row, however many spots they hold, so single spots meet only where they are about a radius apart.
+
+Opening one side by one level is one equi-join, in which a key has only a box's few children as matches.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,9 +24,13 @@ from wardbook.scratch import materialize
 
 # A box has 2 ** bits children. Narrow boxes prune best, but the nearest search sorts at every level.
 _NEAREST_BITS, _RADIUS_BITS = 4, 3
+# A radius search starts with the boxes of this level as probes. Larger ones would leave too few to share out.
+_PROBE_LEVEL = 2
 _AXES = ("x", "y", "z")
 _ROW_BITS = 33  # monotonically_increasing_id keeps the task's number above this many bits.
 
+_PairTest = Callable[[Column, Column], Column]
+
 
 def with_spot(places: DataFrame) -> DataFrame:
     """The rows whose ``latitude`` and ``longitude`` lie on the Earth, with their ``spot`` code."""
@@ -68,8 +74,15 @@ def sum_within(spots: DataFrame, km: float, columns: Sequence[str]) -> DataFrame
     """For each ``spot``, the sums of ``columns`` over all spots at most ``km`` away, itself included."""
     sums = {name: F.sum(name) for name in columns}
     boxes, radius = _Boxes(spots, _RADIUS_BITS, **sums), geo.chord_km(km)
-    inside = boxes.search(relevant=boxes.closest <= radius, settled=boxes.farthest <= radius, columns=columns)
-    return inside.groupBy("spot").agg(*[figure.alias(name) for name, figure in sums.items()])
+    inside = boxes.pairs(
+        relevant=lambda probe, target: _least_distance(probe, target) <= radius,
+        settled=lambda probe, target: _greatest_distance(probe, target) <= radius,
+    )
+    totals = [figure.alias(name) for name, figure in sums.items()]
+    shares = inside.select("probe.level", "probe.box", *[F.col("target")[name].alias(name) for name in columns])
+    per_box = shares.groupBy("level", "box").agg(*totals)
+    members = boxes.members.where(F.col("level") <= _PROBE_LEVEL).select("spot", "level", "box")
+    return members.join(per_box, ["level", "box"]).groupBy("spot").agg(*totals)
 
 
 def patch_links(spots: DataFrame, km: float) -> DataFrame:
@@ -79,20 +92,28 @@ def patch_links(spots: DataFrame, km: float) -> DataFrame:
     connect the same spots as all close pairs would.
     """
     boxes, radius = _Boxes(spots, _RADIUS_BITS, first_spot=F.min("spot"), last_spot=F.max("spot")), geo.chord_km(km)
-    own, first, last = (geo.patch_code(F.col(name), km) for name in ("spot", "first_spot", "last_spot"))
-    touching = boxes.search(
-        relevant=(last > own) & (boxes.closest <= radius),
-        settled=(first == last) & (boxes.to_sample <= radius),
-        columns=["last_spot"],
-    )
-    return touching.select(own.alias("a"), last.alias("b"))
+
+    def first(box: Column) -> Column:
+        return geo.patch_code(box["first_spot"], km)
+
+    def last(box: Column) -> Column:
+        return geo.patch_code(box["last_spot"], km)
+
+    def may_link(probe: Column, target: Column) -> Column:
+        return (first(probe) < last(target)) & (_least_distance(probe, target) <= radius)
+
+    def is_link(probe: Column, target: Column) -> Column:
+        apart = geo.length(probe[f"sample_{axis}"] - target[f"sample_{axis}"] for axis in _AXES)
+        return (first(probe) == last(probe)) & (first(target) == last(target)) & (apart <= radius)
+
+    return boxes.pairs(may_link, is_link).select(first(F.col("probe")).alias("a"), last(F.col("target")).alias("b"))
 
 
 class _Boxes:
     """Spots summed up into nested boxes. Level 0 holds the spots themselves.
 
-    For a probe joined with a box, no spot of the box is nearer than its ``closest`` face or beyond its
-    ``farthest`` corner, and one lies at ``to_sample``; all are straight-line kilometers.
+    ``members`` has each spot once for every ``level``, with its ``box``. For a probe spot joined with a box, no
+    spot of the box is nearer than its ``closest`` face, and one lies at ``to_sample``, in straight-line kilometers.
     """
 
     def __init__(self, spots: DataFrame, bits: int, **summaries: Column) -> None:
@@ -109,47 +130,72 @@ class _Boxes:
             figures[f"middle_{axis}"] = (F.min(axis) + F.max(axis)) / 2
             figures[f"half_{axis}"] = (F.max(axis) - F.min(axis)) / 2
             figures[f"sample_{axis}"] = F.min_by(axis, F.xxhash64("spot"))
+        ranked = self.spots.withColumns({"rank": task * rows + row, "level": F.explode(F.lit(list(self.levels)))})
+        self.members = ranked.withColumn("box", F.expr(f"shiftright(rank, level * {bits})"))
         self._boxes = materialize(
-            self.spots.withColumns({"rank": task * rows + row, "level": F.explode(F.lit(list(self.levels)))})
-            .groupBy("level", F.expr(f"shiftright(rank, level * {bits})").alias("box"))
-            .agg(*[figure.alias(name) for name, figure in figures.items()])
+            self.members.groupBy("level", "box").agg(*[figure.alias(name) for name, figure in figures.items()])
         )
 
-        def distance(along: Callable[[Column, Column], Column]) -> Column:
-            return geo.length(along(F.abs(F.col(f"middle_{a}") - F.col(a)), F.col(f"half_{a}")) for a in _AXES)
-
-        self.closest = distance(lambda to_middle, half: F.greatest(to_middle - half, F.lit(0.0)))
-        self.farthest = distance(lambda to_middle, half: to_middle + half)
+        beyond_faces = (F.abs(F.col(f"middle_{axis}") - F.col(axis)) - F.col(f"half_{axis}") for axis in _AXES)
+        self.closest = geo.length(F.greatest(beyond, F.lit(0.0)) for beyond in beyond_faces)
         self.to_sample = geo.length(F.col(f"sample_{axis}") - F.col(axis) for axis in _AXES)
 
-    def open(self, probes: DataFrame, level: int, relevant: Column, how: str = "inner") -> DataFrame:
+    def open(self, probes: DataFrame, level: int, relevant: Column) -> DataFrame:
         """Replace each probe's box by the ``relevant`` boxes of ``level`` that it holds."""
         boxes = self._boxes.where(F.col("level") == level).drop("level")
         if level == self.levels[0]:
-            top = F.sequence(F.lit(0), F.lit(self._last_rank >> (level * self._bits)))
-            return probes.withColumn("box", F.explode(top)).join(boxes, "box").where(relevant)
+            return probes.withColumn("box", self._each_top_box()).join(boxes, "box").where(relevant)
         outer = probes.withColumnRenamed("box", "outer_box").drop(*boxes.columns)
         is_child = F.col("outer_box") == F.shiftright("box", self._bits)
-        return outer.join(boxes, is_child & relevant, how).drop("outer_box")
+        return outer.join(boxes, is_child & relevant).drop("outer_box")
 
-    def search(self, relevant: Column, settled: Column, columns: Sequence[str]) -> DataFrame:
-        """Each ``spot`` with the ``columns`` of the ``relevant`` boxes that are ``settled`` without opening them.
+    def pairs(self, relevant: _PairTest, settled: _PairTest) -> DataFrame:
+        """Pairs of a ``probe`` and a ``target`` box that together hold each ``relevant`` pair of spots once.
 
-        It is one descent. A settled row rides along under a negative number, which no box has.
+        It is one descent, which opens the two sides in turn until a pair is ``settled`` or is two spots.
         """
-        found = {f"found_{name}": name for name in columns}
-        is_settled = F.col("box").isNotNull() & settled
-        outcome = {name: F.when(F.col("is_settled"), F.col(own)).otherwise(F.col(name)) for name, own in found.items()}
-        outcome["box"] = F.when(F.col("is_settled") | F.col("is_found"), -1 - F.col("spot")).otherwise(F.col("box"))
-        outcome["is_found"] = F.col("is_settled") | F.col("is_found")
-
-        rows = _as_probes(self.spots).withColumns({**dict.fromkeys(found, F.lit(None)), "is_found": F.lit(False)})
-        for level in self.levels:
-            pairs = self.open(rows, level, relevant, "left").where(F.col("box").isNotNull() | F.col("is_found"))
-            rows = pairs.withColumn("is_settled", is_settled).withColumns(outcome).select("spot", *_AXES, *outcome)
-            # Coalescing ends the generated method, which would otherwise grow too large to be compiled.
-            rows = rows.coalesce(_partitions(rows))
-        return rows.where("is_found").select("spot", *found).withColumnsRenamed(found)
+        probe, target, child = F.col("probe"), F.col("target"), F.col("child")
+        start, tasks = min(_PROBE_LEVEL, self.levels[0]), _partitions(self.spots)
+        is_relevant = {"probe": relevant(child, target), "target": relevant(probe, child)}
+        is_settled = settled(probe, target)
+
+        probes = self._level(start, "probe").repartition(tasks, "probe.box").withColumn("top", self._each_top_box())
+        rows = probes.join(self._level(self.levels[0], "child"), (F.col("top") == child["box"]) & is_relevant["target"])
+        rows = rows.select(probe, child.alias("target")).withColumn("is_settled", is_settled)
+        for level in self.levels[1:]:
+            children = self._level(level, "child")
+            for side in ("probe", "target") if level < start else ("target",):
+                # A settled pair rides along under a negative number, which no box has.
+                parent = F.when(F.col("is_settled"), -1 - probe["box"]).otherwise(F.col(side)["box"])
+                is_child = parent == F.shiftright(child["box"], self._bits)
+                rows = rows.join(children, is_child & is_relevant[side], "left")
+                rows = rows.where(F.col("is_settled") | child.isNotNull()).withColumn(side, F.coalesce(child, side))
+                rows = rows.select(probe, target, (F.col("is_settled") | is_settled).alias("is_settled"))
+                # Coalescing ends the generated method, which would otherwise grow too large to be compiled.
+                rows = rows.coalesce(tasks)
+        return rows.drop("is_settled")
+
+    def _level(self, level: int, name: str) -> DataFrame:
+        return self._boxes.where(F.col("level") == level).select(F.struct("*").alias(name))
+
+    def _each_top_box(self) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(self._last_rank >> (self.levels[0] * self._bits))))
+
+
+def _least_distance(one: Column, other: Column) -> Column:
+    """No spots of two boxes are closer than this, in a straight line."""
+    return geo.length(F.greatest(apart - reach, F.lit(0.0)) for apart, reach in _along_axes(one, other))
+
+
+def _greatest_distance(one: Column, other: Column) -> Column:
+    """No spots of two boxes are farther apart than this, in a straight line."""
+    return geo.length(apart + reach for apart, reach in _along_axes(one, other))
+
+
+def _along_axes(one: Column, other: Column) -> Iterator[tuple[Column, Column]]:
+    """For each axis, how far apart the middles of two boxes are, and how far the two reach beyond them."""
+    for axis in _AXES:
+        yield F.abs(one[f"middle_{axis}"] - other[f"middle_{axis}"]), one[f"half_{axis}"] + other[f"half_{axis}"]
 
 
 def _as_probes(spots: DataFrame) -> DataFrame:
