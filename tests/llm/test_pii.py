@@ -90,5 +90,10 @@ def test_copies_of_one_seed_vouch_for_nothing(spark):
     assert discovered(spark, ["mail bo@example.org now"] * 50 + ["mail AB-12345 now"], iterations=1) == set()
 
 
+def test_repeated_rows_are_reduced_before_the_first_shuffle(spark):
+    plan = plan_of(pii._matches(frame(spark, [(None, "mail bo@example.org now")] * 50)))
+    assert "HashAggregate" in plan.rpartition("Exchange")[2]
+
+
 def test_the_scan_runs_no_python(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(pii._mentions(frame(spark, [(1, "a@example.org")]))))

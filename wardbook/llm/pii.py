@@ -95,9 +95,9 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     ``identifier`` and overlap no seed; a string that is discovered once is marked wherever it stands.
     A null or empty text has no spans. Repeated rows are repeated, and lend no extra support.
     """
-    spans = _spans(documents, bootstrap)
     keyed = documents.select("doc_id", document_key().alias("document"))
-    return keyed.join(spans, "document", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    found = join_lookup(keyed, _spans(documents, bootstrap), ["document"], "left")
+    return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def _spans(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -173,7 +173,8 @@ def _matches(documents: DataFrame) -> DataFrame:
         F.right("at.gaps", F.lit(_CONTEXT_CHARACTERS)).alias("before"),
         F.left("at.following", F.lit(_CONTEXT_CHARACTERS)).alias("after"),
     )
-    return matches.repartition("document").distinct()
+    # Each task drops its repeats first, so a row that floods the table doesn't flood one partition.
+    return matches.distinct().repartition("document")
 
 
 def _patterns() -> Column:
