@@ -7,11 +7,12 @@ import io
 import random
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import datasource
 
 from tests.llm.support import ODD_TEXTS, assert_rows, frame, given_rows, plan_of, write_tables
 from wardbook.llm import queries
-from wardbook.llm.warc.archive import read_pages, write_pages
+from wardbook.llm.warc.archive import _finish, read_pages, write_pages
 from wardbook.llm.warc.records import encode_record, read_records
 from wardbook.llm.warc.source import WarcDataSource, read_warc
 
@@ -60,6 +61,15 @@ def test_small_payloads_stay_responses_and_files_roll_over(spark, tmp_path):
         write_pages(pages, tmp_path)
 
 
+def test_renaming_can_be_tried_again_but_a_lost_file_is_an_error(tmp_path):
+    (tmp_path / "a.warc.gz.open").write_bytes(b"records")
+    for _ in range(2):
+        _finish(fs.LocalFileSystem(), str(tmp_path / "a.warc.gz"))
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"a.warc.gz": b"records"}
+    with pytest.raises(FileNotFoundError):
+        _finish(fs.LocalFileSystem(), str(tmp_path / "b.warc.gz"))
+
+
 def test_pushed_predicates_give_the_rows_that_spark_would(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(FOREIGN_ARCHIVE)
     records = read_warc(spark, tmp_path)

@@ -20,6 +20,7 @@ from wardbook.llm.warc.records import encode_record
 from wardbook.llm.warc.source import open_store, read_warc
 from wardbook.llm.workers import ship_package
 from wardbook.operators.lookup import join_lookup
+from wardbook.scratch import materialize, scratch_folder
 
 _PAGE_ID_HEADER = "WARC-Page-ID"
 # The profile that the WARC 1.1 standard defines for a revisit with an unchanged payload.
@@ -42,7 +43,7 @@ def write_pages(
     the others ``revisit`` it. A null ``html`` is an empty payload, a null ``url`` is ``about:blank``, and a
     page with a null id is always a response. Repeated rows become repeated records.
 
-    Tasks write files under names that readers ignore, and only those of successful attempts are renamed.
+    Tasks write files under names that readers ignore. A second job renames those of the successful attempts.
     """
     store, folder = open_store(str(path))
     store.create_dir(folder)
@@ -63,8 +64,9 @@ def write_pages(
             yield pa.record_batch({"name": [name]})
 
     ship_package(pages.sparkSession)
-    for (name,) in _with_originals(pages, min_revisit_bytes).mapInArrow(write_files, "name string").collect():
-        store.move(name + _UNFINISHED, name)
+    names = _with_originals(pages, min_revisit_bytes).mapInArrow(write_files, "name string")
+    with scratch_folder(pages.sparkSession, "archive-names") as listing:
+        materialize(names, listing).foreach(lambda row: _finish(store, row.name))
 
 
 def read_pages(spark: SparkSession, path: str, **of_payload: Column) -> DataFrame:
@@ -103,6 +105,12 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return keyed.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "original")
 
 
+def _finish(store: fs.FileSystem, name: str) -> None:
+    """Give a written file its final name, unless an attempt that was lost afterwards has done so."""
+    if not store.get_file_info(name).is_file:
+        store.move(name + _UNFINISHED, name)
+
+
 def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes, original: int | None) -> bytes:
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
