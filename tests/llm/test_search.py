@@ -58,6 +58,14 @@ def test_most_pairs_of_clustered_vectors_are_never_scored():
     assert (best.scores != NO_SCORE).all() and best.scored < 0.15 * 2000 * 8000
 
 
+def test_scores_from_earlier_trees_stay_and_prune_later_ones():
+    ids, vectors = np.arange(400), np.random.default_rng(4).integers(90, 100, (400, 4))
+    best = DualTreeSearch(CoverTree(ids[:50], vectors[:50]), CoverTree(ids, vectors), 5)
+    found, scored = best.ids.copy(), best.scored
+    best.extend(CoverTree(ids + 400, vectors // 2))
+    assert (best.ids == found).all() and best.scored == scored
+
+
 def test_odd_embeddings_are_quantized_or_left_out(spark, tmp_path, data_dir):
     usable = given_rows(data_dir, "embeddings")
     usable += [(1000, [0.0] * 64), (1050, []), (-50, [-0.001, 3.5]), (1001, [2.0] * 70), (1300, [1e9, -1e9])]
@@ -67,9 +75,10 @@ def test_odd_embeddings_are_quantized_or_left_out(spark, tmp_path, data_dir):
     assert_rows(result, best_by_brute_force({i: v for i, v in vectors.items() if i % 50 == 0}, vectors))
 
 
-@pytest.mark.parametrize(("count", "block_size"), [(120, 16), (3, 1)])
-def test_blocks_merge_to_the_same_ranking_when_a_third_are_copies(spark, count, block_size):
+@pytest.mark.parametrize(("count", "block_size", "tile_bytes"), [(120, 16, 1 << 20), (120, 7, 1000), (3, 1, 10)])
+def test_blocks_merge_to_the_same_ranking_when_a_third_are_copies(spark, count, block_size, tile_bytes):
     rng = np.random.default_rng(3)
     vectors = {n: [9, 9] if n % 3 == 0 else rng.integers(-9, 10, 2).tolist() for n in range(count)}
     rows = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<int>")
-    assert_rows(top_inner_products(rows, rows, block_size=block_size), best_by_brute_force(vectors, vectors))
+    found = top_inner_products(rows, rows, block_size=block_size, tile_bytes=tile_bytes)
+    assert_rows(found, best_by_brute_force(vectors, vectors))

@@ -54,10 +54,15 @@ class DualTreeSearch:
     """
 
     def __init__(self, queries: CoverTree, data: CoverTree, k: int) -> None:
-        self._queries, self._data, self._k = queries, data, k
+        self.queries, self._k = queries, k
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
         self.ids = np.zeros((len(queries.ids), k), np.int64)
         self.scored = 0
+        self.extend(data)
+
+    def extend(self, data: CoverTree) -> None:
+        """Search further points. The scores found so far stay, and prune this tree from its root on."""
+        queries, self._data = self.queries, data
         # Doubles multiply much faster than integers, and are exact while every sum stays below 2 ** 53.
         self._doubles_suffice = (queries.norm[0] + queries.radius[0]) * (data.norm[0] + data.radius[0]) < 2**52
         pending = [(0, np.array([0]))]
@@ -69,7 +74,7 @@ class DualTreeSearch:
 
     def _descend_data(self, group: int, nodes: np.ndarray) -> np.ndarray:
         """Prune and open the data nodes paired with one query node. Returns those left for its children."""
-        queries, data = self._queries, self._data
+        queries, data = self.queries, self._data
         rows = slice(queries.start[group], queries.end[group])
         bounds, batch = self._bounds(group, nodes), _POINTS_AT_ONCE
         while True:
@@ -91,13 +96,13 @@ class DualTreeSearch:
 
     def _bounds(self, group: int, nodes: np.ndarray) -> np.ndarray:
         """The most that any query below ``group`` can score with any point below each node."""
-        queries, data = self._queries, self._data
+        queries, data = self.queries, self._data
         centers = data.points[data.start[nodes]] @ queries.points[queries.start[group]]
         longest = (queries.norm[group] + queries.radius[group]) * (data.norm[nodes] + data.radius[nodes])
         return centers + longest * (1 + _SLACK) - queries.norm[group] * data.norm[nodes]
 
     def _score(self, rows: slice, members: np.ndarray) -> None:
-        queries, data, k = self._queries, self._data, self._k
+        queries, data, k = self.queries, self._data, self._k
         for start in range(rows.start, rows.stop, _POINTS_AT_ONCE):
             some = slice(start, min(start + _POINTS_AT_ONCE, rows.stop))
             rough = queries.points[some] @ data.points[members].T

@@ -1,12 +1,16 @@
 """Exact top-k search by inner product.
 
-Queries and candidates are dealt into blocks by the hash of their ids, so copies of one vector spread
-evenly. Each pair of blocks is searched with a cover tree on both sides, and only its best ``k`` rows
-per query go on to the final ranking.
+Queries and candidates are dealt into tiles by the hash of their ids, so copies of one vector spread
+evenly. A vector is shuffled once for each tile of the other side, so tiles are as large as a task can hold.
+A task indexes both of its tiles as cover trees, block by block. Each query tree meets the candidate trees in
+turn and keeps its k-th scores between them. Only the best ``k`` rows per query go on to the final ranking.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,33 +27,39 @@ def quantize(embedding: Column | str, scale: int = 256) -> Column:
     return F.transform(embedding, lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * scale)))
 
 
-def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, *, block_size: int = 8192) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, candidates: DataFrame, k: int = 5, *, block_size: int = 8192, tile_bytes: int = 64 << 20
+) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Both tables have an integer ``vec_id`` and a ``vector`` of integers; shorter vectors are padded with
     zeros. Ties go to the smaller id, and a query never finds its own id. Rows take no part if the id,
     the vector or a component is null. Of several rows with one id, that with the least vector counts.
     A score beyond the range of 64 bits becomes the range's end.
+
+    One tree indexes ``block_size`` vectors, and a task gets up to about ``tile_bytes`` of each side.
     """
-    if k < 1 or block_size < 1:
-        raise ValueError("k and block_size must be positive")
+    if min(k, block_size, tile_bytes) < 1:
+        raise ValueError("k, block_size and tile_bytes must be positive")
 
-    def search(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
-        if not len(query_block) or not len(data_block):
+    def search(query_tile: pa.Table, data_tile: pa.Table) -> pa.Table:
+        if not len(query_tile) or not len(data_tile):
             return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), pa.array([], pa.int64())))
-        width = max(pc.max(pc.list_value_length(block["vector"])).as_py() for block in (query_block, data_block))
-        query_tree = _tree(query_block, width)
-        best = DualTreeSearch(query_tree, _tree(data_block, width), k)
-        filled = best.scores != NO_SCORE
-        query_ids = np.repeat(query_tree.ids, filled.sum(axis=1))
-        return pa.table({"query_id": query_ids, "vec_id": best.ids[filled], "score": best.scores[filled]})
+        width = max(pc.max(pc.list_value_length(tile["vector"])).as_py() for tile in (query_tile, data_tile))
+        data_trees = _trees(data_tile, width, block_size)
+        first = next(data_trees)
+        searches = [DualTreeSearch(tree, first, k) for tree in _trees(query_tile, width, block_size)]
+        for tree in data_trees:
+            for each in searches:
+                each.extend(tree)
+        return pa.concat_tables(map(_best_rows, searches))
 
     ship_package(queries.sparkSession)
-    sides = {"query_block": materialize(_usable(queries)), "data_block": materialize(_usable(candidates))}
-    blocks = {side: 1 + rows.count() // block_size for side, rows in sides.items()}
+    sides = {"query_tile": materialize(_usable(queries)), "data_tile": materialize(_usable(candidates))}
+    tiles = dict(zip(sides, _tile_counts(*sides.values(), block_size, tile_bytes)))
     left, right = (
-        rows.withColumn(side, F.pmod(F.xxhash64("vec_id"), blocks[side]).cast("int"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        rows.withColumn(side, F.pmod(F.xxhash64("vec_id"), tiles[side]).cast("int"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(tiles[other] - 1))))
         .groupBy(*sides)
         for (side, rows), other in zip(sides.items(), reversed(sides))
     )
@@ -64,8 +74,28 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _tree(block: pa.Table, width: int) -> CoverTree:
-    lengths = pc.list_value_length(block["vector"]).to_numpy()
-    vectors = np.zeros((len(block), width), np.int64)
-    vectors[np.arange(width) < lengths[:, None]] = pc.list_flatten(block["vector"]).to_numpy()
-    return CoverTree(block["vec_id"].to_numpy(), vectors)
+def _tile_counts(queries: DataFrame, candidates: DataFrame, block_size: int, tile_bytes: int) -> tuple[int, int]:
+    """As few tiles of each side as their size allows, but enough to give the session's partitions a block each."""
+
+    def measure(rows: DataFrame) -> tuple[int, int]:
+        count, size = rows.agg(F.count("*"), F.sum(8 * (F.size("vector") + 1))).first()
+        return 1 + count // block_size, 1 + (size or 0) // tile_bytes
+
+    (_, query_tiles), (data_blocks, data_tiles) = measure(queries), measure(candidates)
+    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return query_tiles, max(data_tiles, min(data_blocks, math.ceil(partitions / query_tiles)))
+
+
+def _trees(tile: pa.Table, width: int, block_size: int) -> Iterator[CoverTree]:
+    for start in range(0, len(tile), block_size):
+        block = tile.slice(start, block_size)
+        lengths = pc.list_value_length(block["vector"]).to_numpy()
+        vectors = np.zeros((len(block), width), np.int64)
+        vectors[np.arange(width) < lengths[:, None]] = pc.list_flatten(block["vector"]).to_numpy()
+        yield CoverTree(block["vec_id"].to_numpy(), vectors)
+
+
+def _best_rows(search: DualTreeSearch) -> pa.Table:
+    filled = search.scores != NO_SCORE
+    query_ids = np.repeat(search.queries.ids, filled.sum(axis=1))
+    return pa.table({"query_id": query_ids, "vec_id": search.ids[filled], "score": search.scores[filled]})
