@@ -16,9 +16,7 @@ def shape_of(line: str, tree: TemplateTree) -> tuple | None:
     tokens = re.findall(r"[^\x20\x09-\x0D]+", line)
     masked = [" " if re.search("[0-9@]|://", token) else token for token in tokens]
     tokens = tuple(tokens if set(masked) == {" "} else masked)
-    tail = tokens[tree.leading_tokens :]
-    parts = min(len(tail), tree.max_fields)
-    fields = tuple((n, tail[len(tail) * n // parts : len(tail) * (n + 1) // parts]) for n in range(parts))
+    fields = tuple(enumerate(tokens[tree.leading_tokens :]))
     return ((len(tokens), tokens[: tree.leading_tokens]), fields) if tokens else None
 
 
@@ -59,7 +57,24 @@ def test_variable_fields_are_generalized_and_prose_is_left_alone(spark):
     assert [row.dropped_lines for row in result] == [[0, 4]] * 6 + [[]] * len(untouched)
 
 
-@pytest.mark.parametrize("tree", [TemplateTree(1, 3, 0.6, 3, keep_first=True), TemplateTree(2, 14, 0.5, 4)])
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_long_lines_with_scattered_variable_words_recur_down_to_the_similarity(spark, keep_first):
+    def line(name: str, length: int, variables: int) -> str:
+        tokens = prose(length + variables, length).split()
+        for n in range(variables):
+            tokens[2 + n * (length - 2) // variables] = name
+        return " ".join(tokens)
+
+    sizes = [(100, 5), (100, 30), (100, 31), (20_000, 500)]
+    names = "ann bob cyd dee eve fay".split()
+    rows = [(n, "\n".join(line(name, *size) for size in sizes)) for n, name in enumerate(names)]
+    tree = TemplateTree(keep_first=keep_first)
+    result = deduplicate_lines(frame(spark, rows), tree).orderBy("doc_id").collect()
+    assert [row.dropped_lines for row in result] == [[] if keep_first else [0, 1, 3]] + [[0, 1, 3]] * 5
+    assert [(row.doc_id, row.text) for row in result] == deduplicate_plainly(rows, tree)
+
+
+@pytest.mark.parametrize("tree", [TemplateTree(1, 0.6, 3, keep_first=True), TemplateTree(2, 0.5, 4)])
 def test_random_lines_match_the_plain_version(spark, tree):
     rng = random.Random(1)
 

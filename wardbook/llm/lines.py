@@ -27,22 +27,22 @@ from wardbook.scratch import materialize, scratch_folder
 
 _VARIABLE_TOKEN = r"[0-9@]|://"
 _WILDCARD = np.uint64(0)
-# A shape is the hash of a whole line after masking, and each field the hash of a part of it.
-_PARSED = "array<struct<line int, leaf long, shape long, fields array<int>>>"
+# A shape is the hash of a whole line after masking, and each field the hash of one of its tokens.
+_PARSED = "array<struct<line int, leaf long, shape long, fields array<long>>>"
+_BITMAP_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are matched, and when a template counts as boilerplate.
 
-    ``leading_tokens`` choose the leaf. Each further token is a field, but beyond ``max_fields`` of them
-    neighbors share a field. At least the share ``similarity`` of a line's fields, leading tokens included,
+    ``leading_tokens`` choose the leaf. Each further token is a field of its own, however long the
+    line is. At least the share ``similarity`` of a line's fields, leading tokens included,
     stays constant. A template recurs if ``min_documents`` different texts hold it: exact copies of a
     document count once. With ``keep_first``, the text with the smallest id keeps its lines of a template.
     """
 
     leading_tokens: int = 2
-    max_fields: int = 14
     similarity: float = 0.7
     min_documents: int = 5
     keep_first: bool = False
@@ -66,11 +66,8 @@ class TemplateTree:
         leading = np.minimum(counts, self.leading_tokens)
         leaf = mix(running[first + leading] - running[first] + counts.view(np.uint64))
         shape = mix(running[first + counts] - running[first] + leaf)
-        field_counts = np.minimum(counts - leading, self.max_fields)
-        start, length, parts = (np.repeat(x, field_counts) for x in (first + leading, counts - leading, field_counts))
-        field = ranges(0, field_counts)
-        values = running[start + length * (field + 1) // parts] - running[start + length * field // parts]
-        fields = pa.ListArray.from_arrays(offsets_of(field_counts), values.astype(np.int32))
+        values = hashes[ranges(first + leading, counts - leading)]
+        fields = pa.ListArray.from_arrays(offsets_of(counts - leading), values.view(np.int64))
         parsed = structs(line=number, leaf=leaf.view(np.int64), shape=shape.view(np.int64), fields=fields)
         return lists(parsed, text, len(texts))
 
@@ -80,12 +77,8 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
     spark = documents.sparkSession
     folder = scratch_folder(spark, "templates")
     with scratch_folder(spark, "lines") as passing:
-        parse = text_function(spark, tree.parse, _PARSED)
-        parsed = documents.select(document_key().alias("document"), F.inline_outer(parse("text")))
-        parsed = materialize(parsed, passing).where("leaf IS NOT NULL")
-        # A leaf with too few lines can hold no recurring template.
-        busy = parsed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
-        lines = materialize(join_lookup(parsed, busy, ["leaf"]), passing)
+        busy = materialize(_busy_leaves(documents, tree), passing)
+        lines = materialize(_lines_in(busy, documents, tree), passing)
         templates = _generalize(lines.select("leaf", "shape", "fields").distinct(), tree)
         lines = join_lookup(lines.select("document", "line", "shape"), templates, ["shape"]).drop("shape")
         lines = materialize(lines, folder)
@@ -135,16 +128,52 @@ def _without_lines(documents: DataFrame, tree: TemplateTree, name: str) -> DataF
     )
 
 
+def _busy_leaves(documents: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``leaf`` that has enough lines to hold a recurring template."""
+
+    def leaves_of(texts: Texts) -> pa.ListArray:
+        parsed = tree.parse(texts)
+        return pa.ListArray.from_arrays(parsed.offsets, parsed.values.field("leaf"))
+
+    leaves = text_function(documents.sparkSession, leaves_of, "array<long>")("text")
+    counts = documents.select(F.explode_outer(leaves).alias("leaf")).dropna().groupBy("leaf").count()
+    return counts.where(F.col("count") >= tree.min_documents).select("leaf")
+
+
+def _lines_in(leaves: DataFrame, documents: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The parsed lines that fall in ``leaves``, each with its ``document``.
+
+    A bitmap of the leaves keeps the tokens of most other lines out of the shuffle. It passes every
+    wanted line, and the join removes those that pass by chance.
+    """
+    word = F.pmod(F.shiftright("leaf", 6), _BITMAP_WORDS).alias("word")
+    marked = leaves.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(leaf & 63)))").alias("bits")).toArrow()
+    words = np.zeros(_BITMAP_WORDS, np.int64)
+    words[marked["word"].to_numpy()] = marked["bits"].to_numpy()
+    bitmap = documents.sparkSession.sparkContext.broadcast(words)
+
+    def likely_lines(texts: Texts) -> pa.ListArray:
+        parsed = tree.parse(texts)
+        leaf = parsed.values.field("leaf").to_numpy()
+        passed = (bitmap.value[(leaf >> 6) % len(bitmap.value)] >> (leaf & 63)) & 1 == 1
+        return lists(parsed.values.filter(passed), parsed.value_parent_indices().to_numpy()[passed], len(texts))
+
+    parse = text_function(documents.sparkSession, likely_lines, _PARSED)
+    parsed = documents.select(document_key().alias("document"), parse("text").alias("lines"))
+    return join_lookup(parsed.select("document", F.inline_outer("lines")), leaves, ["leaf"])
+
+
 def _generalize(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each ``shape``: its leaf and its best-supported fields, with all that tie with them."""
     place = ["leaf", "position", "value"]
     fields = shapes.select("leaf", "shape", F.posexplode_outer("fields").alias("position", "value"))
     shared = fields.groupBy(*place).count().where("count > 1")
-    field = F.struct("position", "value", F.coalesce("count", F.lit(1)).alias("support"))
+    field = F.struct(F.coalesce("count", F.lit(1)).alias("support"), "position", "value")
     supported = join_lookup(fields, shared, place, "left").groupBy("leaf", "shape")
-    supported = supported.agg(F.array_sort(F.collect_list(field)).alias("fields"))
+    supported = supported.agg(F.sort_array(F.collect_list(field)).alias("fields"))
 
     needed = F.ceil(F.round((F.size("fields") + tree.leading_tokens) * tree.similarity, 9)) - tree.leading_tokens
-    least_support = F.get(F.sort_array("fields.support", asc=False), (needed - 1).cast("int"))
-    constants = F.filter("fields", lambda field: field["support"] >= least_support)
+    least_support = F.get("fields.support", (F.size("fields") - needed).cast("int"))
+    # A filter would work out the least support anew for each field, which is quadratic in the line's length.
+    constants = F.slice("fields", F.array_position("fields.support", least_support).cast("int"), F.size("fields"))
     return supported.select("shape", F.xxhash64("leaf", constants).alias("template"))
