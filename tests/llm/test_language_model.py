@@ -73,7 +73,7 @@ def test_without_false_hits_scores_follow_from_the_quantized_counts(spark, train
         return [[tokens[at - back : at + 1] for back in range(min(at, 2) + 1)] for at in range(1, len(tokens))]
 
     counts = Counter(gram for text in training for grams in ngrams(text) for gram in grams)
-    stored = Counter({gram: quantized(count) for gram, count in counts.items() if len(gram) < 3 or count > 1})
+    stored = Counter({gram: quantized(count) for gram, count in counts.items()})
     outcomes = sum(count + 1 for gram, count in counts.items() if len(gram) == 1) + 1
 
     def probability(token, *longer):
@@ -88,6 +88,16 @@ def test_without_false_hits_scores_follow_from_the_quantized_counts(spark, train
     assert_same_rows(scored.select("doc_id", "score"), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**30, 0], ids=["broadcast", "spread over the cluster"])
+def test_a_trigram_seen_once_scores_better_than_an_unseen_one(spark, broadcast_bytes):
+    model = train_model(frame(spark, [(1, "a b c"), (2, "d b e")]), bits_per_entry=20_000)
+    documents = frame(spark, [(1, "a b c"), (2, "a b e")])
+    seen, unseen = score_documents(documents, model, broadcast_bytes=broadcast_bytes).orderBy("doc_id").collect()
+    # Words and pairs are equally frequent in both texts, so only the trigrams tell them apart.
+    assert seen.unigram_score == unseen.unigram_score
+    assert seen.score > unseen.score
+
+
 def test_held_out_text_in_the_usual_order_scores_better_than_shuffled(spark, training):
     words = sentences(100, 50).split()
     rows = [(1, " ".join(words)), (2, " ".join(random.Random(1).sample(words, len(words))))]

@@ -12,6 +12,8 @@ import numpy as np
 from wardbook.llm.arrays import mix
 
 _MAX_LEVEL = 63
+# Hashing makes several copies of its keys, so they are inserted a slice at a time.
+_SLICE_KEYS = 1 << 16
 # All bits of one entry lie in one 64-bit word, so that a probe touches memory once.
 _BITS_PER_PROBE = 5
 _PATTERN_BITS = 12
@@ -30,11 +32,15 @@ class LogFrequencyFilter:
         """A filter sized for these counts. At 10 bits per entry, about 2 % of the probes for absent entries hit."""
         levels = np.frexp(counts)[1]
         built = cls(np.zeros(1 + int(levels.sum()) * bits_per_entry // 64, np.uint64))
-        for level in range(1, levels.max(initial=0) + 1):
-            np.bitwise_or.at(built.words, *_places(keys, level, len(built.words)))
-            keys, levels = keys[levels > level], levels[levels > level]
+        for start in range(0, len(keys), _SLICE_KEYS):
+            built._insert(keys[start : start + _SLICE_KEYS], levels[start : start + _SLICE_KEYS])
         return built
 
+    def _insert(self, keys: np.ndarray, levels: np.ndarray) -> None:
+        for level in range(1, levels.max() + 1):
+            np.bitwise_or.at(self.words, *_places(keys, level, len(self.words)))
+            keys, levels = keys[levels > level], levels[levels > level]
+
     def counts(self, keys: np.ndarray, spans: np.ndarray | None = None) -> np.ndarray:
         """The estimated count of each key; 0 if it is absent.
 

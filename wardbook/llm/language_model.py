@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.arrays import find, mix, pack, ranges, run_offsets, run_sums, structs, unpack
+from wardbook.llm.arrays import find, mix, offsets_of, pack, ranges, run_offsets, run_sums, structs, unpack
 from wardbook.llm.bloom import LogFrequencyFilter
 from wardbook.llm.texts import SHARD_BYTES, WHITE_SPACE, Texts, shards, text_function, word_hashes
 from wardbook.llm.workers import prefer_small_batches, ship_package
@@ -28,6 +28,8 @@ _TEXT_BYTES_PER_SEGMENT = 8 << 20
 # Scoring works beside the whole model, with some forty numbers for each token, so its shards are small.
 _SCORING_SHARD_BYTES = 768 << 10
 _BATCH_BYTES = 6 << 20
+# A model is broadcast in parts, so that the sending Python process never holds all of it.
+_SEGMENTS_PER_PART = 8
 # The end token is spelled as a space, which no word can be.
 _END = word_hashes(pa.array([b" "]))[0]
 # What a segment knows of an n-gram: the filter's estimate and, for a single token, the exact count.
@@ -57,18 +59,18 @@ class NgramModel:
 def train_model(
     documents: DataFrame,
     *,
-    min_counts: Sequence[int] = (1, 1, 2),
+    order: int = 3,
     bits_per_entry: int = 10,
     segment_bytes: int = _TEXT_BYTES_PER_SEGMENT,
 ) -> NgramModel:
     """Count the n-grams of every ``text``. A null text is empty, and repeated rows count again.
 
-    ``min_counts`` has, for each order from 1, the count from which an n-gram enters the filter. The default
-    is a trigram model with the customary cut-offs. There is one segment per ``segment_bytes`` of text.
+    Every n-gram of up to ``order`` tokens enters the filter, however rare it is, so a context's count is
+    shared out in full among its continuations. There is one segment per ``segment_bytes`` of text.
     """
-    if not min_counts:
-        raise ValueError("min_counts needs at least one order")
-    order, segments = len(min_counts), _pieces(documents, segment_bytes)
+    if order < 1:
+        raise ValueError("order must be at least 1")
+    segments = _pieces(documents, segment_bytes)
 
     def count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (texts for batch in batches for texts in shards(batch["text"])):
@@ -77,7 +79,7 @@ def train_model(
                 yield _by_segment(keys, length, segments, counts=counts.astype(np.uint32))
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment = _Segment.build(batches, min_counts, bits_per_entry)
+        segment = _Segment.build(batches, order, bits_per_entry)
         yield pa.record_batch({"segment": pa.array(key, pa.int32()), **segment.as_columns()})
 
     ship_package(documents.sparkSession)
@@ -179,8 +181,8 @@ class _Segment:
         self._words = _WordCounts(words, word_counts)
 
     @classmethod
-    def build(cls, batches: Iterator[pa.RecordBatch], min_counts: Sequence[int], bits_per_entry: int) -> _Segment:
-        lengths = range(1, len(min_counts) + 1)
+    def build(cls, batches: Iterator[pa.RecordBatch], order: int, bits_per_entry: int) -> _Segment:
+        lengths = range(1, order + 1)
         totals = {length: (np.zeros(0, _key_type(length)), np.zeros(0, np.int64)) for length in lengths}
         for batch in batches:
             for length, (keys, counts) in totals.items():
@@ -191,10 +193,8 @@ class _Segment:
                 offsets = run_offsets(keys := keys[order])
                 totals[length] = keys[offsets[:-1]], run_sums(counts[order], offsets)
 
-        entries, entry_counts = [], []
-        for (length, (keys, counts)), least in zip(totals.items(), min_counts):
-            entries.append(_filter_keys(keys[counts >= least], length))
-            entry_counts.append(counts[counts >= least])
+        entries = [_filter_keys(keys, length) for length, (keys, _) in totals.items()]
+        entry_counts = [counts for _, counts in totals.values()]
         built = LogFrequencyFilter.of(np.concatenate(entries), np.concatenate(entry_counts), bits_per_entry)
         words, counts = totals[1]
         narrowed = counts.astype(np.min_scalar_type(counts.max(initial=0)))
@@ -215,36 +215,45 @@ class _Segment:
         return answers
 
 
-class _WholeModel:
-    """All segments with their filters end to end, so that one pass per level probes them, however many they are."""
+class _ModelPart:
+    """Some ``segments`` with their filters end to end, so that one pass per level probes them all."""
 
-    def __init__(self, table: DataFrame, segments: int) -> None:
-        # Segments that hold nothing share an empty filter of one word.
-        bits, self._spans = bytearray(8), np.tile([[0], [1]], segments)
-        self._words = [_WordCounts()] * segments
-        for number, own_bits, hashes, counts in table.toLocalIterator():
-            self._spans[:, number] = len(bits) // 8, len(own_bits) // 8
-            self._words[number] = _WordCounts(hashes, counts)
-            bits += own_bits
-        self._filters = LogFrequencyFilter(np.frombuffer(bits, np.uint64))
+    def __init__(self, rows: Sequence[tuple]) -> None:
+        numbers, filters, hashes, counts = zip(*rows)
+        sizes = np.array([len(bits) // 8 for bits in filters])
+        self.segments = np.array(numbers)
+        self._spans = np.stack([offsets_of(sizes)[:-1], sizes])
+        self._filters = LogFrequencyFilter(np.frombuffer(b"".join(filters), np.uint64))
+        self._words = list(map(_WordCounts, hashes, counts))
 
-    def answer(self, keys: np.ndarray, length: int) -> np.ndarray:
-        numbers, offsets = _segments_of(keys, len(self._words))
-        spans = np.repeat(self._spans[:, numbers], np.diff(offsets), axis=1)
+    def answer(self, keys: np.ndarray, per_segment: np.ndarray, length: int) -> np.ndarray:
+        spans = np.repeat(self._spans, per_segment, axis=1)
         answers = np.zeros(len(keys), _ANSWER)
         answers["estimate"] = self._filters.counts(_filter_keys(keys.astype(_key_type(length)), length), spans)
         if length == 1:
-            for number, (start, end) in zip(numbers, pairwise(offsets)):
-                answers["exact"][start:end] = self._words[number].of(keys[start:end])
+            for words, (start, end) in zip(self._words, pairwise(offsets_of(per_segment))):
+                answers["exact"][start:end] = words.of(keys[start:end])
         return answers
 
 
 def _score_by_broadcast(documents: DataFrame, table: DataFrame, totals: Totals, prior: float) -> DataFrame:
-    model = documents.sparkSession.sparkContext.broadcast(_WholeModel(table, totals.segments))
+    rows, parts = table.toLocalIterator(), []
+    while some := list(islice(rows, _SEGMENTS_PER_PART)):
+        parts.append(documents.sparkSession.sparkContext.broadcast(_ModelPart(some)))
+
+    def answer(keys: np.ndarray, length: int) -> np.ndarray:
+        numbers, offsets = _segments_of(keys, totals.segments)
+        starts = offsets[np.searchsorted(numbers, np.arange(totals.segments + 1))]
+        answers = np.zeros(len(keys), _ANSWER)
+        for part in (part.value for part in parts):
+            per_segment = starts[part.segments + 1] - starts[part.segments]
+            places = ranges(starts[part.segments], per_segment)
+            answers[places] = part.answer(keys[places], per_segment, length)
+        return answers
 
     def score(texts: Texts) -> pa.StructArray:
         questions = _Questions(texts, totals.order)
-        answers = [model.value.answer(keys, length) for length, keys in enumerate(questions.keys, 1)]
+        answers = [answer(keys, length) for length, keys in enumerate(questions.keys, 1)]
         return questions.scores(answers, totals, prior)
 
     scores = text_function(documents.sparkSession, score, _SCORES, _SCORING_SHARD_BYTES)("text")
