@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -10,9 +11,11 @@ import pytest
 
 from tests.llm.support import frame, numbered, prose, spaced_words, write_tables
 from tests.support import assert_same_rows
-from wardbook.llm import queries
+from wardbook import scratch
+from wardbook.llm import language_model, queries
 from wardbook.llm.bloom import LogFrequencyFilter
 from wardbook.llm.language_model import score_documents, train_model
+from wardbook.llm.texts import text_function
 
 END = " "
 
@@ -113,3 +116,32 @@ def test_both_ways_of_scoring_meet_the_same_false_hits(spark, words, segment_byt
     documents = frame(spark, numbered([prose(n, 100) for n in range(20)]))
     spread = score_documents(documents, model, broadcast_bytes=0).collect()
     assert_same_rows(score_documents(documents, model), [tuple(row) for row in spread])
+
+
+def test_a_scoring_worker_makes_no_copy_of_the_model(spark, training, roomy_model, monkeypatch):
+    allowed = roomy_model.size // 4
+
+    def watched_function(session, compute, *arguments):
+        def watched(texts):
+            tracemalloc.start()
+            try:
+                scores, (_, peak) = compute(texts), tracemalloc.get_traced_memory()
+            finally:
+                tracemalloc.stop()
+            if peak > allowed:
+                raise MemoryError(f"scoring allocated {peak} bytes, more than {allowed}")
+            return scores
+
+        return text_function(session, watched, *arguments)
+
+    monkeypatch.setattr(language_model, "text_function", watched_function)
+    (row,) = score_documents(frame(spark, [(1, training[0])]), roomy_model).collect()
+    assert row.n_known == row.n_tokens == len(spaced_words(training[0])) + 1
+
+
+def test_the_model_reaches_the_workers_from_a_folder_that_is_not_mounted(spark, roomy_model, tmp_path, monkeypatch):
+    documents = frame(spark, numbered([sentences(n, 5) for n in range(5)]))
+    expected = [tuple(row) for row in score_documents(documents, roomy_model).collect()]
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: "viewfs://models/shared")
+    assert_same_rows(score_documents(documents, roomy_model), expected)

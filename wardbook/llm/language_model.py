@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.arrays import find, mix, offsets_of, pack, ranges, run_offsets, run_sums, structs, unpack
+from wardbook.llm.arrays import find, mix, pack, ranges, run_offsets, run_sums, structs, unpack
 from wardbook.llm.bloom import LogFrequencyFilter
 from wardbook.llm.texts import SHARD_BYTES, WHITE_SPACE, Texts, shards, text_function, word_hashes
-from wardbook.llm.workers import prefer_small_batches, ship_package
+from wardbook.llm.workers import MappedFile, prefer_small_batches, ship_package
 from wardbook.scratch import materialize
 
 _TEXT_BYTES_PER_SEGMENT = 8 << 20
 # Scoring works beside the whole model, with some forty numbers for each token, so its shards are small.
 _SCORING_SHARD_BYTES = 768 << 10
 _BATCH_BYTES = 6 << 20
-# A model is broadcast in parts, so that the sending Python process never holds all of it.
-_SEGMENTS_PER_PART = 8
 # The end token is spelled as a space, which no word can be.
 _END = word_hashes(pa.array([b" "]))[0]
 # What a segment knows of an n-gram: the filter's estimate and, for a single token, the exact count.
@@ -100,8 +98,9 @@ def score_documents(
     the same smoothing, each longer context is mixed in, and the shorter one keeps the weight of ``prior`` plus
     the context's count. A null or empty text is one end token. Repeated rows are repeated.
 
-    A model of up to ``broadcast_bytes`` is broadcast. A larger one stays spread over the cluster and the
-    shards' distinct n-grams are sent to its segments, which gives the same numbers.
+    A model of up to ``broadcast_bytes`` goes to every executor, as a file that its workers share. A larger one
+    stays spread over the cluster and the shards' distinct n-grams are sent to its segments, which gives the
+    same numbers.
     """
     prefer_small_batches(documents.sparkSession, _BATCH_BYTES)
     score = _score_by_broadcast if model.size <= broadcast_bytes else _score_by_exchange
@@ -215,45 +214,45 @@ class _Segment:
         return answers
 
 
-class _ModelPart:
-    """Some ``segments`` with their filters end to end, so that one pass per level probes them all."""
+class _MappedModel:
+    """All segments end to end in one mapped file, so that one pass per level probes all their filters."""
 
-    def __init__(self, rows: Sequence[tuple]) -> None:
-        numbers, filters, hashes, counts = zip(*rows)
-        sizes = np.array([len(bits) // 8 for bits in filters])
-        self.segments = np.array(numbers)
-        self._spans = np.stack([offsets_of(sizes)[:-1], sizes])
-        self._filters = LogFrequencyFilter(np.frombuffer(b"".join(filters), np.uint64))
-        self._words = list(map(_WordCounts, hashes, counts))
+    def __init__(self, table: DataFrame, segments: int) -> None:
+        # For each segment, the first byte and the size of its cells. One without a row has the leading empty filter.
+        self._cells = np.tile([(0, 8), (0, 0), (0, 0)], (segments, 1, 1))
+        self._file = MappedFile(table.sparkSession, self._lay_out(table))
 
-    def answer(self, keys: np.ndarray, per_segment: np.ndarray, length: int) -> np.ndarray:
-        spans = np.repeat(self._spans, per_segment, axis=1)
+    def _lay_out(self, table: DataFrame) -> Iterator[bytes]:
+        """The file's content a cell at a time, each padded to whole 64-bit words."""
+        start = 8
+        yield bytes(start)
+        for segment, *cells in table.toLocalIterator():
+            for number, cell in enumerate(cells):
+                self._cells[segment, number] = start, len(cell)
+                padded = cell + bytes(-len(cell) % 8)
+                start += len(padded)
+                yield padded
+
+    def answer(self, keys: np.ndarray, length: int) -> np.ndarray:
+        content = self._file.content
+        numbers, offsets = _segments_of(keys, len(self._cells))
+        spans = np.repeat(self._cells[numbers, 0].T // 8, np.diff(offsets), axis=1)
+        filters = LogFrequencyFilter(np.frombuffer(content, np.uint64))
         answers = np.zeros(len(keys), _ANSWER)
-        answers["estimate"] = self._filters.counts(_filter_keys(keys.astype(_key_type(length)), length), spans)
+        answers["estimate"] = filters.counts(_filter_keys(keys.astype(_key_type(length)), length), spans)
         if length == 1:
-            for words, (start, end) in zip(self._words, pairwise(offsets_of(per_segment))):
+            for cells, (start, end) in zip(self._cells[numbers, 1:].tolist(), pairwise(offsets)):
+                words = _WordCounts(*[content[first : first + size] for first, size in cells])
                 answers["exact"][start:end] = words.of(keys[start:end])
         return answers
 
 
 def _score_by_broadcast(documents: DataFrame, table: DataFrame, totals: Totals, prior: float) -> DataFrame:
-    rows, parts = table.toLocalIterator(), []
-    while some := list(islice(rows, _SEGMENTS_PER_PART)):
-        parts.append(documents.sparkSession.sparkContext.broadcast(_ModelPart(some)))
-
-    def answer(keys: np.ndarray, length: int) -> np.ndarray:
-        numbers, offsets = _segments_of(keys, totals.segments)
-        starts = offsets[np.searchsorted(numbers, np.arange(totals.segments + 1))]
-        answers = np.zeros(len(keys), _ANSWER)
-        for part in (part.value for part in parts):
-            per_segment = starts[part.segments + 1] - starts[part.segments]
-            places = ranges(starts[part.segments], per_segment)
-            answers[places] = part.answer(keys[places], per_segment, length)
-        return answers
+    model = _MappedModel(table, totals.segments)
 
     def score(texts: Texts) -> pa.StructArray:
         questions = _Questions(texts, totals.order)
-        answers = [answer(keys, length) for length, keys in enumerate(questions.keys, 1)]
+        answers = [model.answer(keys, length) for length, keys in enumerate(questions.keys, 1)]
         return questions.scores(answers, totals, prior)
 
     scores = text_function(documents.sparkSession, score, _SCORES, _SCORING_SHARD_BYTES)("text")
