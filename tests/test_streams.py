@@ -111,6 +111,24 @@ def test_validation_writes_every_row_exactly_once(spark, landed, tmp_path, crash
     assert dict(usable.dtypes)["collection_week"] == "date"
 
 
+def test_validation_reads_the_judged_rows_of_one_task_back_in_bounded_parts(spark, landed, settings, tmp_path):
+    landed.capacity_feed.coalesce(1).write.parquet(f"{tmp_path}/landing/first")
+    settings({"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.files.maxRecordsPerFile": "50"})
+    shared = Location(spark, shared_folder(spark))
+    before = shared.names()
+    task_rows, append = [], Table.append
+
+    def count_and_append(table, rows, step):
+        task_rows.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        append(table, rows, step)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "append", count_and_append)
+        monitors.start_validation(read_landing(spark, CAPACITY, tmp_path / "landing"), tmp_path).awaitTermination()
+    assert sum(task_rows) == landed.capacity_feed.count() > 100
+    assert max(task_rows) <= 50 and shared.names() == before
+
+
 def test_a_running_stream_loads_deliveries_as_they_are_moved_in(spark, landed, tmp_path):
     warehouse, landing = working_copy(landed, HOSPITALS, WEEKLY_BEDS), tmp_path / "landing"
     landing.mkdir()
