withdraw_loaded_files: redo only what the files touched

Symptom: Withdrawing four files cost more than loading the whole backlog.
Evidence: Both feeds were screened a second time (106 MB shuffled for capacity alone), substitutes were picked for every week (69 MB), and both versions of the whole weekly table were joined (209 MB).
Fix: The load and the withdrawal can share one screening, and substitutes and the comparison are limited to the rewritten dates. Stored facts with null or repeated keys are still compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1642 -> 1065 s, shuffle 6.93 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.91 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 6191 -> 3964 s, shuffle 42.05 -> 20.28 GB, spill 9.72 -> 4.93 GB, read 19.53 -> 12.53 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 902 -> 872 MB; with hot keys, at 1 GB of input CPU 1607 -> 1066 s, shuffle 6.88 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 1.87 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -104,18 +104,22 @@ def load_feeds(
     rows: Mapping[Feed, DataFrame],
     deliveries: DataFrame | None = None,
     should_stop: Callable[[], bool] = lambda: False,
+    *,
+    screening: Sequence[Batch] | None = None,
 ) -> DataFrame:
     """Load a backlog of several feeds side by side, with one write per table. Returns the report.
 
     ``should_stop`` is asked once the hospitals are written, before the long write of the facts. If
     it says so, for instance because a maintenance window is closing, :class:`LoadStopped` is raised.
+
+    A caller that has already :func:`screened` these rows and deliveries passes that ``screening``, and keeps it.
     """
 
     def insert_facts(batch: Batch) -> DataFrame:
         return warehouse.insert_facts(batch.feed.facts, batch.first_offers, batch.dates)
 
     warehouse = warehouse.require(HOSPITALS, *[feed.facts for feed in rows])
-    with screened(warehouse, rows, deliveries) as batches:
+    with nullcontext(screening) if screening else screened(warehouse, rows, deliveries) as batches:
         warehouse.upsert_hospitals(*[batch.hospital_changes for batch in batches])
         if should_stop():
             raise LoadStopped(f"The hospitals of {warehouse.path} are written, but not yet the facts.")

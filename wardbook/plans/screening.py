@@ -8,8 +8,8 @@ a second scan of just those columns, which keeps the one row per hospital that r
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -49,6 +49,11 @@ class Batch:
     def __exit__(self, *_) -> None:
         self.folder.remove()
 
+    def without(self, file_ids: Collection[int]) -> Batch:
+        """The batch less some files, in the same working space. No file's verdict or rows depend on another file."""
+        stays = ~F.col("file_id").isin(list(file_ids))
+        return replace(self, files=self.files.where(stays), kept=self.kept.where(stays), typed=self.typed.where(stays))
+
     @cached_property
     def accepted(self) -> DataFrame:
         """The kept rows of the accepted files."""

@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import datetime as dt
+from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.logic import all_of
+from wardbook.functions.logic import all_known, all_of
 from wardbook.operators.merge import unseen, upsert
 from wardbook.operators.reshape import stack
+from wardbook.operators.series import distinct_dates, on_dates
 from wardbook.plans.cleaning import reading
 from wardbook.plans.loads import screened
+from wardbook.plans.screening import Batch
 from wardbook.schemas import HOSPITALS, STORED_TABLES, TableSpec
 from wardbook.session import run_together
 from wardbook.sources.folder import Tables
 from wardbook.sources.warehouse import Warehouse
 
 
-def withdraw_files(warehouse: Warehouse, inputs: Tables, file_ids: Collection[int]) -> None:
+def withdraw_files(
+    warehouse: Warehouse, inputs: Tables, file_ids: Collection[int], *, screening: Sequence[Batch] | None = None
+) -> dict[str, list[dt.date]]:
     """Make the warehouse what it would be had these files, and those withdrawn before, never been loaded.
 
     ``inputs`` holds what went into it: the stored tables that it started from, and the landed feeds.
     Facts that the files kept out take over, and hospitals get back the values that the files overwrote.
     Facts go first, so none outlives its hospital. A withdrawal that stopped is finished by repeating it.
+
+    A caller that has already screened all feeds of ``inputs`` passes that ``screening``, and they aren't parsed
+    again. Returns the dates that were rewritten, by the name of their fact table.
     """
     warehouse = warehouse.require(*STORED_TABLES)
     hospitals = warehouse.table(HOSPITALS)
@@ -35,8 +44,9 @@ def withdraw_files(warehouse: Warehouse, inputs: Tables, file_ids: Collection[in
         for feed, rows in inputs.feeds.items()
     ).distinct()
 
-    with screened(warehouse, remaining, inputs.feed_files) as batches:
-        run_together(
+    reused = [batch.without(withdrawn) for batch in screening or ()]
+    with nullcontext(reused) if reused else screened(warehouse, remaining, inputs.feed_files) as batches:
+        rewritten = run_together(
             warehouse.spark,
             lambda batch: warehouse.withdraw_facts(batch.feed.facts, is_withdrawn, batch.first_offers),
             batches,
@@ -46,10 +56,26 @@ def withdraw_files(warehouse: Warehouse, inputs: Tables, file_ids: Collection[in
             restored = upsert(restored, batch.hospital_changes, HOSPITALS.key)
         rows = stack([unseen(hospitals.read(), named, HOSPITALS.key), restored.join(named, "id", "left_semi")])
         hospitals.overwrite(rows, withdrawn_files=withdrawn)
+    return {batch.feed.facts.name: dates for batch, dates in zip(batches, rewritten)}
+
+
+def ambiguous_dates(spec: TableSpec, facts: DataFrame) -> list[dt.date]:
+    """The dates of the facts that their id and key don't identify, being repeated or null. Loads write none."""
+    counts = facts.groupBy("id", *spec.key).count()
+    return distinct_dates(counts.where((F.col("count") > 1) | ~all_known("id", *spec.key)), spec.date_column)
 
 
-def lost_or_changed(spec: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of ``before`` whose id ``after`` lacks or gives other values, with the values in ``after``."""
+def lost_or_changed(
+    spec: TableSpec, before: DataFrame, after: DataFrame, dates: Collection[dt.date] | None = None
+) -> DataFrame:
+    """The rows of ``before`` whose id ``after`` lacks or gives other values, with the values in ``after``.
+
+    With ``dates``, the facts of other dates are not read. The result is the same as long as ``dates`` has
+    those that were rewritten in between and the :func:`ambiguous_dates`.
+    """
+    if dates is not None:
+        compared = on_dates(spec.date_column, dates) | F.col(spec.date_column).isNull()
+        before, after = before.where(compared), after.where(compared)
     identity = list(dict.fromkeys(["id", *spec.key]))
     old = before.select(*identity, F.struct(*spec.values).alias("old"))
     same = all_of(F.col(name).eqNullSafe(F.col("old")[name]) for name in spec.values)

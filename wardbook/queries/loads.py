@@ -178,11 +178,17 @@ def withdraw_loaded_files(
     """Load both feeds, withdraw the files received on some days, and list the rows that this removed or changed."""
     tables = Tables(spark, folder)
     warehouse = working_copy(tables, *STORED_TABLES)
-    loads.load_feeds(warehouse, tables.feeds, tables.feed_files)
-    mistaken = [row.file_id for row in tables.feed_files.where(on_dates("received_on", received_on)).collect()]
-    before = [warehouse.read(spec) for spec in STORED_TABLES]
-    withdrawal.withdraw_files(warehouse, tables, mistaken)
-    return stack(map(withdrawal.lost_or_changed, STORED_TABLES, before, map(warehouse.read, STORED_TABLES)))
+    with loads.screened(warehouse, tables.feeds, tables.feed_files) as screening:
+        loads.load_feeds(warehouse, tables.feeds, tables.feed_files, screening=screening)
+        mistaken = [row.file_id for row in tables.feed_files.where(on_dates("received_on", received_on)).collect()]
+        before = [warehouse.read(spec) for spec in STORED_TABLES]
+        rewritten = withdrawal.withdraw_files(warehouse, tables, mistaken, screening=screening)
+
+    def differences(spec: TableSpec, old: DataFrame) -> DataFrame:
+        dates = rewritten[spec.name] + withdrawal.ambiguous_dates(spec, tables.read(spec)) if spec.date_column else None
+        return withdrawal.lost_or_changed(spec, old, warehouse.read(spec, dates), dates)
+
+    return stack(map(differences, STORED_TABLES, before))
 
 
 def _raw_offers(tables: Tables) -> dict[str, DataFrame]:

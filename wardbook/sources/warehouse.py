@@ -16,7 +16,7 @@ from wardbook.functions.ids import fact_id, free_id_offset
 from wardbook.functions.logic import is_true
 from wardbook.operators.merge import unseen, upsert
 from wardbook.operators.reshape import fan_out, record, stack
-from wardbook.operators.series import distinct_dates
+from wardbook.operators.series import distinct_dates, on_dates
 from wardbook.schemas import HOSPITALS, STORED_TABLES, TableSpec
 from wardbook.scratch import materialize, scratch_folder
 from wardbook.session import run_together
@@ -196,13 +196,18 @@ class Warehouse:
         table.replace_dates(merged.withColumn("id", F.coalesce("id", new_id)), **notes)
         return table.last_written()
 
-    def withdraw_facts(self, spec: TableSpec, is_withdrawn: Column, substitutes: DataFrame) -> None:
-        """Delete some facts. One of ``substitutes`` with the same key takes a deleted fact's place and id."""
+    def withdraw_facts(self, spec: TableSpec, is_withdrawn: Column, substitutes: DataFrame) -> list[dt.date]:
+        """Delete some facts, and return the dates that this rewrote.
+
+        One of ``substitutes`` with the same key takes a deleted fact's place and id.
+        """
         table = self.table(spec)
         if dates := distinct_dates(table.read().where(is_withdrawn), spec.date_column):
             stored = table.read(dates)
-            taking_over = stored.where(is_withdrawn).select("id", *spec.key).join(substitutes, spec.key)
+            offered = substitutes.where(on_dates(spec.date_column, dates))
+            taking_over = stored.where(is_withdrawn).select("id", *spec.key).join(offered, spec.key)
             table.replace_dates(stored.where(~is_true(is_withdrawn)).union(taking_over.select(*stored.columns)), dates)
+        return dates
 
     def describe(self) -> DataFrame:
         """One row for each column of each table as it reads back, with the table's row count."""
