@@ -7,9 +7,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, capacity_row, day, frame, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    capacity_row,
+    day,
+    delivery,
+    frame,
+    rating_row,
+    tuples,
+    write_tables,
+)
 from wardbook import cli
 from wardbook.plans import upkeep
+from wardbook.plans.loads import load_hospitals
 from wardbook.queries.statements import statement
 from wardbook.schemas import CAPACITY, CAPACITY_FEED, FEEDS, HOSPITALS, RATING, STORED_TABLES, WEEKLY_BEDS
 from wardbook.scratch import shared_folder
@@ -85,6 +96,36 @@ def test_hospital_upserts(landed, tmp_path, crashing):
     assert_matches_sql(warehouse.read(HOSPITALS), statement("stream_hospital_upserts"), landed.folder)
 
 
+@pytest.mark.parametrize("empty", [{}, {"capacity_feed": []}, {"rating_feed": []}], ids=["both", "ratings", "capacity"])
+def test_hospital_upserts_read_a_batch_twice_and_equal_a_load_of_separate_feeds(spark, tmp_path, empty):
+    # The unreadable cells and the null, repeated and shared ids are made up for the test.
+    capacity = [
+        capacity_row(1, "000001", "2023-01-06", hospital_name="first", row_id=1),
+        capacity_row(1, "000002", "2023-01-06", hospital_name="same position", row_id=1),
+        capacity_row(1, "000001", "2023-01-06", hospital_name="resent"),
+        capacity_row(1, None, None),
+        capacity_row(2, "000001", "someday", hospital_name="rejected"),
+        *[capacity_row(3, "000003", "2023-01-13", row_id=9)] * 2,
+    ]
+    ratings = [rating_row(1, "000001", "3"), rating_row(2, "000004", "5", None), rating_row(4, "000001", "1", "No")]
+    given = {"capacity_feed": capacity, "rating_feed": ratings} | empty
+    files = [delivery(1, "rating", "2023-01-01"), delivery(2, "rating", "2023-02-01"), delivery(4, "rating")]
+    stored = [{"id": "000003", "name": "stored", "type_of_hospital": "stays"}]
+    tables = Tables(spark, write_tables(tmp_path / "tables", hospitals=stored, feed_files=files, **given))
+    streamed, loaded = working_copy(tables, HOSPITALS), working_copy(tables, HOSPITALS)
+    report = load_hospitals(loaded, tables.feeds, tables.feed_files)
+
+    for feed, rows in tables.feeds.items():
+        rows.write.parquet(f"{tmp_path}/{feed.name}")
+    streams = [read_landing(spark, feed, tmp_path / feed.name) for feed in FEEDS]
+    query = loads.start_hospital_upserts(*streams, tables, streamed, tmp_path)
+    query.awaitTermination()
+
+    assert_same_rows(streamed.read(HOSPITALS), loaded.read(HOSPITALS))
+    assert_same_rows(streamed.load_log.read().drop("loaded_at"), report.where("rows_read > 0"))
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * sum(map(len, given.values()))
+
+
 @pytest.mark.parametrize(
     ("start", "table", "expected"),
     [

stream_hospital_upserts: read each batch twice, not four times

Symptom: Keeping the hospital table current read nearly eight rows for every row delivered.
Evidence: Spark can't prune a micro-batch by feed or column, so screening and fetching hospital columns each read all of it for each feed: 7.3 M of 14.1 M rows.
Fix: The pass that fetches the capacity feed's names and places also sets the rating rows aside, and the ratings are screened from that copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1054 -> 940 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.98 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4055 -> 3398 s, shuffle 3.66 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 23.83 -> 14.65 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1168 -> 998 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.87 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.reshape import stack
+from wardbook.plans.cleaning import reading
 from wardbook.plans.screening import Batch, screen
 from wardbook.schemas import CAPACITY, HOSPITALS, RATING, Feed
 from wardbook.scratch import materialize, scratch_folder
@@ -128,11 +129,18 @@ def load_feeds(
 
 
 def load_hospitals(
-    warehouse: Warehouse, rows: Mapping[Feed, DataFrame], deliveries: DataFrame | None = None, step: Step | None = None
+    warehouse: Warehouse,
+    rows: Mapping[Feed, DataFrame] | DataFrame,
+    deliveries: DataFrame | None = None,
+    step: Step | None = None,
 ) -> DataFrame:
-    """Validate the feeds' files and merge only their hospital columns. Returns the report."""
+    """Validate the feeds' files and merge only their hospital columns. Returns the report.
+
+    ``rows`` has each feed's rows, or is one DataFrame of both feeds with a column that names each row's ``feed``.
+    """
     warehouse = warehouse.require(HOSPITALS)
-    with screened(warehouse, rows, deliveries, carry=()) as batches:
+    screen_feeds = _screened_mixed if isinstance(rows, DataFrame) else screened
+    with screen_feeds(warehouse, rows, deliveries, carry=()) as batches:
         warehouse.upsert_hospitals(*[batch.hospital_changes for batch in batches])
         return warehouse.log(stack(map(file_report, batches)), step)
 
@@ -180,3 +188,23 @@ def screened(
     batches = run_together(warehouse.spark, lambda feed: screen(feed, rows[feed], deliveries, **options), rows)
     with ExitStack() as working_space:
         yield [working_space.enter_context(batch) for batch in batches]
+
+
+@contextmanager
+def _screened_mixed(
+    warehouse: Warehouse, rows: DataFrame, deliveries: DataFrame | None, **options
+) -> Iterator[list[Batch]]:
+    """As :func:`screened`, for both feeds in one DataFrame, which is read twice in all and not twice for each.
+
+    Spark reads a micro-batch whole, whatever is selected from it. So the pass that fetches the capacity
+    feed's names and places also sets aside the rating rows, which are short and come far less often.
+    """
+
+    def part(mixed: DataFrame, feed: Feed) -> DataFrame:
+        return mixed.where(F.col("feed") == feed.name).select(*feed.used_columns)
+
+    with screened(warehouse, {CAPACITY: part(rows, CAPACITY)}, deliveries, **options) as (capacity,):
+        wins = F.struct("file_id", "row_id").isin(capacity.winners)
+        needed = materialize(rows.where((F.col("feed") == RATING.name) | wins), capacity.folder)
+        with screened(warehouse, {RATING: part(needed, RATING)}, deliveries, **options) as (ratings,):
+            yield [replace(capacity, winning_rows=reading(CAPACITY).apply(part(needed, CAPACITY))), ratings]

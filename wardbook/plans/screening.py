@@ -33,7 +33,8 @@ class Batch:
     """Screened files of one feed. As a context manager, it frees its working space at the end.
 
     ``files`` has one row per file, with its ``dates``; its ``rejection`` is null if it is accepted. ``kept``
-    has the rows that each file keeps, accepted or not. ``typed`` is the whole input.
+    has the rows that each file keeps, accepted or not. ``typed`` is the whole input. ``winning_rows`` is
+    the part of it at the :attr:`winners`, if that has been fetched already.
     """
 
     feed: Feed
@@ -42,6 +43,7 @@ class Batch:
     typed: DataFrame
     every_week: bool
     folder: TemporaryFolder
+    winning_rows: DataFrame | None = None
 
     def __enter__(self) -> Batch:
         return self
@@ -52,7 +54,8 @@ class Batch:
     def without(self, file_ids: Collection[int]) -> Batch:
         """The batch less some files, in the same working space. No file's verdict or rows depend on another file."""
         stays = ~F.col("file_id").isin(list(file_ids))
-        return replace(self, files=self.files.where(stays), kept=self.kept.where(stays), typed=self.typed.where(stays))
+        files, kept, typed = (rows.where(stays) for rows in (self.files, self.kept, self.typed))
+        return replace(self, files=files, kept=kept, typed=typed, winning_rows=None)
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -81,14 +84,20 @@ class Batch:
         return distinct_dates(accepted.coalesce(1).select(F.explode("dates").alias("date")), "date")
 
     @property
-    def hospital_changes(self) -> DataFrame:
-        """For each ``id``, the feed's hospital columns from the last accepted file that names it."""
+    def winners(self) -> DataFrame:
+        """The ``file_id`` and ``row_id`` of each hospital's row in the last accepted file that names it."""
         positions = self.accepted.select("hospital_id", "file_id", "row_id")
         if self.every_week:
             positions = first_per_key(positions, ["hospital_id", "file_id"], "row_id")
-        winners = last_per_key(positions, ["hospital_id"], "file_id").drop("hospital_id")
         # Valid ids have six digits, so this is at most a million pairs of numbers.
-        rows = self.typed.join(F.broadcast(winners), ["file_id", "row_id"], "left_semi")
+        return F.broadcast(last_per_key(positions, ["hospital_id"], "file_id").drop("hospital_id"))
+
+    @property
+    def hospital_changes(self) -> DataFrame:
+        """For each ``id``, the feed's hospital columns from the last accepted file that names it."""
+        rows = self.winning_rows
+        if rows is None:
+            rows = self.typed.join(self.winners, ["file_id", "row_id"], "left_semi")
         return rows.select(F.col("hospital_id").alias("id"), *self.feed.hospital_columns)
 
 

@@ -72,8 +72,7 @@ def start_hospital_upserts(
     both = stack(rows.select(F.lit(feed.name).alias("feed"), *feed.used_columns) for feed, rows in streams)
 
     def load(batch: DataFrame, step: Step) -> None:
-        parts = {feed: batch.where(F.col("feed") == feed.name).select(*feed.used_columns) for feed in FEEDS}
-        load_hospitals(warehouse, parts, _file_details(deliveries), step)
+        load_hospitals(warehouse, batch, _file_details(deliveries), step)
 
     return run_batches(both, load, folder, every)
 
