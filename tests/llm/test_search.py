@@ -58,6 +58,30 @@ def test_most_pairs_of_clustered_vectors_are_never_scored():
     assert (best.scores != NO_SCORE).all() and best.scored < 0.15 * 2000 * 8000
 
 
+def test_scattered_vectors_share_leaves_and_few_of_their_products_are_ranked(monkeypatch):
+    ranked, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda a, *args, **kw: ranked.append(a.size) or partition(a, *args, **kw))
+    directions = np.random.default_rng(5).normal(size=(6000, 48))
+    vectors = (1000 * directions / np.linalg.norm(directions, axis=1, keepdims=True)).astype(np.int64)
+    tree = CoverTree(np.arange(6000), vectors)
+    best = DualTreeSearch(CoverTree(np.arange(600), vectors[:600]), tree, 5)
+    assert 1 < len(tree.start) < 600
+    assert sum(ranked) < 0.25 * best.scored
+
+
+@pytest.mark.parametrize("largest", [1, 10**8], ids=["many ties", "beyond doubles"])
+def test_large_leaves_with_copies_are_searched_exactly(largest):
+    rng = np.random.default_rng(6)
+    ids, vectors = rng.permutation(1500), rng.integers(-largest, largest + 1, (1500, 300))
+    vectors[::5], vectors[1] = vectors[0], 0
+    asking, tree = CoverTree(ids[:300], vectors[:300]), CoverTree(ids, vectors)
+    best = DualTreeSearch(asking, tree, 5)
+    assert (tree.end - tree.start)[tree.child_count == 0].max() > 1000
+    for query_id, products, scores, found in zip(asking.ids, asking.vectors @ vectors.T, best.scores, best.ids):
+        others = ids != query_id
+        assert list(zip(-scores, found)) == sorted(zip(-products[others], ids[others]))[:5]
+
+
 def test_scores_from_earlier_trees_stay_and_prune_later_ones():
     ids, vectors = np.arange(400), np.random.default_rng(4).integers(90, 100, (400, 4))
     best = DualTreeSearch(CoverTree(ids[:50], vectors[:50]), CoverTree(ids, vectors), 5)

op6 top-k search: handle scattered vectors in bulk

Symptom: The search spent most of its Python time on bookkeeping, not on inner products.
Evidence: A tree of 7,326 vectors had 7,141 nodes, which each query group sorted again and again, and every product went through the top-k selection. The search stage took 9 of 19 task seconds.
Fix: A node that would fall apart into tiny children stays a leaf. Leaves are scored in bounded blocks, and only rows and columns that reach a query's k-th score are ranked. Results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 180 -> 174 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7138 -> 421 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.57 GB, longest task 644 -> 20 s, peak JVM execution memory of a task 224 -> 224 MB; with hot keys, at 0.6 GB of input CPU 159 -> 167 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,6 +13,9 @@ NO_SCORE = np.iinfo(np.int64).min
 # Bounds are computed in floating point and widened by this share, so rounding never prunes a true result.
 _SLACK = 1e-6
 _POINTS_AT_ONCE = 256
+_PAIRS_AT_ONCE = 1 << 17
+# Bounding a handful of points costs more than scoring them, so children must average this share of a full leaf.
+_LEAST_FILL = 1 / 8
 
 
 class CoverTree:
@@ -20,6 +23,7 @@ class CoverTree:
 
     A node's children have centers more than ``radius / base`` apart, and cover its points within that
     distance. Its own center is the first child's. Nodes of up to ``leaf_size`` points, or of equal ones, are leaves.
+    So is a node whose points lie so far apart that it would have a child for every few of them.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = 64, base: float = 1.3) -> None:
@@ -31,10 +35,12 @@ class CoverTree:
             squares = np.einsum("ij,ij->i", relative, relative)
             first_child = len(spans)
             if end - start > leaf_size and squares.any():
-                child = _nearest_centers(relative, squares, squares.max() / base**2)
-                order[start:end] = members[np.argsort(child, kind="stable")]
-                bounds = start + offsets_of(np.bincount(child // 2))
-                spans.extend(zip(bounds[:-1], bounds[1:]))
+                most_children = (end - start) / (leaf_size * _LEAST_FILL)
+                child = _nearest_centers(relative, squares, squares.max() / base**2, most_children)
+                if child is not None:
+                    order[start:end] = members[np.argsort(child, kind="stable")]
+                    bounds = start + offsets_of(np.bincount(child // 2))
+                    spans.extend(zip(bounds[:-1], bounds[1:]))
             described.append((np.sqrt(squares.max()), first_child, len(spans) - first_child))
 
         self.ids, self.vectors, self.points = ids[order], vectors[order], points[order]
@@ -102,35 +108,54 @@ class DualTreeSearch:
         return centers + longest * (1 + _SLACK) - queries.norm[group] * data.norm[nodes]
 
     def _score(self, rows: slice, members: np.ndarray) -> None:
-        queries, data, k = self.queries, self._data, self._k
+        """Score queries against data points, a bounded number of pairs at a time."""
         for start in range(rows.start, rows.stop, _POINTS_AT_ONCE):
             some = slice(start, min(start + _POINTS_AT_ONCE, rows.stop))
-            rough = queries.points[some] @ data.points[members].T
-            if self._doubles_suffice:
-                products = rough.astype(np.int64)
-            else:
-                # Integer sums wrap around, and so are exact whenever the result fits.
-                products = queries.vectors[some] @ data.vectors[members].T
-                products[rough >= 2.0**63], products[rough <= -(2.0**63)] = ~NO_SCORE, NO_SCORE + 1
-            products[queries.ids[some, None] == data.ids[members]] = NO_SCORE
-            self.scored += products.size
-
-            scores = np.hstack([self.scores[some], products])
-            row, column = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, -k, None])
-            earlier = self.ids[some][row, np.minimum(column, k - 1)]
-            ids = np.where(column < k, earlier, data.ids[members[np.maximum(column - k, 0)]])
-            order = np.lexsort((ids, ~scores[row, column], row))
-            best = order[np.searchsorted(row, np.arange(len(scores)))[:, None] + np.arange(k)]
-            self.scores[some], self.ids[some] = scores[row, column][best], ids[best]
-
-
-def _nearest_centers(points: np.ndarray, squares: np.ndarray, reach: float) -> np.ndarray:
+            step = _PAIRS_AT_ONCE // (some.stop - start)
+            for first in range(0, len(members), step):
+                points = members[first : first + step]
+                products = self._products(some, points)
+                self.scored += products.size
+                # Few products reach a query's k-th score, and only their rows and columns need ranking.
+                reaching = products >= self.scores[some, -1:].astype(products.dtype)
+                row, column = np.flatnonzero(reaching.any(axis=1)), np.flatnonzero(reaching.any(axis=0))
+                if len(row):
+                    self._keep_best(start + row, points[column], products[np.ix_(row, column)].astype(np.int64))
+
+    def _products(self, rows: slice, members: np.ndarray) -> np.ndarray:
+        """The exact inner products, as doubles where those suffice."""
+        queries, data = self.queries, self._data
+        rough = queries.points[rows] @ data.points[members].T
+        if self._doubles_suffice:
+            return rough
+        # Integer sums wrap around, and so are exact whenever the result fits.
+        products = queries.vectors[rows] @ data.vectors[members].T
+        products[rough >= 2.0**63], products[rough <= -(2.0**63)] = ~NO_SCORE, NO_SCORE + 1
+        return products
+
+    def _keep_best(self, rows: np.ndarray, members: np.ndarray, products: np.ndarray) -> None:
+        """Merge the products of some queries and data points into those queries' best ``k``."""
+        queries, data, k = self.queries, self._data, self._k
+        products[queries.ids[rows, None] == data.ids[members]] = NO_SCORE
+        scores = np.hstack([self.scores[rows], products])
+        row, column = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, -k, None])
+        earlier = self.ids[rows][row, np.minimum(column, k - 1)]
+        ids = np.where(column < k, earlier, data.ids[members[np.maximum(column - k, 0)]])
+        order = np.lexsort((ids, ~scores[row, column], row))
+        best = order[np.searchsorted(row, np.arange(len(scores)))[:, None] + np.arange(k)]
+        self.scores[rows], self.ids[rows] = scores[row, column][best], ids[best]
+
+
+def _nearest_centers(points: np.ndarray, squares: np.ndarray, reach: float, most: float) -> np.ndarray | None:
     """Pick centers farthest first, from the one at the origin, until all squared distances are within ``reach``.
 
     The ``i``-th center is labeled ``2 * i``, and the other points nearest to it ``2 * i + 1``.
+    Returns None if that takes more than ``most`` centers.
     """
     labels, gaps, centers = np.ones(len(points), np.int64), squares.copy(), [0]
     while gaps[farthest := gaps.argmax()] > reach:
+        if len(centers) + 1 > most:
+            return None
         distances = squares - 2 * (points @ points[farthest]) + squares[farthest]
         labels[distances < gaps] = 2 * len(centers) + 1
         np.minimum(gaps, distances, out=gaps)
