@@ -5,8 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.support import assert_rows, given_rows, write_tables
-from wardbook.llm import queries
+from tests.llm.support import assert_rows, given_rows, plan_of, write_tables
+from wardbook.llm import queries, search
 from wardbook.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
 from wardbook.llm.search import top_inner_products
 
@@ -99,6 +99,15 @@ def test_odd_embeddings_are_quantized_or_left_out(spark, tmp_path, data_dir):
     assert_rows(result, best_by_brute_force({i: v for i, v in vectors.items() if i % 50 == 0}, vectors))
 
 
+def test_each_side_quantizes_once_and_an_incomplete_copy_hides_no_vector(spark, tmp_path, monkeypatch):
+    plans, materialize = [], search.materialize
+    monkeypatch.setattr(search, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    rows = [(0, [1.0]), (0, None), (1, [None]), (1, [-5.0, None]), (1, [3.0]), (1, [2.0]), (2, [None]), (None, [9.0])]
+    result = queries.best_matching_embeddings(spark, write_tables(tmp_path, embeddings=rows))
+    assert_rows(result, [(0, 1, 1, 256 * 512)])
+    assert [plan.count("transform(") for plan in plans] == [1, 1]
+
+
 @pytest.mark.parametrize(("count", "block_size", "tile_bytes"), [(120, 16, 1 << 20), (120, 7, 1000), (3, 1, 10)])
 def test_blocks_merge_to_the_same_ranking_when_a_third_are_copies(spark, count, block_size, tile_bytes):
     rng = np.random.default_rng(3)

op6 top-k search: prepare each vector only once

Symptom: Preparing the vectors took more CPU than searching them.
Evidence: The filter for null components was pushed below the quantization, so each side's plan held that expression three times. Sizing the tiles then decoded all vectors again.
Fix: Completeness is tested inside the aggregation that picks an id's vector, and the length is written beside the vector for sizing tiles.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 180 -> 174 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7138 -> 421 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.57 GB, longest task 644 -> 20 s, peak JVM execution memory of a task 224 -> 224 MB; with hot keys, at 0.6 GB of input CPU 159 -> 167 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -58,7 +58,8 @@ def top_inner_products(
     sides = {"query_tile": materialize(_usable(queries)), "data_tile": materialize(_usable(candidates))}
     tiles = dict(zip(sides, _tile_counts(*sides.values(), block_size, tile_bytes)))
     left, right = (
-        rows.withColumn(side, F.pmod(F.xxhash64("vec_id"), tiles[side]).cast("int"))
+        rows.drop("length")
+        .withColumn(side, F.pmod(F.xxhash64("vec_id"), tiles[side]).cast("int"))
         .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(tiles[other] - 1))))
         .groupBy(*sides)
         for (side, rows), other in zip(sides.items(), reversed(sides))
@@ -69,16 +70,19 @@ def top_inner_products(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """Each id's least complete ``vector``, and its ``length``, by which tiles are sized without reading vectors."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    usable = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    # As a filter, this test would get its own copy of the expression that computes the vector.
+    complete = F.when(F.forall("vector", lambda x: x.isNotNull()), F.col("vector"))
+    least = typed.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min(complete).alias("vector"))
+    return least.where(F.col("vector").isNotNull()).withColumn("length", F.size("vector"))
 
 
 def _tile_counts(queries: DataFrame, candidates: DataFrame, block_size: int, tile_bytes: int) -> tuple[int, int]:
     """As few tiles of each side as their size allows, but enough to give the session's partitions a block each."""
 
     def measure(rows: DataFrame) -> tuple[int, int]:
-        count, size = rows.agg(F.count("*"), F.sum(8 * (F.size("vector") + 1))).first()
+        count, size = rows.agg(F.count("*"), F.sum(8 * (F.col("length") + 1))).first()
         return 1 + count // block_size, 1 + (size or 0) // tile_bytes
 
     (_, query_tiles), (data_blocks, data_tiles) = measure(queries), measure(candidates)
